@@ -57,9 +57,14 @@ def ending_inventory(trades: DataFrame, listed: DataFrame, cutoff: datetime = DE
     return positions.select("sku", ENDING_INVENTORY, "list_position")
 
 
+def in_list_order(inventory: DataFrame) -> DataFrame:
+    """Sort :func:`ending_inventory` as the watch list asks."""
+    return inventory.orderBy("list_position", "sku")
+
+
 def save_inventory_report(transaction: Transaction, inventory: DataFrame) -> None:
     """Write :func:`ending_inventory` as CSV in list order, with the total headed "ending inventory"."""
-    report = inventory.orderBy("list_position", "sku").select("sku", F.col(ENDING_INVENTORY).alias("ending inventory"))
+    report = in_list_order(inventory).select("sku", F.col(ENDING_INVENTORY).alias("ending inventory"))
     transaction.replace(ENDING_INVENTORY, report, CSV)
 
 

@@ -22,7 +22,7 @@ def ending_inventory(spark: SparkSession, folder: str) -> DataFrame:
         save_fact_table(transaction, archived_facts(archive))
         inventory = materialize(positions.ending_inventory(transaction.read(FACT_TABLE), archive.watch_list))
         positions.save_inventory_report(transaction, inventory)
-    return inventory.orderBy("list_position")
+    return positions.in_list_order(inventory)
 
 
 def daily_positions(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 JOB_MODULES = (
     "plans.queries",
+    "plans.steps",
     "logs.queries",
     "catalog.queries",
     "prices.queries",

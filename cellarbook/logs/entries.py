@@ -27,8 +27,13 @@ PREVIEW_LENGTH = 50
 
 def log_entries(files: DataFrame) -> DataFrame:
     """Every entry of the log on one line, as ``file_name, entry``; the file is where the entry starts."""
+    return clean_entries(raw_entries(files))
+
+
+def raw_entries(files: DataFrame) -> DataFrame:
+    """Every entry of the log with its line breaks, as ``file_name, entry``."""
     texts = file_texts(files)
-    return clean_entries(inner_entries(texts).unionByName(seam_entries(seams(file_edges(texts)))))
+    return inner_entries(texts).unionByName(seam_entries(seams(file_edges(texts))))
 
 
 def inner_entries(texts: DataFrame) -> DataFrame:
@@ -90,13 +95,14 @@ def clean_entries(entries: DataFrame) -> DataFrame:
 
 
 def records(entries: DataFrame, *keep: str) -> DataFrame:
-    """The entries that have all four fields, after the columns ``keep``.
+    """The :func:`entry_fields` with a typed time. An impossible time gives null and keeps the record."""
+    return entry_fields(entries, *keep).withColumn("timestamp", parse_time(F.col("timestamp")))
 
-    Details may hold further separators. An impossible time gives null and keeps the record.
-    """
+
+def entry_fields(entries: DataFrame, *keep: str) -> DataFrame:
+    """The four fields of each complete entry, after the columns ``keep``. Details may hold further separators."""
     fields = entries.where(is_complete()).select(*keep, _fields().alias("fields"))
-    named = fields.select(*keep, *(F.get("fields", index).alias(name) for index, name in enumerate(RECORD_COLUMNS)))
-    return named.withColumn("timestamp", parse_time(F.col("timestamp")))
+    return fields.select(*keep, *(F.get("fields", index).alias(name) for index, name in enumerate(RECORD_COLUMNS)))
 
 
 def rejected_entries(entries: DataFrame) -> DataFrame:

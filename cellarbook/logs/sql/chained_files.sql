@@ -1,16 +1,10 @@
 -- Each log file's text, with the line feed that chaining puts before it and its offset in the whole.
-WITH texts AS (
-    SELECT file_name,
-           regexp_extract(file_name, '[0-9]+')::BIGINT AS file_no,
-           regexp_replace(content, '\r\n?', chr(10), 'g') AS text
-    FROM log_files
-    WHERE regexp_full_match(file_name, 'log_[0-9]{1,18}\.txt')
-), prefixed AS (
+WITH prefixed AS (
     SELECT file_name, file_no,
            CASE WHEN coalesce(lag(CASE WHEN text <> '' THEN ends_with(text, chr(10)) END IGNORE NULLS)
                                   OVER (ORDER BY file_no, file_name), true)
                 THEN chr(10) ELSE '' END || text AS text
-    FROM texts
+    FROM log_file_texts
 )
 SELECT *, (sum(length(text)) OVER (ORDER BY file_no, file_name) - length(text))::BIGINT AS start
 FROM prefixed

@@ -1,8 +1,5 @@
--- The entries with four fields, each with the file in which it starts.
-SELECT file_name,
-       CASE WHEN try_cast(fields[1] AS TIMESTAMP)::VARCHAR = fields[1] THEN try_cast(fields[1] AS TIMESTAMP) END AS timestamp,
-       fields[2] AS message_type,
-       fields[3] AS trace_id,
-       array_to_string(fields[4:], ' | ') AS details
-FROM (SELECT file_name, string_split(entry, ' | ') AS fields FROM cleaned_entries)
-WHERE len(fields) >= 4
+-- The typed records, each with the file in which it starts. A time is real if it prints as it was written.
+SELECT * REPLACE (
+    CASE WHEN try_cast(timestamp AS TIMESTAMP)::VARCHAR = timestamp THEN try_cast(timestamp AS TIMESTAMP) END AS timestamp
+)
+FROM entry_fields

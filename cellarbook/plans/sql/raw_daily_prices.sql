@@ -1,0 +1,2 @@
+-- The rows of the daily price files, as they are.
+SELECT quote_id, ts AS timestamp, price_usd FROM market_prices

@@ -1,0 +1,2 @@
+-- The daily quotes as read back from CSV, which cannot tell empty text from null.
+SELECT nullif(quote_id, '') AS quote_id, timestamp, price_usd, nullif(sku, '') AS sku FROM price_rows WHERE NOT is_late

@@ -1,0 +1,2 @@
+-- The rows of the daily price files, with null for NaN.
+SELECT quote_id, timestamp, price_usd FROM price_rows WHERE NOT is_late

@@ -11,8 +11,8 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
@@ -36,7 +36,7 @@ def footer_reader(folder: str) -> BatchFunction:
 
         def describe(name: str) -> dict[str, str]:
             try:
-                footer = pyarrow.parquet.read_metadata(f"{root}/{name}", filesystem=files)
+                footer = pq.read_metadata(f"{root}/{name}", filesystem=files)
                 return {"file_name": name, "schema": _spark_schema(footer.schema).json()}
             except (OSError, pa.ArrowException) as error:
                 return {"file_name": name, "error": str(error)}
@@ -76,13 +76,13 @@ def json_array_writer(folder: str, name_format: str) -> BatchFunction:
     return write
 
 
-def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
     if uri.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), uri.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        return LocalFileSystem(), uri.removeprefix("file:")
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _spark_schema(schema: pyarrow.parquet.ParquetSchema) -> StructType:
+def _spark_schema(schema: pq.ParquetSchema) -> StructType:
     """Times with a zone are read as UTC wall-clock times. Columns of only nulls are left out."""
     plain_numbers = {column.path for column in schema if column.physical_type == "INT64"}
     fields = []

@@ -48,13 +48,17 @@ def fact_table(messages: DataFrame, catalog: DataFrame, quotes: DataFrame) -> Da
     )
 
 
+def in_export_order(facts: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Sort by trace, then newest quote first, with unpriced trades last."""
+    return facts.orderBy("trace_id", F.desc_nulls_last("price_time"), "timestamp", *tie_breakers)
+
+
 def save_fact_table(transaction: Transaction, facts: DataFrame) -> DataFrame:
-    """Write the fact table as CSV, by trace and then newest quote first, and return it materialized.
+    """Write the fact table as sorted CSV, and return it materialized.
 
     A row number as the last sort key lets the sort spread even one trace's equal rows over many tasks.
     Materializing fixes those numbers, and spares the sort's sampling pass from computing the table twice.
     """
     numbered = materialize(facts.withColumn("_row", F.monotonically_increasing_id()))
-    in_order = numbered.orderBy("trace_id", F.desc_nulls_last("price_time"), "timestamp", "_row")
-    transaction.replace(FACT_TABLE, in_order.drop("_row"), CSV)
+    transaction.replace(FACT_TABLE, in_export_order(numbered, "_row").drop("_row"), CSV)
     return numbered.drop("_row")
