@@ -32,7 +32,7 @@ def read_nested_catalog(spark: SparkSession, folder: str, *, all_attributes: boo
     if not measured["count"]:
         raise InputError(f"The folder {folder} holds no skus.json")
     if measured["malformed"] is not None:
-        raise InputError(f"The catalog {measured['malformed']} is not a JSON array of objects")
+        raise InputError(f"The catalog {measured['malformed']} is not a JSON array of objects, or is over 128 MB")
     products = files.select(F.explode("products").alias("product"))
     schema = _discover_schema(spark, folder) if all_attributes else StructType.fromDDL(PRODUCT_SCHEMA)
     return products.select(F.col("product").try_cast(schema).alias("product")).select("product.*")

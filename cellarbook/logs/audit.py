@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.text import captured, count_line_feeds, unify_line_breaks
-from cellarbook.logs.entries import ENTRY_START, LOG_TIME
+from cellarbook.logs.entries import LOG_TIME, starts_entry
 from cellarbook.logs.files import FILE_ORDER, ends_line, numbered_files
 from cellarbook.operators.joins import splittable_join
 from cellarbook.operators.series import Series, running_max, running_min
@@ -57,7 +57,7 @@ def swallowed_lines(lines: DataFrame) -> DataFrame:
     """Lines that look like entries but start none, each with the entry whose details absorb it."""
     line = F.col("line")
     lookalikes = lines.select(
-        "line_no", captured(line, ENTRY_LOOKALIKE).alias("line_type"), line.rlike(rf"\A{ENTRY_START}").alias("starts_entry")
+        "line_no", captured(line, ENTRY_LOOKALIKE).alias("line_type"), starts_entry(line).alias("starts_entry")
     ).where(F.col("line_type").isNotNull())
     return (
         Series.of(lookalikes, [], ["line_no"])

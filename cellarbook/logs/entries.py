@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.text import strip
 from cellarbook.functions.times import parse_time
 from cellarbook.logs.files import FILE_ORDER, chain, ends_line, file_texts
+from cellarbook.operators.columns import with_column_once
 from cellarbook.operators.series import running_sum
 
 # The log format: "<time> | <type> | <trace id> | <details>". Only these types start an entry.
@@ -55,7 +56,7 @@ def seams(edges: DataFrame) -> DataFrame:
 
     ``seam`` numbers the runs in log order. ``fragments`` lists ``file_no, file_name, text`` in order.
     """
-    head_opens = F.col("starts_line") & F.col("head").rlike(rf"\A{ENTRY_START}")
+    head_opens = F.col("starts_line") & starts_entry(F.col("head"))
     tail_opens = F.col("tail").isNotNull().cast("long")
     files = chain(edges).running(opened=running_sum(head_opens.cast("long") + tail_opens)).rows
 
@@ -72,21 +73,31 @@ def seams(edges: DataFrame) -> DataFrame:
     )
 
 
-def seam_entries(seam_rows: DataFrame, *keep: str) -> DataFrame:
-    """The raw entries of :func:`seams`, as ``file_name, entry``.
+def seam_pieces(seam_rows: DataFrame) -> DataFrame:
+    """Cut :func:`seams` before each entry. The log's first piece is not an entry but what precedes them.
 
-    ``keep`` names further columns: those of the seams, and ``ends_seam``, true for a seam's last entry.
+    Each piece is an ``entry`` with the ``file_name`` in which it starts. ``ends_seam`` marks a seam's last.
     """
-    pieces = _cut_before_entries(F.array_join("fragments.text", ""))
-    entries = (
-        seam_rows.withColumn("pieces", pieces)
-        .select("*", F.posexplode("pieces").alias("index", "entry"))
-        .where(F.col("entry").rlike(rf"\A{ENTRY_START}"))
-    )
+    index = F.col("index")
+    cut = seam_rows.withColumn("pieces", _cut_before_entries(F.array_join("fragments.text", "")))
     # Each piece before this one is followed by the line feed at which it was cut.
-    offset = F.aggregate(F.slice("pieces", 1, F.col("index")), F.lit(0), lambda total, piece: total + F.octet_length(piece) + 1)
-    located = {"file_name": _file_at(F.col("fragments"), offset), "ends_seam": F.col("index") == F.size("pieces") - 1}
-    return entries.withColumns(located).select("file_name", "entry", *keep)
+    offset = F.octet_length(F.array_join(F.slice("pieces", 1, index), "")) + index
+    return cut.select("*", F.posexplode("pieces").alias("index", "entry")).select(
+        *seam_rows.columns,
+        _file_at(F.col("fragments"), offset).alias("file_name"),
+        "entry",
+        (index == F.size("pieces") - 1).alias("ends_seam"),
+    )
+
+
+def seam_entries(seam_rows: DataFrame, *keep: str) -> DataFrame:
+    """The raw entries of :func:`seams` as ``file_name, entry``, and the seams' columns ``keep``."""
+    return seam_pieces(seam_rows).where(starts_entry(F.col("entry"))).select("file_name", "entry", *keep)
+
+
+def starts_entry(text: Column) -> Column:
+    """Whether text at the start of a line begins an entry."""
+    return text.rlike(rf"\A{ENTRY_START}")
 
 
 def clean_entries(entries: DataFrame) -> DataFrame:
@@ -101,7 +112,7 @@ def records(entries: DataFrame, *keep: str) -> DataFrame:
 
 def entry_fields(entries: DataFrame, *keep: str) -> DataFrame:
     """The four fields of each complete entry, after the columns ``keep``. Details may hold further separators."""
-    fields = entries.where(is_complete()).select(*keep, _fields().alias("fields"))
+    fields = with_column_once(entries, "fields", _fields()).where(F.size("fields") == len(RECORD_COLUMNS))
     return fields.select(*keep, *(F.get("fields", index).alias(name) for index, name in enumerate(RECORD_COLUMNS)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.logs.entries import is_complete, log_entries, records, rejected_entries
 from cellarbook.logs.lines import line_blocks, save_merged_log
-from cellarbook.session import materialize_measured
+from cellarbook.session import materialize_measured, side_by_side
 from cellarbook.sources.store import Transaction
 
 logger = logging.getLogger(__name__)
@@ -28,8 +28,11 @@ class ParsedLog:
 
 def parse_log(files: DataFrame, transaction: Transaction) -> ParsedLog:
     """Parse ``files`` once. The merged log and each skipped entry are written in ``transaction``."""
-    save_merged_log(transaction, line_blocks(files))
-    entries, measured = materialize_measured(log_entries(files), skipped=F.count_if(~is_complete()))
+    (entries, measured), _ = side_by_side(
+        files.sparkSession,
+        lambda: materialize_measured(log_entries(files), skipped=F.count_if(~is_complete())),
+        lambda: save_merged_log(transaction, line_blocks(files)),
+    )
     transaction.replace(REJECTED_ENTRIES, rejected_entries(entries))
     logger.info(
         "The log has %d entries; %d are incomplete and listed in %s", measured["count"], measured["skipped"], REJECTED_ENTRIES

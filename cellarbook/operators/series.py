@@ -13,25 +13,27 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cellarbook.operators.columns import with_column_once
 from cellarbook.operators.joins import splittable_join
 from cellarbook.session import materialize_measured
 
 # Session setting: slices are not made smaller than this many rows.
 MIN_SLICE_ROWS_SETTING = "spark.cellarbook.minSliceRows"
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 100_000
 SLICES_PER_SHUFFLE_PARTITION = 8
 # Bounds the sample, the list of cuts and the broadcast of slice totals, whatever the input's size.
-MAX_SLICES = 32_768
+MAX_SLICES = 16_384
 SAMPLE_ROWS_PER_SLICE = 20
 
-_KEY_HASH = "_key_hash"
 SLICE = "_slice"
+_ONLY_KEY = "_only_key"
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -76,39 +78,41 @@ class Series:
     """Rows grouped by ``keys``, ordered by ``order`` and cut into slices of bounded size.
 
     Build one with :meth:`of`, chain steps on it and take :attr:`rows`. All steps share one shuffle.
+    In :attr:`sliced`, the column ``SLICE`` is 0 for a key that is not cut. The slices of hot keys have
+    numbers of their own, which rise with the order.
     """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    hot_keys: tuple[int, ...] = ()
-    has_crowded_tie: bool = False
+    has_hot_key: bool
+    has_crowded_tie: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Materialize ``rows`` and slice their hot keys. Without keys, all rows form one series."""
-        rows, measured = materialize_measured(rows.withColumn(_KEY_HASH, F.xxhash64(F.lit(0), *keys)))
-        point = F.struct(_KEY_HASH, *order)
-        marks = _quantiles(rows, measured["count"], point)
-        # A key that reaches from one quantile to the next fills a slice by itself.
-        cuts = [mark for before, mark in pairwise(marks) if before[_KEY_HASH] == mark[_KEY_HASH]]
+        if not keys:
+            rows, keys = rows.withColumn(_ONLY_KEY, F.lit(True)), [_ONLY_KEY]
+        rows, measured = materialize_measured(rows)
+        marks = _quantiles(rows.select(*keys, *order), measured["count"])
+        starts = _slice_starts(marks, keys)
         return cls(
-            rows.withColumn(SLICE, _count_cuts_passed(rows, point, cuts) if cuts else F.lit(0)),
+            _with_slice(rows, keys, order, starts) if starts else rows.withColumn(SLICE, F.lit(0)),
             tuple(keys),
             tuple(order),
-            hot_keys=tuple({cut[_KEY_HASH] for cut in cuts}),
+            has_hot_key=bool(starts),
             has_crowded_tie=any(before == mark for before, mark in pairwise(marks)),
         )
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(_KEY_HASH, SLICE)
+        return self.sliced.drop(_ONLY_KEY, SLICE)
 
     @property
     def slice_columns(self) -> list[str]:
-        """The columns of :attr:`sliced` that identify a slice. ``SLICE`` rises with the order."""
-        return [_KEY_HASH, *self.keys, SLICE]
+        """The columns of :attr:`sliced` by which its windows are partitioned."""
+        return [*self.keys, SLICE]
 
     def with_columns(self, **columns: Column) -> Series:
         """Add or replace columns other than the keys and the order."""
@@ -125,19 +129,19 @@ class Series:
         within = {f"_within_{name}": total.over(self.slice_columns, self.order) for name, total in totals.items()}
         rows = self.sliced.withColumns(within)
         results = {name: F.col(f"_within_{name}") for name in totals}
-        if self.hot_keys:
-            rows = splittable_join(rows, F.broadcast(self._carried(totals)), self.slice_columns, "left")
+        if self.has_hot_key:
+            rows = rows.join(F.broadcast(self._carried(totals)), F.col(SLICE) == F.col("_carried_to"), "left")
             results = {name: totals[name].combine(own, F.col(f"_carried.{name}")) for name, own in results.items()}
-        return replace(self, sliced=rows.withColumns(results).drop("_carried", *within))
+        return replace(self, sliced=rows.withColumns(results).drop("_carried_to", "_carried", *within))
 
     def _carried(self, totals: dict[str, Running]) -> DataFrame:
-        """What each slice of a hot key takes over from the others: at most two rows per cut."""
-        per_slice = _aggregate(self.sliced.where(F.col(_KEY_HASH).isin(*self.hot_keys)), self.slice_columns, totals)
+        """What each slice of a hot key takes over from the others: one row per slice."""
+        per_slice = _aggregate(self.sliced.where(F.col(SLICE) > 0), self.slice_columns, totals)
         carried = [
-            replace(total, value=name, exclusive=True).over([_KEY_HASH, *self.keys], [SLICE]).alias(name)
+            replace(total, value=name, exclusive=True).over(self.keys, [SLICE]).alias(name)
             for name, total in totals.items()
         ]
-        return per_slice.select(*self.slice_columns, F.struct(*carried).alias("_carried"))
+        return per_slice.select(F.col(SLICE).alias("_carried_to"), F.struct(*carried).alias("_carried"))
 
     def _running_per_tie(self, totals: dict[str, Running]) -> Series:
         """No cut can part rows that are equal in order, so total each tie once and join it back."""
@@ -151,9 +155,9 @@ def _aggregate(rows: DataFrame, groups: Sequence[str], totals: dict[str, Running
     return rows.groupBy(*groups).agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
 
 
-def _quantiles(rows: DataFrame, count: int, point: Column) -> list[dict]:
-    """Sampled values of ``point`` that lie about one slice apart, in rising order."""
-    settings = rows.sparkSession.conf
+def _quantiles(points: DataFrame, count: int) -> list[dict]:
+    """Sampled rows that lie about one slice apart, in rising order, as JSON objects."""
+    settings = points.sparkSession.conf
     slices = min(
         count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
         int(settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_SHUFFLE_PARTITION,
@@ -161,19 +165,31 @@ def _quantiles(rows: DataFrame, count: int, point: Column) -> list[dict]:
     )
     if slices < 2:
         return []
-    sample = rows.sample(min(1.0, slices * SAMPLE_ROWS_PER_SLICE / count), seed=0)
+    sample = points.sample(min(1.0, slices * SAMPLE_ROWS_PER_SLICE / count), seed=0)
     stride = min(SAMPLE_ROWS_PER_SLICE, count // slices)
-    marks = F.filter(F.sort_array(F.collect_list(point)), lambda _, index: index % stride == 0)
-    return json.loads(sample.agg(F.to_json(marks, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})).first()[0])
+    marks = F.filter(F.sort_array(F.collect_list(F.struct("*"))), lambda _, index: index % stride == 0)
+    return json.loads(sample.agg(F.to_json(marks, _JSON_OPTIONS)).first()[0])
 
 
-def _count_cuts_passed(rows: DataFrame, point: Column, cuts: list[dict]) -> Column:
-    """Binary search for the slice of a hot key's row. Other keys have the single slice 0."""
-    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(point).schema[0].dataType))
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+def _slice_starts(marks: list[dict], keys: Sequence[str]) -> list[dict]:
+    """Where slices start. A key is hot if it reaches from one quantile to the next.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, passed + stride - 1) <= point, passed + stride).otherwise(passed)
-
-    is_hot = F.col(_KEY_HASH).isin(*{cut[_KEY_HASH] for cut in cuts})
-    return F.when(is_hot, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+    Its first slice starts at the bare key, whose missing order values sort before all others.
+    """
+    starts = []
+    for key, group in groupby(marks, lambda mark: {name: mark.get(name) for name in keys}):
+        _, *cuts = group
+        if cuts:
+            starts += [key, *cuts]
+    return starts
+
+
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], starts: list[dict]) -> DataFrame:
+    """Find each row's slice by binary search, unrolled so that Spark can compile it."""
+    point, passed = F.struct(*keys, *order), F.col(SLICE)
+    bounds = F.from_json(F.lit(json.dumps(starts)), ArrayType(rows.select(*keys, *order).schema), _JSON_OPTIONS)
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for stride in (1 << bit for bit in reversed(range(len(starts).bit_length()))):
+        rows = rows.withColumn(SLICE, passed + F.when(F.get(bounds, passed + (stride - 1)) <= point, stride).otherwise(0))
+    is_own_key = F.struct(*(F.get(bounds, passed - 1)[key].alias(key) for key in keys)) == F.struct(*keys)
+    return with_column_once(rows, SLICE, F.when(is_own_key, passed).otherwise(0))

@@ -19,7 +19,7 @@ from cellarbook.logs.lines import MERGED_LOG
 from cellarbook.logs.parsing import parse_log
 from cellarbook.prices.quotes import MARKET_DATA, save_market_data
 from cellarbook.sales import brands, regions
-from cellarbook.session import materialize
+from cellarbook.session import materialize, side_by_side
 from cellarbook.sources.price_files import read_price_files
 from cellarbook.sources.store import Store
 from cellarbook.trades.enrichment import FACT_TABLE, fact_table, save_fact_table
@@ -75,9 +75,12 @@ def run_etl(spark: SparkSession, inputs: InputFolders, output: str, options: Etl
     All outputs replace those of the last run together, once the last is written. A run that fails or is
     stopped leaves the earlier outputs in force. A missing or unreadable input raises ``InputError``.
     """
-    catalog = read_catalog(spark, inputs.catalog, all_attributes=options.all_attributes)
-    price_files = read_price_files(spark, inputs.prices)
-    log_files = read_log_folder(spark, inputs.logs)
+    catalog, price_files, log_files = side_by_side(
+        spark,
+        lambda: read_catalog(spark, inputs.catalog, all_attributes=options.all_attributes),
+        lambda: read_price_files(spark, inputs.prices),
+        lambda: read_log_folder(spark, inputs.logs),
+    )
     listed = positions.watch_list(spark) if options.watch_list is None else options.watch_list
 
     store = Store(spark, output)

@@ -10,7 +10,7 @@ from cellarbook.logs.queries import restored_log_files
 from cellarbook.plans import etl
 from cellarbook.prices.queries import restored_price_folder
 from cellarbook.prices.quotes import price_rows, typed_quotes
-from cellarbook.session import materialize, scratch_folder
+from cellarbook.session import materialize, scratch_folder, side_by_side
 from cellarbook.sources.archive import Archive
 from cellarbook.sources.replay import restore_catalog, restore_text_files
 from cellarbook.sources.store import Store, save_temporary
@@ -20,9 +20,14 @@ from cellarbook.trades.enrichment import FACT_TABLE, fact_table, save_fact_table
 def trade_etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job from restored input folders, and describe each output that it wrote."""
     archive = Archive(spark, folder)
-    inputs = etl.InputFolders(restore_text_files(archive.log_files), restore_catalog(archive.products), restored_price_folder(archive))
+    folders = side_by_side(
+        spark,
+        lambda: restore_text_files(archive.log_files),
+        lambda: restore_catalog(archive.products),
+        lambda: restored_price_folder(archive),
+    )
     options = etl.EtlOptions(watch_list=archive.watch_list)
-    return etl.describe_outputs(etl.run_etl(spark, inputs, scratch_folder(spark, "outputs"), options))
+    return etl.describe_outputs(etl.run_etl(spark, etl.InputFolders(*folders), scratch_folder(spark, "outputs"), options))
 
 
 def final_clean_dataset(spark: SparkSession, folder: str) -> DataFrame:

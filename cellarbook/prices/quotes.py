@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from cellarbook.errors import InputError
 from cellarbook.functions.numbers import is_positive_finite, nan_to_null
 from cellarbook.functions.times import parse_time
+from cellarbook.operators.columns import with_column_once
 from cellarbook.sources.formats import CSV
 from cellarbook.sources.store import Transaction
 
@@ -22,8 +23,9 @@ UNREADABLE_TIME = "unreadable_time"
 
 def quote_sku(quote_id: Column) -> Column:
     """A quote id is ``<sku>-<digits>``. Ids of any other form give null."""
-    stem = F.rtrim(quote_id, F.lit("0123456789"))
-    return F.when((stem != quote_id) & stem.endswith("-"), F.left(stem, F.length(stem) - 1))
+    number = F.substring_index(quote_id, "-", -1)
+    sku = F.substring(quote_id, 1, F.length(quote_id) - F.length(number) - 1)
+    return F.when(quote_id.contains("-") & number.rlike(r"\A[0-9]+\z"), sku)
 
 
 def price_rows(*tables: DataFrame) -> DataFrame:
@@ -74,8 +76,8 @@ def quote_events(quotes: DataFrame, *keep: str) -> DataFrame:
     Of two ``quote`` structs the greater prevails: the later, then the greater id, then the greater price.
     """
     quote = F.struct(F.col("timestamp").alias("price_time"), "quote_id", F.col("price_usd").alias("market_price"))
-    dated = quotes.where(F.col("timestamp").isNotNull() & F.col("sku").isNotNull())
-    return dated.select("sku", "timestamp", quote.alias("quote"), *keep)
+    dated = with_column_once(quotes.where(F.col("timestamp").isNotNull()), "sku", F.col("sku"))
+    return dated.where(F.col("sku").isNotNull()).select("sku", "timestamp", quote.alias("quote"), *keep)
 
 
 def usable_events(prices: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -62,18 +63,15 @@ def text_file_writer(folder: str) -> BatchFunction:
 
 
 def json_array_writer(folder: str, name_format: str) -> BatchFunction:
-    """Write each partition's ``json`` values as one JSON array, in a file named after the partition."""
+    """Write each batch of ``json`` values as one JSON array, in a file numbered by partition and batch."""
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open_folder(folder)
-        with files.open_output_stream(f"{root}/{name_format.format(TaskContext.get().partitionId())}") as file:
-            file.write(b"[")
-            for index, batch in enumerate(batch for batch in batches if batch.num_rows):
-                file.write((", " * bool(index) + ", ".join(batch["json"].to_pylist())).encode())
-            file.write(b"]")
-        yield pa.record_batch({"files": [1]})
+    def as_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = (f"[{', '.join(batch['json'].to_pylist())}]" for batch in batches)
+        for index, array in enumerate(chain([next(arrays, "[]")], arrays)):
+            name = name_format.format(f"{TaskContext.get().partitionId()}{index:06d}")
+            yield pa.record_batch({"file_name": [name], "content": [array]})
 
-    return write
+    return lambda batches: text_file_writer(folder)(as_files(batches))
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:

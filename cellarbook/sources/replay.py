@@ -35,7 +35,7 @@ def restore_text_files(files: DataFrame, folder: str | None = None) -> str:
 
 
 def restore_catalog(products: DataFrame) -> str:
-    """Write nested products into a new scratch folder, as one JSON array for each partition."""
+    """Write nested products into a new scratch folder, as one JSON array, or several if they are many."""
     folder = scratch_folder(products.sparkSession, "catalog")
     rows = products.select(F.to_json(F.struct("*")).alias("json"))
     _run(rows, executor_io.json_array_writer(folder, "skus_{}.json"))

@@ -41,9 +41,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table, as of its last complete batch."""
 
-    def release(self, transaction: Transaction) -> None:
-        """Write the rows that were held back for input that will not come. Most jobs hold none."""
-
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query. The arguments are those of ``DataStreamWriter.trigger``."""
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.process)
@@ -51,13 +48,14 @@ class StreamJob(ABC):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
-        """Process all that has arrived, then stop."""
+        """Process all that has arrived, then stop. If nothing ever has, the tables are created empty."""
         self.start(availableNow=True).awaitTermination()
+        if not self.store.table_names():
+            with self.store.transaction() as transaction:
+                self.update(transaction, self.spark.createDataFrame([], self.stream().schema).limit(0))
 
     def finish(self) -> None:
-        """Declare the input complete. Call it while the query is stopped."""
-        with self.store.transaction() as transaction:
-            self.release(transaction)
+        """Declare the input complete after :meth:`catch_up`. A job that holds rows back now writes them."""
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Apply one batch, unless the store already holds it."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.errors import InputError
@@ -12,8 +12,10 @@ from cellarbook.logs import entries
 from cellarbook.logs.files import FILE_ORDER, LOG_FILE_NAME, file_texts
 from cellarbook.logs.parsing import REJECTED_ENTRIES
 from cellarbook.session import materialize_measured
+from cellarbook.sources.location import Location
 from cellarbook.sources.store import Transaction
-from cellarbook.sources.text_files import BINARY_FILE_SCHEMA, decode_files, list_folder, named_files, with_empty_files
+from cellarbook.sources.text_files import decode_files, list_folder, named_files, with_empty_files
+from cellarbook.streaming.feeds import file_stream
 from cellarbook.streaming.job import StreamJob
 
 RECORDS = "log_records"
@@ -24,29 +26,29 @@ class LogRecords(StreamJob):
     """Append each entry as a record once the next one has started, and quarantine incomplete entries.
 
     The only state is the last entry, which the next file may continue. It is chained in front of the next
-    batch like a file of its own. Files must appear in order; for a log whose files do not, use
+    batch. Files must appear in order; for a log whose files do not, use
     :func:`cellarbook.logs.ingest.load_log_files`.
     """
 
     def stream(self) -> DataFrame:
-        return named_files(self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(self.inbox), LOG_FILE_NAME)
+        return named_files(file_stream(self.spark, self.inbox), LOG_FILE_NAME)
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
         texts = file_texts(self._whole_batch(transaction, batch))
-        carried = transaction.read(OPEN_ENTRY, like=entries.inner_entries(texts))
-        carried = carried.select(F.lit(-1).cast("long").alias("file_no"), "file_name", F.col("entry").alias("text"))
-        seams = entries.seams(entries.file_edges(carried.unionByName(texts)))
-        at_seams, measured = materialize_measured(entries.seam_entries(seams, "seam", "ends_seam"), last_seam=F.max("seam"))
+        edges = entries.file_edges(texts)
+        seams = entries.seams(edges.unionByName(transaction.read(OPEN_ENTRY, like=edges)))
+        pieces, measured = materialize_measured(entries.seam_pieces(seams), last_seam=F.max("seam"))
 
         is_open = F.col("ends_seam") & (F.col("seam") == measured["last_seam"])
-        transaction.replace(OPEN_ENTRY, at_seams.where(is_open).select("file_name", "entry"))
-        self._emit(transaction, entries.inner_entries(texts).unionByName(at_seams.where(~is_open).select("file_name", "entry")))
+        transaction.replace(OPEN_ENTRY, _as_edges(pieces.where(is_open)))
+        closed = pieces.where(~is_open & entries.starts_entry(F.col("entry"))).select("file_name", "entry")
+        self._emit(transaction, entries.inner_entries(texts).unionByName(closed))
 
-    def release(self, transaction: Transaction) -> None:
-        if OPEN_ENTRY in transaction.table_names():
-            last = transaction.read(OPEN_ENTRY)
-            self._emit(transaction, last)
-            transaction.replace(OPEN_ENTRY, last.limit(0))
+    def finish(self) -> None:
+        edges = self.store.read(OPEN_ENTRY)
+        with self.store.transaction() as transaction:
+            transaction.replace(OPEN_ENTRY, edges.limit(0))
+            self._emit(transaction, entries.seam_entries(entries.seams(edges)))
 
     def result(self) -> DataFrame:
         return self.store.read(RECORDS)
@@ -59,7 +61,7 @@ class LogRecords(StreamJob):
 
     def _whole_batch(self, transaction: Transaction, batch: DataFrame) -> DataFrame:
         """Decode a batch and check its order. Add the empty files up to its last, which Spark does not deliver."""
-        files, count = decode_files(batch)
+        files, count = decode_files(batch, Location(self.spark, self.inbox).size())
         if not count:
             return files
         place = F.struct(*FILE_ORDER)
@@ -72,3 +74,17 @@ class LogRecords(StreamJob):
         listed, _ = list_folder(self.spark, self.inbox, LOG_FILE_NAME)
         names = [name for name in listed if done < (int(re.fullmatch(LOG_FILE_NAME, name)[1]), name) <= last]
         return files if len(names) == count else with_empty_files(files, names)
+
+
+def _as_edges(last_piece: DataFrame) -> DataFrame:
+    """Cut the end of the log back into heads of the files that hold it, which chain into the same text."""
+    text = F.col("text")
+    from_the_end = Window.partitionBy("seam").orderBy(*map(F.desc, FILE_ORDER))
+    after = F.sum(F.length(text)).over(from_the_end) - F.length(text)
+    edges = last_piece.select("seam", F.length("entry").alias("length"), F.inline("fragments")).select(
+        *FILE_ORDER,
+        ((after == 0) & text.endswith("\n")).alias("ends_line"),
+        F.right(text, (F.col("length") - after).cast("int")).alias("head"),
+        F.lit(None).cast("string").alias("tail"),
+    )
+    return edges.where(F.col("head") != "")

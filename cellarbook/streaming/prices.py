@@ -63,9 +63,11 @@ class PricedOrders(StreamJob):
         events = new_events.unionByName(old_events, allowMissingColumns=True)
         self._emit(transaction, asof_join_as_known(orders.where(is_settled), events, ["sku"], "timestamp", "received_at"))
 
-    def release(self, transaction: Transaction) -> None:
-        if HELD_ORDERS in transaction.table_names():
-            held = transaction.read(HELD_ORDERS)
+    def finish(self) -> None:
+        held = self.store.read(HELD_ORDERS)
+        if held.isEmpty():
+            return
+        with self.store.transaction() as transaction:
             transaction.replace(HELD_ORDERS, held.limit(0))
             self._emit(transaction, with_quote(held, events_for(held, transaction.read(QUOTES))))
 

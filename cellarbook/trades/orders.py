@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import sum_or_zero
 from cellarbook.functions.text import captured
+from cellarbook.operators.columns import with_column_once
 from cellarbook.operators.joins import splittable_join
 
 # An order's wording: action, SKU and bottles, anywhere in the details. The first match counts.
-ORDER_TEXT = r"(?U)(buy|sell)\s+(\S+)\s+([0-9]+)"
+ORDER_TEXT = r"(?U)(buy|sell)\s++(\S++)\s++([0-9]++)"
 TRADE_COLUMNS = ("timestamp", "trace_id", "action", "sku", "quantity")
 COPIES = "copies"
 
@@ -48,7 +49,7 @@ def decoded_orders(messages: DataFrame) -> DataFrame:
     The three are null if the order is unreadable, or its number does not fit 64 bits.
     """
     bottles = F.col("bottles")
-    orders = with_order_fields(order_messages(messages)).withColumn("bottles", bottles.try_cast("long"))
+    orders = with_column_once(with_order_fields(order_messages(messages)), "bottles", bottles.try_cast("long"))
     readable = {name: F.when(bottles.isNotNull(), F.col(name)) for name in ("action", "sku")}
     quantity = F.when(F.col("action") == "buy", -bottles).otherwise(bottles)
     return orders.withColumns({**readable, "quantity": quantity}).drop("bottles")
@@ -56,7 +57,7 @@ def decoded_orders(messages: DataFrame) -> DataFrame:
 
 def readable_orders(messages: DataFrame) -> DataFrame:
     """The decoded orders that could be read, confirmed or not."""
-    return decoded_orders(order_messages(messages).where(is_readable()))
+    return decoded_orders(messages).where(F.col("quantity").isNotNull())
 
 
 def confirmations(messages: DataFrame, *keep: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.times import day_of
 from cellarbook.operators.asof import asof_join, scan_events
-from cellarbook.operators.joins import splittable_join
+from cellarbook.operators.joins import MAX_BROADCAST_KEYS
 from cellarbook.operators.series import running_max, running_min, running_sum
 from cellarbook.prices.quotes import quote_events
+from cellarbook.session import materialize_measured
 
 PRICE_COLUMNS = ("price_time", "market_price", "transaction_value")
 
@@ -37,11 +38,17 @@ def events_for(trades: DataFrame, events: DataFrame) -> DataFrame:
     """Cut a long history of quote events down to those that can price a batch of ``trades``.
 
     Per SKU, quotes after the batch's last trade are dropped and those up to its first trade collapse into
-    their winner, before they are shuffled.
+    their winner, before they are shuffled. A batch with too many SKUs to broadcast gets all events.
     """
-    spans = trades.groupBy("sku").agg(F.min("timestamp").alias("first_trade"), F.max("timestamp").alias("last_trade"))
+    spans, measured = materialize_measured(
+        trades.groupBy(F.xxhash64("sku").alias("sku_hash")).agg(
+            F.min("timestamp").alias("first_trade"), F.max("timestamp").alias("last_trade")
+        )
+    )
+    if measured["count"] > MAX_BROADCAST_KEYS:
+        return events.select("sku", "timestamp", "quote")
     return (
-        splittable_join(events, spans, ["sku"])
+        events.join(F.broadcast(spans), F.xxhash64("sku") == F.col("sku_hash"))
         .where(F.col("timestamp") <= F.col("last_trade"))
         .groupBy("sku", F.greatest("timestamp", "first_trade").alias("timestamp"))
         .agg(F.max("quote").alias("quote"))
