@@ -54,7 +54,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     elements = F.try_variant_get("document", "$[0]", "array<variant>")
     is_whole = F.try_variant_get("document", "$[1]", "string") == _END_MARK
     all_objects = F.forall(elements, lambda element: element.try_cast("struct<>").isNotNull())
-    return files.withColumn("document", document).withColumn("products", F.when(is_whole & all_objects, elements)).drop("document")
+    return (
+        files.withColumn("document", document)
+        .withColumn("products", F.when(is_whole & all_objects, elements))
+        .drop("document")
+    )
 
 
 def invalid_files(parsed: DataFrame) -> DataFrame:
@@ -97,7 +101,9 @@ def key_profile(parsed: DataFrame) -> DataFrame:
 def _leaves(parsed: DataFrame) -> DataFrame:
     """Open the objects one level at a time, until none is left. Arrays are not entered."""
     origin = ["file_name", "received_at"]
-    objects = parsed.select(*origin, F.lit(None).cast("string").alias("path"), F.explode_outer("products").alias("value"))
+    objects = parsed.select(
+        *origin, F.lit(None).cast("string").alias("path"), F.explode_outer("products").alias("value")
+    )
     kind = F.regexp_extract(F.schema_of_variant(F.col("value")), r"^[A-Z]+", 0)
     json_types = {"OBJECT": "object", "ARRAY": "array", "BOOLEAN": "boolean", "STRING": "string", "VOID": "null"}
     named_type = F.try_element_at(F.create_map(*(F.lit(text) for pair in json_types.items() for text in pair)), kind)
@@ -107,7 +113,9 @@ def _leaves(parsed: DataFrame) -> DataFrame:
     leaves = None
     while True:
         members = objects.select(*origin, "path", F.explode(F.col("value").cast("map<string, variant>")))
-        members = members.select(*origin, F.concat_ws(PATH_SEPARATOR, "path", "key").alias("path"), "value", json_type.alias("json_type"))
+        members = members.select(
+            *origin, F.concat_ws(PATH_SEPARATOR, "path", "key").alias("path"), "value", json_type.alias("json_type")
+        )
         level, measured = materialize_measured(
             members.withColumn("value", F.when(is_object, F.col("value"))), objects=F.count_if(is_object)
         )

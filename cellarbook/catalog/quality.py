@@ -33,7 +33,9 @@ def catalog_flaws(catalog: DataFrame) -> DataFrame:
         "no_region": F.col("region_id").isNull() | F.col("region_name").isNull(),
     }
     single_products = catalog.select(
-        F.explode(F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in broken.items())))).alias("rule"),
+        F.explode(
+            F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in broken.items())))
+        ).alias("rule"),
         F.col("id").cast("string").alias("subject"),
         F.lit(1).cast("long").alias("n_products"),
     )
@@ -63,7 +65,9 @@ def suggest_codes(skus: DataFrame, catalog: DataFrame) -> DataFrame:
     codes = catalog.where(F.col("sku").isNotNull()).select("sku").distinct()
     unknown = materialize(skus.join(codes, "sku", "left_anti").withColumn("word", _upper_ascii(F.col("sku"))))
     spellings = materialize(
-        codes.groupBy(_upper_ascii(F.col("sku")).alias("entry")).agg(F.count("*").alias("n_codes"), F.min("sku").alias("suggested_code"))
+        codes.groupBy(_upper_ascii(F.col("sku")).alias("entry")).agg(
+            F.count("*").alias("n_codes"), F.min("sku").alias("suggested_code")
+        )
     )
     suggestions = (
         splittable_join(within_one_edit(unknown.select("word").distinct(), spellings), spellings, ["entry"])
@@ -94,5 +98,9 @@ def identity_groups(products: DataFrame) -> DataFrame:
         pairs.select("sku")
         .distinct()
         .join(splittable_join(linked, groups, ["component"]), "sku", "left")
-        .select("sku", F.coalesce("group_sku", "sku").alias("group_sku"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+        .select(
+            "sku",
+            F.coalesce("group_sku", "sku").alias("group_sku"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        )
     )

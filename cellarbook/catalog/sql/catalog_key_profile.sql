@@ -2,7 +2,8 @@
 WITH RECURSIVE nodes AS (
     SELECT file_name, received_at, NULL::VARCHAR AS path, element AS node FROM catalog_elements
     UNION ALL
-    SELECT file_name, received_at, concat_ws('_', path, name), json_extract(node, '/' || replace(replace(name, '~', '~0'), '/', '~1'))
+    SELECT file_name, received_at, concat_ws('_', path, name),
+           json_extract(node, '/' || replace(replace(name, '~', '~0'), '/', '~1'))
     FROM (SELECT *, unnest(json_keys(node)) AS name FROM nodes)
 ), leaves AS (
     SELECT *,

@@ -32,18 +32,27 @@ def load_deliveries(store: Store, files: DataFrame) -> None:
     delivered = delivered_products(parsed, "received_at")
     with store.transaction() as transaction:
         _merge(transaction, delivered, in_catalog=False)
-        for table, rows in {INVALID_FILES: invalid_files(parsed), UNCODED_PRODUCTS: delivered.where(F.col("sku").isNull())}.items():
-            transaction.append(table, rows.join(store.read(table, like=rows).select("file_name"), "file_name", "left_anti"))
+        for table, rows in {
+            INVALID_FILES: invalid_files(parsed),
+            UNCODED_PRODUCTS: delivered.where(F.col("sku").isNull()),
+        }.items():
+            transaction.append(
+                table, rows.join(store.read(table, like=rows).select("file_name"), "file_name", "left_anti")
+            )
 
 
 def current_products(store: Store) -> DataFrame:
     """The product columns of each SKU, its ``status`` and the ``file_name`` that last delivered it."""
-    status = F.when(F.col("latest.file_name").isNull(), "kept").when(F.col("in_catalog"), "replaced").otherwise("inserted")
+    status = (
+        F.when(F.col("latest.file_name").isNull(), "kept").when(F.col("in_catalog"), "replaced").otherwise("inserted")
+    )
     return store.read(PRODUCTS).select("latest.product.*", status.alias("status"), "latest.file_name")
 
 
 def _merge(transaction: Transaction, rows: DataFrame, *, in_catalog: bool) -> None:
     """Base rows have null for their delivery, which sorts first, and are then ordered by their id."""
     latest = F.struct("received_at", "file_name", "position", F.struct(*PRODUCT_COLUMNS).alias("product"))
-    changes = rows.where(F.col("sku").isNotNull()).select("sku", latest.alias("latest"), F.lit(in_catalog).alias("in_catalog"))
+    changes = rows.where(F.col("sku").isNotNull()).select(
+        "sku", latest.alias("latest"), F.lit(in_catalog).alias("in_catalog")
+    )
     transaction.merge(PRODUCTS, changes, ["sku"], {"latest": F.max, "in_catalog": F.bool_or})

@@ -87,7 +87,10 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.job == "brand_revenue":
         if not (arguments.catalog and arguments.prices):
             raise InputError("brand_revenue needs --catalog and --prices")
-        tables = [read_catalog(spark, arguments.catalog), typed_quotes(*read_price_files(spark, arguments.prices).tables)]
+        tables = [
+            read_catalog(spark, arguments.catalog),
+            typed_quotes(*read_price_files(spark, arguments.prices).tables),
+        ]
     job = STREAM_JOBS[arguments.job](spark, arguments.inbox, arguments.output, *tables)
     if arguments.every:
         job.start(processingTime=arguments.every).awaitTermination()

@@ -21,9 +21,13 @@ _SHARDS = 64
 def daily_sketches(messages: DataFrame) -> DataFrame:
     """One row per day with its number of messages and mergeable sketches of its traces and ordered SKUs."""
     dated = messages.where(F.col("timestamp").isNotNull()).withColumn("day", day_of(F.col("timestamp")))
-    values = dated.select("day", "trace_id").unionByName(readable_orders(dated).select("day", "sku"), allowMissingColumns=True)
+    values = dated.select("day", "trace_id").unionByName(
+        readable_orders(dated).select("day", "sku"), allowMissingColumns=True
+    )
     return values.groupBy("day").agg(
-        F.count_if(F.col("sku").isNull()).alias("n_messages"), _sketch("trace_id").alias("traces"), _sketch("sku").alias("skus")
+        F.count_if(F.col("sku").isNull()).alias("n_messages"),
+        _sketch("trace_id").alias("traces"),
+        _sketch("sku").alias("skus"),
     )
 
 

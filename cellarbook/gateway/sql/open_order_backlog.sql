@@ -9,6 +9,7 @@ WITH waits AS (
     JOIN waits other ON other.opened_at <= w.opened_at AND other.closed_at > w.opened_at
     GROUP BY ALL
 )
-SELECT opened_at::DATE AS day, count(*) AS n_opened, max(n_open) AS peak_open, first(opened_at ORDER BY n_open DESC, opened_at) AS peak_time
+SELECT opened_at::DATE AS day, count(*) AS n_opened, max(n_open) AS peak_open,
+       first(opened_at ORDER BY n_open DESC, opened_at) AS peak_time
 FROM openings
 GROUP BY day

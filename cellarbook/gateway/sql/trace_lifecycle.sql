@@ -6,7 +6,8 @@ SELECT trace_id,
        count(*) FILTER (message_type = 'RESPONSE') AS n_responses,
        min(ts) AS first_time,
        max(ts) AS last_time,
-       (list(details ORDER BY ts DESC NULLS LAST, details DESC NULLS LAST) FILTER (message_type = 'RESULT'))[1] AS last_result,
+       (list(details ORDER BY ts DESC NULLS LAST, details DESC NULLS LAST) FILTER (message_type = 'RESULT'))[1]
+           AS last_result,
        CASE WHEN n_orders > 0 AND n_transactions > 0 THEN 'confirmed'
             WHEN n_orders > 0 THEN 'unconfirmed'
             WHEN n_transactions > 0 THEN 'orphan'

@@ -67,7 +67,10 @@ def weekly_latency(messages: DataFrame) -> DataFrame:
     return counted.rows.groupBy("week_start").agg(
         F.sum(count).alias("n_traces"),
         F.sum(F.when(seconds < 0, count).otherwise(0)).alias("n_negative"),
-        *(F.min(F.when(F.col("up_to") * 100 >= total * p, seconds)).alias(f"p{p}_seconds") for p in LATENCY_PERCENTILES),
+        *(
+            F.min(F.when(F.col("up_to") * 100 >= total * p, seconds)).alias(f"p{p}_seconds")
+            for p in LATENCY_PERCENTILES
+        ),
         F.max(seconds).alias("max_seconds"),
     )
 
@@ -111,4 +114,6 @@ def silences(messages: DataFrame, longer_than: timedelta = timedelta(minutes=30)
     )
     gaps = Series.of(periods, [], ["period"]).running(silent_from=running_max("last_time", exclusive=True)).rows
     seconds = seconds_between(F.col("silent_from"), F.col("silent_until"))
-    return gaps.select("silent_from", "silent_until", seconds.alias("seconds")).where(F.col("seconds") > longer_than.total_seconds())
+    return gaps.select(
+        "silent_from", "silent_until", seconds.alias("seconds")
+    ).where(F.col("seconds") > longer_than.total_seconds())

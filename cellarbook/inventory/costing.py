@@ -36,7 +36,13 @@ def fifo_profit(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     steps = materialize(
         _priced_steps(trades, quotes).rows.select(
-            "sku", quarter_label(F.col("timestamp")).alias("quarter"), "price", "bought", "sold", "bought_so_far", "sold_so_far"
+            "sku",
+            quarter_label(F.col("timestamp")).alias("quarter"),
+            "price",
+            "bought",
+            "sold",
+            "bought_so_far",
+            "sold_so_far",
         )
     )
     first, last = F.col("matched_before"), F.col("matched_by_end")
@@ -71,10 +77,17 @@ def average_cost(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     position, change = F.col("sold_so_far") - F.col("bought_so_far"), F.col("sold") - F.col("bought")
     before = position - change
     # The share of the position that this step entered at its own price.
-    entered = F.when(F.signum(before) * F.signum(position) <= 0, 1.0).otherwise(F.greatest(change / position, F.lit(0.0)))
+    entered = F.when(
+        F.signum(before) * F.signum(position) <= 0, 1.0
+    ).otherwise(F.greatest(change / position, F.lit(0.0)))
     kept = F.when(F.signum(before) * F.signum(position) <= 0, 0.0).otherwise(F.least(before / position, F.lit(1.0)))
     steps = series.sliced.withColumns(
-        {"month_start": month_start(F.col("timestamp")), "position": position, "kept": kept, "added": entered * F.col("price")}
+        {
+            "month_start": month_start(F.col("timestamp")),
+            "position": position,
+            "kept": kept,
+            "added": entered * F.col("price"),
+        }
     )
 
     piece = [*series.slice_columns, "month_start"]

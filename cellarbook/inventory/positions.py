@@ -73,7 +73,10 @@ def daily_flows(trades: DataFrame) -> DataFrame:
     return (
         trades.where(F.col("timestamp").isNotNull())
         .groupBy("sku", day_of(F.col("timestamp")).alias("day"))
-        .agg(sum_trades(trades, units_of("buy")).alias("units_bought"), sum_trades(trades, units_of("sell")).alias("units_sold"))
+        .agg(
+            sum_trades(trades, units_of("buy")).alias("units_bought"),
+            sum_trades(trades, units_of("sell")).alias("units_sold"),
+        )
     )
 
 
@@ -104,7 +107,9 @@ def negative_spells(positions: DataFrame) -> DataFrame:
 def ageing(trades: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Split each position at ``cutoff`` by age. Units cancel oldest first, so the newest stay open."""
     bought, sold, position = F.col("units_bought"), F.col("units_sold"), F.col("position")
-    days = daily_flows(before_cutoff(trades, cutoff)).withColumn("position", F.sum(sold - bought).over(Window.partitionBy("sku")))
+    days = daily_flows(before_cutoff(trades, cutoff)).withColumn(
+        "position", F.sum(sold - bought).over(Window.partitionBy("sku"))
+    )
     units = F.when(position > 0, sold).otherwise(bought)
     newer_units = F.sum(units).over(Window.partitionBy("sku").orderBy(F.desc("day"))) - units
     age = F.datediff(F.lit(cutoff.date()), "day")
@@ -114,7 +119,10 @@ def ageing(trades: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
         days.withColumn("still_open", F.least(units, F.abs(position) - newer_units))
         .where(still_open > 0)
         .groupBy("sku", band.alias("age_band"))
-        .agg(F.sum(F.when(position > 0, still_open).otherwise(-still_open)).alias("open_units"), F.min("day").alias("oldest_day"))
+        .agg(
+            F.sum(F.when(position > 0, still_open).otherwise(-still_open)).alias("open_units"),
+            F.min("day").alias("oldest_day"),
+        )
     )
 
 

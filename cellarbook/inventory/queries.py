@@ -43,7 +43,9 @@ def inventory_ageing(spark: SparkSession, folder: str) -> DataFrame:
 def month_end_inventory_value(spark: SparkSession, folder: str) -> DataFrame:
     """Value every position at each month's end, at the market price then in force."""
     archive = Archive(spark, folder)
-    return positions.month_end_values(counted_trades(archive.messages), monthly_closes(usable_events(archive.market_prices)))
+    return positions.month_end_values(
+        counted_trades(archive.messages), monthly_closes(usable_events(archive.market_prices))
+    )
 
 
 def fifo_realized_profit(spark: SparkSession, folder: str) -> DataFrame:

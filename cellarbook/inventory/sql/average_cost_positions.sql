@@ -1,6 +1,7 @@
 -- The moving average, step by step.
 WITH RECURSIVE steps AS (
-    SELECT sku, timestamp, market_price AS p, sum(quantity)::BIGINT AS q, row_number() OVER (PARTITION BY sku ORDER BY timestamp) AS n
+    SELECT sku, timestamp, market_price AS p, sum(quantity)::BIGINT AS q,
+           row_number() OVER (PARTITION BY sku ORDER BY timestamp) AS n
     FROM priced_trades
     WHERE isfinite(market_price) AND market_price > 0
     GROUP BY sku, timestamp, market_price

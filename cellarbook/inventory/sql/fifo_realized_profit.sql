@@ -10,7 +10,8 @@ WITH lots AS (
     FROM lots b
     JOIN lots s ON s.sku = b.sku AND b.action = 'buy' AND s.action = 'sell' AND s.low < b.high AND b.low < s.high
 )
-SELECT sku, quarter, sum(units)::BIGINT AS matched_units, sum(units * sell_price) AS proceeds, sum(units * buy_price) AS cost,
+SELECT sku, quarter, sum(units)::BIGINT AS matched_units, sum(units * sell_price) AS proceeds,
+       sum(units * buy_price) AS cost,
        proceeds - cost AS profit
 FROM matches
 GROUP BY sku, quarter

@@ -2,7 +2,8 @@
 WITH remains AS (
     SELECT sku, timestamp::DATE AS day, quantity,
            sum(abs(quantity)) OVER (PARTITION BY sku, action ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS own_so_far,
-           sum(abs(quantity)) OVER (PARTITION BY sku) - sum(abs(quantity)) OVER (PARTITION BY sku, action) AS other_side,
+           sum(abs(quantity)) OVER (PARTITION BY sku) - sum(abs(quantity)) OVER (PARTITION BY sku, action)
+               AS other_side,
            sign(quantity) * least(abs(quantity), greatest(own_so_far - other_side, 0)) AS units
     FROM executed_trades
     WHERE timestamp < TIMESTAMP '2025-02-01'

@@ -28,7 +28,9 @@ JOB_MODULES = (
 def all_jobs() -> dict[str, Job]:
     """The public functions of ``(spark, folder)`` in the job modules."""
     modules = [import_module(f"{__package__}.{name}") for name in JOB_MODULES]
-    return {name: member for module in modules for name, member in vars(module).items() if _is_job(member, module.__name__)}
+    return {
+        name: member for module in modules for name, member in vars(module).items() if _is_job(member, module.__name__)
+    }
 
 
 def _is_job(member: object, module: str) -> bool:

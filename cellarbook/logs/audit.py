@@ -63,5 +63,10 @@ def swallowed_lines(lines: DataFrame) -> DataFrame:
         Series.of(lookalikes, [], ["line_no"])
         .running(host=running_max(F.when(F.col("starts_entry"), F.struct("line_no", "line_type"))))
         .rows.where(~F.col("starts_entry"))
-        .select("line_no", "line_type", F.col("host.line_no").alias("host_line_no"), F.col("host.line_type").alias("host_type"))
+        .select(
+            "line_no",
+            "line_type",
+            F.col("host.line_no").alias("host_line_no"),
+            F.col("host.line_type").alias("host_type"),
+        )
     )

@@ -35,6 +35,9 @@ def parse_log(files: DataFrame, transaction: Transaction) -> ParsedLog:
     )
     transaction.replace(REJECTED_ENTRIES, rejected_entries(entries))
     logger.info(
-        "The log has %d entries; %d are incomplete and listed in %s", measured["count"], measured["skipped"], REJECTED_ENTRIES
+        "The log has %d entries; %d are incomplete and listed in %s",
+        measured["count"],
+        measured["skipped"],
+        REJECTED_ENTRIES,
     )
     return ParsedLog(entries, records(entries))

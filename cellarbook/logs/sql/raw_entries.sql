@@ -2,7 +2,8 @@
 WITH placed AS (
     SELECT line_no, line,
            (sum(length(line) + 1) OVER (ORDER BY line_no) - length(line) - 1)::BIGINT AS start,
-           count(*) FILTER (regexp_matches(line, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d \| (ORDER|RESULT|TRANSACTION|RESPONSE) \|'))
+           count(*) FILTER (regexp_matches(line,
+                                           '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d \| (ORDER|RESULT|TRANSACTION|RESPONSE) \|'))
                OVER (ORDER BY line_no) AS entry_no
     FROM merged_log
 ), entries AS (

@@ -34,14 +34,21 @@ def anomaly_scores(messages: DataFrame, quotes: DataFrame) -> DataFrame:
     binned = materialize(_binned(messages, quotes))
     bins = F.create_map(*(part for aspect in ASPECTS for part in (F.lit(aspect), F.col(aspect))))
     rarity = F.log(F.max("count").over(Window.partitionBy("aspect")) / F.col("count"))
-    histograms = materialize(binned.select(F.explode(bins).alias("aspect", "bin")).groupBy("aspect", "bin").count().withColumn("score", rarity))
+    histograms = materialize(
+        binned.select(F.explode(bins).alias("aspect", "bin"))
+        .groupBy("aspect", "bin")
+        .count()
+        .withColumn("score", rarity)
+    )
 
     scored = binned
     for aspect in ASPECTS:
         histogram = histograms.where(F.col("aspect") == aspect).select("bin", "score").toDF(aspect, f"{aspect}_score")
         scored = splittable_join(scored, F.broadcast(histogram), [aspect])
     scores = {aspect: F.col(f"{aspect}_score") for aspect in ASPECTS}
-    strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(aspect).alias("aspect")) for aspect, score in scores.items()))
+    strongest = F.greatest(
+        *(F.struct(score.alias("score"), F.lit(aspect).alias("aspect")) for aspect, score in scores.items())
+    )
     return scored.select(
         *TRADE_COLUMNS,
         *scores.values(),

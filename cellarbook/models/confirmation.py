@@ -41,7 +41,9 @@ def train_confirmation_model(orders: DataFrame, path: str) -> None:
     """Fit a model to :func:`first_orders`, and save it in the new folder ``path``."""
     features = _features()
     cells, measured = materialize_measured(
-        _described(orders).groupBy("hour", "weekday", "action", "lot", F.col("confirmed").cast("double").alias("label")).count()
+        _described(orders)
+        .groupBy("hour", "weekday", "action", "lot", F.col("confirmed").cast("double").alias("label"))
+        .count()
     )
     if not measured["count"]:
         raise InputError("There are no orders to learn confirmations from")

@@ -42,7 +42,9 @@ def forecast_demand(trades: DataFrame, start: date = DEFAULT_START, weeks: int =
     history = past.withColumn("units", F.least(units, F.col("n_trades") * typical_lot * _OUTLIER_FACTOR))
 
     recency = F.pow(2.0, week / _WEEKS_PER_YEAR)
-    market = history.agg(F.array(*(F.try_divide(_market_units(ahead), F.sum(units * recency)) for ahead in range(weeks)))).scalar()
+    market = history.agg(
+        F.array(*(F.try_divide(_market_units(ahead), F.sum(units * recency)) for ahead in range(weeks)))
+    ).scalar()
     forecasts = (
         history.groupBy("sku")
         .agg(F.sum(units * recency).alias("weight"))

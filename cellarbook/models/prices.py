@@ -19,7 +19,15 @@ from cellarbook.errors import InputError
 from cellarbook.operators.joins import splittable_join
 from cellarbook.operators.series import Series, running_sum
 
-CATEGORIES = ("product_category_id", "region_id", "sub_varietal_id", "grape_variety", "grain_variety", "blend", "barrel_type")
+CATEGORIES = (
+    "product_category_id",
+    "region_id",
+    "sub_varietal_id",
+    "grape_variety",
+    "grain_variety",
+    "blend",
+    "barrel_type",
+)
 # The plausible range of each measure. Values outside it count as missing.
 MEASURES = {"abv": (0, 100), "bottle_ml": (1, 100_000), "age": (0, 500), "year": (1500, 2500)}
 # SKUs that end in these characters are held out for testing.

@@ -23,7 +23,9 @@ logger = logging.getLogger(__name__)
 def price_from_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Learn bottle prices from product attributes, to value SKUs that have no quotes."""
     archive, path = Archive(spark, folder), _model_path(spark)
-    products = materialize(prices.labelled_products(flat_products(archive.products), clean_quotes(archive.market_prices)))
+    products = materialize(
+        prices.labelled_products(flat_products(archive.products), clean_quotes(archive.market_prices))
+    )
     prices.train_price_model(products, path)
     predicted = prices.PriceModel.load(spark, path).predict(products)
     predicted = materialize(predicted.select("sku", "split", "actual_price", "predicted_price"))
@@ -43,7 +45,9 @@ def confirmation_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast each SKU's units sold for eight weeks, store the forecasts and compare them with what happened."""
-    trades = materialize(counted_trades(Archive(spark, folder).messages).where(F.col("action") == "sell").drop("trace_id"))
+    trades = materialize(
+        counted_trades(Archive(spark, folder).messages).where(F.col("action") == "sell").drop("trace_id")
+    )
     forecasts = save_temporary(demand.FORECASTS, demand.forecast_demand(trades))
     logger.info("Forecast error in units: %s, against a baseline of %s", *demand.forecast_errors(forecasts, trades))
     return forecasts
@@ -51,7 +55,9 @@ def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def sku_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster the SKUs into five segments by how often, in what lots and in which direction they trade."""
-    profiles, measured = materialize_measured(segments.trading_profiles(counted_trades(Archive(spark, folder).messages)))
+    profiles, measured = materialize_measured(
+        segments.trading_profiles(counted_trades(Archive(spark, folder).messages))
+    )
     if not measured["count"]:
         return profiles.withColumn("segment", F.lit(0))
     path = _model_path(spark)
@@ -68,7 +74,9 @@ def trade_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def log_template_mining(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the templates of both gateways' details, to expose missed order wordings and new failures."""
     archive = Archive(spark, folder)
-    return templates.mine_templates(records(log_entries(archive.log_files)).unionByName(archive.messages.select(*RECORD_COLUMNS)))
+    return templates.mine_templates(
+        records(log_entries(archive.log_files)).unionByName(archive.messages.select(*RECORD_COLUMNS))
+    )
 
 
 def _model_path(spark: SparkSession) -> str:

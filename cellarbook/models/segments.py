@@ -38,4 +38,6 @@ def with_segment(profiles: DataFrame, path: str) -> DataFrame:
 
 
 def _with_habits(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumn("habits", array_to_vector(F.array(F.log("n_trades"), F.log1p("mean_units"), "sell_share")))
+    return profiles.withColumn(
+        "habits", array_to_vector(F.array(F.log("n_trades"), F.log1p("mean_units"), "sell_share"))
+    )

@@ -60,7 +60,9 @@ def _masked(details: Column) -> Column:
 
 
 def _merged(templates: DataFrame) -> DataFrame:
-    return templates.groupBy("message_type", "template").agg(*(total(name).alias(name) for name, total in _TOTALS.items()))
+    return templates.groupBy("message_type", "template").agg(
+        *(total(name).alias(name) for name, total in _TOTALS.items())
+    )
 
 
 def _generalized(templates: DataFrame, min_variants: int) -> DataFrame:
@@ -68,12 +70,20 @@ def _generalized(templates: DataFrame, min_variants: int) -> DataFrame:
     words = F.split("template", " ")
     # A wording's fingerprint is the XOR of its words' hashes, so taking one word out again is one more XOR.
     hashes = F.transform(words, lambda word, place: F.xxhash64(place, word))
-    marked = templates.withColumn("fingerprint", F.aggregate(hashes, F.xxhash64("message_type"), lambda a, b: a.bitwiseXOR(b)))
+    marked = templates.withColumn(
+        "fingerprint", F.aggregate(hashes, F.xxhash64("message_type"), lambda a, b: a.bitwiseXOR(b))
+    )
     slots = marked.select("fingerprint", F.posexplode(hashes).alias("place", "word")).withColumn(
         "context", F.col("fingerprint").bitwiseXOR(F.col("word"))
     )
     is_variable = (F.count("*") >= min_variants) | F.bool_or(F.col("word") == F.xxhash64("place", F.lit(VARIABLE)))
     variable_slots = slots.groupBy("context", "place").agg(is_variable.alias("is_variable")).where("is_variable")
-    places = splittable_join(slots, variable_slots, ["context", "place"]).groupBy("fingerprint").agg(F.collect_set("place").alias("places"))
-    general = F.transform(words, lambda word, place: F.when(F.array_contains("places", place), VARIABLE).otherwise(word))
+    places = (
+        splittable_join(slots, variable_slots, ["context", "place"])
+        .groupBy("fingerprint")
+        .agg(F.collect_set("place").alias("places"))
+    )
+    general = F.transform(
+        words, lambda word, place: F.when(F.array_contains("places", place), VARIABLE).otherwise(word)
+    )
     return marked.join(places, "fingerprint", "left").withColumn("template", F.array_join(general, " "))

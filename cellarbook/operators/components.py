@@ -51,4 +51,8 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their merge targets, where they have one."""
     targets = merge.select(F.col("node").alias(column), F.col("target").alias("_merged"))
-    return splittable_join(rows, targets, [column], "left").withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    return (
+        splittable_join(rows, targets, [column], "left")
+        .withColumn(column, F.coalesce("_merged", column))
+        .drop("_merged")
+    )

@@ -90,7 +90,9 @@ def run_etl(spark: SparkSession, inputs: InputFolders, output: str, options: Etl
         facts = save_fact_table(transaction, fact_table(log.records, catalog, quotes))
 
         regions.save_top_regions(transaction, regions.top_regions(facts))
-        transaction.replace(STAGE_COUNTS, stage_counts(log_files, log.entries, price_files.names, quotes, facts, options))
+        transaction.replace(
+            STAGE_COUNTS, stage_counts(log_files, log.entries, price_files.names, quotes, facts, options)
+        )
         revenues = materialize(brands.revenues(facts.where(brands.in_sales_window(options.year, options.last_week))))
         brands.save_ranking(transaction, revenues)
         brands.save_winners(transaction, revenues, options.winners)

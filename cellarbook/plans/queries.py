@@ -27,7 +27,9 @@ def trade_etl_run(spark: SparkSession, folder: str) -> DataFrame:
         lambda: restored_price_folder(archive),
     )
     options = etl.EtlOptions(watch_list=archive.watch_list)
-    return etl.describe_outputs(etl.run_etl(spark, etl.InputFolders(*folders), scratch_folder(spark, "outputs"), options))
+    return etl.describe_outputs(
+        etl.run_etl(spark, etl.InputFolders(*folders), scratch_folder(spark, "outputs"), options)
+    )
 
 
 def final_clean_dataset(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,5 +7,6 @@ UNION ALL SELECT 'price_files', count(DISTINCT file_name) FROM price_rows
 UNION ALL SELECT 'quotes', count(*) FROM market_data
 UNION ALL SELECT 'clean_rows', count(*) FROM final_clean_dataset
 UNION ALL SELECT 'early_2024_sells', count(*) FROM sells
-UNION ALL SELECT 'brand_groups', count(DISTINCT (brand_id, brand_name, sku)) FROM sells WHERE brand_id IS NOT NULL AND brand_name IS NOT NULL
+UNION ALL SELECT 'brand_groups', count(DISTINCT (brand_id, brand_name, sku)) FROM sells
+WHERE brand_id IS NOT NULL AND brand_name IS NOT NULL
 UNION ALL SELECT 'before_cutoff', count(*) FROM final_clean_dataset WHERE timestamp < TIMESTAMP '2025-02-01'

@@ -26,7 +26,9 @@ def brand_correlations(closes: DataFrame, catalog: DataFrame, min_months: int =
     close, month = F.col("quote.market_price"), F.col("month_start")
     follows_directly = F.add_months(F.lag(month).over(previous), 1) == month
     returns = (
-        closes.select("sku", month, F.when(follows_directly, F.log(close / F.lag(close).over(previous))).alias("change"))
+        closes.select(
+            "sku", month, F.when(follows_directly, F.log(close / F.lag(close).over(previous))).alias("change")
+        )
         .where(F.col("change").isNotNull())
         .groupBy("sku")
         .agg(F.map_from_entries(F.collect_list(F.struct(month, "change"))).alias("returns"))
@@ -35,10 +37,17 @@ def brand_correlations(closes: DataFrame, catalog: DataFrame, min_months: int =
     skus = materialize(returns.join(newest_products(catalog, "brand_id").where(F.col("brand_id").isNotNull()), "sku"))
     bands = skus.groupBy("brand_id").agg(F.ceil(F.count("*") / tile).alias("n_bands"))
     banded = splittable_join(skus, bands, ["brand_id"]).withColumns(
-        {"own": F.pmod(F.xxhash64("sku"), F.col("n_bands")), "other": F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1))}
+        {
+            "own": F.pmod(F.xxhash64("sku"), F.col("n_bands")),
+            "other": F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)),
+        }
+    )
+    rows = banded.select("brand_id", "own", "other", "sku", "returns").toDF(
+        "brand_id", "row", "column", "sku_a", "returns_a"
+    )
+    columns = banded.select("brand_id", "other", "own", "sku", "returns").toDF(
+        "brand_id", "row", "column", "sku_b", "returns_b"
     )
-    rows = banded.select("brand_id", "own", "other", "sku", "returns").toDF("brand_id", "row", "column", "sku_a", "returns_a")
-    columns = banded.select("brand_id", "other", "own", "sku", "returns").toDF("brand_id", "row", "column", "sku_b", "returns_b")
 
     # An explicit partition count keeps the tiles apart: their input is small, but their output is not.
     tiles = ["brand_id", "row", "column"]
@@ -97,4 +106,6 @@ def category_index(clean: DataFrame, catalog: DataFrame) -> DataFrame:
         effects[free] = np.linalg.solve(matrix[np.ix_(free, free)], months["deviation"].to_numpy()[free])
         return months[[category, "month_start", "n_skus"]].assign(price_index=100 * np.exp(effects))
 
-    return equations.groupBy(category).applyInPandas(solve, f"{category} bigint, month_start date, n_skus bigint, price_index double")
+    return equations.groupBy(category).applyInPandas(
+        solve, f"{category} bigint, month_start date, n_skus bigint, price_index double"
+    )

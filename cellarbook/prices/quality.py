@@ -48,12 +48,15 @@ def file_report(rows: DataFrame) -> DataFrame:
         )
     )
     totals = rows.groupBy("file_name").agg(
-        F.count("*").alias("n_rows"), *(F.count_if(condition).alias(f"n_{flaw}") for flaw, condition in _flaws().items())
+        F.count("*").alias("n_rows"),
+        *(F.count_if(condition).alias(f"n_{flaw}") for flaw, condition in _flaws().items()),
     )
     return totals.join(sound, "file_name", "left").fillna(0, ["n_repeats", "n_conflicts"])
 
 
-def spikes(clean: DataFrame, reach: int = 5, min_neighbours: int = 4, factor: float = 2.0, block: int = _BLOCK_QUOTES) -> DataFrame:
+def spikes(
+    clean: DataFrame, reach: int = 5, min_neighbours: int = 4, factor: float = 2.0, block: int = _BLOCK_QUOTES
+) -> DataFrame:
     """Quotes beyond ``factor`` times, or under one ``factor``-th of, the median of ``reach`` quotes on each side.
 
     A SKU's quotes are numbered and cut into blocks. Each block borrows ``reach`` quotes from the blocks

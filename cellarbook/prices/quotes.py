@@ -34,13 +34,17 @@ def price_rows(*tables: DataFrame) -> DataFrame:
     Columns that a table lacks are null. Rows with an unreadable time stay, marked by ``unreadable_time``.
     """
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(_with_typed_time, tables))
-    return rows.withColumns({"price_usd": nan_to_null(F.col("price_usd").cast("double")), "sku": quote_sku(F.col("quote_id"))})
+    return rows.withColumns(
+        {"price_usd": nan_to_null(F.col("price_usd").cast("double")), "sku": quote_sku(F.col("quote_id"))}
+    )
 
 
 def _with_typed_time(table: DataFrame) -> DataFrame:
     time = F.col("timestamp") if "timestamp" in table.columns else F.lit(None)
     if isinstance(table.select(time).schema[0].dataType, StringType):
-        return table.withColumns({"timestamp": parse_time(time), UNREADABLE_TIME: F.when(parse_time(time).isNull(), time)})
+        return table.withColumns(
+            {"timestamp": parse_time(time), UNREADABLE_TIME: F.when(parse_time(time).isNull(), time)}
+        )
     return table.withColumns({"timestamp": time.cast("timestamp_ntz"), UNREADABLE_TIME: F.lit(None).cast("string")})
 
 

@@ -20,7 +20,9 @@ def validity_intervals(events: DataFrame) -> DataFrame:
     time, price = F.col("price_time"), F.col("market_price")
     return (
         Series.of(prevailing_quotes(events).drop("quote_id"), ["sku"], ["price_time"])
-        .running(previous=running_max(F.struct(time, price), exclusive=True), remaining=running_sum(F.lit(1), backward=True))
+        .running(
+            previous=running_max(F.struct(time, price), exclusive=True), remaining=running_sum(F.lit(1), backward=True)
+        )
         .where(F.col("previous").isNull() | ~price.eqNullSafe(F.col("previous.market_price")))
         .running(next=running_min(F.struct(time, "remaining"), backward=True, exclusive=True))
         .rows.select(
@@ -47,19 +49,25 @@ def daily_bars(clean: DataFrame) -> DataFrame:
 
 def monthly_closes(events: DataFrame) -> DataFrame:
     """``sku, month_start, quote`` with the last of each month's quote events."""
-    return events.groupBy("sku", month_start(F.col("timestamp")).alias("month_start")).agg(F.max("quote").alias("quote"))
+    return events.groupBy(
+        "sku", month_start(F.col("timestamp")).alias("month_start")
+    ).agg(F.max("quote").alias("quote"))
 
 
 def weekly_grid(clean: DataFrame) -> DataFrame:
     """One row per SKU and week, from its first quote through the latest of any SKU, carrying prices forward."""
     quoted = materialize(
         clean.groupBy("sku", week_start(F.col("price_time")).alias("quoted_week")).agg(
-            F.max("price_time").alias("price_time"), F.max_by("price", "price_time").alias("price"), F.count("*").alias("n_quotes")
+            F.max("price_time").alias("price_time"),
+            F.max_by("price", "price_time").alias("price"),
+            F.count("*").alias("n_quotes"),
         )
     )
     next_week = F.lead("quoted_week").over(Window.partitionBy("sku").orderBy("quoted_week"))
     final_week = quoted.agg(F.max("quoted_week")).scalar()
-    spans = quoted.withColumn("last_week", F.date_sub(next_week, 7)).withColumn("last_week", F.coalesce("last_week", final_week))
+    spans = quoted.withColumn("last_week", F.date_sub(next_week, 7)).withColumn(
+        "last_week", F.coalesce("last_week", final_week)
+    )
     weeks = spans.withColumn("week_start", F.explode(weeks_through(F.col("quoted_week"), F.col("last_week"))))
     n_quotes = F.when(F.col("week_start") == F.col("quoted_week"), F.col("n_quotes")).otherwise(0)
     return weeks.select("sku", "week_start", "price_time", "price", n_quotes.alias("n_quotes"))
@@ -73,7 +81,9 @@ def time_weighted_means(clean: DataFrame) -> DataFrame:
     series = Series.of(clean.select("sku", "price_time", "price"), ["sku"], ["price_time"])
     start, end, month = F.col("price_time"), F.col("end"), F.col("month_start")
     horizon = series.rows.agg(F.add_months(month_start(F.max(start)), 1).cast("timestamp_ntz")).scalar()
-    spans = series.running(end=running_min(start, backward=True, exclusive=True)).rows.withColumn("end", F.coalesce(end, horizon))
+    spans = series.running(
+        end=running_min(start, backward=True, exclusive=True)
+    ).rows.withColumn("end", F.coalesce(end, horizon))
     seconds = seconds_between(
         F.greatest(start, month.cast("timestamp_ntz")), F.least(end, F.add_months(month, 1).cast("timestamp_ntz"))
     )
@@ -82,5 +92,8 @@ def time_weighted_means(clean: DataFrame) -> DataFrame:
         .withColumn("seconds", seconds)
         .where(month.cast("timestamp_ntz") < end)
         .groupBy("sku", "month_start")
-        .agg(F.sum("seconds").alias("covered_seconds"), (F.sum(F.col("price") * F.col("seconds")) / F.sum("seconds")).alias("mean_price"))
+        .agg(
+            F.sum("seconds").alias("covered_seconds"),
+            (F.sum(F.col("price") * F.col("seconds")) / F.sum("seconds")).alias("mean_price"),
+        )
     )

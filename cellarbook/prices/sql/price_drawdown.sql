@@ -7,6 +7,7 @@ WITH troughs AS (
 SELECT sku,
        (SELECT min(q.price_time) FROM clean_quotes q WHERE q.sku = t.sku AND q.price = t.peak) AS peak_time,
        peak AS peak_price, price_time AS trough_time, price AS trough_price, price / peak AS trough_ratio,
-       (SELECT min(q.price_time) FROM clean_quotes q WHERE q.sku = t.sku AND q.price_time > t.price_time AND q.price >= t.peak)
+       (SELECT min(q.price_time) FROM clean_quotes q
+        WHERE q.sku = t.sku AND q.price_time > t.price_time AND q.price >= t.peak)
            AS recovered_time
 FROM troughs t

@@ -5,7 +5,8 @@ WITH united AS (
     FROM market_prices
     UNION ALL
     SELECT quote_id,
-           CASE WHEN regexp_full_match(ts, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?') AND ts >= '0001'
+           CASE WHEN regexp_full_match(ts, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
+               AND ts >= '0001'
                 THEN try_cast(ts AS TIMESTAMP)
            END AS parsed,
            price_usd, venue, file_name, received_at, true, ts IS NOT NULL AND parsed IS NULL

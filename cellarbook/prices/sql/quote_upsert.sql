@@ -3,4 +3,5 @@ SELECT quote_id, sku, timestamp, price_usd, received_at, count(*) OVER same_id A
 FROM price_rows
 WHERE NOT is_unreadable AND quote_id IS NOT NULL
 WINDOW same_id AS (PARTITION BY quote_id)
-QUALIFY row_number() OVER (same_id ORDER BY received_at DESC, is_late DESC, timestamp DESC NULLS LAST, price_usd DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (same_id ORDER BY received_at DESC, is_late DESC, timestamp DESC NULLS LAST,
+                           price_usd DESC NULLS LAST) = 1

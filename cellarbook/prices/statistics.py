@@ -32,10 +32,14 @@ def smoothed(clean: DataFrame, half_life: timedelta = timedelta(hours=168)) -> D
         "low": running_min(price),
         "high": running_max(price),
     }
-    eras = series.rows.groupBy("sku", "era").agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+    eras = series.rows.groupBy("sku", "era").agg(
+        *(total.aggregate(total.value).alias(name) for name, total in totals.items())
+    )
     before = Window.partitionBy("sku").orderBy("era").rowsBetween(Window.unboundedPreceding, -1)
     earlier_eras = eras.select("sku", "era", F.collect_list(F.struct("era", *totals)).over(before).alias("earlier"))
-    rows = splittable_join(series.running(**totals).rows, earlier_eras.where(F.size("earlier") > 0), ["sku", "era"], "left")
+    rows = splittable_join(
+        series.running(**totals).rows, earlier_eras.where(F.size("earlier") > 0), ["sku", "era"], "left"
+    )
 
     def whole_history(name: str) -> Column:
         def add(total: Column, past: Column) -> Column:
@@ -80,7 +84,9 @@ def deepest_drawdowns(clean: DataFrame) -> DataFrame:
         "recovered_time",
     )
     deepest = quotes.groupBy("sku").agg(F.min(trough).alias("trough")).select("sku", "trough.*")
-    return deepest.select("sku", "peak_time", "peak_price", "trough_time", "trough_price", "trough_ratio", "recovered_time")
+    return deepest.select(
+        "sku", "peak_time", "peak_price", "trough_time", "trough_price", "trough_ratio", "recovered_time"
+    )
 
 
 def trends(clean: DataFrame, min_quotes: int = 10, min_span: timedelta = timedelta(hours=720)) -> DataFrame:

@@ -36,7 +36,9 @@ def stored_quotes(store: Store) -> DataFrame:
 def corrected_quotes(prices: DataFrame, corrections: DataFrame) -> DataFrame:
     """What :func:`stored_quotes` gives after both tables are merged, without a store."""
     deliveries = _deliveries(prices, False).unionByName(_deliveries(corrections, True))
-    return _current(deliveries.groupBy("quote_id").agg(*(combine(name).alias(name) for name, combine in _COMBINE.items())))
+    return _current(
+        deliveries.groupBy("quote_id").agg(*(combine(name).alias(name) for name, combine in _COMBINE.items()))
+    )
 
 
 def _is_mergeable() -> Column:

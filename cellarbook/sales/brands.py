@@ -37,7 +37,11 @@ def in_sales_window(year: int = DEFAULT_YEAR, last_week: int = DEFAULT_LAST_WEEK
 
 def revenues(sales: DataFrame, keys: Sequence[str] = BRAND_AND_SKU) -> DataFrame:
     """Sum ``transaction_value`` per ``keys``, leaving out null keys. A group with no priced trade has 0."""
-    return sales.dropna(subset=list(keys)).groupBy(*keys).agg(sum_trades(sales, "transaction_value").alias("transaction_value"))
+    return (
+        sales.dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(sum_trades(sales, "transaction_value").alias("transaction_value"))
+    )
 
 
 def ranking(totals: DataFrame) -> DataFrame:
@@ -119,7 +123,11 @@ def weekly_sales(facts: DataFrame) -> DataFrame:
     weeks = (
         sold.withColumn("last_week", F.coalesce(F.date_sub(next_sale, 7), "sales_week"))
         .withColumn("week_start", F.explode(weeks_through(F.col("sales_week"), F.col("last_week"))))
-        .select("brand_id", "week_start", *(F.when(has_sales, F.col(name)).otherwise(0).alias(name) for name in ("units", "revenue")))
+        .select(
+            "brand_id",
+            "week_start",
+            *(F.when(has_sales, F.col(name)).otherwise(0).alias(name) for name in ("units", "revenue")),
+        )
     )
     by_week = Window.partitionBy("brand_id").orderBy("week_start")
     return weeks.withColumns(
@@ -145,5 +153,9 @@ def pareto(priced: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> Da
     ).fillna(0.0, ["before", "after"])
     through = F.col("before") + F.col("revenue")
     total = through + F.col("after")
-    abc_class = F.when(F.col("before") / total < a_share, "A").when(F.col("before") / total < b_share, "B").otherwise("C")
-    return ranked.select("sku", "revenue", "rank", (through / total).alias("cumulative_share"), abc_class.alias("abc_class"))
+    abc_class = (
+        F.when(F.col("before") / total < a_share, "A").when(F.col("before") / total < b_share, "B").otherwise("C")
+    )
+    return ranked.select(
+        "sku", "revenue", "rank", (through / total).alias("cumulative_share"), abc_class.alias("abc_class")
+    )

@@ -31,7 +31,9 @@ def priced_sells(archive: Archive) -> DataFrame:
     return with_market_price(sells, typed_quotes(archive.market_prices))
 
 
-def window_revenues(archive: Archive, year: int = brands.DEFAULT_YEAR, last_week: int = brands.DEFAULT_LAST_WEEK) -> DataFrame:
+def window_revenues(
+    archive: Archive, year: int = brands.DEFAULT_YEAR, last_week: int = brands.DEFAULT_LAST_WEEK
+) -> DataFrame:
     """Revenue per brand and SKU in the sales window. Other trades and later quotes are dropped before pricing."""
     sells = counted_trades(archive.messages).where(brands.in_sales_window(year, last_week)).drop("trace_id", "action")
     quotes = typed_quotes(archive.market_prices).where(F.year("timestamp") <= year)

@@ -43,7 +43,9 @@ def volume_shares(facts: DataFrame) -> DataFrame:
     volumes = (
         facts.dropna(subset=keys)
         .groupBy(*keys)
-        .agg(sum_trades(facts, F.abs("quantity")).alias("gross_units"), sum_trades(facts, "quantity").alias("net_units"))
+        .agg(
+            sum_trades(facts, F.abs("quantity")).alias("gross_units"), sum_trades(facts, "quantity").alias("net_units")
+        )
     )
     rivals = Window.partitionBy("quarter", "product_category_id")
     return volumes.withColumns(
@@ -74,4 +76,6 @@ def revenue_rollup(facts: DataFrame) -> DataFrame:
         F.count_distinct("sku").alias("n_skus"),
         *(F.sum(name).alias(name) for name in ("n_trades", "n_unpriced", "units", "revenue")),
     )
-    return totals.where(F.col("n_skus") > 0).select("level", *hierarchy, "n_trades", "n_unpriced", "n_skus", "units", "revenue")
+    return totals.where(F.col("n_skus") > 0).select(
+        "level", *hierarchy, "n_trades", "n_unpriced", "n_skus", "units", "revenue"
+    )

@@ -1,5 +1,6 @@
 -- Sales at four levels.
-SELECT CASE grouping(country_id, region_id, brand_id) WHEN 0 THEN 'brand' WHEN 1 THEN 'region' WHEN 3 THEN 'country' ELSE 'total' END AS level,
+SELECT CASE grouping(country_id, region_id, brand_id) WHEN 0 THEN 'brand' WHEN 1 THEN 'region'
+           WHEN 3 THEN 'country' ELSE 'total' END AS level,
        country_id, region_id, brand_id,
        count(*) AS n_trades,
        count(*) - count(transaction_value) AS n_unpriced,

@@ -221,7 +221,9 @@ class Transaction(Tables):
                 write_files(rows, target.uri, file_format)
                 partitions.setdefault(NO_PARTITION, []).append(folder)
             else:
-                write_files(rows.withColumn(_PARTITION, partition_label(partition)), target.uri, file_format, _PARTITION)
+                write_files(
+                    rows.withColumn(_PARTITION, partition_label(partition)), target.uri, file_format, _PARTITION
+                )
                 for name in target.names():
                     if name.startswith(f"{_PARTITION}="):
                         partitions.setdefault(name.partition("=")[2], []).append(f"{folder}/{name}")

@@ -36,13 +36,19 @@ class HourlyOrderFlow(StreamJob):
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
         transaction.append(SET_ASIDE, batch.where(~_is_timely()))
-        totals = {"n_orders": F.count("*"), "units_bought": F.sum(units_of("buy")), "units_sold": F.sum(units_of("sell"))}
+        totals = {
+            "n_orders": F.count("*"),
+            "units_bought": F.sum(units_of("buy")),
+            "units_sold": F.sum(units_of("sell")),
+        }
         hours = (
             batch.where(_is_timely())
             .groupBy("sku", hour_start(F.col("timestamp")).alias("hour_start"))
             .agg(*(total.alias(name) for name, total in totals.items()))
         )
-        transaction.merge(HOURLY_FLOW, hours, ["sku", "hour_start"], dict.fromkeys(totals, F.sum), month_label(F.col("hour_start")))
+        transaction.merge(
+            HOURLY_FLOW, hours, ["sku", "hour_start"], dict.fromkeys(totals, F.sum), month_label(F.col("hour_start"))
+        )
 
     def result(self) -> DataFrame:
         return self.store.read(HOURLY_FLOW)
@@ -65,14 +71,22 @@ class OrderBursts(StreamJob):
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
         batch, _, clock = advance_clock(transaction, batch)
         time = F.col("timestamp")
-        singles = batch.select("sku", time.alias("first_time"), time.alias("last_time"), F.lit(1).alias("n_orders"), F.col("quantity").alias("net_quantity"))
+        singles = batch.select(
+            "sku",
+            time.alias("first_time"),
+            time.alias("last_time"),
+            F.lit(1).alias("n_orders"),
+            F.col("quantity").alias("net_quantity"),
+        )
         pieces = _joined(singles, period_number(F.col("first_time"), self.pause))
         pieces = pieces.unionByName(transaction.read(OPEN_BURSTS, like=pieces))
 
         in_order = Window.partitionBy("sku").orderBy("first_time")
         reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(self.pause)
         marked = pieces.withColumn("starts_burst", F.coalesce(F.col("first_time") >= reach, F.lit(True)))
-        bursts = materialize(_joined(marked.withColumn("burst", F.count_if("starts_burst").over(in_order)), F.col("burst")))
+        bursts = materialize(
+            _joined(marked.withColumn("burst", F.count_if("starts_burst").over(in_order)), F.col("burst"))
+        )
 
         is_closed = F.col("last_time") <= instant(clock - ALLOWED_LATENESS - self.pause)
         transaction.replace(OPEN_BURSTS, bursts.where(~is_closed))
@@ -84,4 +98,8 @@ class OrderBursts(StreamJob):
 
 def _joined(pieces: DataFrame, group: Column) -> DataFrame:
     totals = {"first_time": F.min, "last_time": F.max, "n_orders": F.sum, "net_quantity": F.sum}
-    return pieces.groupBy("sku", group.alias("group")).agg(*(total(name).alias(name) for name, total in totals.items())).drop("group")
+    return (
+        pieces.groupBy("sku", group.alias("group"))
+        .agg(*(total(name).alias(name) for name, total in totals.items()))
+        .drop("group")
+    )

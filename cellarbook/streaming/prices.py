@@ -34,7 +34,9 @@ class LatestPrices(StreamJob):
         transaction.merge(LATEST_PRICES, batch, ["sku"], {"quote": F.max, "n_quotes": F.max})
 
     def result(self) -> DataFrame:
-        return self.store.read(LATEST_PRICES).select("sku", "quote.quote_id", "quote.price_time", "quote.market_price", "n_quotes")
+        return self.store.read(LATEST_PRICES).select(
+            "sku", "quote.quote_id", "quote.price_time", "quote.market_price", "n_quotes"
+        )
 
 
 class PricedOrders(StreamJob):
@@ -46,7 +48,9 @@ class PricedOrders(StreamJob):
     """
 
     def stream(self) -> DataFrame:
-        orders = readable_orders(message_stream(self.spark, f"{self.inbox}/messages")).select(*TRADE_COLUMNS, "received_at")
+        orders = readable_orders(
+            message_stream(self.spark, f"{self.inbox}/messages")
+        ).select(*TRADE_COLUMNS, "received_at")
         events = quote_events(typed_quotes(price_stream(self.spark, f"{self.inbox}/prices")), "received_at")
         return orders.unionByName(events, allowMissingColumns=True)
 
@@ -61,7 +65,9 @@ class PricedOrders(StreamJob):
         transaction.replace(HELD_ORDERS, orders.where(~is_settled))
 
         events = new_events.unionByName(old_events, allowMissingColumns=True)
-        self._emit(transaction, asof_join_as_known(orders.where(is_settled), events, ["sku"], "timestamp", "received_at"))
+        self._emit(
+            transaction, asof_join_as_known(orders.where(is_settled), events, ["sku"], "timestamp", "received_at")
+        )
 
     def finish(self) -> None:
         held = self.store.read(HELD_ORDERS)

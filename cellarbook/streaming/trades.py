@@ -46,13 +46,20 @@ class ExecutedTrades(_TradeJob):
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
         orders = readable_orders(batch).select(*TRADE_COLUMNS, "received_at")
-        new, size, clock = advance_clock(transaction, orders.unionByName(confirmations(batch, "received_at"), allowMissingColumns=True))
+        new, size, clock = advance_clock(
+            transaction, orders.unionByName(confirmations(batch, "received_at"), allowMissingColumns=True)
+        )
         waiting = prune_history(transaction.read(RECENT_MESSAGES, like=new), new, size, ["trace_id"])
-        transaction.append(TRADES, self._new_pairs(new.withColumn("is_new", F.lit(True)).unionByName(waiting, allowMissingColumns=True)))
+        transaction.append(
+            TRADES,
+            self._new_pairs(new.withColumn("is_new", F.lit(True)).unionByName(waiting, allowMissingColumns=True)),
+        )
 
         arrival, horizon = F.col("received_at"), clock - self.patience
         expired = [day for day in transaction.partitions(RECENT_MESSAGES) if day < horizon.date().isoformat()]
-        transaction.replace_partitions(RECENT_MESSAGES, new.where(arrival >= instant(horizon)), day_of(arrival), expired)
+        transaction.replace_partitions(
+            RECENT_MESSAGES, new.where(arrival >= instant(horizon)), day_of(arrival), expired
+        )
 
     def result(self) -> DataFrame:
         return self.store.read(TRADES)
@@ -60,7 +67,10 @@ class ExecutedTrades(_TradeJob):
     def _new_pairs(self, messages: DataFrame) -> DataFrame:
         is_order = F.col("action").isNotNull()
         confirming = messages.where(~is_order).select(
-            "trace_id", "transaction_amount", F.col("received_at").alias("confirmed_at"), F.col("is_new").alias("is_newly_confirmed")
+            "trace_id",
+            "transaction_amount",
+            F.col("received_at").alias("confirmed_at"),
+            F.col("is_new").alias("is_newly_confirmed"),
         )
         return (
             splittable_join(messages.where(is_order).drop("transaction_amount"), confirming, ["trace_id"])
@@ -80,7 +90,9 @@ class Inventory(_TradeJob):
             sum_trades(trades, "quantity").alias("inventory"),
             F.max("timestamp").alias("last_trade_time"),
         )
-        transaction.merge(INVENTORY, changes, ["sku"], {"n_trades": F.sum, "inventory": F.sum, "last_trade_time": F.max})
+        transaction.merge(
+            INVENTORY, changes, ["sku"], {"n_trades": F.sum, "inventory": F.sum, "last_trade_time": F.max}
+        )
 
     def result(self) -> DataFrame:
         return self.store.read(INVENTORY)
@@ -95,10 +107,16 @@ class BrandRevenue(_TradeJob):
         self.quotes = quotes
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
-        sells = materialize(book_messages(transaction, batch).where(F.col("action") == "sell").drop("trace_id", "action"))
+        sells = materialize(
+            book_messages(transaction, batch).where(F.col("action") == "sell").drop("trace_id", "action")
+        )
         priced = valued(with_quote(sells, events_for(sells, quote_events(self.quotes))))
         keys = ["quarter", "brand_id", "brand_name"]
-        totals = {"n_trades": count_trades(sells), "units": sum_trades(sells, "quantity"), "revenue": sum_trades(sells, "transaction_value")}
+        totals = {
+            "n_trades": count_trades(sells),
+            "units": sum_trades(sells, "quantity"),
+            "revenue": sum_trades(sells, "transaction_value"),
+        }
         changes = (
             with_calendar(with_products(priced, self.catalog))
             .dropna(subset=keys)

@@ -51,7 +51,9 @@ def reconcile_amounts(messages: DataFrame, quotes: DataFrame, tolerance: float =
         .when(F.abs(logged - value) > tolerance * value + _SLACK, "mismatch")
         .otherwise("match")
     )
-    return with_market_price(trades, quotes).select(*trades.columns, value.alias("market_value"), status.alias("status"))
+    return with_market_price(trades, quotes).select(
+        *trades.columns, value.alias("market_value"), status.alias("status")
+    )
 
 
 def price_coverage(priced: DataFrame, stale_after: timedelta = timedelta(hours=168)) -> DataFrame:

@@ -36,7 +36,9 @@ def load_trades(store: Store, load: str, messages: DataFrame, quotes: DataFrame)
 
         # A quote cannot reach trades of earlier quarters, nor trades without a time.
         exposed = {
-            label for label in store.partitions(TRADES) if arrived["count"] and arrived["first_quarter"] <= label != NO_PARTITION
+            label
+            for label in store.partitions(TRADES)
+            if arrived["count"] and arrived["first_quarter"] <= label != NO_PARTITION
         }
         requoted, measured = materialize_measured(
             _requote(

@@ -40,7 +40,9 @@ def order_messages(messages: DataFrame) -> DataFrame:
 def with_order_fields(messages: DataFrame) -> DataFrame:
     """Add the ``action``, ``sku`` and ``bottles`` that the details spell out, as text, or nulls."""
     names = ("action", "sku", "bottles")
-    return messages.withColumns({name: captured(F.col("details"), ORDER_TEXT, group) for group, name in enumerate(names, 1)})
+    return messages.withColumns(
+        {name: captured(F.col("details"), ORDER_TEXT, group) for group, name in enumerate(names, 1)}
+    )
 
 
 def decoded_orders(messages: DataFrame) -> DataFrame:
@@ -109,7 +111,9 @@ def units_of(action: str) -> Column:
 def order_statuses(messages: DataFrame) -> DataFrame:
     """Every ORDER message once, with the ``status`` unreadable, unconfirmed or confirmed."""
     status = (
-        F.when(F.col("quantity").isNull(), "unreadable").when(F.col(COPIES).isNull(), "unconfirmed").otherwise("confirmed")
+        F.when(F.col("quantity").isNull(), "unreadable")
+        .when(F.col(COPIES).isNull(), "unconfirmed")
+        .otherwise("confirmed")
     )
     return splittable_join(decoded_orders(messages), confirmation_counts(messages), ["trace_id"], "left").select(
         "timestamp", "trace_id", "details", "action", "sku", "quantity", status.alias("status")

@@ -45,7 +45,9 @@ def enriched_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_facts(archive: Archive) -> DataFrame:
     """The fact table of the archived messages, catalog and daily prices."""
-    return enrichment.fact_table(archive.messages, flat_products(archive.products), quotes.typed_quotes(archive.market_prices))
+    return enrichment.fact_table(
+        archive.messages, flat_products(archive.products), quotes.typed_quotes(archive.market_prices)
+    )
 
 
 def incremental_trade_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +62,9 @@ def late_quote_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """List the trades whose price changes once corrections and back-dated quotes are merged in."""
     archive = Archive(spark, folder)
     corrected = upsert.corrected_quotes(archive.market_prices, archive.late_prices)
-    return valuation.restatements(orders.trades(archive.messages), quotes.typed_quotes(archive.market_prices), corrected)
+    return valuation.restatements(
+        orders.trades(archive.messages), quotes.typed_quotes(archive.market_prices), corrected
+    )
 
 
 def trades_priced_as_known(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +88,9 @@ def trade_price_range(spark: SparkSession, folder: str) -> DataFrame:
 def daily_order_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Count per day the orders that survive reading, confirmation, the catalog lookup and pricing."""
     archive = Archive(spark, folder)
-    return audit.order_funnel(archive.messages, flat_products(archive.products), quotes.typed_quotes(archive.market_prices))
+    return audit.order_funnel(
+        archive.messages, flat_products(archive.products), quotes.typed_quotes(archive.market_prices)
+    )
 
 
 def amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,9 @@ def events_for(trades: DataFrame, events: DataFrame) -> DataFrame:
 def with_known_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Price each trade from the quotes that had arrived by then, and tell if hindsight changes the price."""
     events = quote_events(quotes, "received_at")
-    known = events.select("sku", F.greatest("timestamp", "received_at").alias("timestamp"), F.col("quote").alias("known"))
+    known = events.select(
+        "sku", F.greatest("timestamp", "received_at").alias("timestamp"), F.col("quote").alias("known")
+    )
     both = events.drop("received_at").unionByName(known, allowMissingColumns=True)
     return with_quote(trades, both).select(
         *trades.columns,
@@ -71,12 +73,19 @@ def with_known_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def restatements(trades: DataFrame, old_quotes: DataFrame, new_quotes: DataFrame) -> DataFrame:
     """The trades whose price differs between two sets of quotes, with both valuations."""
-    old, new = (quote_events(quotes).withColumnRenamed("quote", side) for side, quotes in [("old", old_quotes), ("new", new_quotes)])
+    old, new = (
+        quote_events(quotes).withColumnRenamed("quote", side)
+        for side, quotes in [("old", old_quotes), ("new", new_quotes)]
+    )
     changed = with_quote(trades, old.unionByName(new, allowMissingColumns=True)).where(_prices_differ("old", "new"))
     for side in ("old", "new"):
         price = F.col(f"{side}.market_price")
         changed = changed.withColumns(
-            {f"{side}_price_time": F.col(f"{side}.price_time"), f"{side}_price": price, f"{side}_value": F.col("quantity") * price}
+            {
+                f"{side}_price_time": F.col(f"{side}.price_time"),
+                f"{side}_price": price,
+                f"{side}_value": F.col("quantity") * price,
+            }
         )
     return changed.drop("old", "new")
 
@@ -89,7 +98,9 @@ def with_nearest_price(trades: DataFrame, clean: DataFrame, tolerance: timedelta
     """Value each trade at the closest clean quote on either side within ``tolerance``; the earlier wins ties."""
     time = F.col("timestamp")
     events = clean.select(
-        "sku", F.col("price_time").alias("timestamp"), F.struct("price_time", F.col("price").alias("market_price")).alias("quote")
+        "sku",
+        F.col("price_time").alias("timestamp"),
+        F.struct("price_time", F.col("price").alias("market_price")).alias("quote"),
     )
     scanned = scan_events(
         trades, events, ["sku"], "timestamp", before=running_max("quote"), after=running_min("quote", backward=True)
@@ -125,7 +136,9 @@ def with_price_range(trades: DataFrame, clean: DataFrame) -> DataFrame:
         totals[f"{side}_low"] = running_min(side, backward=backward)
         totals[f"{side}_high"] = running_max(side, backward=backward)
     dated = trades.withColumn("day", day_of(F.col("timestamp")))
-    scanned = scan_events(dated, today.unionByName(yesterday, allowMissingColumns=True), ["sku", "day"], "timestamp", **totals)
+    scanned = scan_events(
+        dated, today.unionByName(yesterday, allowMissingColumns=True), ["sku", "day"], "timestamp", **totals
+    )
     count = F.col("today_count") + F.col("yesterday_count")
     return scanned.rows.select(
         *trades.columns,

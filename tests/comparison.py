@@ -9,7 +9,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-ARCHIVE_TABLES = ("log_files", "log_messages", "market_prices", "late_prices", "products", "catalog_files", "watch_list")
+ARCHIVE_TABLES = (
+    "log_files",
+    "log_messages",
+    "market_prices",
+    "late_prices",
+    "products",
+    "catalog_files",
+    "watch_list",
+)
 SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",

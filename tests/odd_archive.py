@@ -24,7 +24,14 @@ SCHEMAS = {
     "catalog_files": FILES,
     "log_messages": {"trace_id": TEXT, "ts": TIME, "message_type": TEXT, "details": TEXT, "received_at": TIME},
     "market_prices": {"quote_id": TEXT, "ts": TIME, "price_usd": REAL, "file_name": TEXT, "received_at": TIME},
-    "late_prices": {"quote_id": TEXT, "ts": TEXT, "price_usd": REAL, "venue": TEXT, "file_name": TEXT, "received_at": TIME},
+    "late_prices": {
+        "quote_id": TEXT,
+        "ts": TEXT,
+        "price_usd": REAL,
+        "venue": TEXT,
+        "file_name": TEXT,
+        "received_at": TIME,
+    },
     "products": {
         "id": WHOLE,
         "code": TEXT,
@@ -46,7 +53,9 @@ ANCHORS = [datetime(2024, month, 1) for month in range(1, 13)] + [
     datetime(2025, 1, 1),
     datetime(2025, 2, 1),
 ]
-STEPS = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 1, 900, 901, 1799, 1800, 1801, 86_400, 86_401, 604_800, 604_801)]
+STEPS = [
+    timedelta(seconds=seconds) for seconds in (0, 0, 0, 1, 900, 901, 1799, 1800, 1801, 86_400, 86_401, 604_800, 604_801)
+]
 NAMES = ["Alder", "alder", " Birch ", 'Cedar, "Old"', "Back\\slash\\", "Two\nLines", "Río", "", None]
 
 
@@ -88,14 +97,19 @@ def _messages(chance: random.Random) -> list[dict]:
         trace, start = chance.choice([f"t{number}"] * 12 + ["t1", "T1", "t1 ", "", None]), _time(chance)
         sku, size = chance.choice(SKUS), chance.choice([0, 1, 2, 2, 3, 3, 5, 5])
         wordings = [f"buy {sku} {size}", f"sell {sku} {size}"] * 8 + [
-            f"rebuy {sku}\xa0\t00{size}.5",
+            f"rebuy\u2003{sku}\xa0\t00{size}.5",
             f"SELL {sku} 1",
             f"sell {sku} -3",
             f"sell {sku} {2**63} or buy {sku} 1",
             f"buy later, sell {sku} {size} | desk",
         ]
         amounts = ["20", "$21.00", "USD 1,0.5", "10.", "pending", "20\n", "40.0"]
-        for kind, texts in [("ORDER", wordings), ("TRANSACTION", amounts), ("RESULT", ["ok", "no"]), ("RESPONSE", ["200"])]:
+        for kind, texts in [
+            ("ORDER", wordings),
+            ("TRANSACTION", amounts),
+            ("RESULT", ["ok", "no"]),
+            ("RESPONSE", ["200"]),
+        ]:
             for _ in range(chance.choice([0, 1, 1, 1, 1, 2])):
                 time = start + chance.choice([1, 1, 1, -1]) * chance.choice(STEPS) * (kind != "ORDER")
                 row = {"trace_id": trace, "ts": _maybe(chance, time), "message_type": kind}
@@ -110,19 +124,37 @@ def _log_files(chance: random.Random) -> list[dict]:
     for row in _messages(chance):
         fields = [str(row["ts"] or "2024-02-30 24:00:00"), row["message_type"], row["trace_id"], row["details"]]
         line = " | ".join(field for field in fields if field is not None)
-        text += chance.choice([""] * 20 + [" ", "﻿", f"{fields[0]} | WARN | x | y\n"]) + line
-        text += chance.choice(["\n"] * 12 + ["\r\n", "\r", "\n\n", "　\n", " ", "\n  at line 3\n"])
+        text += chance.choice([""] * 20 + [" ", "\ufeff", f"{fields[0]} | WARN | x | y\n"]) + line
+        text += chance.choice(["\n"] * 12 + ["\r\n", "\r", "\n\n", "\u3000\n", "\u2028", "\n  at line 3\n"])
     cuts = sorted(chance.choices(range(len(text)), k=40))
-    cuts = sorted([0, *cuts, *cuts[:5], *(cut + 3 for cut in cuts[5:15]), *(text.find("\n", cut) + 1 for cut in cuts[15:30]), len(text)])
-    contents = {f"log_{'0' * (1 - index % 2)}{index // 2 * 3}.txt": text[a:b] for index, (a, b) in enumerate(pairwise(cuts))}
-    contents |= {"log_999.txt": max(contents.values(), key=len), "log_3.txt.bak": text, "old/log_4.txt": text, "_log": ""}
+    cuts = sorted(
+        [
+            0,
+            *cuts,
+            *cuts[:5],
+            *(cut + 3 for cut in cuts[5:15]),
+            *(text.find("\n", cut) + 1 for cut in cuts[15:30]),
+            len(text),
+        ]
+    )
+    contents = {
+        f"log_{'0' * (1 - index % 2)}{index // 2 * 3}.txt": text[a:b] for index, (a, b) in enumerate(pairwise(cuts))
+    }
+    contents |= {
+        "log_999.txt": max(contents.values(), key=len),
+        "log_3.txt.bak": text,
+        "old/log_4.txt": text,
+        "_log": "",
+    }
     return [{"file_name": name, "content": content, "received_at": _time(chance)} for name, content in contents.items()]
 
 
 def _quote(chance: random.Random) -> dict:
     sku, time = chance.choice(SKUS[:-1]), _time(chance) + chance.choice([0, 0, 0, 1, -1]) * timedelta(microseconds=1)
     return {
-        "quote_id": chance.choice([f"{sku}-{chance.randrange(40)}"] * 20 + [sku, f"{sku}-", f"{sku}-1\n", "-7", "7", None]),
+        "quote_id": chance.choice(
+            [f"{sku}-{chance.randrange(40)}"] * 20 + [sku, f"{sku}-", f"{sku}-1\n", "-7", "7", None]
+        ),
         "ts": _maybe(chance, time),
         "price_usd": chance.choice([10.0, 10.0, 10.25, 8.0, 20.0, 100.0] * 3 + [0.0, -1.0, math.nan, None]),
         "file_name": f"market_prices_{chance.randrange(5)}.parquet",
@@ -132,7 +164,13 @@ def _quote(chance: random.Random) -> dict:
 
 def _late_quote(chance: random.Random) -> dict:
     time = _time(chance)
-    spellings = [str(time), time.isoformat(), f"{time}.5"] * 3 + [None, "n/a", "2024-02-30 00:00:00", f"{time}Z", f" {time}"]
+    spellings = [str(time), time.isoformat(), f"{time}.5"] * 3 + [
+        None,
+        "n/a",
+        "2024-02-30 00:00:00",
+        f"{time}Z",
+        f" {time}",
+    ]
     return {**_quote(chance), "ts": chance.choice(spellings), "venue": chance.choice(NAMES)}
 
 
@@ -147,19 +185,29 @@ def _product(chance: random.Random, number: int) -> dict:
         "region": named(country=named()),
         "sub_varietal": named(),
         "brand": named(),
-        "attribute_json": _maybe(chance, {"abv": 11.4, "bottle_ml": 750.0, "year": 2001, "blend": chance.choice(NAMES)}),
+        "attribute_json": _maybe(
+            chance, {"abv": 11.4, "bottle_ml": 750.0, "year": 2001, "blend": chance.choice(NAMES)}
+        ),
     }
 
 
 def _one_brand(chance: random.Random) -> list[dict]:
     shared = {"brand": {"id": 7, "name": "Elm"}, "product_category": {"id": 1, "name": "Wine"}}
-    return [{**_product(chance, 100 + index), "code": sku, **shared} for index, sku in enumerate(["HOT-1", "RED-2", "RED-3"])]
+    return [
+        {**_product(chance, 100 + index), "code": sku, **shared}
+        for index, sku in enumerate(["HOT-1", "RED-2", "RED-3"])
+    ]
 
 
 def _catalog_file(chance: random.Random, number: int) -> dict:
     products = [_product(chance, chance.randrange(10, 60)) for _ in range(chance.randrange(4))]
     for product in products:
-        extras = [{"id": None}, {"attribute_json": {"year": "NV"}}, {"tags": [{"a": 1}]}, {"x": {"y": {"z": {"on": True}}, "e": {}}}]
+        extras = [
+            {"id": None},
+            {"attribute_json": {"year": "NV"}},
+            {"tags": [{"a": 1}]},
+            {"x": {"y": {"z": {"on": True}}, "e": {}}},
+        ]
         product.update(chance.choice([{}, {"code": f"NEW-{chance.randrange(9)}"}, *extras]))
     text = json.dumps(products, indent=chance.choice([None, 1]), ensure_ascii=chance.random() < 0.5)
     content = chance.choice([text] * 15 + [text[:-1], "", '{"error": 1}', f"{text} x", "[1]"])

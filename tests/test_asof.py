@@ -20,7 +20,9 @@ def test_each_row_gets_the_latest_event_and_none_is_lost(spark, tiny_slices):
 
     joined = asof_join(
         table(spark, "key string, time int", rows),
-        table(spark, "key string, time int, number int", events).select("key", "time", F.struct("time", "number").alias("event")),
+        table(spark, "key string, time int, number int", events).select(
+            "key", "time", F.struct("time", "number").alias("event")
+        ),
         ["key"],
         "time",
     )
@@ -35,18 +37,26 @@ def test_each_row_gets_the_latest_event_and_none_is_lost(spark, tiny_slices):
 def test_on_two_clocks(spark):
     chance = random.Random(2)
     rows = [(chance.choice(KEYS), chance.randrange(30), chance.randrange(-2, 40)) for _ in range(300)]
-    events = [(chance.choice(KEYS), chance.randrange(30), chance.choice([None, *range(32)]), number) for number in range(200)]
+    events = [
+        (chance.choice(KEYS), chance.randrange(30), chance.choice([None, *range(32)]), number) for number in range(200)
+    ]
 
     joined = asof_join_as_known(
         table(spark, "key string, time int, known int", rows),
-        table(spark, "key string, time int, known int, number int", events).select("key", "time", "known", F.struct("time", "number").alias("event")),
+        table(spark, "key string, time int, known int, number int", events).select(
+            "key", "time", "known", F.struct("time", "number").alias("event")
+        ),
         ["key"],
         "time",
         "known",
     )
 
     def latest(key: str, time: int, known: int) -> int | None:
-        visible = [(at, number) for of, at, since, number in events if of == key and at <= time and (since is None or since <= known)]
+        visible = [
+            (at, number)
+            for of, at, since, number in events
+            if of == key and at <= time and (since is None or since <= known)
+        ]
         return max(visible)[1] if visible else None
 
     assert_same_rows(joined.select("key", "time", "known", "event.number"), [(*row, latest(*row)) for row in rows])

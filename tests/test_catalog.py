@@ -23,7 +23,13 @@ def delivery(*brands_by_code: tuple[str | None, int]) -> str:
 
 @pytest.fixture
 def catalog(spark):
-    return flat_products(table(spark, "id bigint, code string, brand struct<id: bigint>", [(1, "A", {"id": 9}), (2, "A", {"id": 1}), (3, "B", None)]))
+    return flat_products(
+        table(
+            spark,
+            "id bigint, code string, brand struct<id: bigint>",
+            [(1, "A", {"id": 9}), (2, "A", {"id": 1}), (3, "B", None)],
+        )
+    )
 
 
 def test_nested_products_survive_the_trip_through_json(spark, odd_archive):
@@ -31,7 +37,9 @@ def test_nested_products_survive_the_trip_through_json(spark, odd_archive):
 
 
 def test_all_columns_are_there_and_undeclared_ones_on_request(spark, tmp_path):
-    folder = write_folder(tmp_path, {"skus.json": '[{"id": 1, "attribute_json": {"abv": 12, "cork": true}}]', "notes.json": "{"})
+    folder = write_folder(
+        tmp_path, {"skus.json": '[{"id": 1, "attribute_json": {"abv": 12, "cork": true}}]', "notes.json": "{"}
+    )
     assert read_catalog(spark, folder).dtypes == list(PRODUCT_COLUMNS.items())
     wide = read_catalog(spark, folder, all_attributes=True)
     assert wide.dtypes == [*PRODUCT_COLUMNS.items(), ("attribute_json_cork", "boolean")]
@@ -40,7 +48,11 @@ def test_all_columns_are_there_and_undeclared_ones_on_request(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("contents", "complaint"),
-    [({"other.json": "[]"}, "holds no skus.json"), ({"skus.json": '[{"id": 1}'}, "not a JSON array"), ({"skus.json": ""}, "not a JSON array")],
+    [
+        ({"other.json": "[]"}, "holds no skus.json"),
+        ({"skus.json": '[{"id": 1}'}, "not a JSON array"),
+        ({"skus.json": ""}, "not a JSON array"),
+    ],
 )
 def test_a_missing_or_malformed_catalog_stops_the_run(spark, tmp_path, contents, complaint):
     with pytest.raises(InputError, match=complaint):
@@ -48,14 +60,30 @@ def test_a_missing_or_malformed_catalog_stops_the_run(spark, tmp_path, contents,
 
 
 def test_only_a_whole_array_of_objects_is_valid(spark):
-    invalid = ["", " ", "null", "{}", "[{}", "[{}] x", "[{}][{}]", "[{}],[{}]", "[{}]]", "[{},]", "[{}, null]", '["{}"]', "[[{}]]", "[{'id': 1}]"]
+    invalid = [
+        "",
+        " ",
+        "null",
+        "{}",
+        "[{}",
+        "[{}] x",
+        "[{}][{}]",
+        "[{}],[{}]",
+        "[{}]]",
+        "[{},]",
+        "[{}, null]",
+        '["{}"]',
+        "[[{}]]",
+        "[{'id': 1}]",
+    ]
     parsed = parse_files(files(spark, {str(index): text for index, text in enumerate([*invalid, "[]", " [{}]\n"])}))
     assert_same_rows(invalid_files(parsed).select("content"), zip(invalid))
     assert delivered_products(parsed).count() == 1
 
 
 def test_a_wrong_type_blanks_one_field_only(spark):
-    content = '[{}, {"brand": "none", "code": " \\u00e9", "attribute_json": {"year": "NV", "age": "3", "abv": 11.4}, "id": 7}]'
+    attributes = {"year": "NV", "age": "3", "abv": 11.4}
+    content = json.dumps([{}, {"brand": "none", "code": " é", "attribute_json": attributes, "id": 7}])
     products = delivered_products(parse_files(files(spark, {"skus_1.json": content})))
     assert_same_rows(
         products.select("position", "id", "sku", "brand_id", "year", "age", "abv"),
@@ -73,7 +101,11 @@ def test_upserts_may_be_repeated_and_come_out_of_order(spark, tmp_path, catalog)
 
     assert_same_rows(
         upsert.current_products(store).select("sku", "id", "brand_id", "status", "file_name"),
-        [("A", None, 2, "replaced", "skus_9.json"), ("B", 3, None, "kept", None), ("C", None, 3, "inserted", "skus_1.json")],
+        [
+            ("A", None, 2, "replaced", "skus_9.json"),
+            ("B", 3, None, "kept", None),
+            ("C", None, 3, "inserted", "skus_1.json"),
+        ],
     )
     assert_same_rows(store.read(INVALID_FILES), [("skus_8.json", "[{")])
     assert_same_rows(store.read(upsert.UNCODED_PRODUCTS).select("file_name", "position"), [("skus_9.json", 3)])

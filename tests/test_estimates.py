@@ -43,7 +43,9 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
     traces = per_period(exact(folder, "SELECT ts AS timestamp, trace_id FROM log_messages"), "trace_id")
     skus = per_period(exact(folder, specification("readable_orders")), "sku")
     estimates = gateway.approx_distinct_traces(spark, folder).collect()
-    assert {row.period: row.n_messages for row in estimates} == {period: len(values) for period, values in traces.items()}
+    assert {row.period: row.n_messages for row in estimates} == {
+        period: len(values) for period, values in traces.items()
+    }
     for row in estimates:
         assert row.approx_traces == pytest.approx(len(set(traces[row.period]) - {None}), rel=0.05, abs=2)
         assert row.approx_skus == pytest.approx(len(set(skus[row.period])), rel=0.05, abs=2)
@@ -51,10 +53,14 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
     sizes = defaultdict(list)
-    for row in exact(folder, specification("priced_trades") + " WHERE market_price > 0 ORDER BY abs(transaction_value)"):
+    for row in exact(
+        folder, specification("priced_trades") + " WHERE market_price > 0 ORDER BY abs(transaction_value)"
+    ):
         sizes[quarter_of(row), row["action"]].append(abs(row["transaction_value"]))
     estimates = trades.approx_trade_value_quantiles(spark, folder).collect()
-    assert {(row.quarter, row.action): row.n_trades for row in estimates} == {group: len(found) for group, found in sizes.items()}
+    assert {
+        (row.quarter, row.action): row.n_trades for row in estimates
+    } == {group: len(found) for group, found in sizes.items()}
     for row in estimates:
         for share, estimate in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
             low, high = max(1, math.floor((share - 0.005) * row.n_trades)), math.ceil((share + 0.005) * row.n_trades)
@@ -64,12 +70,17 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
 def test_heavy_skus_are_exact_while_the_counters_suffice(spark, folder):
     counts = Counter(row["sku"] for row in exact(folder, specification("readable_orders")))
     leaders = sorted(counts.items(), key=lambda leader: (-leader[1], leader[0]))[:20]
-    assert_same_rows(gateway.approx_heavy_skus(spark, folder), [(rank, *leader, counts.total()) for rank, leader in enumerate(leaders, 1)])
+    assert_same_rows(
+        gateway.approx_heavy_skus(spark, folder),
+        [(rank, *leader, counts.total()) for rank, leader in enumerate(leaders, 1)],
+    )
 
 
 def test_heavy_skus_fill_the_list_when_the_rest_are_all_alike(spark):
     sku = F.when(F.col("id") < 10_000, "HOT").otherwise(F.col("id").cast("string"))
-    orders = spark.range(30_000).select(F.lit("ORDER").alias("message_type"), F.format_string("buy %s 1", sku).alias("details"))
+    orders = spark.range(30_000).select(
+        F.lit("ORDER").alias("message_type"), F.format_string("buy %s 1", sku).alias("details")
+    )
     first, *rest = sorted(heavy_skus(orders, counters=40).collect())
     assert (first.sku, first.approx_orders) == ("HOT", pytest.approx(10_000, abs=15))
     assert len({row.sku for row in rest}) == 19 and all(row.approx_orders <= 15 for row in rest)
@@ -81,12 +92,16 @@ def test_the_audit_sample_is_stratified_even_and_repeatable(spark, folder):
         strata[quarter_of(row), row["action"]][row["trace_id"]] = (row["timestamp"], row["sku"], row["quantity"])
     sample = trades.trade_audit_sample(spark, folder).collect()
 
-    assert sorted(row[:3] for row in sample) == [(*key, n + 1) for key in sorted(strata) for n in range(min(25, len(strata[key])))]
+    assert sorted(row[:3] for row in sample) == [
+        (*key, n + 1) for key in sorted(strata) for n in range(min(25, len(strata[key])))
+    ]
     assert len({row.trace_id for row in sample}) == len(sample)
     for row in sample:
         stratum = strata[row.quarter, row.action]
         assert row[4:] == (*stratum[row.trace_id], len(stratum), len(stratum) / min(25, len(stratum)))
     if len(sample) >= 200:
-        medians = {key: statistics.median_high(time for time, *_ in stratum.values()) for key, stratum in strata.items()}
+        medians = {
+            key: statistics.median_high(time for time, *_ in stratum.values()) for key, stratum in strata.items()
+        }
         assert 0.35 <= statistics.mean(row.timestamp < medians[row.quarter, row.action] for row in sample) <= 0.65
     assert_same_rows(audit_sample(trades.deduplicated_trades(spark, folder).repartition(3)), sample)

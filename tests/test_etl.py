@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cellarbook import cli
-from cellarbook.plans.etl import STAGE_COUNTS, EtlOptions, InputFolders, run_etl
 from cellarbook.inventory.positions import watch_list
+from cellarbook.plans.etl import STAGE_COUNTS, EtlOptions, InputFolders, run_etl
 from cellarbook.sales import brands
 from cellarbook.sources.store import Store
 from tests.builders import at, table, write_folder, written_text
@@ -70,7 +70,13 @@ QUOTES = [
 @pytest.fixture(scope="module")
 def inputs(tmp_path_factory) -> InputFolders:
     catalog = [
-        {"id": number, "code": code, "brand": {"id": brand_id, "name": brand}, "region": {"id": number, "name": region}, "attribute_json": {"year": 1999}}
+        {
+            "id": number,
+            "code": code,
+            "brand": {"id": brand_id, "name": brand},
+            "region": {"id": number, "name": region},
+            "attribute_json": {"year": 1999},
+        }
         for number, (code, brand_id, brand, region) in enumerate(PRODUCTS, 1)
     ]
     prices = tmp_path_factory.mktemp("prices")
@@ -138,11 +144,20 @@ def test_the_reports_as_written(outputs):
         "WINE-AAA-001,2025,2025Q1,1,North Valley,-1",
         "WINE-AAA-002,2024,2024Q4,2,South Bank,6",
     ]
-    assert lines_of(outputs, "ending_inventory") == ["sku,ending inventory", "WINE-AAA-002,6", "GINX-ZZZ-999,2", "WHKY-BBB-003,105", "WINE-AAA-001,6"]
+    assert lines_of(outputs, "ending_inventory") == [
+        "sku,ending inventory",
+        "WINE-AAA-002,6",
+        "GINX-ZZZ-999,2",
+        "WHKY-BBB-003,105",
+        "WINE-AAA-001,6",
+    ]
 
 
 def test_the_run_accounts_for_itself(outputs):
-    assert outputs.notes["summary"] == "The top two most profitable brands are Alder and Alder with total revenues of $1100.0 and $300.0."
+    assert (
+        outputs.notes["summary"]
+        == "The top two most profitable brands are Alder and Alder with total revenues of $1100.0 and $300.0."
+    )
     assert_same_rows(outputs.read("rejected_log_entries"), [("log_2.txt", "2024-03-02 08:00:00 | RESULT | t02")])
     assert dict(outputs.read(STAGE_COUNTS).collect()) == {
         "log_files": 3,
@@ -163,7 +178,19 @@ def test_a_rerun_replaces_all_outputs_and_a_failed_run_none(spark, inputs, outpu
     assert "missing does not exist" in capsys.readouterr().err
     assert Store(spark, outputs.root.uri).folders("market_data") == outputs.folders("market_data")
 
-    assert command(*run, "--logs", inputs.logs, "--last-week", "22", "--winners", "1", "--cutoff", "2026-01-01", "--skus", "WINE-AAA-001") == 0
+    assert command(
+        *run,
+        "--logs",
+        inputs.logs,
+        "--last-week",
+        "22",
+        "--winners",
+        "1",
+        "--cutoff",
+        "2026-01-01",
+        "--skus",
+        "WINE-AAA-001",
+    ) == 0
     rerun = Store(spark, outputs.root.uri)
     assert "Birch with total revenues of $2100.0." in capsys.readouterr().out
     assert lines_of(rerun, "ending_inventory")[1:] == ["WINE-AAA-001,5"]
@@ -180,5 +207,9 @@ def test_archive_jobs_from_the_command_line(spark, odd_archive, tmp_path, comman
 
 
 def test_the_sentence_spells_large_sums_out(spark):
-    totals = table(spark, "brand_id bigint, brand_name string, sku string, transaction_value double", [(1, " 100% ", "A", 123456789.504)])
+    totals = table(
+        spark,
+        "brand_id bigint, brand_name string, sku string, transaction_value double",
+        [(1, " 100% ", "A", 123456789.504)],
+    )
     assert brands.summary(totals).first()["summary"].endswith("are  100%  with total revenues of $123456789.5.")

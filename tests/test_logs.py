@@ -28,7 +28,17 @@ ENTRIES = [
 
 
 def test_a_cut_line_heals_and_a_clean_break_adds_an_empty_line(spark):
-    log = files(spark, {"log_10.txt": "e\rf", "log_2.txt": "c\r\nd\n", "log_02.txt": "b", "log_1.txt": "a", "log_3.txt": "", "x_log_4.txt": "no"})
+    log = files(
+        spark,
+        {
+            "log_10.txt": "e\rf",
+            "log_2.txt": "c\r\nd\n",
+            "log_02.txt": "b",
+            "log_1.txt": "a",
+            "log_3.txt": "",
+            "x_log_4.txt": "no",
+        },
+    )
     assert_same_rows(numbered_lines(line_blocks(log)), enumerate(["", "abc", "d", "", "", "e", "f"], 1))
 
 
@@ -48,7 +58,7 @@ def test_what_makes_a_record(spark):
         "boot noise",
         f"{NOON} | RESPONSE |  t1  | ok | cached",
         f"{NOON} | ERROR | t1 | late",
-        f" {NOON} | RESULT | t1 | indented {NOON} | RESULT | t1 | same line　",
+        f" {NOON} | RESULT | t1 | indented {NOON} | RESULT | t1 | same line\u3000",
         f"{NOON} | RESULT | t2 | \t",
         "2024-02-30 00:00:00 | RESULT | t3 | no such day",
         f"{NOON} | ORDER | t4 | sell\n",
@@ -57,7 +67,11 @@ def test_what_makes_a_record(spark):
     folded = f"ok | cached {NOON} | ERROR | t1 | late  {NOON} | RESULT | t1 | indented {NOON} | RESULT | t1 | same line"
     assert_same_rows(
         records(entries),
-        [(at(NOON), "RESPONSE", " t1 ", folded), (None, "RESULT", "t3", "no such day"), (at(NOON), "ORDER", "t4", "sell  RED-1 5")],
+        [
+            (at(NOON), "RESPONSE", " t1 ", folded),
+            (None, "RESULT", "t3", "no such day"),
+            (at(NOON), "ORDER", "t4", "sell  RED-1 5"),
+        ],
     )
     assert_same_rows(rejected_entries(entries), [("log_1.txt", f"{NOON} | RESULT | t2 |")])
 
@@ -74,7 +88,7 @@ def test_the_saved_log_keeps_its_order_across_part_files(spark, tmp_path, config
 
 
 def test_a_folder_is_read_with_its_empty_files_and_without_stray_ones(spark, tmp_path, caplog):
-    wanted = {"log_1.txt": "﻿a\r\n", "log_2.txt": ""}
+    wanted = {"log_1.txt": "\ufeffa\r\n", "log_2.txt": ""}
     folder = write_folder(tmp_path / "gateway logs", {**wanted, "log_old.txt": b"\xff", "log_1.txt.bak": "b"})
     with caplog.at_level(logging.INFO, "cellarbook"):
         assert_same_rows(read_log_folder(spark, folder), wanted.items())
@@ -89,7 +103,10 @@ def test_invalid_utf8_and_a_missing_folder_are_named(spark, tmp_path):
 
 
 def test_a_late_file_repairs_the_entries_around_it(spark, tmp_path):
-    early = {"log_1.txt": f"{ENTRIES[1]}\n{ENTRIES[3]}\n{NOON} | ORDER | t1 | se", "log_3.txt": f"SULT | t9 | done\n{ENTRIES[3]}"}
+    early = {
+        "log_1.txt": f"{ENTRIES[1]}\n{ENTRIES[3]}\n{NOON} | ORDER | t1 | se",
+        "log_3.txt": f"SULT | t9 | done\n{ENTRIES[3]}",
+    }
     late = {"log_2.txt": f"ll RED-1 4\n{NOON} | RE"}
     store = Store(spark, str(tmp_path))
 

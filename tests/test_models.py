@@ -28,9 +28,20 @@ def sample(spark, archives) -> Archive:
 
 
 def test_medians_are_exact(spark, tiny_slices):
-    seen = {"odd": [1, 2, 9], "even": [1, 2, 4, 9], "tied": [1, 1, 1, 5], "halves": [1, 1, 5, 5], "one": [3], "hot": list(range(100))}
-    clean = table(spark, "sku string, price double", [(sku, float(price)) for sku, found in seen.items() for price in found])
-    assert_same_rows(price_model.median_prices(clean), [(sku, float(statistics.median(found))) for sku, found in seen.items()])
+    seen = {
+        "odd": [1, 2, 9],
+        "even": [1, 2, 4, 9],
+        "tied": [1, 1, 1, 5],
+        "halves": [1, 1, 5, 5],
+        "one": [3],
+        "hot": list(range(100)),
+    }
+    clean = table(
+        spark, "sku string, price double", [(sku, float(price)) for sku, found in seen.items() for price in found]
+    )
+    assert_same_rows(
+        price_model.median_prices(clean), [(sku, float(statistics.median(found))) for sku, found in seen.items()]
+    )
 
 
 def test_predicted_prices_beat_the_mean_on_held_out_skus(spark, sample):
@@ -47,8 +58,12 @@ def test_predicted_prices_beat_the_mean_on_held_out_skus(spark, sample):
 def test_held_out_prices_do_not_reach_the_model(spark, odd_archive, tmp_path):
     archive = Archive(spark, odd_archive)
     leak = table(spark, "sku string, price double", [("DRY-5", 1e30)])
-    catalog = flat_products(archive.products).unionByName(table(spark, "id bigint, sku string, brand_id bigint", [(999, "DRY-5", 7)]), allowMissingColumns=True)
-    products = materialize(price_model.labelled_products(catalog, clean_quotes(archive.market_prices).select("sku", "price").union(leak)))
+    catalog = flat_products(archive.products).unionByName(
+        table(spark, "id bigint, sku string, brand_id bigint", [(999, "DRY-5", 7)]), allowMissingColumns=True
+    )
+    products = materialize(
+        price_model.labelled_products(catalog, clean_quotes(archive.market_prices).select("sku", "price").union(leak))
+    )
     price_model.train_price_model(products, str(tmp_path))
     predicted = price_model.PriceModel.load(spark, str(tmp_path)).predict(products).collect()
     assert {row.split for row in predicted} == {"train", "test", "unquoted"}
@@ -62,19 +77,31 @@ def test_confirmations_are_predicted_for_later_orders(spark, sample):
     area = (np.sign(confirmed[:, None] - others).mean() + 1) / 2
     assert area >= 0.65
     assert confirmation.area_under_roc(result) == pytest.approx(area)
-    assert rows.trace_id.is_unique and rows.probability.between(0, 1).all() and rows.timestamp.min() >= datetime(2025, 1, 1)
+    assert rows.trace_id.is_unique and rows.probability.between(0, 1).all() and rows.timestamp.min() >= datetime(
+        2025, 1, 1
+    )
 
 
 def test_confirmations_can_be_learned_from_one_outcome(spark, tmp_path):
-    rows = [*trade("a", "2024-01-02", "sell X 1"), ("a", "2024-01-01", "ORDER", f"buy Y {2**62}"), *trade("b", None, "buy X 0")]
+    rows = [
+        *trade("a", "2024-01-02", "sell X 1"),
+        ("a", "2024-01-01", "ORDER", f"buy Y {2**62}"),
+        *trade("b", None, "buy X 0"),
+    ]
     orders = confirmation.first_orders(messages(spark, rows))
     confirmation.train_confirmation_model(orders, str(tmp_path / "model"))
-    assert_same_rows(confirmation.with_probability(orders, str(tmp_path / "model")).select("sku", "probability"), [("Y", 1.0)])
+    assert_same_rows(
+        confirmation.with_probability(orders, str(tmp_path / "model")).select("sku", "probability"), [("Y", 1.0)]
+    )
 
 
 def test_the_forecast_keeps_up_with_a_years_mean(spark, sample):
     forecasts = queries.weekly_demand_forecast(spark, sample.folder)
-    totals = forecasts.toPandas().groupby("sku").agg({"actual_units": "sum", "forecast_units": "sum", "week_start": "nunique"})
+    totals = (
+        forecasts.toPandas()
+        .groupby("sku")
+        .agg({"actual_units": "sum", "forecast_units": "sum", "week_start": "nunique"})
+    )
     model, baseline = demand.forecast_errors(forecasts, counted_trades(sample.messages))
     assert model == pytest.approx((totals.forecast_units - totals.actual_units).abs().sum())
     assert model <= 1.15 * baseline
@@ -85,8 +112,17 @@ def test_the_forecast_keeps_up_with_a_years_mean(spark, sample):
 def test_the_forecast_learns_from_history_alone(spark):
     start = datetime(2025, 2, 3)
     sales = [(start - timedelta(weeks=week), "sell STEADY 6") for week in range(1, 5)]
-    sales += [(start, "sell STEADY 9000"), (start, "sell NEW 1"), (start - timedelta(seconds=1), "sell NONE 0"), (None, "sell UNDATED 1")]
-    trades = counted_trades(messages(spark, [row for n, (time, order) in enumerate(sales) for row in trade(str(n), time and str(time), order)]))
+    sales += [
+        (start, "sell STEADY 9000"),
+        (start, "sell NEW 1"),
+        (start - timedelta(seconds=1), "sell NONE 0"),
+        (None, "sell UNDATED 1"),
+    ]
+    trades = counted_trades(
+        messages(
+            spark, [row for n, (time, order) in enumerate(sales) for row in trade(str(n), time and str(time), order)]
+        )
+    )
     assert_same_rows(
         demand.forecast_demand(trades, weeks=2).drop("week_start"),
         [("STEADY", 9000, 6.0), ("STEADY", 0, 6.0), ("NONE", 0, 0.0), ("NONE", 0, 0.0)],
@@ -113,7 +149,11 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     noon = "2024-01-10 12:00"
     rows = [row for number in range(50) for row in trade(f"usual {number}", noon, "sell X 6", "60")]
     rows += [*trade("size", noon, "sell X 6000", "60000"), *trade("hour", "2024-01-14 03:00", "sell X 6", "60")]
-    rows += [*trade("amount", noon, "sell X 6", "600"), *trade("sequence", noon, "sell X 6", "60"), ("sequence", noon, "RESULT", "again")]
+    rows += [
+        *trade("amount", noon, "sell X 6", "600"),
+        *trade("sequence", noon, "sell X 6", "60"),
+        ("sequence", noon, "RESULT", "again"),
+    ]
     rows += [("delay", noon, "ORDER", "sell X 6"), ("delay", "2024-01-20", "TRANSACTION", "60")]
     scores = anomalies.anomaly_scores(messages(spark, rows), typed_quotes(prices(spark, [("X-1", "2024-01-01", 10.0)])))
     assert_same_rows(
@@ -130,7 +170,12 @@ def test_every_odd_trade_gets_a_score(spark, odd_archive):
 def test_templates_generalize_variables_and_keep_rare_wordings(spark):
     names = [letter * 3 for letter in "abcdefghij"]
     texts = [("RESULT", f"moved from {a} to {b} in {n} ms") for n, a in enumerate(names) for b in names]
-    texts += [("RESULT", "moved from here to there in 1 ms"), ("RESULT", "cellar flooded"), ("RESULT", None), ("RESULT", "")]
+    texts += [
+        ("RESULT", "moved from here to there in 1 ms"),
+        ("RESULT", "cellar flooded"),
+        ("RESULT", None),
+        ("RESULT", ""),
+    ]
     texts += [("ORDER", "sell\xa0 RED-AB-1 5"), ("ORDER", "sell red-ab-2 1.5 "), ("ORDER", "hold RED-AB-1 5 for C77")]
     texts += [("RESPONSE", "ok " * 20_000 + "end")]
     mined = templates.mine_templates(messages(spark, [("t", None, kind, text) for kind, text in texts]))
@@ -150,7 +195,9 @@ def test_templates_generalize_variables_and_keep_rare_wordings(spark):
 
 def test_templates_account_for_every_message(spark, sample):
     mined = queries.log_template_mining(spark, sample.folder)
-    with_details = f"SELECT (SELECT count(details) FROM log_messages) + count(details) AS n FROM ({specification('log_records')})"
+    with_details = (
+        f"SELECT (SELECT count(details) FROM log_messages) + count(details) AS n FROM ({specification('log_records')})"
+    )
     assert_matches_sql(mined.agg(F.sum("n_messages").alias("n")), sample.folder, with_details)
     counts = sorted((row.n_messages for row in mined.select("n_messages").collect()), reverse=True)
     assert sum(counts[:50]) > 0.98 * sum(counts)

@@ -26,7 +26,11 @@ def test_a_hot_key_is_split_between_two_aggregates(spark, configure, capsys):
         }
     )
     rows = spark.range(0, 100_000, 1, 8).withColumn("key", F.when(F.col("id") < 100, F.col("id")).otherwise(0))
-    totals = splittable_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
+    totals = (
+        splittable_join(rows, rows.groupBy("key").count(), ["key"])
+        .groupBy("key")
+        .agg(F.sum(F.col("id") * F.col("count")))
+    )
     assert len(totals.collect()) == 100
     totals.explain()
     assert "skew=true" in capsys.readouterr().out
@@ -48,8 +52,20 @@ def test_ranking_when_most_rows_tie_on_the_first_column(spark, tiny_slices):
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(3).sample(range(100), 100)
-    links = [*itertools.pairwise(chain), *((200, leaf) for leaf in range(201, 300)), (400, 401), (401, 402), (402, 400), (401, 400), (500, 500)]
-    found = connected_components(table(spark, "a int, b int", links)).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+    links = [
+        *itertools.pairwise(chain),
+        *((200, leaf) for leaf in range(201, 300)),
+        (400, 401),
+        (401, 402),
+        (402, 400),
+        (401, 400),
+        (500, 500),
+    ]
+    found = (
+        connected_components(table(spark, "a int, b int", links))
+        .groupBy("component")
+        .agg(F.min("node"), F.max("node"), F.count("*"))
+    )
     assert_same_rows(found.drop("component"), [(0, 99, 100), (200, 299, 100), (400, 402, 3)])
 
 
@@ -59,10 +75,17 @@ def test_all_words_within_one_edit_are_found(spark):
     entries = [word for word in words if len(word) < 4]
 
     def edited(word: str) -> set[str]:
-        return {word[:at] + new + word[at + gone :] for at in range(len(word) + 1) for new in ["", *letters] for gone in (0, 1)}
+        return {
+            word[:at] + new + word[at + gone :]
+            for at in range(len(word) + 1)
+            for new in ["", *letters]
+            for gone in (0, 1)
+        }
 
     found = within_one_edit(table(spark, "word string", zip(words)), table(spark, "entry string", zip(entries)))
-    assert_same_rows(found, [(word, entry, int(word != entry)) for word in words for entry in edited(word) & set(entries)])
+    assert_same_rows(
+        found, [(word, entry, int(word != entry)) for word in words for entry in edited(word) & set(entries)]
+    )
 
 
 def test_rows_are_repeated_across_chunk_limits(spark):
@@ -72,7 +95,9 @@ def test_rows_are_repeated_across_chunk_limits(spark):
 
 
 def test_flatten_keeps_arrays_and_odd_names(spark):
-    nested = table(spark, "`a.b` struct<c: struct<`d.e`: int>, f: array<int>>", [({"c": {"d.e": 1}, "f": [2]},), (None,)])
+    nested = table(
+        spark, "`a.b` struct<c: struct<`d.e`: int>, f: array<int>>", [({"c": {"d.e": 1}, "f": [2]},), (None,)]
+    )
     flat = flatten(nested)
     assert flat.columns == ["a.b_c_d.e", "a.b_f"]
     assert_same_rows(flat, [(1, [2]), (None, None)])

@@ -35,7 +35,9 @@ def test_price_files_may_differ_in_columns_and_types(spark, tmp_path):
     }
     for name, columns in variants.items():
         rows = pa.table({"quote_id": [f"{name}-1"], **columns})
-        pq.write_table(rows, tmp_path / f"market_prices_{name}.parquet", use_deprecated_int96_timestamps=name == "legacy")
+        pq.write_table(
+            rows, tmp_path / f"market_prices_{name}.parquet", use_deprecated_int96_timestamps=name == "legacy"
+        )
     found = read_price_files(spark, write_folder(tmp_path, {"other_prices.parquet": "not read"}))
 
     assert found.names.count() == len(variants)
@@ -58,12 +60,18 @@ def test_bad_price_folders_are_named(spark, tmp_path):
 
 def test_unreadable_times_are_quarantined_or_stop_a_strict_run(spark, tmp_path):
     times = [str(MOMENT), None, "2024-02-30 00:00:00"]
-    rows = table(spark, "quote_id string, timestamp string, price_usd double", [(f"A-{n}", time, 1.0) for n, time in enumerate(times)])
+    rows = table(
+        spark,
+        "quote_id string, timestamp string, price_usd double",
+        [(f"A-{n}", time, 1.0) for n, time in enumerate(times)],
+    )
     store = Store(spark, str(tmp_path))
     with store.transaction() as transaction:
         quotes.save_market_data(transaction, rows)
     assert_same_rows(store.read(quotes.MARKET_DATA), [("A-0", MOMENT, 1.0, "A"), ("A-1", None, 1.0, "A")])
-    assert_same_rows(store.read(quotes.UNREADABLE_QUOTES).select("quote_id", quotes.UNREADABLE_TIME), [("A-2", times[2])])
+    assert_same_rows(
+        store.read(quotes.UNREADABLE_QUOTES).select("quote_id", quotes.UNREADABLE_TIME), [("A-2", times[2])]
+    )
     with pytest.raises(InputError, match="A-2 has the unreadable time"), store.transaction() as transaction:
         quotes.save_market_data(transaction, rows, strict=True)
 
@@ -99,21 +107,47 @@ def test_smoothing_holds_over_thousands_of_half_lives(spark):
         past = [(0.5 ** ((now - time) / half_life), price) for _, time, price in rows if time <= now]
         return sum(weight * price for weight, price in past) / sum(weight for weight, _ in past)
 
-    assert_same_rows(statistics.smoothed(table(spark, CLEAN, rows), half_life), [(*row, mean_at(row[1])) for row in rows])
+    assert_same_rows(
+        statistics.smoothed(table(spark, CLEAN, rows), half_life), [(*row, mean_at(row[1])) for row in rows]
+    )
 
 
 def test_the_index_is_the_least_squares_fit(spark):
     chance = random.Random(5)
-    cells = {(sku, month): [chance.uniform(5, 50) for _ in range(2)] for sku in range(8) for month in range(5) if chance.random() < 0.6}
+    cells = {
+        (sku, month): [chance.uniform(5, 50) for _ in range(2)]
+        for sku in range(8)
+        for month in range(5)
+        if chance.random() < 0.6
+    }
     design = np.array([np.concatenate([np.eye(8)[sku], np.eye(5)[month]]) for sku, month in cells])
     effects = np.linalg.lstsq(design, np.log(list(cells.values())).mean(axis=1))[0][8:]
     expected = [
-        (1, date(2024, month + 1, 1), sum(month == quoted for _, quoted in cells), 100 * math.exp(effects[month] - effects[0]))
+        (
+            1,
+            date(2024, month + 1, 1),
+            sum(month == quoted for _, quoted in cells),
+            100 * math.exp(effects[month] - effects[0]),
+        )
         for month in range(5)
     ]
 
-    rows = [(f"S{sku}", datetime(2024, month + 1, day), price) for (sku, month), seen in cells.items() for day, price in enumerate(seen, 1)]
-    rows += [("island", "2024-08-01", 1.0), ("island", "2024-09-01", 2.0), ("alone", "2024-03-01", 1.0), ("unlisted", "2024-01-01", 1.0)]
+    rows = [
+        (f"S{sku}", datetime(2024, month + 1, day), price)
+        for (sku, month), seen in cells.items()
+        for day, price in enumerate(seen, 1)
+    ]
+    rows += [
+        ("island", "2024-08-01", 1.0),
+        ("island", "2024-09-01", 2.0),
+        ("alone", "2024-03-01", 1.0),
+        ("unlisted", "2024-01-01", 1.0),
+    ]
     products = [(sku, f"S{sku}", 1) for sku in range(8)] + [(-1, "S0", 2), (8, "island", 1), (9, "alone", 2)]
-    index = comovement.category_index(table(spark, CLEAN, rows), table(spark, "id bigint, sku string, product_category_id bigint", products))
-    assert_same_rows(index, [*expected, (1, date(2024, 8, 1), 1, None), (1, date(2024, 9, 1), 1, None), (2, date(2024, 3, 1), 1, 100.0)])
+    index = comovement.category_index(
+        table(spark, CLEAN, rows), table(spark, "id bigint, sku string, product_category_id bigint", products)
+    )
+    assert_same_rows(
+        index,
+        [*expected, (1, date(2024, 8, 1), 1, None), (1, date(2024, 9, 1), 1, None), (2, date(2024, 3, 1), 1, 100.0)],
+    )

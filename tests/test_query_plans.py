@@ -33,7 +33,14 @@ def plans_of(spark, odd_archive, monkeypatch, capsys, configure):
 
 @pytest.mark.parametrize(
     "name",
-    ["prune_columns", "stitch_log_files", "trade_price_range", "sku_revenue_pareto", "open_order_backlog", "unknown_sku_matches"],
+    [
+        "prune_columns",
+        "stitch_log_files",
+        "trade_price_range",
+        "sku_revenue_pareto",
+        "open_order_backlog",
+        "unknown_sku_matches",
+    ],
 )
 def test_no_pairing_no_global_window_and_no_forced_broadcast(plans_of, name):
     plans = plans_of(name)
@@ -44,6 +51,8 @@ def test_no_pairing_no_global_window_and_no_forced_broadcast(plans_of, name):
 def test_filters_and_projections_reach_the_scans(plans_of):
     plans = plans_of("sum_value_by_brand_sku")
     assert "EqualTo(message_type,ORDER)" in plans
-    assert re.search(r"EqualTo\(message_type,TRANSACTION\).*ReadSchema: struct<trace_id:string,message_type:string>", plans)
+    assert re.search(
+        r"EqualTo\(message_type,TRANSACTION\).*ReadSchema: struct<trace_id:string,message_type:string>", plans
+    )
     assert "ReadSchema: struct<quote_id:string,ts:timestamp_ntz,price_usd:double>" in plans
     assert "ReadSchema: struct<code:string,brand:struct<id:bigint,name:string>>" in plans

@@ -24,7 +24,9 @@ def total_of(aggregate, rows: list[tuple], row: tuple, sees) -> int | None:
     def place(time: int | None) -> int:
         return -1 if time is None else time
 
-    values = [value for key, time, value in rows if key == row[0] and value is not None and sees(place(time), place(row[1]))]
+    values = [
+        value for key, time, value in rows if key == row[0] and value is not None and sees(place(time), place(row[1]))
+    ]
     return aggregate(values) if values else None
 
 
@@ -46,7 +48,10 @@ def test_a_third_of_all_rows_at_one_instant(spark, tiny_slices):
     series = Series.of(table(spark, SCHEMA, rows), ["key"], ["time"])
     result = series.running(so_far=running_sum("value"), rest=running_sum("value", backward=True))
     assert series.has_crowded_tie
-    assert_same_rows(result.rows, [(*row, total_of(sum, rows, row, int.__le__), total_of(sum, rows, row, int.__ge__)) for row in rows])
+    assert_same_rows(
+        result.rows,
+        [(*row, total_of(sum, rows, row, int.__le__), total_of(sum, rows, row, int.__ge__)) for row in rows],
+    )
 
 
 def test_steps_can_build_on_each_other(spark, tiny_slices):
@@ -59,7 +64,8 @@ def test_steps_can_build_on_each_other(spark, tiny_slices):
 def test_a_hot_key_is_spread_even_if_it_is_bunched_in_time(spark, tiny_slices):
     is_hot = F.col("id") < 10_000
     rows = spark.range(30_000).select(
-        F.when(is_hot, -1).otherwise(F.col("id")).alias("key"), F.when(is_hot, F.col("id")).otherwise(F.col("id") * 10**9).alias("time")
+        F.when(is_hot, -1).otherwise(F.col("id")).alias("key"),
+        F.when(is_hot, F.col("id")).otherwise(F.col("id") * 10**9).alias("time"),
     )
     series = Series.of(rows, ["key"], ["time"])
     assert series.sliced.groupBy(*series.slice_columns).count().agg(F.max("count")).first()[0] < 30_000 / 20

@@ -115,11 +115,15 @@ def test_with_sliced_hot_keys(spark, odd_archive, tiny_slices, name):
     check(spark, name, odd_archive)
 
 
-@pytest.mark.parametrize("name", [name if name in CORE else pytest.param(name, marks=pytest.mark.thorough) for name in EXACT])
+@pytest.mark.parametrize(
+    "name", [name if name in CORE else pytest.param(name, marks=pytest.mark.thorough) for name in EXACT]
+)
 def test_on_the_sample_archive(spark, archives, name):
     check(spark, name, str(archives / "sf0.01"))
 
 
-@pytest.mark.parametrize("name", [name if name in ON_EMPTY else pytest.param(name, marks=pytest.mark.thorough) for name in EXACT])
+@pytest.mark.parametrize(
+    "name", [name if name in ON_EMPTY else pytest.param(name, marks=pytest.mark.thorough) for name in EXACT]
+)
 def test_on_empty_tables(spark, empty_archive, name):
     check(spark, name, empty_archive)

@@ -40,7 +40,9 @@ def test_a_second_transaction_replaces_and_appends(spark, store):
 def test_a_failed_write_publishes_nothing(spark, store):
     with pytest.raises(Exception, match="disk full"), store.transaction("second") as transaction:
         transaction.append("appended", spark.range(9))
-        transaction.replace("replaced", spark.range(9).select(F.raise_error(F.lit("disk full")).cast("long").alias("id")))
+        transaction.replace(
+            "replaced", spark.range(9).select(F.raise_error(F.lit("disk full")).cast("long").alias("id"))
+        )
     for view in (store, Store(spark, store.root.uri)):
         assert (view.loads, view.read("appended").count(), view.read("replaced").count()) == (["first"], 2, 2)
 
@@ -73,7 +75,9 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, store):
     january = store.folders("totals", ["2024-01"])
     merge([("2024-02", "b", 5), (None, "a", 2)])
     assert store.folders("totals", ["2024-01"]) == january
-    assert_same_rows(store.read("totals"), [("2024-01", "a", 1), ("2024-02", "a", 1), ("2024-02", "b", 5), (None, "a", 3)])
+    assert_same_rows(
+        store.read("totals"), [("2024-01", "a", 1), ("2024-02", "a", 1), ("2024-02", "b", 5), (None, "a", 3)]
+    )
 
 
 def test_an_unknown_table_is_an_error_unless_its_shape_is_given(spark, store):
@@ -83,12 +87,36 @@ def test_an_unknown_table_is_an_error_unless_its_shape_is_given(spark, store):
 
 
 def test_csv_keeps_every_value_but_empty_text(spark, store):
-    texts = ["a,b", '"q" ""', '"', "back\\", '\\"', "l\nf", "c\rr", "cr\r\nlf", " edge ", "\t", "#note", "null", "NaN", "é🍷 ", "﻿x", None]
+    texts = [
+        "a,b",
+        '"q" ""',
+        '"',
+        "back\\",
+        '\\"',
+        "l\nf",
+        "c\rr",
+        "cr\r\nlf",
+        " edge ",
+        "\t",
+        "#note",
+        "null",
+        "NaN",
+        "é🍷 ",
+        "\ufeffx",
+        None,
+    ]
     numbers = [0.1 + 0.2, 1e22, -1e-9, math.inf, -math.inf, None]
-    rows = [(text, numbers[index % len(numbers)], at("2024-03-10 02:30:00.000001"), text) for index, text in enumerate(texts)]
+    rows = [
+        (text, numbers[index % len(numbers)], at("2024-03-10 02:30:00.000001"), text)
+        for index, text in enumerate(texts)
+    ]
     with store.transaction() as transaction:
-        transaction.replace("odd", table(spark, "a string, `b c` double, t timestamp_ntz, z string", [*rows, ("", None, None, "")]), CSV)
+        transaction.replace(
+            "odd", table(spark, "a string, `b c` double, t timestamp_ntz, z string", [*rows, ("", None, None, "")]), CSV
+        )
 
     assert_same_rows(store.read("odd"), [*rows, (None, None, None, None)])
-    parsed = [row for part in written_text(store.folders("odd")) for row in csv.DictReader(io.StringIO(part, newline=""))]
+    parsed = [
+        row for part in written_text(store.folders("odd")) for row in csv.DictReader(io.StringIO(part, newline=""))
+    ]
     assert sorted(row["z"] for row in parsed) == sorted(text or "" for text in [*texts, ""])

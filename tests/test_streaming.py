@@ -41,10 +41,16 @@ def deliver(spark, tmp_path, inbox):
 
 @pytest.mark.parametrize("published", [False, True])
 def test_a_stop_around_the_commit_neither_loses_nor_doubles_trades(spark, deliver, monkeypatch, published):
-    deliver(Inventory, messages=messages(spark, [("a", "2024-01-01", "TRANSACTION", "1"), *trade("b", "2024-01-01", "buy X 1")]))
+    deliver(
+        Inventory,
+        messages=messages(spark, [("a", "2024-01-01", "TRANSACTION", "1"), *trade("b", "2024-01-01", "buy X 1")]),
+    )
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         stop_at_commit(patch, published)
-        deliver(Inventory, messages=messages(spark, [("a", "2024-09-01", "ORDER", "sell X 9"), ("b", None, "TRANSACTION", "1")]))
+        deliver(
+            Inventory,
+            messages=messages(spark, [("a", "2024-09-01", "ORDER", "sell X 9"), ("b", None, "TRANSACTION", "1")]),
+        )
     assert_same_rows(deliver(Inventory).result(), [("X", 3, 7, at("2024-09-01"))])
 
 
@@ -88,7 +94,10 @@ def test_an_entry_is_emitted_whole_once_the_next_has_started(spark, tmp_path):
 
 
 def test_messages_are_forgotten_after_exactly_a_week(spark, deliver):
-    orders = [("kept", "2024-01-02 00:00:00", "ORDER", "sell X 1"), ("gone", "2024-01-01 23:59:59", "ORDER", "sell X 1")]
+    orders = [
+        ("kept", "2024-01-02 00:00:00", "ORDER", "sell X 1"),
+        ("gone", "2024-01-01 23:59:59", "ORDER", "sell X 1"),
+    ]
     deliver(ExecutedTrades, messages=messages(spark, orders))
     job = deliver(ExecutedTrades, messages=messages(spark, [("gone", "2024-01-09", "TRANSACTION", "1")]))
     assert job.store.partitions(RECENT_MESSAGES) == ["2024-01-02", "2024-01-09"]
@@ -119,7 +128,12 @@ def test_a_late_order_joins_two_bursts_and_old_bursts_close(spark, deliver):
 
 def test_undated_and_very_late_orders_are_set_aside(spark, deliver):
     times = {"in time": "2024-01-01 10:30:00", "late": "2024-01-01 10:29:59", "undated": None}
-    job = deliver(HourlyOrderFlow, messages=messages(spark, [(trace, time, "ORDER", "buy X 2", "2024-01-02 10:30") for trace, time in times.items()]))
+    job = deliver(
+        HourlyOrderFlow,
+        messages=messages(
+            spark, [(trace, time, "ORDER", "buy X 2", "2024-01-02 10:30") for trace, time in times.items()]
+        ),
+    )
     assert_same_rows(job.result(), [("X", at("2024-01-01 10:00"), 1, 2, 0)])
     assert_same_rows(job.store.read(SET_ASIDE).select("trace_id"), [("late",), ("undated",)])
 

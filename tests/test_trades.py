@@ -33,31 +33,58 @@ WORDINGS = {
 
 def test_order_wordings(spark):
     decoded = orders.decoded_orders(messages(spark, [("t", None, "ORDER", text) for text in WORDINGS]))
-    assert_same_rows(decoded.select("details", "action", "sku", "quantity"), [(text, *fields) for text, fields in WORDINGS.items()])
+    assert_same_rows(
+        decoded.select("details", "action", "sku", "quantity"), [(text, *fields) for text, fields in WORDINGS.items()]
+    )
 
 
 def test_totals_count_a_hot_traces_trades_without_listing_them(spark):
     hot = spark.range(200_000).selectExpr(
-        "'hot' AS trace_id", "NULL::timestamp_ntz AS timestamp", "if(id < 100000, 'ORDER', 'TRANSACTION') AS message_type", "'sell X 2' AS details"
+        "'hot' AS trace_id",
+        "NULL::timestamp_ntz AS timestamp",
+        "if(id < 100000, 'ORDER', 'TRANSACTION') AS message_type",
+        "'sell X 2' AS details",
     )
     counted = orders.counted_trades(hot)
-    assert_same_rows(counted.agg(orders.count_trades(counted), orders.sum_trades(counted, "quantity")), [(10**10, 2 * 10**10)])
+    assert_same_rows(
+        counted.agg(orders.count_trades(counted), orders.sum_trades(counted, "quantity")), [(10**10, 2 * 10**10)]
+    )
 
 
 def test_the_latest_quote_stands_even_without_a_price(spark):
     days = {"before": "2024-01-01", "tie": "2024-01-02", "blank": "2024-06-01", "undated": None}
-    trades = orders.trades(messages(spark, [row for trace, day in days.items() for row in trade(trace, day, "buy X 2")]))
-    quotes = [("X-10", "2024-01-02", 9.0), ("X-9", "2024-01-02", 3.0), ("X-9", "2024-01-02", math.nan), ("X-1", "2024-02-01", None)]
+    trades = orders.trades(
+        messages(spark, [row for trace, day in days.items() for row in trade(trace, day, "buy X 2")])
+    )
+    quotes = [
+        ("X-10", "2024-01-02", 9.0),
+        ("X-9", "2024-01-02", 3.0),
+        ("X-9", "2024-01-02", math.nan),
+        ("X-1", "2024-02-01", None),
+    ]
     priced = valuation.with_market_price(trades, typed_quotes(prices(spark, quotes)))
     assert_same_rows(
         priced.select("trace_id", "price_time", "transaction_value"),
-        [("before", None, None), ("tie", at("2024-01-02"), -6.0), ("blank", at("2024-02-01"), None), ("undated", None, None)],
+        [
+            ("before", None, None),
+            ("tie", at("2024-01-02"), -6.0),
+            ("blank", at("2024-02-01"), None),
+            ("undated", None, None),
+        ],
     )
 
 
 def test_loads_pair_and_revalue_across_time_and_survive_a_stop(spark, tmp_path, monkeypatch):
     first = (
-        messages(spark, [*trade("q1", "2024-02-01", "sell X 1"), *trade("q2", "2024-05-01", "sell X 1"), *trade("q3", "2024-08-01", "sell X 1"), ("late", None, "TRANSACTION", "1")]),
+        messages(
+            spark,
+            [
+                *trade("q1", "2024-02-01", "sell X 1"),
+                *trade("q2", "2024-05-01", "sell X 1"),
+                *trade("q3", "2024-08-01", "sell X 1"),
+                ("late", None, "TRANSACTION", "1"),
+            ],
+        ),
         typed_quotes(prices(spark, [("X-1", "2024-01-01", 10.0), ("X-2", "2024-07-01", 30.0)])),
     )
     second = messages(spark, trade("late", None, "buy X 4")), typed_quotes(prices(spark, [("X-3", "2024-03-01", 20.0)]))
@@ -81,12 +108,24 @@ def test_loads_pair_and_revalue_across_time_and_survive_a_stop(spark, tmp_path,
 
 
 def test_fifo_and_average_cost(spark):
-    steps = [("2024-01-01", "buy X 10", 1.0), ("2024-02-01", "buy X 10", 3.0), ("2024-03-01", "sell X 15", 5.0), ("2024-04-01", "sell X 8", 7.0), ("2024-07-01", "buy X 3", 2.0)]
+    steps = [
+        ("2024-01-01", "buy X 10", 1.0),
+        ("2024-02-01", "buy X 10", 3.0),
+        ("2024-03-01", "sell X 15", 5.0),
+        ("2024-04-01", "sell X 8", 7.0),
+        ("2024-07-01", "buy X 3", 2.0),
+    ]
     trades = orders.counted_trades(messages(spark, [row for day, order, _ in steps for row in trade(day, day, order)]))
     quotes = typed_quotes(prices(spark, [("X-1", day, price) for day, _, price in steps]))
     assert_same_rows(
         costing.fifo_profit(trades, quotes),
-        [("X", "2024Q1", 15, 75.0, 25.0, 50.0), ("X", "2024Q2", 5, 35.0, 15.0, 20.0), ("X", "2024Q3", 3, 21.0, 6.0, 15.0)],
+        [
+            ("X", "2024Q1", 15, 75.0, 25.0, 50.0),
+            ("X", "2024Q2", 5, 35.0, 15.0, 20.0),
+            ("X", "2024Q3", 3, 21.0, 6.0, 15.0),
+        ],
     )
     months = {1: (-10, 1.0), 2: (-20, 2.0), 3: (-5, 2.0), 4: (3, 7.0), 7: (0, None)}
-    assert_same_rows(costing.average_cost(trades, quotes), [("X", date(2024, month, 1), *state) for month, state in months.items()])
+    assert_same_rows(
+        costing.average_cost(trades, quotes), [("X", date(2024, month, 1), *state) for month, state in months.items()]
+    )
