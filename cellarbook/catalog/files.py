@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from cellarbook.catalog.products import PRODUCT_COLUMNS, flat_products
 from cellarbook.errors import InputError
+from cellarbook.operators.combining import stack
 from cellarbook.operators.nested import PATH_SEPARATOR
 from cellarbook.session import materialize_measured
 from cellarbook.sources.archive import PRODUCT_SCHEMA
@@ -17,6 +18,8 @@ CATALOG_FILE_NAME = r"skus(?:_[0-9]+)?\.json"
 INVALID_FILES = "invalid_catalog_files"
 
 _END_MARK = "end of the catalog file"
+# The JSON type behind each type of variant. All others are numbers.
+_JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "BOOLEAN": "boolean", "STRING": "string", "VOID": "null"}
 
 
 def read_nested_catalog(spark: SparkSession, folder: str, *, all_attributes: bool = False) -> DataFrame:
@@ -100,27 +103,24 @@ def key_profile(parsed: DataFrame) -> DataFrame:
 
 def _leaves(parsed: DataFrame) -> DataFrame:
     """Open the objects one level at a time, until none is left. Arrays are not entered."""
-    origin = ["file_name", "received_at"]
-    objects = parsed.select(
-        *origin, F.lit(None).cast("string").alias("path"), F.explode_outer("products").alias("value")
-    )
-    kind = F.regexp_extract(F.schema_of_variant(F.col("value")), r"^[A-Z]+", 0)
-    json_types = {"OBJECT": "object", "ARRAY": "array", "BOOLEAN": "boolean", "STRING": "string", "VOID": "null"}
-    named_type = F.try_element_at(F.create_map(*(F.lit(text) for pair in json_types.items() for text in pair)), kind)
-    json_type = F.when(F.col("value").isNull(), "null").otherwise(F.coalesce(named_type, F.lit("number")))
+    origin, value = ["file_name", "received_at"], F.col("value")
     is_object = F.col("json_type") == "object"
-
-    leaves = None
+    objects = parsed.select(*origin, F.lit(None).alias("path"), F.explode_outer("products").alias("value"))
+    levels = []
     while True:
-        members = objects.select(*origin, "path", F.explode(F.col("value").cast("map<string, variant>")))
-        members = members.select(
-            *origin, F.concat_ws(PATH_SEPARATOR, "path", "key").alias("path"), "value", json_type.alias("json_type")
-        )
-        level, measured = materialize_measured(
-            members.withColumn("value", F.when(is_object, F.col("value"))), objects=F.count_if(is_object)
+        members = (
+            objects.select(*origin, "path", F.explode(value.cast("map<string, variant>")))
+            .withColumns({"path": F.concat_ws(PATH_SEPARATOR, "path", "key"), "json_type": _json_type(value)})
+            .select(*origin, "path", "json_type", F.when(is_object, value).alias("value"))
         )
-        found = level.where(~is_object).drop("value")
-        leaves = found if leaves is None else leaves.unionByName(found)
+        level, measured = materialize_measured(members, objects=F.count_if(is_object))
+        levels.append(level.where(~is_object).drop("value"))
         if not measured["objects"]:
-            return leaves
+            return stack(*levels)
         objects = level.where(is_object)
+
+
+def _json_type(value: Column) -> Column:
+    spark_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+    json_types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.coalesce(F.try_element_at(json_types, spark_type), F.lit("number"))

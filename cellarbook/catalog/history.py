@@ -34,9 +34,8 @@ def delivered_states(files: DataFrame) -> DataFrame:
 
 
 def _states(products: DataFrame) -> DataFrame:
-    return products.where(F.col("sku").isNotNull()).select(
-        "sku", "valid_from", "precedence", F.struct(*TRACKED_COLUMNS).alias("state")
-    )
+    state = F.struct(*TRACKED_COLUMNS).alias("state")
+    return products.where(F.col("sku").isNotNull()).select("sku", "valid_from", "precedence", state)
 
 
 def versions(states: DataFrame) -> DataFrame:

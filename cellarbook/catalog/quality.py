@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarbook.functions.text import labels_where
+from cellarbook.operators.combining import stack
 from cellarbook.operators.components import connected_components
 from cellarbook.operators.joins import splittable_join
 from cellarbook.operators.spelling import within_one_edit
@@ -33,16 +34,12 @@ def catalog_flaws(catalog: DataFrame) -> DataFrame:
         "no_region": F.col("region_id").isNull() | F.col("region_name").isNull(),
     }
     single_products = catalog.select(
-        F.explode(
-            F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in broken.items())))
-        ).alias("rule"),
+        F.explode(labels_where(broken)).alias("rule"),
         F.col("id").cast("string").alias("subject"),
         F.lit(1).cast("long").alias("n_products"),
     )
-    return reduce(
-        DataFrame.unionByName,
-        [repeated_codes, _ambiguous_names(catalog, "brand"), _ambiguous_names(catalog, "region"), single_products],
-    )
+    ambiguous_names = (_ambiguous_names(catalog, entity) for entity in ("brand", "region"))
+    return stack(repeated_codes, *ambiguous_names, single_products)
 
 
 def _ambiguous_names(catalog: DataFrame, entity: str) -> DataFrame:

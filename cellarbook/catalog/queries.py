@@ -6,76 +6,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.catalog import files, history, quality, upsert
-from cellarbook.catalog.products import flat_products
-from cellarbook.sources.archive import Archive
+from cellarbook.desk import Desk
+from cellarbook.operators.combining import stack
 from cellarbook.sources.replay import restore_catalog, restore_text_files, split_deliveries
-from cellarbook.sources.store import Store, save_temporary
+from cellarbook.sources.store import Store, save_table
 from cellarbook.sources.text_files import read_text_files
 from cellarbook.trades import orders
 
 
 def sku_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Read the nested JSON catalog and flatten it into the 20-column product table."""
-    return files.read_catalog(spark, restore_catalog(Archive(spark, folder).products))
+    return files.read_catalog(spark, restore_catalog(Desk(spark, folder).products))
 
 
-def catalog_file_products(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_file_products(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Read a folder of JSON deliveries into flat product rows, and quarantine malformed files."""
-    inbox = restore_text_files(Archive(spark, folder).catalog_files)
+    inbox = restore_text_files(Desk(spark, folder).catalog_files)
     parsed = files.parse_files(read_text_files(spark, inbox, ".*").withColumn("file_name", F.url_decode("file_name")))
-    save_temporary(files.INVALID_FILES, files.invalid_files(parsed))
+    save_table(files.INVALID_FILES, files.invalid_files(parsed), output)
     return files.delivered_products(parsed)
 
 
 def catalog_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every path in the deliveries, to spot new attributes and changed types."""
-    return files.key_profile(files.parse_files(Archive(spark, folder).catalog_files))
+    return files.key_profile(files.parse_files(Desk(spark, folder).catalog_files))
 
 
 def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the deliveries into the stored catalog, leaving one current row per SKU."""
-    archive, store = Archive(spark, folder), Store.temporary(spark, "catalog_upsert")
-    upsert.load_catalog(store, flat_products(archive.products))
-    for (deliveries,) in split_deliveries([archive.catalog_files], 2):
+    desk, store = Desk(spark, folder), Store(spark)
+    upsert.load_catalog(store, desk.catalog)
+    for (deliveries,) in split_deliveries([desk.catalog_files], 2):
         upsert.load_deliveries(store, deliveries)
     return upsert.current_products(store)
 
 
 def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store every version of each SKU's brand and region, with the period in which it held."""
-    store = Store.temporary(spark, history.HISTORY)
-    history.load_states(store, _all_states(Archive(spark, folder)))
+    store = Store(spark)
+    history.load_states(store, _all_states(Desk(spark, folder)))
     return store.read(history.HISTORY)
 
 
 def trades_with_catalog_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Give each trade the brand and region that its SKU had at trade time."""
-    archive = Archive(spark, folder)
-    return history.with_catalog_as_of(orders.trades(archive.messages), history.versions(_all_states(archive)))
+    desk = Desk(spark, folder)
+    return history.with_catalog_as_of(desk.trades, history.versions(_all_states(desk)))
 
 
 def catalog_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Find catalog flaws that multiply trades, split report groups or drop trades from reports."""
-    return quality.catalog_flaws(flat_products(Archive(spark, folder).products))
+    return quality.catalog_flaws(Desk(spark, folder).catalog)
 
 
 def unknown_sku_matches(spark: SparkSession, folder: str) -> DataFrame:
     """List the traded SKUs that the catalog lacks, each with the code that it most likely misspells."""
-    archive = Archive(spark, folder)
-    trades = orders.counted_trades(archive.messages)
+    desk = Desk(spark, folder)
+    trades = desk.counted_trades
     traded = trades.groupBy("sku").agg(
         orders.count_trades(trades).alias("n_trades"), orders.sum_trades(trades, "quantity").alias("net_quantity")
     )
-    return quality.suggest_codes(traded, flat_products(archive.products))
+    return quality.suggest_codes(traded, desk.catalog)
 
 
 def sku_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Follow renamed codes and reissued ids to find all SKUs that denote one product."""
-    archive = Archive(spark, folder)
-    delivered = files.delivered_products(files.parse_files(archive.catalog_files))
-    return quality.identity_groups(flat_products(archive.products).unionByName(delivered, allowMissingColumns=True))
+    desk = Desk(spark, folder)
+    delivered = files.delivered_products(files.parse_files(desk.catalog_files))
+    return quality.identity_groups(stack(desk.catalog, delivered))
 
 
-def _all_states(archive: Archive) -> DataFrame:
-    base = history.catalog_states(flat_products(archive.products))
-    return base.unionByName(history.delivered_states(archive.catalog_files))
+def _all_states(desk: Desk) -> DataFrame:
+    base = history.catalog_states(desk.catalog)
+    return base.unionByName(history.delivered_states(desk.catalog_files))

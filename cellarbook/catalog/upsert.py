@@ -28,17 +28,13 @@ def load_catalog(store: Store, catalog: DataFrame) -> None:
 
 def load_deliveries(store: Store, files: DataFrame) -> None:
     """Merge ``file_name, content, received_at`` deliveries, and quarantine what cannot be merged."""
-    parsed = materialize(parse_files(files).withColumn("content", F.when(F.col("products").isNull(), F.col("content"))))
+    unparsed_content = F.when(F.col("products").isNull(), F.col("content"))
+    parsed = materialize(parse_files(files).withColumn("content", unparsed_content))
     delivered = delivered_products(parsed, "received_at")
     with store.transaction() as transaction:
         _merge(transaction, delivered, in_catalog=False)
-        for table, rows in {
-            INVALID_FILES: invalid_files(parsed),
-            UNCODED_PRODUCTS: delivered.where(F.col("sku").isNull()),
-        }.items():
-            transaction.append(
-                table, rows.join(store.read(table, like=rows).select("file_name"), "file_name", "left_anti")
-            )
+        _quarantine(transaction, INVALID_FILES, invalid_files(parsed))
+        _quarantine(transaction, UNCODED_PRODUCTS, delivered.where(F.col("sku").isNull()))
 
 
 def current_products(store: Store) -> DataFrame:
@@ -56,3 +52,9 @@ def _merge(transaction: Transaction, rows: DataFrame, *, in_catalog: bool) -> No
         "sku", latest.alias("latest"), F.lit(in_catalog).alias("in_catalog")
     )
     transaction.merge(PRODUCTS, changes, ["sku"], {"latest": F.max, "in_catalog": F.bool_or})
+
+
+def _quarantine(transaction: Transaction, table: str, rows: DataFrame) -> None:
+    """Append the rows of those files that the table does not know yet."""
+    known_files = transaction.read(table, like=rows).select("file_name")
+    transaction.append(table, rows.join(known_files, "file_name", "left_anti"))

@@ -11,22 +11,30 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from cellarbook.catalog import history, upsert
 from cellarbook.catalog.files import read_catalog
+from cellarbook.desk import Desk
 from cellarbook.errors import InputError
 from cellarbook.inventory import positions
 from cellarbook.jobs import all_jobs
+from cellarbook.logs.files import read_log_folder
+from cellarbook.logs.ingest import load_log_files
 from cellarbook.plans.etl import STANDARD_OPTIONS, EtlOptions, InputFolders, run_etl
 from cellarbook.prices.quotes import typed_quotes
+from cellarbook.prices.upsert import merge_prices
 from cellarbook.session import build_session
 from cellarbook.sources.formats import CSV, PARQUET
+from cellarbook.sources.location import Location
 from cellarbook.sources.price_files import read_price_files
 from cellarbook.sources.store import Store
 from cellarbook.streaming import logs, messages, orders, prices, trades
+from cellarbook.trades.incremental import load_trades
 
 STREAM_JOBS = {
     "log_records": logs.LogRecords,
     "distinct_messages": messages.DistinctMessages,
     "overdue_orders": messages.OverdueOrders,
+    "feed_lag": messages.FeedLag,
     "hourly_order_flow": orders.HourlyOrderFlow,
     "order_bursts": orders.OrderBursts,
     "latest_price": prices.LatestPrices,
@@ -72,13 +80,36 @@ def _etl(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = all_jobs()[arguments.job](spark, arguments.archive)
+    job = all_jobs()[arguments.job]
+    exports = {"output": arguments.output} if "output" in inspect.signature(job).parameters else {}
+    result = job(spark, arguments.archive, **exports)
     if arguments.output is None:
         result.show(truncate=False)
         return
     store = Store(spark, arguments.output)
     with store.transaction() as transaction:
-        transaction.replace(arguments.job, result, arguments.format)
+        transaction.replace(f"{arguments.job}_result", result, arguments.format)
+    _print_tables(store)
+
+
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    delivery, store = Desk(spark, arguments.delivery), Store(spark, arguments.output)
+    name = f"{arguments.kind} from {Location(spark, arguments.delivery).uri}"
+    match arguments.kind:
+        case "logs":
+            load_log_files(store, read_log_folder(spark, arguments.delivery))
+        case "trades":
+            load_trades(store, name, delivery.messages, delivery.quotes)
+        case "quotes":
+            merge_prices(store, name, delivery.market_prices, corrections=False)
+        case "corrections":
+            merge_prices(store, name, delivery.late_prices, corrections=True)
+        case "catalog":
+            upsert.load_catalog(store, delivery.catalog)
+            history.load_states(store, history.catalog_states(delivery.catalog))
+        case "catalog_files":
+            upsert.load_deliveries(store, delivery.catalog_files)
+            history.load_states(store, history.delivered_states(delivery.catalog_files))
     _print_tables(store)
 
 
@@ -141,6 +172,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the result; without it the first rows are shown")
     run.add_argument("--format", choices=[PARQUET, CSV], default=PARQUET)
 
+    load = commands.add_parser("load", help="merge one delivery into stored tables; repeating it changes nothing")
+    load.set_defaults(action=_load)
+    load.add_argument("kind", choices=["logs", "trades", "quotes", "corrections", "catalog", "catalog_files"])
+    load.add_argument("--delivery", required=True, help="folder of log files, or of archive tables with new rows")
+    load.add_argument("--output", required=True, help="folder of the stored tables")
+
     stream = commands.add_parser("stream", help="follow a folder with a streaming job")
     stream.set_defaults(action=_stream)
     stream.add_argument("job", choices=STREAM_JOBS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,8 @@ def count_line_feeds(text: Column) -> Column:
 def captured(text: Column, pattern: str, group: int = 1) -> Column:
     """A capture group of the first match, or null if nothing is captured."""
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
+def labels_where(conditions: Mapping[str, Column]) -> Column:
+    """An array of the labels whose conditions hold."""
+    return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))

@@ -4,37 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarbook.desk import Desk
 from cellarbook.gateway import sketches, traces
-from cellarbook.sources.archive import Archive
-from cellarbook.sources.store import save_temporary
+from cellarbook.sources.store import save_table
 
 
 def trace_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize every trace, exposing unconfirmed orders and confirmations that have no order."""
-    return traces.lifecycles(Archive(spark, folder).messages)
+    return traces.lifecycles(Desk(spark, folder).messages)
 
 
 def confirmation_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Give exact weekly percentiles of the time from an order to its confirmation."""
-    return traces.weekly_latency(Archive(spark, folder).messages)
+    return traces.weekly_latency(Desk(spark, folder).messages)
 
 
 def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Find the daily peak of orders that wait for confirmation at the same moment."""
-    return traces.daily_backlog(Archive(spark, folder).messages)
+    return traces.daily_backlog(Desk(spark, folder).messages)
 
 
 def log_silences(spark: SparkSession, folder: str) -> DataFrame:
     """Detect outages: periods of over 30 minutes in which the gateway logged nothing."""
-    return traces.silences(Archive(spark, folder).messages)
+    return traces.silences(Desk(spark, folder).messages)
 
 
-def approx_distinct_traces(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_traces(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Store a small summary per day, and estimate distinct traces and ordered SKUs per period from those."""
-    stored = save_temporary(sketches.DAILY_SKETCHES, sketches.daily_sketches(Archive(spark, folder).messages))
+    stored = save_table(sketches.DAILY_SKETCHES, sketches.daily_sketches(Desk(spark, folder).messages), output)
     return sketches.distinct_per_period(stored)
 
 
 def approx_heavy_skus(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 20 most ordered SKUs with memory that does not grow with the number of SKUs."""
-    return sketches.heavy_skus(Archive(spark, folder).messages)
+    return sketches.heavy_skus(Desk(spark, folder).messages)

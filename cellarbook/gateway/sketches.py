@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.times import day_of, month_label, quarter_label
+from cellarbook.operators.combining import stack
 from cellarbook.operators.ranking import first_rows
 from cellarbook.session import materialize
 from cellarbook.trades.orders import readable_orders
@@ -13,17 +14,16 @@ from cellarbook.trades.orders import readable_orders
 DAILY_SKETCHES = "daily_sketches"
 # 2 ** 14 HyperLogLog registers: 16 KB at most, and a standard error under 1%.
 _REGISTER_BITS = 14
-# With this many counters, a frequent-items sketch errs by less than 0.025% of its input.
-_COUNTERS = 10_000
+# A frequent-items sketch with this many counters errs by under 0.5% of the orders for its infrequent SKUs.
+# Those are spread evenly over the shards, which makes it under 0.01% of all orders.
+_COUNTERS = 750
 _SHARDS = 64
 
 
 def daily_sketches(messages: DataFrame) -> DataFrame:
     """One row per day with its number of messages and mergeable sketches of its traces and ordered SKUs."""
     dated = messages.where(F.col("timestamp").isNotNull()).withColumn("day", day_of(F.col("timestamp")))
-    values = dated.select("day", "trace_id").unionByName(
-        readable_orders(dated).select("day", "sku"), allowMissingColumns=True
-    )
+    values = stack(dated.select("day", "trace_id"), readable_orders(dated).select("day", "sku"))
     return values.groupBy("day").agg(
         F.count_if(F.col("sku").isNull()).alias("n_messages"),
         _sketch("trace_id").alias("traces"),

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.times import day_of, period_number, seconds_between, week_start
 from cellarbook.operators.series import Series, running_max, running_sum
-from cellarbook.trades.orders import has_type
+from cellarbook.trades.orders import has_type, may_form_trade
 
 # The column that counts each type of message.
 TYPE_COUNTS = {"ORDER": "n_orders", "RESULT": "n_results", "TRANSACTION": "n_transactions", "RESPONSE": "n_responses"}
@@ -33,16 +33,17 @@ def lifecycles(messages: DataFrame) -> DataFrame:
     return traces.withColumn("status", status.otherwise("other"))
 
 
-def milestones(messages: DataFrame, clock: str = "timestamp") -> DataFrame:
-    """When each trace was first ordered (``opened_at``) and first confirmed (``confirmed_at``), by ``clock``."""
-    return (
-        messages.where(F.col("trace_id").isNotNull() & F.col("message_type").isin("ORDER", "TRANSACTION"))
-        .groupBy("trace_id")
-        .agg(
-            F.min(F.when(has_type("ORDER"), F.col(clock))).alias("opened_at"),
-            F.min(F.when(has_type("TRANSACTION"), F.col(clock))).alias("confirmed_at"),
-        )
-    )
+def milestone_times(clock: str) -> list[Column]:
+    """Aggregates: when a trace was first ordered (``opened_at``) and confirmed (``confirmed_at``) by ``clock``."""
+    return [
+        F.min(F.when(has_type("ORDER"), F.col(clock))).alias("opened_at"),
+        F.min(F.when(has_type("TRANSACTION"), F.col(clock))).alias("confirmed_at"),
+    ]
+
+
+def milestones(messages: DataFrame) -> DataFrame:
+    """The :func:`milestone_times` of each trace, in log time."""
+    return messages.where(may_form_trade()).groupBy("trace_id").agg(*milestone_times("timestamp"))
 
 
 def weekly_latency(messages: DataFrame) -> DataFrame:
@@ -114,6 +115,5 @@ def silences(messages: DataFrame, longer_than: timedelta = timedelta(minutes=30)
     )
     gaps = Series.of(periods, [], ["period"]).running(silent_from=running_max("last_time", exclusive=True)).rows
     seconds = seconds_between(F.col("silent_from"), F.col("silent_until"))
-    return gaps.select(
-        "silent_from", "silent_until", seconds.alias("seconds")
-    ).where(F.col("seconds") > longer_than.total_seconds())
+    long_gaps = gaps.where(seconds > longer_than.total_seconds())
+    return long_gaps.select("silent_from", "silent_until", seconds.alias("seconds"))

@@ -76,11 +76,10 @@ def average_cost(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     series = _priced_steps(trades, quotes)
     position, change = F.col("sold_so_far") - F.col("bought_so_far"), F.col("sold") - F.col("bought")
     before = position - change
-    # The share of the position that this step entered at its own price.
-    entered = F.when(
-        F.signum(before) * F.signum(position) <= 0, 1.0
-    ).otherwise(F.greatest(change / position, F.lit(0.0)))
-    kept = F.when(F.signum(before) * F.signum(position) <= 0, 0.0).otherwise(F.least(before / position, F.lit(1.0)))
+    starts_afresh = F.signum(before) * F.signum(position) <= 0
+    # The shares of the position that this step entered at its own price, and that keep the old average.
+    entered = F.when(starts_afresh, 1.0).otherwise(F.greatest(change / position, F.lit(0.0)))
+    kept = F.when(starts_afresh, 0.0).otherwise(F.least(before / position, F.lit(1.0)))
     steps = series.sliced.withColumns(
         {
             "month_start": month_start(F.col("timestamp")),

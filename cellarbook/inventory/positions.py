@@ -107,9 +107,8 @@ def negative_spells(positions: DataFrame) -> DataFrame:
 def ageing(trades: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Split each position at ``cutoff`` by age. Units cancel oldest first, so the newest stay open."""
     bought, sold, position = F.col("units_bought"), F.col("units_sold"), F.col("position")
-    days = daily_flows(before_cutoff(trades, cutoff)).withColumn(
-        "position", F.sum(sold - bought).over(Window.partitionBy("sku"))
-    )
+    final_position = F.sum(sold - bought).over(Window.partitionBy("sku"))
+    days = daily_flows(before_cutoff(trades, cutoff)).withColumn("position", final_position)
     units = F.when(position > 0, sold).otherwise(bought)
     newer_units = F.sum(units).over(Window.partitionBy("sku").orderBy(F.desc("day"))) - units
     age = F.datediff(F.lit(cutoff.date()), "day")

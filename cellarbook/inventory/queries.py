@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarbook.desk import Desk
 from cellarbook.inventory import costing, positions
-from cellarbook.prices.quotes import typed_quotes, usable_events
+from cellarbook.prices.quotes import usable_events
 from cellarbook.prices.resampling import monthly_closes
 from cellarbook.session import materialize
-from cellarbook.sources.archive import Archive
 from cellarbook.sources.store import Store
 from cellarbook.trades.enrichment import FACT_TABLE, save_fact_table
-from cellarbook.trades.orders import counted_trades
-from cellarbook.trades.queries import archived_facts
 
 
-def ending_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Report the position of the watched SKUs at the cutoff, from the saved trade table."""
-    archive = Archive(spark, folder)
-    with Store.temporary(spark, positions.ENDING_INVENTORY).transaction() as transaction:
-        save_fact_table(transaction, archived_facts(archive))
-        inventory = materialize(positions.ending_inventory(transaction.read(FACT_TABLE), archive.watch_list))
+def ending_inventory(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    cutoff: datetime = positions.DEFAULT_CUTOFF,
+    skus: Sequence[str] | None = None,
+) -> DataFrame:
+    """Report the position of the watched SKUs, or of ``skus``, at the cutoff, from the saved trade table."""
+    desk = Desk(spark, folder)
+    listed = desk.watch_list if skus is None else positions.watch_list(spark, skus)
+    with Store(spark, output).transaction() as transaction:
+        save_fact_table(transaction, desk.fact_table())
+        inventory = materialize(positions.ending_inventory(transaction.read(FACT_TABLE), listed, cutoff))
         positions.save_inventory_report(transaction, inventory)
     return positions.in_list_order(inventory)
 
 
 def daily_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Give every SKU's running balance for each of its trading days."""
-    return positions.daily_positions(counted_trades(Archive(spark, folder).messages))
+    return positions.daily_positions(Desk(spark, folder).counted_trades)
 
 
 def negative_inventory_spells(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,24 +46,23 @@ def negative_inventory_spells(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_ageing(spark: SparkSession, folder: str) -> DataFrame:
     """Split each position at the cutoff by the age of the trades that still make it up."""
-    return positions.ageing(counted_trades(Archive(spark, folder).messages))
+    return positions.ageing(Desk(spark, folder).counted_trades)
 
 
 def month_end_inventory_value(spark: SparkSession, folder: str) -> DataFrame:
     """Value every position at each month's end, at the market price then in force."""
-    archive = Archive(spark, folder)
-    return positions.month_end_values(
-        counted_trades(archive.messages), monthly_closes(usable_events(archive.market_prices))
-    )
+    desk = Desk(spark, folder)
+    closes = monthly_closes(usable_events(desk.market_prices))
+    return positions.month_end_values(desk.counted_trades, closes)
 
 
 def fifo_realized_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Compute profit per SKU and quarter, matching bought and sold units first in, first out."""
-    archive = Archive(spark, folder)
-    return costing.fifo_profit(counted_trades(archive.messages), typed_quotes(archive.market_prices))
+    desk = Desk(spark, folder)
+    return costing.fifo_profit(desk.counted_trades, desk.quotes)
 
 
 def average_cost_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Carry each SKU's open position at its moving average entry price."""
-    archive = Archive(spark, folder)
-    return costing.average_cost(counted_trades(archive.messages), typed_quotes(archive.market_prices))
+    desk = Desk(spark, folder)
+    return costing.average_cost(desk.counted_trades, desk.quotes)

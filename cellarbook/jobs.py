@@ -1,4 +1,8 @@
-"""Every job that runs over an archive folder, by name."""
+"""Every job that runs over an archive folder, by name.
+
+A job is a function of a session and the folder. Those that write exports or quarantine tables also take
+``output``, the store that receives them in place of an earlier run's; without it they go to a scratch store.
+"""
 
 from __future__ import annotations
 
@@ -38,5 +42,5 @@ def _is_job(member: object, module: str) -> bool:
         inspect.isfunction(member)
         and member.__module__ == module
         and not member.__name__.startswith("_")
-        and list(inspect.signature(member).parameters) == ["spark", "folder"]
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "folder"]
     )

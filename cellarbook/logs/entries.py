@@ -40,9 +40,8 @@ def raw_entries(files: DataFrame) -> DataFrame:
 def inner_entries(texts: DataFrame) -> DataFrame:
     """The raw entries between each file's head and tail."""
     pieces = texts.select("file_name", _cut_before_entries(F.col("text")).alias("pieces"))
-    return pieces.select(
-        "file_name", F.explode(F.slice("pieces", 2, F.greatest(F.size("pieces") - 2, F.lit(0)))).alias("entry")
-    )
+    inner = F.slice("pieces", 2, F.greatest(F.size("pieces") - 2, F.lit(0)))
+    return pieces.select("file_name", F.explode(inner).alias("entry"))
 
 
 def file_edges(texts: DataFrame) -> DataFrame:

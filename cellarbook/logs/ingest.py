@@ -33,9 +33,8 @@ def load_log_files(store: Store, files: DataFrame) -> int:
         transaction.append(LOADED_FILES, new_edges)
         transaction.append(INNER_RECORDS, records(clean_entries(inner_entries(new_texts)), "file_name"))
 
-        current = materialize(
-            seams(loaded.unionByName(new_edges)).withColumn("seam_id", F.sha2(F.to_json("fragments"), 256))
-        )
+        digest = F.sha2(F.to_json("fragments"), 256)
+        current = materialize(seams(loaded.unionByName(new_edges)).withColumn("seam_id", digest))
         stored = store.read(SEAM_RECORDS, like=_seam_records(current))
         still_valid = stored.join(current, "seam_id", "left_semi")
         reparsed = _seam_records(current.join(stored, "seam_id", "left_anti"))

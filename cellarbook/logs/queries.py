@@ -4,54 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarbook.desk import Desk
 from cellarbook.logs import audit, entries, ingest, lines
 from cellarbook.logs.files import read_log_folder
 from cellarbook.logs.parsing import REJECTED_ENTRIES, parse_log
 from cellarbook.session import materialize
-from cellarbook.sources.archive import Archive
 from cellarbook.sources.replay import restore_text_files, split_deliveries
-from cellarbook.sources.store import Store, save_temporary
+from cellarbook.sources.store import Store, save_table
 
 
-def restored_log_files(archive: Archive) -> DataFrame:
+def restored_log_files(desk: Desk) -> DataFrame:
     """Restore the archived log folder and read it as a production run would."""
-    return read_log_folder(archive.spark, restore_text_files(archive.log_files))
+    return read_log_folder(desk.spark, restore_text_files(desk.log_files))
 
 
-def merged_log(spark: SparkSession, folder: str) -> DataFrame:
+def merged_log(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Chain the rotated files into numbered lines, healing cut ones, and save them as text."""
-    blocks = materialize(lines.line_blocks(restored_log_files(Archive(spark, folder))))
-    with Store.temporary(spark, lines.MERGED_LOG).transaction() as transaction:
+    blocks = materialize(lines.line_blocks(restored_log_files(Desk(spark, folder))))
+    with Store(spark, output).transaction() as transaction:
         lines.save_merged_log(transaction, blocks)
     return lines.numbered_lines(blocks)
 
 
-def log_records(spark: SparkSession, folder: str) -> DataFrame:
+def log_records(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Rebuild typed records from log files whose entries span lines and files."""
-    files = restored_log_files(Archive(spark, folder))
-    with Store.temporary(spark, "log_records").transaction() as transaction:
+    files = restored_log_files(Desk(spark, folder))
+    with Store(spark, output).transaction() as transaction:
         return parse_log(files, transaction).records
 
 
-def rejected_log_entries(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_log_entries(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Quarantine the incomplete entries, each with a preview and the file to look in."""
-    rejected = entries.rejected_entries(entries.log_entries(Archive(spark, folder).log_files))
-    return save_temporary(REJECTED_ENTRIES, rejected)
+    rejected = entries.rejected_entries(entries.log_entries(Desk(spark, folder).log_files))
+    return save_table(REJECTED_ENTRIES, rejected, output)
 
 
 def log_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Check the log folder for skipped numbers, cut files, copies and late arrivals."""
-    return audit.audit_files(Archive(spark, folder).log_files)
+    return audit.audit_files(Desk(spark, folder).log_files)
 
 
 def swallowed_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Find errors, warnings and indented entries that parsing folds into another entry's details."""
-    return audit.swallowed_lines(lines.numbered_lines(lines.line_blocks(Archive(spark, folder).log_files)))
+    return audit.swallowed_lines(lines.numbered_lines(lines.line_blocks(Desk(spark, folder).log_files)))
 
 
 def incremental_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the files in order of arrival, repairing entries when a missing file turns up."""
-    store = Store.temporary(spark, "log_ingest")
-    for (files,) in split_deliveries([Archive(spark, folder).log_files]):
+    store = Store(spark)
+    for (files,) in split_deliveries([Desk(spark, folder).log_files]):
         ingest.load_log_files(store, files)
     return ingest.stored_records(store)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import sum_or_zero
 from cellarbook.session import materialize
-from cellarbook.trades.orders import sum_trades
+from cellarbook.trades.orders import sum_trades, times_copies
 
 FORECASTS = "demand_forecasts"
 DEFAULT_START = date(2025, 2, 3)
@@ -25,21 +25,26 @@ _RECENT_WEEKS = 13
 _SEASON_LIMITS = (0.25, 4.0)
 # Last year's figure for a week is the mean of it and this many weeks on each side.
 _SMOOTHING_WEEKS = 2
-# In learning, a trade counts as at most this many typical lots, as a guard against mistyped quantities.
+# In learning, an order counts as at most this many typical lots. Else one mistyped quantity, or one order on
+# a trace with hundreds of confirmations, would pass for a season.
 _OUTLIER_FACTOR = 50
 
 
 def forecast_demand(trades: DataFrame, start: date = DEFAULT_START, weeks: int = 8) -> DataFrame:
     """Forecast ``weeks`` weeks from ``start`` for each SKU that sold before it, beside the actual units."""
     week, units = F.col("week"), F.col("units")
+    sells = trades.where((F.col("action") == "sell") & F.col("timestamp").isNotNull()).select(
+        "sku",
+        F.floor(F.datediff("timestamp", F.lit(start)) / 7).cast("int").alias("week"),
+        times_copies(trades, F.col("quantity")).alias("units"),
+    )
+    typical_lot = sells.where(week < 0).agg(F.exp(F.avg(F.log1p(units)))).scalar()
     sales = materialize(
-        trades.where((F.col("action") == "sell") & F.col("timestamp").isNotNull())
-        .groupBy("sku", F.floor(F.datediff("timestamp", F.lit(start)) / 7).cast("int").alias("week"))
-        .agg(sum_trades(trades, "quantity").alias("units"), sum_trades(trades, F.lit(1)).alias("n_trades"))
+        sells.withColumn("plausible", F.least(units, typical_lot * _OUTLIER_FACTOR))
+        .groupBy("sku", week)
+        .agg(F.sum(units).alias("actual_units"), F.sum("plausible").alias("units"))
     )
-    past = sales.where(week < 0)
-    typical_lot = past.agg(F.percentile_approx(units / F.col("n_trades"), 0.9, 100)).scalar()
-    history = past.withColumn("units", F.least(units, F.col("n_trades") * typical_lot * _OUTLIER_FACTOR))
+    history = sales.where(week < 0)
 
     recency = F.pow(2.0, week / _WEEKS_PER_YEAR)
     market = history.agg(
@@ -54,7 +59,7 @@ def forecast_demand(trades: DataFrame, start: date = DEFAULT_START, weeks: int =
     return forecasts.join(sales.where(week >= 0), ["sku", "week"], "left").select(
         "sku",
         F.date_add(F.lit(start), week * 7).alias("week_start"),
-        F.coalesce(units, F.lit(0)).alias("actual_units"),
+        F.coalesce("actual_units", F.lit(0)).alias("actual_units"),
         F.coalesce(F.col("weight") * F.col("units_per_weight"), F.lit(0.0)).alias("forecast_units"),
     )
 

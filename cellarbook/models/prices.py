@@ -28,8 +28,9 @@ CATEGORIES = (
     "blend",
     "barrel_type",
 )
-# The plausible range of each measure. Values outside it count as missing.
-MEASURES = {"abv": (0, 100), "bottle_ml": (1, 100_000), "age": (0, 500), "year": (1500, 2500)}
+# The lowest, a typical and the highest value of each measure. A value that is missing or out of range is
+# flagged and replaced by the typical one.
+MEASURES = {"abv": (0, 25, 100), "bottle_ml": (1, 750, 100_000), "age": (0, 10, 300), "year": (1700, 2015, 2200)}
 # SKUs that end in these characters are held out for testing.
 TEST_ENDINGS = ("0", "5")
 
@@ -107,8 +108,9 @@ def held_out_errors(predicted: DataFrame) -> Row:
 
 def _features(products: DataFrame) -> DataFrame:
     features = {f"{name}_text": F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in CATEGORIES}
-    for name, (low, high) in MEASURES.items():
-        value = F.when(F.col(name).between(low, high), F.log(name) if name == "bottle_ml" else F.col(name))
-        features[f"{name}_value"] = F.coalesce(value.cast("double"), F.lit(0.0))
+    for name, (low, typical, high) in MEASURES.items():
+        value = F.when(F.col(name).between(low, high), F.col(name))
+        features[f"{name}_value"] = F.coalesce(value, F.lit(typical)).cast("double")
         features[f"{name}_missing"] = value.isNull().cast("double")
+    features["bottle_ml_value"] = F.log(features["bottle_ml_value"])
     return products.withColumns(features)

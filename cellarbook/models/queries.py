@@ -1,4 +1,8 @@
-"""Model jobs over an archive folder. Each trains, saves and then predicts with what it saved."""
+"""Model jobs over an archive folder.
+
+A job that trains a model saves it in the new folder ``model_path``, or else in a scratch folder, and predicts
+with what it saved.
+"""
 
 from __future__ import annotations
 
@@ -7,25 +11,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.catalog.products import flat_products
+from cellarbook.desk import Desk
 from cellarbook.functions.times import instant
-from cellarbook.logs.entries import RECORD_COLUMNS, log_entries, records
+from cellarbook.logs.entries import log_entries, records
 from cellarbook.models import anomalies, confirmation, demand, prices, segments, templates
-from cellarbook.prices.quotes import clean_quotes, typed_quotes
+from cellarbook.operators.combining import stack
 from cellarbook.session import materialize, materialize_measured, scratch_folder
-from cellarbook.sources.archive import Archive
-from cellarbook.sources.store import save_temporary
-from cellarbook.trades.orders import counted_trades
+from cellarbook.sources.store import save_table
 
 logger = logging.getLogger(__name__)
 
 
-def price_from_attributes(spark: SparkSession, folder: str) -> DataFrame:
+def price_from_attributes(spark: SparkSession, folder: str, *, model_path: str | None = None) -> DataFrame:
     """Learn bottle prices from product attributes, to value SKUs that have no quotes."""
-    archive, path = Archive(spark, folder), _model_path(spark)
-    products = materialize(
-        prices.labelled_products(flat_products(archive.products), clean_quotes(archive.market_prices))
-    )
+    desk, path = Desk(spark, folder), model_path or _scratch_path(spark)
+    products = materialize(prices.labelled_products(desk.catalog, desk.clean_quotes))
     prices.train_price_model(products, path)
     predicted = prices.PriceModel.load(spark, path).predict(products)
     predicted = materialize(predicted.select("sku", "split", "actual_price", "predicted_price"))
@@ -33,9 +33,10 @@ def price_from_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return predicted
 
 
-def confirmation_model(spark: SparkSession, folder: str) -> DataFrame:
+def confirmation_model(spark: SparkSession, folder: str, *, model_path: str | None = None) -> DataFrame:
     """Learn from the orders before 2025 how likely each later order is to be confirmed."""
-    orders, path = materialize(confirmation.first_orders(Archive(spark, folder).messages)), _model_path(spark)
+    path = model_path or _scratch_path(spark)
+    orders = materialize(confirmation.first_orders(Desk(spark, folder).messages))
     is_past = F.col("timestamp") < instant(confirmation.DEFAULT_SPLIT)
     confirmation.train_confirmation_model(orders.where(is_past), path)
     scored = confirmation.with_probability(orders.where(~is_past), path)
@@ -43,41 +44,35 @@ def confirmation_model(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("trace_id", "timestamp", "confirmed", "probability")
 
 
-def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_demand_forecast(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Forecast each SKU's units sold for eight weeks, store the forecasts and compare them with what happened."""
-    trades = materialize(
-        counted_trades(Archive(spark, folder).messages).where(F.col("action") == "sell").drop("trace_id")
-    )
-    forecasts = save_temporary(demand.FORECASTS, demand.forecast_demand(trades))
+    trades = materialize(Desk(spark, folder).counted_trades.where(F.col("action") == "sell").drop("trace_id"))
+    forecasts = save_table(demand.FORECASTS, demand.forecast_demand(trades), output)
     logger.info("Forecast error in units: %s, against a baseline of %s", *demand.forecast_errors(forecasts, trades))
     return forecasts
 
 
-def sku_segments(spark: SparkSession, folder: str) -> DataFrame:
+def sku_segments(spark: SparkSession, folder: str, *, model_path: str | None = None) -> DataFrame:
     """Cluster the SKUs into five segments by how often, in what lots and in which direction they trade."""
-    profiles, measured = materialize_measured(
-        segments.trading_profiles(counted_trades(Archive(spark, folder).messages))
-    )
+    profiles, measured = materialize_measured(segments.trading_profiles(Desk(spark, folder).counted_trades))
     if not measured["count"]:
         return profiles.withColumn("segment", F.lit(0))
-    path = _model_path(spark)
+    path = model_path or _scratch_path(spark)
     segments.train_segments(profiles, path)
     return segments.with_segment(profiles, path)
 
 
 def trade_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score trades by how unusual their size, timing, logged amount and message sequence are."""
-    archive = Archive(spark, folder)
-    return anomalies.anomaly_scores(archive.messages, typed_quotes(archive.market_prices))
+    desk = Desk(spark, folder)
+    return anomalies.anomaly_scores(desk.messages, desk.quotes)
 
 
 def log_template_mining(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the templates of both gateways' details, to expose missed order wordings and new failures."""
-    archive = Archive(spark, folder)
-    return templates.mine_templates(
-        records(log_entries(archive.log_files)).unionByName(archive.messages.select(*RECORD_COLUMNS))
-    )
+    desk = Desk(spark, folder)
+    return templates.mine_templates(stack(records(log_entries(desk.log_files)), desk.messages))
 
 
-def _model_path(spark: SparkSession) -> str:
+def _scratch_path(spark: SparkSession) -> str:
     return f"{scratch_folder(spark, 'model')}/model"

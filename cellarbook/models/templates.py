@@ -1,6 +1,6 @@
 """Learn the recurring templates of free-text log details.
 
-Numbers, SKUs and ids are masked first, which leaves few distinct wordings. Other variables are then
+Times, numbers, SKUs and ids are masked first, which leaves few distinct wordings. Other variables are then
 learned: a word is a variable if wordings that agree in all other words show enough different words in
 its place. A wording is never generalized for being rare, so a new kind of failure stays readable.
 """
@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.text import strip
+from cellarbook.logs.entries import LOG_TIME
+from cellarbook.operators.combining import combine_by
 from cellarbook.operators.joins import splittable_join
 from cellarbook.session import materialize_measured
 from cellarbook.trades.orders import has_type, is_readable
@@ -19,6 +21,7 @@ VARIABLE = "<*>"
 # Patterns that are always variables, with their placeholders, in the order in which they are applied.
 MASKS = {
     r"(?U)\s++": " ",
+    LOG_TIME: "<TIME>",
     r"\b[A-Za-z]++-[A-Za-z0-9]++-\d++\b": "<SKU>",
     r"(?<![\w.])\d[\d,.]*+(?!\w)": "<NUM>",
     r"\b[A-Za-z_]*+\d\w*+": "<ID>",
@@ -60,9 +63,7 @@ def _masked(details: Column) -> Column:
 
 
 def _merged(templates: DataFrame) -> DataFrame:
-    return templates.groupBy("message_type", "template").agg(
-        *(total(name).alias(name) for name, total in _TOTALS.items())
-    )
+    return combine_by(templates, ["message_type", "template"], _TOTALS)
 
 
 def _generalized(templates: DataFrame, min_variants: int) -> DataFrame:
@@ -83,7 +84,9 @@ def _generalized(templates: DataFrame, min_variants: int) -> DataFrame:
         .groupBy("fingerprint")
         .agg(F.collect_set("place").alias("places"))
     )
-    general = F.transform(
-        words, lambda word, place: F.when(F.array_contains("places", place), VARIABLE).otherwise(word)
-    )
-    return marked.join(places, "fingerprint", "left").withColumn("template", F.array_join(general, " "))
+
+    def general(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("places", place) & ~word.isin(*MASKS.values()), VARIABLE).otherwise(word)
+
+    template = F.array_join(F.transform(words, general), " ")
+    return marked.join(places, "fingerprint", "left").withColumn("template", template)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarbook.operators.combining import stack
 from cellarbook.operators.joins import splittable_join
 from cellarbook.operators.series import Running, Series, running_max, running_sum
 from cellarbook.session import materialize, materialize_measured
@@ -22,9 +23,7 @@ def scan_events(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: s
     Both inputs have the columns ``keys`` and ``time``, and no others in common. Events without a
     time are ignored.
     """
-    merged = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        events.where(F.col(time).isNotNull()), allowMissingColumns=True
-    )
+    merged = stack(rows.withColumn("_is_row", F.lit(True)), events.where(F.col(time).isNotNull()))
     return Series.of(merged, keys, [time]).running(**totals).where(F.col("_is_row"))
 
 

@@ -190,8 +190,7 @@ def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], star
     bounds = F.from_json(F.lit(json.dumps(starts)), ArrayType(rows.select(*keys, *order).schema), _JSON_OPTIONS)
     rows = rows.withColumn(SLICE, F.lit(0))
     for stride in (1 << bit for bit in reversed(range(len(starts).bit_length()))):
-        rows = rows.withColumn(
-            SLICE, passed + F.when(F.get(bounds, passed + (stride - 1)) <= point, stride).otherwise(0)
-        )
+        reaches = F.get(bounds, passed + (stride - 1)) <= point
+        rows = rows.withColumn(SLICE, passed + F.when(reaches, stride).otherwise(0))
     is_own_key = F.struct(*(F.get(bounds, passed - 1)[key].alias(key) for key in keys)) == F.struct(*keys)
     return with_column_once(rows, SLICE, F.when(is_own_key, passed).otherwise(0))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from cellarbook.logs.entries import records
 from cellarbook.logs.files import numbered_files, read_log_folder
 from cellarbook.logs.lines import MERGED_LOG
 from cellarbook.logs.parsing import parse_log
+from cellarbook.operators.combining import stack
 from cellarbook.prices.quotes import MARKET_DATA, save_market_data
 from cellarbook.sales import brands, regions
 from cellarbook.session import materialize, side_by_side
@@ -90,9 +90,8 @@ def run_etl(spark: SparkSession, inputs: InputFolders, output: str, options: Etl
         facts = save_fact_table(transaction, fact_table(log.records, catalog, quotes))
 
         regions.save_top_regions(transaction, regions.top_regions(facts))
-        transaction.replace(
-            STAGE_COUNTS, stage_counts(log_files, log.entries, price_files.names, quotes, facts, options)
-        )
+        counts = stage_counts(log_files, log.entries, price_files.names, quotes, facts, options)
+        transaction.replace(STAGE_COUNTS, counts)
         revenues = materialize(brands.revenues(facts.where(brands.in_sales_window(options.year, options.last_week))))
         brands.save_ranking(transaction, revenues)
         brands.save_winners(transaction, revenues, options.winners)
@@ -126,7 +125,7 @@ def stage_counts(
         "brand_groups": brands.revenues(sells),
         "before_cutoff": positions.before_cutoff(facts, options.cutoff),
     }
-    marks = reduce(DataFrame.union, (rows.select(F.lit(stage).alias("stage")) for stage, rows in stages.items()))
+    marks = stack(*(rows.select(F.lit(stage).alias("stage")) for stage, rows in stages.items()))
     counts = marks.agg(*(F.count_if(F.col("stage") == stage).alias(stage) for stage in stages))
     return counts.unpivot([], list(stages), "stage", "n")
 
@@ -142,4 +141,4 @@ def describe_outputs(store: Store) -> DataFrame:
         )
         for output, (quantity, value) in OUTPUT_TOTALS.items()
     ]
-    return reduce(DataFrame.unionByName, descriptions)
+    return stack(*descriptions)

@@ -4,50 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarbook.catalog.products import flat_products
+from cellarbook.desk import Desk
 from cellarbook.logs.entries import log_entries, records
 from cellarbook.logs.queries import restored_log_files
 from cellarbook.plans import etl
 from cellarbook.prices.queries import restored_price_folder
 from cellarbook.prices.quotes import price_rows, typed_quotes
 from cellarbook.session import materialize, scratch_folder, side_by_side
-from cellarbook.sources.archive import Archive
 from cellarbook.sources.replay import restore_catalog, restore_text_files
-from cellarbook.sources.store import Store, save_temporary
+from cellarbook.sources.store import Store, save_table
 from cellarbook.trades.enrichment import FACT_TABLE, fact_table, save_fact_table
 
 
-def trade_etl_run(spark: SparkSession, folder: str) -> DataFrame:
+def trade_etl_run(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Run the whole job from restored input folders, and describe each output that it wrote."""
-    archive = Archive(spark, folder)
-    folders = side_by_side(
+    desk = Desk(spark, folder)
+    logs, catalog, prices = side_by_side(
         spark,
-        lambda: restore_text_files(archive.log_files),
-        lambda: restore_catalog(archive.products),
-        lambda: restored_price_folder(archive),
-    )
-    options = etl.EtlOptions(watch_list=archive.watch_list)
-    return etl.describe_outputs(
-        etl.run_etl(spark, etl.InputFolders(*folders), scratch_folder(spark, "outputs"), options)
+        lambda: restore_text_files(desk.log_files),
+        lambda: restore_catalog(desk.products),
+        lambda: restored_price_folder(desk),
     )
+    inputs, options = etl.InputFolders(logs, catalog, prices), etl.EtlOptions(watch_list=desk.watch_list)
+    return etl.describe_outputs(etl.run_etl(spark, inputs, output or scratch_folder(spark, "outputs"), options))
 
 
-def final_clean_dataset(spark: SparkSession, folder: str) -> DataFrame:
+def final_clean_dataset(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Turn the log files, the catalog and all prices into the trade table, saved as CSV and read back."""
-    archive, store = Archive(spark, folder), Store.temporary(spark, FACT_TABLE)
-    messages = materialize(records(log_entries(restored_log_files(archive))))
-    quotes = typed_quotes(archive.market_prices, archive.late_prices)
+    desk, store = Desk(spark, folder), Store(spark, output)
+    messages = materialize(records(log_entries(restored_log_files(desk))))
+    quotes = typed_quotes(desk.market_prices, desk.late_prices)
     with store.transaction() as transaction:
-        save_fact_table(transaction, fact_table(messages, flat_products(archive.products), quotes))
+        save_fact_table(transaction, fact_table(messages, desk.catalog, quotes))
     return store.read(FACT_TABLE)
 
 
-def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stage_row_counts(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Count files, entries and rows at each stage of the job, and keep the counts in an audit table."""
-    archive = Archive(spark, folder)
-    prices = archive.market_prices, archive.late_prices
-    entries, quotes = materialize(log_entries(archive.log_files)), typed_quotes(*prices)
-    facts = fact_table(records(entries), flat_products(archive.products), quotes)
+    desk = Desk(spark, folder)
+    prices = desk.market_prices, desk.late_prices
+    entries, quotes = materialize(log_entries(desk.log_files)), typed_quotes(*prices)
+    facts = fact_table(records(entries), desk.catalog, quotes)
     facts = materialize(facts.select("timestamp", "action", "sku", "brand_id", "brand_name", "transaction_value"))
     file_names = price_rows(*prices).select("file_name").distinct()
-    return save_temporary(etl.STAGE_COUNTS, etl.stage_counts(archive.log_files, entries, file_names, quotes, facts))
+    return save_table(etl.STAGE_COUNTS, etl.stage_counts(desk.log_files, entries, file_names, quotes, facts), output)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.catalog.files import read_nested_catalog
-from cellarbook.catalog.products import flat_products
+from cellarbook.desk import Desk
 from cellarbook.inventory import positions
 from cellarbook.logs import entries, lines
 from cellarbook.logs.files import file_texts
@@ -20,45 +20,43 @@ from cellarbook.logs.queries import restored_log_files
 from cellarbook.operators.nested import flatten
 from cellarbook.prices import quotes
 from cellarbook.sales import brands, regions
-from cellarbook.sales.queries import described, window_revenues
-from cellarbook.sources.archive import Archive
+from cellarbook.sales.queries import window_revenues
 from cellarbook.sources.price_files import read_price_files
 from cellarbook.sources.replay import restore_catalog, restore_price_files
 from cellarbook.sources.store import Store, Transaction
 from cellarbook.trades import enrichment, orders, valuation
-from cellarbook.trades.queries import archived_facts
 
 
 def scan_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the log folder: the number, name and text of each file."""
-    return file_texts(restored_log_files(Archive(spark, folder)))
+    return file_texts(restored_log_files(Desk(spark, folder)))
 
 
 def scan_sku_json(spark: SparkSession, folder: str) -> DataFrame:
     """Read the JSON catalog, still nested."""
-    return read_nested_catalog(spark, restore_catalog(Archive(spark, folder).products))
+    return read_nested_catalog(spark, restore_catalog(Desk(spark, folder).products))
 
 
 def scan_price_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Read the daily price files from a folder, as they are."""
-    files = read_price_files(spark, restore_price_files({"daily": Archive(spark, folder).market_prices}))
+    files = read_price_files(spark, restore_price_files({"daily": Desk(spark, folder).market_prices}))
     return files.tables[0].drop("file_name")
 
 
 def stitch_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Chain the log files into numbered lines, without saving them."""
-    return lines.numbered_lines(lines.line_blocks(Archive(spark, folder).log_files))
+    return lines.numbered_lines(lines.line_blocks(Desk(spark, folder).log_files))
 
 
 def assemble_log_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the log into entries, which still have their inner line breaks."""
-    raw = entries.raw_entries(Archive(spark, folder).log_files)
+    raw = entries.raw_entries(Desk(spark, folder).log_files)
     return raw.withColumn("entry", F.rtrim("entry", F.lit("\n")))
 
 
 def normalize_entry_text(spark: SparkSession, folder: str) -> DataFrame:
     """Strip each entry and put it on one line."""
-    return entries.log_entries(Archive(spark, folder).log_files)
+    return entries.log_entries(Desk(spark, folder).log_files)
 
 
 def split_log_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,35 +71,35 @@ def parse_timestamp_lenient(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_skus(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the catalog into columns that are named by their full paths."""
-    return flatten(Archive(spark, folder).products)
+    return flatten(Desk(spark, folder).products)
 
 
 def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Give the flattened catalog's columns their short names."""
-    return flat_products(Archive(spark, folder).products)
+    return Desk(spark, folder).catalog
 
 
 def union_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Unite daily and catch-up price rows by column name, with those whose time is unreadable."""
-    archive = Archive(spark, folder)
-    rows = quotes.price_rows(archive.market_prices, archive.late_prices)
+    desk = Desk(spark, folder)
+    rows = quotes.price_rows(desk.market_prices, desk.late_prices)
     return rows.select("file_name", "quote_id", "timestamp", "price_usd", "venue")
 
 
 def parse_timestamp_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Type the daily quotes, stopping at any unreadable time."""
-    return quotes.strict_quotes(Archive(spark, folder).market_prices).select("quote_id", "timestamp", "price_usd")
+    return quotes.strict_quotes(Desk(spark, folder).market_prices).select("quote_id", "timestamp", "price_usd")
 
 
 def extract_quote_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Show the SKU that each price row's quote id gives."""
-    archive = Archive(spark, folder)
-    return quotes.price_rows(archive.market_prices, archive.late_prices).select("quote_id", "sku")
+    desk = Desk(spark, folder)
+    return quotes.price_rows(desk.market_prices, desk.late_prices).select("quote_id", "sku")
 
 
 def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the ORDER messages."""
-    return orders.order_messages(Archive(spark, folder).messages).select(*entries.RECORD_COLUMNS)
+    return orders.order_messages(Desk(spark, folder).messages).select(*entries.RECORD_COLUMNS)
 
 
 def extract_order_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,40 +109,40 @@ def extract_order_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def signed_quantity(spark: SparkSession, folder: str) -> DataFrame:
     """Turn each order's number into a quantity that is negative for buys, or null if it is unreadable."""
-    return orders.decoded_orders(Archive(spark, folder).messages).select(*orders.TRADE_COLUMNS)
+    return orders.decoded_orders(Desk(spark, folder).messages).select(*orders.TRADE_COLUMNS)
 
 
 def drop_unparsed_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the orders that could be read."""
-    return orders.readable_orders(Archive(spark, folder).messages).select(*orders.TRADE_COLUMNS)
+    return orders.readable_orders(Desk(spark, folder).messages).select(*orders.TRADE_COLUMNS)
 
 
 def project_confirmations(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the trace and the unparsed amount of each confirmation that has a trace."""
-    return orders.confirmations(Archive(spark, folder).messages)
+    return orders.confirmations(Desk(spark, folder).messages)
 
 
 def join_sku_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Add product data to the trades, keeping unknown SKUs."""
-    archive = Archive(spark, folder)
-    return enrichment.with_products(orders.trades(archive.messages), flat_products(archive.products))
+    desk = Desk(spark, folder)
+    return enrichment.with_products(desk.trades, desk.catalog)
 
 
 def asof_join_price(spark: SparkSession, folder: str) -> DataFrame:
     """Show which quote was in force at each trade."""
-    archive = Archive(spark, folder)
-    events = quotes.quote_events(quotes.typed_quotes(archive.market_prices))
-    return valuation.with_quote(orders.trades(archive.messages), events).select(*orders.TRADE_COLUMNS, "quote.*")
+    desk = Desk(spark, folder)
+    events = quotes.quote_events(desk.quotes)
+    return valuation.with_quote(desk.trades, events).select(*orders.TRADE_COLUMNS, "quote.*")
 
 
 def derive_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Add the calendar year and quarter and the ISO week to the trades."""
-    return enrichment.with_calendar(orders.trades(Archive(spark, folder).messages))
+    return enrichment.with_calendar(Desk(spark, folder).trades)
 
 
 def prune_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Narrow trades, products and quotes to the fact table's 29 columns, without saving it."""
-    return archived_facts(Archive(spark, folder))
+    return Desk(spark, folder).fact_table()
 
 
 def sort_enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,8 +152,8 @@ def sort_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def sum_quantity_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Sum the signed quantity per SKU, quarter and region."""
-    archive = Archive(spark, folder)
-    return regions.region_volumes(described(archive, orders.counted_trades(archive.messages)))
+    desk = Desk(spark, folder)
+    return regions.region_volumes(desk.described(desk.counted_trades))
 
 
 def sort_region_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,18 +163,18 @@ def sort_region_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_one_per_group(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the leading region of each SKU and quarter, without saving them."""
-    archive = Archive(spark, folder)
-    return regions.top_regions(described(archive, orders.counted_trades(archive.messages)))
+    desk = Desk(spark, folder)
+    return regions.top_regions(desk.described(desk.counted_trades))
 
 
 def filter_sales_window(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the sells of 2024 up to ISO week 21."""
-    return orders.trades(Archive(spark, folder).messages).where(brands.in_sales_window())
+    return Desk(spark, folder).trades.where(brands.in_sales_window())
 
 
 def sum_value_by_brand_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Sum the value of those sells per brand and SKU."""
-    return window_revenues(Archive(spark, folder))
+    return window_revenues(Desk(spark, folder))
 
 
 def rank_brand_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,36 +189,36 @@ def top_k_brands(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_before_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the trades before the inventory cutoff."""
-    return positions.before_cutoff(orders.trades(Archive(spark, folder).messages))
+    return positions.before_cutoff(Desk(spark, folder).trades)
 
 
 def filter_sku_list(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the trades of the watched SKUs."""
-    archive = Archive(spark, folder)
-    return positions.listed_trades(orders.trades(archive.messages), archive.watch_list)
+    desk = Desk(spark, folder)
+    return positions.listed_trades(desk.trades, desk.watch_list)
 
 
 def sum_quantity_by_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Give the position of every SKU at the cutoff, watched or not."""
-    archive = Archive(spark, folder)
-    return positions.net_positions(positions.before_cutoff(described(archive, orders.counted_trades(archive.messages))))
+    desk = Desk(spark, folder)
+    return positions.net_positions(positions.before_cutoff(desk.described(desk.counted_trades)))
 
 
 def sort_by_sku_list(spark: SparkSession, folder: str) -> DataFrame:
     """Give the watched SKUs' positions in list order, without going through the saved trade table."""
-    archive = Archive(spark, folder)
-    trades = described(archive, orders.counted_trades(archive.messages))
-    return positions.in_list_order(positions.ending_inventory(trades, archive.watch_list))
+    desk = Desk(spark, folder)
+    trades = desk.described(desk.counted_trades)
+    return positions.in_list_order(positions.ending_inventory(trades, desk.watch_list))
 
 
 def sink_merged_log(spark: SparkSession, folder: str) -> DataFrame:
     """Save the merged log and read its lines back."""
-    return _read_back(lines.save_merged_log, lines.line_blocks(Archive(spark, folder).log_files), lines.MERGED_LOG)
+    return _read_back(lines.save_merged_log, lines.line_blocks(Desk(spark, folder).log_files), lines.MERGED_LOG)
 
 
 def sink_market_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the daily quotes as CSV and read them back."""
-    return _read_back(quotes.save_market_data, Archive(spark, folder).market_prices, quotes.MARKET_DATA)
+    return _read_back(quotes.save_market_data, Desk(spark, folder).market_prices, quotes.MARKET_DATA)
 
 
 def sink_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +242,7 @@ def sink_brand_ranking_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_back(save: Callable[[Transaction, DataFrame], object], rows: DataFrame, table: str) -> DataFrame:
-    store = Store.temporary(rows.sparkSession, table)
+    store = Store(rows.sparkSession)
     with store.transaction() as transaction:
         save(transaction, rows)
     return store.read(table)

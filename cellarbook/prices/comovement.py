@@ -14,6 +14,7 @@ from cellarbook.session import materialize
 
 # SKUs on each side of one task's share of a brand's correlation matrix.
 _TILE_SKUS = 256
+_TILE = ("brand_id", "band_a", "band_b")
 
 
 def brand_correlations(closes: DataFrame, catalog: DataFrame, min_months: int = 8, tile: int = _TILE_SKUS) -> DataFrame:
@@ -22,51 +23,49 @@ def brand_correlations(closes: DataFrame, catalog: DataFrame, min_months: int =
     The matrix is the result, so its size is quadratic in a brand's SKUs. Each SKU is reduced to one short
     map of returns first, and the matrix is cut into tiles, so that a large brand spreads over many tasks.
     """
-    previous = Window.partitionBy("sku").orderBy("month_start")
-    close, month = F.col("quote.market_price"), F.col("month_start")
-    follows_directly = F.add_months(F.lag(month).over(previous), 1) == month
-    returns = (
-        closes.select(
-            "sku", month, F.when(follows_directly, F.log(close / F.lag(close).over(previous))).alias("change")
-        )
-        .where(F.col("change").isNotNull())
-        .groupBy("sku")
-        .agg(F.map_from_entries(F.collect_list(F.struct(month, "change"))).alias("returns"))
-        .where(F.size("returns") >= min_months)
-    )
-    skus = materialize(returns.join(newest_products(catalog, "brand_id").where(F.col("brand_id").isNotNull()), "sku"))
-    bands = skus.groupBy("brand_id").agg(F.ceil(F.count("*") / tile).alias("n_bands"))
-    banded = splittable_join(skus, bands, ["brand_id"]).withColumns(
-        {
-            "own": F.pmod(F.xxhash64("sku"), F.col("n_bands")),
-            "other": F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)),
-        }
-    )
-    rows = banded.select("brand_id", "own", "other", "sku", "returns").toDF(
-        "brand_id", "row", "column", "sku_a", "returns_a"
-    )
-    columns = banded.select("brand_id", "other", "own", "sku", "returns").toDF(
-        "brand_id", "row", "column", "sku_b", "returns_b"
-    )
-
-    # An explicit partition count keeps the tiles apart: their input is small, but their output is not.
-    tiles = ["brand_id", "row", "column"]
-    partitions = int(closes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = rows.repartition(partitions, *tiles).join(columns, tiles).where(F.col("sku_a") < F.col("sku_b"))
+    brands = newest_products(catalog, "brand_id").where(F.col("brand_id").isNotNull())
+    skus = materialize(_monthly_returns(closes).where(F.size("returns") >= min_months).join(brands, "sku"))
     a, b = F.col("a"), F.col("b")
     varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     correlation = F.when(varies, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
     return (
-        cells.select(*tiles, "sku_a", "sku_b", "returns_b", F.explode("returns_a").alias("month_start", "a"))
-        .withColumn("b", F.try_element_at("returns_b", month))
+        _matrix_cells(skus, tile)
+        .select(*_TILE, "sku_a", "sku_b", "returns_b", F.explode("returns_a").alias("month_start", "a"))
+        .withColumn("b", F.try_element_at("returns_b", "month_start"))
         .where(b.isNotNull())
-        .groupBy(*tiles, "sku_a", "sku_b")
+        .groupBy(*_TILE, "sku_a", "sku_b")
         .agg(F.count("*").alias("n_months"), correlation.alias("correlation"))
         .where(F.col("n_months") >= min_months)
-        .drop("row", "column")
+        .drop("band_a", "band_b")
     )
 
 
+def _monthly_returns(closes: DataFrame) -> DataFrame:
+    """One row per SKU with ``returns``, a map from each month that follows a quoted one to its log return."""
+    by_month = Window.partitionBy("sku").orderBy("month_start")
+    close, month = F.col("quote.market_price"), F.col("month_start")
+    follows_directly = F.add_months(F.lag(month).over(by_month), 1) == month
+    return (
+        closes.withColumn("change", F.when(follows_directly, F.log(close / F.lag(close).over(by_month))))
+        .where(F.col("change").isNotNull())
+        .groupBy("sku")
+        .agg(F.map_from_entries(F.collect_list(F.struct(month, "change"))).alias("returns"))
+    )
+
+
+def _matrix_cells(skus: DataFrame, tile: int) -> DataFrame:
+    """Deal each brand's SKUs into bands of about ``tile``, and let every two bands meet in a tile of their own."""
+    bands, n_bands = skus.groupBy("brand_id").agg(F.ceil(F.count("*") / tile).alias("n_bands")), F.col("n_bands")
+    banded = splittable_join(skus, bands, ["brand_id"]).select(
+        "brand_id", F.pmod(F.xxhash64("sku"), n_bands), F.explode(F.sequence(F.lit(0), n_bands - 1)), "sku", "returns"
+    )
+    rows = banded.toDF("brand_id", "band_a", "band_b", "sku_a", "returns_a")
+    columns = banded.toDF("brand_id", "band_b", "band_a", "sku_b", "returns_b")
+    # An explicit partition count keeps the tiles apart: their input is small, but their output is not.
+    partitions = int(skus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *_TILE).join(columns, list(_TILE)).where(F.col("sku_a") < F.col("sku_b"))
+
+
 def category_index(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """A monthly price index per category that does not depend on which SKUs happen to be quoted.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import is_positive_finite, sum_or_zero
+from cellarbook.functions.text import labels_where
 from cellarbook.operators.joins import splittable_join
 from cellarbook.operators.series import Series, running_sum
 
@@ -27,8 +28,7 @@ def _is_sound() -> Column:
 
 def flawed_rows(rows: DataFrame) -> DataFrame:
     """The price rows with a bad id, time or price, each with the list of its ``flaws``."""
-    flaws = F.array_compact(F.array(*(F.when(condition, flaw) for flaw, condition in _flaws().items())))
-    return rows.where(~_is_sound()).withColumn("flaws", flaws)
+    return rows.where(~_is_sound()).withColumn("flaws", labels_where(_flaws()))
 
 
 def file_report(rows: DataFrame) -> DataFrame:

@@ -4,45 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarbook.catalog.products import flat_products
+from cellarbook.desk import Desk
 from cellarbook.prices import comovement, quality, quotes, resampling, statistics, upsert
-from cellarbook.sources.archive import Archive
 from cellarbook.sources.price_files import read_price_files
 from cellarbook.sources.replay import restore_price_files
-from cellarbook.sources.store import Store, save_temporary
+from cellarbook.sources.store import Store, save_table
 
 
-def restored_price_folder(archive: Archive) -> str:
+def restored_price_folder(desk: Desk) -> str:
     """Restore the daily and the catch-up price files into one folder, each with its own schema."""
-    return restore_price_files({"daily": archive.market_prices, "late": archive.late_prices})
+    return restore_price_files({"daily": desk.market_prices, "late": desk.late_prices})
 
 
-def market_data(spark: SparkSession, folder: str) -> DataFrame:
+def market_data(spark: SparkSession, folder: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
     """Combine price files of differing schemas into one typed quote table, and export it as CSV."""
-    files = read_price_files(spark, restored_price_folder(Archive(spark, folder)))
-    with Store.temporary(spark, quotes.MARKET_DATA).transaction() as transaction:
-        return quotes.save_market_data(transaction, *files.tables)
+    files = read_price_files(spark, restored_price_folder(Desk(spark, folder)))
+    with Store(spark, output).transaction() as transaction:
+        return quotes.save_market_data(transaction, *files.tables, strict=strict)
 
 
 def quote_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily quotes, then merge in corrections and back-dated quotes by quote id."""
-    archive, store = Archive(spark, folder), Store.temporary(spark, "quote_upsert")
-    upsert.merge_prices(store, "daily", archive.market_prices, corrections=False)
-    upsert.merge_prices(store, "late", archive.late_prices, corrections=True)
+    desk, store = Desk(spark, folder), Store(spark)
+    upsert.merge_prices(store, "daily", desk.market_prices, corrections=False)
+    upsert.merge_prices(store, "late", desk.late_prices, corrections=True)
     return upsert.stored_quotes(store)
 
 
-def price_file_validation(spark: SparkSession, folder: str) -> DataFrame:
+def price_file_validation(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Count each price file's bad, repeated and contradicting rows, and quarantine the bad ones."""
-    archive = Archive(spark, folder)
-    rows = quotes.price_rows(archive.market_prices, archive.late_prices)
-    save_temporary("flawed_quotes", quality.flawed_rows(rows))
+    desk = Desk(spark, folder)
+    rows = quotes.price_rows(desk.market_prices, desk.late_prices)
+    save_table("flawed_quotes", quality.flawed_rows(rows), output)
     return quality.file_report(rows)
 
 
 def clean_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce the daily quotes to one usable price per SKU and instant."""
-    return quotes.clean_quotes(Archive(spark, folder).market_prices)
+    return Desk(spark, folder).clean_quotes
 
 
 def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +51,7 @@ def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the quotes into periods of unchanged price, for looking up the price in force at any time."""
-    return resampling.validity_intervals(quotes.quote_events(quotes.typed_quotes(Archive(spark, folder).market_prices)))
+    return resampling.validity_intervals(quotes.quote_events(Desk(spark, folder).quotes))
 
 
 def daily_price_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,11 +91,11 @@ def price_trend_per_sku(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_price_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how closely the prices of one brand's SKUs move together."""
-    archive = Archive(spark, folder)
-    closes = resampling.monthly_closes(quotes.usable_events(archive.market_prices))
-    return comovement.brand_correlations(closes, flat_products(archive.products))
+    desk = Desk(spark, folder)
+    closes = resampling.monthly_closes(quotes.usable_events(desk.market_prices))
+    return comovement.brand_correlations(closes, desk.catalog)
 
 
 def category_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Build a monthly price index per product category."""
-    return comovement.category_index(clean_quotes(spark, folder), flat_products(Archive(spark, folder).products))
+    return comovement.category_index(clean_quotes(spark, folder), Desk(spark, folder).catalog)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cellarbook.errors import InputError
 from cellarbook.functions.numbers import is_positive_finite, nan_to_null
 from cellarbook.functions.times import parse_time
 from cellarbook.operators.columns import with_column_once
+from cellarbook.operators.combining import stack
 from cellarbook.sources.formats import CSV
 from cellarbook.sources.store import Transaction
 
@@ -33,19 +31,17 @@ def price_rows(*tables: DataFrame) -> DataFrame:
 
     Columns that a table lacks are null. Rows with an unreadable time stay, marked by ``unreadable_time``.
     """
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(_with_typed_time, tables))
-    return rows.withColumns(
-        {"price_usd": nan_to_null(F.col("price_usd").cast("double")), "sku": quote_sku(F.col("quote_id"))}
-    )
+    price = nan_to_null(F.col("price_usd").cast("double"))
+    return stack(*map(_with_typed_time, tables)).withColumns({"price_usd": price, "sku": quote_sku(F.col("quote_id"))})
 
 
 def _with_typed_time(table: DataFrame) -> DataFrame:
     time = F.col("timestamp") if "timestamp" in table.columns else F.lit(None)
-    if isinstance(table.select(time).schema[0].dataType, StringType):
-        return table.withColumns(
-            {"timestamp": parse_time(time), UNREADABLE_TIME: F.when(parse_time(time).isNull(), time)}
-        )
-    return table.withColumns({"timestamp": time.cast("timestamp_ntz"), UNREADABLE_TIME: F.lit(None).cast("string")})
+    if dict(table.dtypes).get("timestamp") == "string":
+        typed, unreadable = parse_time(time), F.when(parse_time(time).isNull(), time)
+    else:
+        typed, unreadable = time.cast("timestamp_ntz"), F.lit(None).cast("string")
+    return table.withColumns({"timestamp": typed, UNREADABLE_TIME: unreadable})
 
 
 def typed_quotes(*tables: DataFrame) -> DataFrame:

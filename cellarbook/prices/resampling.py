@@ -49,9 +49,8 @@ def daily_bars(clean: DataFrame) -> DataFrame:
 
 def monthly_closes(events: DataFrame) -> DataFrame:
     """``sku, month_start, quote`` with the last of each month's quote events."""
-    return events.groupBy(
-        "sku", month_start(F.col("timestamp")).alias("month_start")
-    ).agg(F.max("quote").alias("quote"))
+    month = month_start(F.col("timestamp")).alias("month_start")
+    return events.groupBy("sku", month).agg(F.max("quote").alias("quote"))
 
 
 def weekly_grid(clean: DataFrame) -> DataFrame:
@@ -65,9 +64,8 @@ def weekly_grid(clean: DataFrame) -> DataFrame:
     )
     next_week = F.lead("quoted_week").over(Window.partitionBy("sku").orderBy("quoted_week"))
     final_week = quoted.agg(F.max("quoted_week")).scalar()
-    spans = quoted.withColumn("last_week", F.date_sub(next_week, 7)).withColumn(
-        "last_week", F.coalesce("last_week", final_week)
-    )
+    followed = quoted.withColumn("next_week", next_week)
+    spans = followed.withColumn("last_week", F.coalesce(F.date_sub("next_week", 7), final_week))
     weeks = spans.withColumn("week_start", F.explode(weeks_through(F.col("quoted_week"), F.col("last_week"))))
     n_quotes = F.when(F.col("week_start") == F.col("quoted_week"), F.col("n_quotes")).otherwise(0)
     return weeks.select("sku", "week_start", "price_time", "price", n_quotes.alias("n_quotes"))
@@ -81,9 +79,8 @@ def time_weighted_means(clean: DataFrame) -> DataFrame:
     series = Series.of(clean.select("sku", "price_time", "price"), ["sku"], ["price_time"])
     start, end, month = F.col("price_time"), F.col("end"), F.col("month_start")
     horizon = series.rows.agg(F.add_months(month_start(F.max(start)), 1).cast("timestamp_ntz")).scalar()
-    spans = series.running(
-        end=running_min(start, backward=True, exclusive=True)
-    ).rows.withColumn("end", F.coalesce(end, horizon))
+    followed = series.running(next_time=running_min(start, backward=True, exclusive=True)).rows
+    spans = followed.withColumn("end", F.coalesce("next_time", horizon))
     seconds = seconds_between(
         F.greatest(start, month.cast("timestamp_ntz")), F.least(end, F.add_months(month, 1).cast("timestamp_ntz"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarbook.operators.combining import combine_by, stack
 from cellarbook.prices.quotes import UNREADABLE_TIME, price_rows, quote_sku
 from cellarbook.sources.store import Store
 
@@ -35,10 +36,8 @@ def stored_quotes(store: Store) -> DataFrame:
 
 def corrected_quotes(prices: DataFrame, corrections: DataFrame) -> DataFrame:
     """What :func:`stored_quotes` gives after both tables are merged, without a store."""
-    deliveries = _deliveries(prices, False).unionByName(_deliveries(corrections, True))
-    return _current(
-        deliveries.groupBy("quote_id").agg(*(combine(name).alias(name) for name, combine in _COMBINE.items()))
-    )
+    deliveries = stack(_deliveries(prices, corrections=False), _deliveries(corrections, corrections=True))
+    return _current(combine_by(deliveries, ["quote_id"], _COMBINE))
 
 
 def _is_mergeable() -> Column:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.functions.numbers import is_positive_finite
-from cellarbook.functions.times import week_start, weeks_through
+from cellarbook.functions.numbers import is_positive_finite, sum_or_zero
+from cellarbook.functions.times import quarter_label, week_start, weeks_through
 from cellarbook.operators.ranking import first_rows, rank_all, top_per_group
 from cellarbook.operators.series import running_sum
 from cellarbook.session import materialize
@@ -138,10 +138,46 @@ def weekly_sales(facts: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(facts: DataFrame) -> DataFrame:
+    """Explain each brand's change in revenue from one quarter to the next by four effects that add up to it.
+
+    SKUs that sold in both quarters give the volume effect, at the old mean price, and the price effect, at the
+    new volume. The others count as gained or lost. Only sells with a usable value count.
+    """
+    start, units, revenue = F.col("start"), F.col("units"), F.col("revenue")
+    sales = materialize(
+        facts.where(_is_valued_sell() & F.col("brand_id").isNotNull())
+        .groupBy("brand_id", "sku", F.trunc("timestamp", "quarter").alias("start"))
+        .agg(sum_trades(facts, "quantity").alias("units"), sum_trades(facts, "transaction_value").alias("revenue"))
+    )
+    previous = sales.select(
+        "brand_id", "sku", F.add_months(start, 3).alias("start"), units.alias("old_units"), revenue.alias("old_revenue")
+    )
+    old_units, old_revenue = F.col("old_units"), F.col("old_revenue")
+    steps = {
+        "previous_revenue": old_revenue,
+        "volume_effect": (units - old_units) * old_revenue / old_units,
+        "price_effect": (revenue / units - old_revenue / old_units) * units,
+        "gained_skus_effect": F.when(old_revenue.isNull(), revenue),
+        "lost_skus_effect": F.when(revenue.isNull(), -old_revenue),
+        "revenue": revenue,
+    }
+    return (
+        sales.join(previous, ["brand_id", "sku", "start"], "full")
+        .where((start > sales.agg(F.min(start)).scalar()) & (start <= sales.agg(F.max(start)).scalar()))
+        .groupBy("brand_id", quarter_label(start).alias("quarter"))
+        .agg(*(sum_or_zero(step).alias(name) for name, step in steps.items()))
+    )
+
+
+def _is_valued_sell() -> Column:
+    return (F.col("action") == "sell") & is_positive_finite(F.col("transaction_value"))
+
+
 def pareto(priced: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
     """Rank all SKUs by revenue, and class each by the share of revenue that the SKUs before it hold."""
     skus = (
-        priced.where((F.col("action") == "sell") & is_positive_finite(F.col("transaction_value")))
+        priced.where(_is_valued_sell())
         .groupBy("sku")
         .agg(sum_trades(priced, "transaction_value").alias("revenue"))
     )

@@ -7,95 +7,100 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.catalog.products import flat_products
-from cellarbook.prices.quotes import typed_quotes
+from cellarbook.desk import Desk
 from cellarbook.sales import brands, regions
 from cellarbook.session import materialize
-from cellarbook.sources.archive import Archive
 from cellarbook.sources.store import Store
-from cellarbook.trades.enrichment import with_calendar, with_products
-from cellarbook.trades.orders import counted_trades
 from cellarbook.trades.valuation import with_market_price
 
 logger = logging.getLogger(__name__)
 
 
-def described(archive: Archive, trades: DataFrame) -> DataFrame:
-    """Add the archived catalog's product columns and the calendar columns to ``trades``."""
-    return with_calendar(with_products(trades, flat_products(archive.products)))
-
-
-def priced_sells(archive: Archive) -> DataFrame:
+def priced_sells(desk: Desk) -> DataFrame:
     """The counted sells, with their market values."""
-    sells = counted_trades(archive.messages).where(F.col("action") == "sell").drop("trace_id")
-    return with_market_price(sells, typed_quotes(archive.market_prices))
+    sells = desk.counted_trades.where(F.col("action") == "sell").drop("trace_id")
+    return with_market_price(sells, desk.quotes)
 
 
 def window_revenues(
-    archive: Archive, year: int = brands.DEFAULT_YEAR, last_week: int = brands.DEFAULT_LAST_WEEK
+    desk: Desk, year: int = brands.DEFAULT_YEAR, last_week: int = brands.DEFAULT_LAST_WEEK
 ) -> DataFrame:
     """Revenue per brand and SKU in the sales window. Other trades and later quotes are dropped before pricing."""
-    sells = counted_trades(archive.messages).where(brands.in_sales_window(year, last_week)).drop("trace_id", "action")
-    quotes = typed_quotes(archive.market_prices).where(F.year("timestamp") <= year)
-    return brands.revenues(described(archive, with_market_price(sells, quotes)))
+    sells = desk.counted_trades.where(brands.in_sales_window(year, last_week)).drop("trace_id", "action")
+    quotes = desk.quotes.where(F.year("timestamp") <= year)
+    return brands.revenues(desk.described(with_market_price(sells, quotes)))
 
 
-def top_region_per_sku(spark: SparkSession, folder: str) -> DataFrame:
+def top_region_per_sku(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Find and export the region with the highest net traded quantity for each SKU and quarter."""
-    archive = Archive(spark, folder)
-    winners = materialize(regions.top_regions(described(archive, counted_trades(archive.messages))))
-    with Store.temporary(spark, regions.TOP_REGIONS).transaction() as transaction:
+    desk = Desk(spark, folder)
+    winners = materialize(regions.top_regions(desk.described(desk.counted_trades)))
+    with Store(spark, output).transaction() as transaction:
         regions.save_top_regions(transaction, winners)
     return winners
 
 
-def most_profitable_brands(spark: SparkSession, folder: str) -> DataFrame:
+def most_profitable_brands(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Rank and export every brand and SKU pair by sales revenue up to week 21 of 2024."""
-    totals = materialize(window_revenues(Archive(spark, folder)))
-    with Store.temporary(spark, brands.RANKING).transaction() as transaction:
+    totals = materialize(window_revenues(Desk(spark, folder)))
+    with Store(spark, output).transaction() as transaction:
         brands.save_ranking(transaction, totals)
         return brands.ranking(totals)
 
 
-def two_most_profitable_brands(spark: SparkSession, folder: str) -> DataFrame:
+def two_most_profitable_brands(
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    year: int = brands.DEFAULT_YEAR,
+    last_week: int = brands.DEFAULT_LAST_WEEK,
+    count: int = brands.DEFAULT_WINNERS,
+) -> DataFrame:
     """Find, export and announce the two best-selling brand and SKU pairs up to week 21 of 2024."""
-    totals = materialize(window_revenues(Archive(spark, folder)))
-    with Store.temporary(spark, brands.WINNERS).transaction() as transaction:
+    totals = materialize(window_revenues(Desk(spark, folder), year, last_week))
+    with Store(spark, output).transaction() as transaction:
         brands.save_ranking(transaction, totals)
-        brands.save_winners(transaction, totals)
-        logger.info("%s", brands.summary(totals).first()["summary"])
-    return brands.winners(totals)
+        brands.save_winners(transaction, totals, count)
+        logger.info("%s", brands.summary(totals, count).first()["summary"])
+    return brands.winners(totals, count)
 
 
 def brand_summary_sentence(spark: SparkSession, folder: str) -> DataFrame:
     """State the two winning brands and their revenues in one sentence."""
-    return brands.summary(window_revenues(Archive(spark, folder)))
+    return brands.summary(window_revenues(Desk(spark, folder)))
 
 
 def top_brands_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Find the two best-selling whole brands of every quarter."""
-    archive = Archive(spark, folder)
-    return brands.quarterly_leaders(described(archive, priced_sells(archive)))
+    desk = Desk(spark, folder)
+    return brands.quarterly_leaders(desk.described(priced_sells(desk)))
 
 
 def weekly_brand_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each brand's sales week by week, with a moving total and the figure of a year before."""
-    archive = Archive(spark, folder)
-    return brands.weekly_sales(described(archive, priced_sells(archive)))
+    desk = Desk(spark, folder)
+    return brands.weekly_sales(desk.described(priced_sells(desk)))
+
+
+def brand_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Explain each brand's quarterly change in revenue by volume, price, and SKUs gained and lost."""
+    desk = Desk(spark, folder)
+    return brands.revenue_bridge(desk.described(priced_sells(desk)))
 
 
 def sku_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
     """Rank all SKUs by sales revenue and class them A, B or C by cumulative share."""
-    return brands.pareto(priced_sells(Archive(spark, folder)))
+    return brands.pareto(priced_sells(Desk(spark, folder)))
 
 
 def region_volume_share(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each category's regions by gross traded volume per quarter."""
-    archive = Archive(spark, folder)
-    return regions.volume_shares(described(archive, counted_trades(archive.messages)))
+    desk = Desk(spark, folder)
+    return regions.volume_shares(desk.described(desk.counted_trades))
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Total the sales by country, region and brand, with subtotals and a grand total."""
-    archive = Archive(spark, folder)
-    return regions.revenue_rollup(described(archive, priced_sells(archive)))
+    desk = Desk(spark, folder)
+    return regions.revenue_rollup(desk.described(priced_sells(desk)))

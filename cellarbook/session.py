@@ -24,7 +24,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One run compiles several hundred classes, and a stream needs the same ones for every batch.
+    # Keep them, and share them between sessions.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,6 +38,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def default_to_cores(spark: SparkSession, setting: str) -> bool:
+    """Set a degree of parallelism to the number of cores, unless it has been chosen. Tell if it was set."""
+    if spark.conf.get(setting, None) is not None:
+        return False
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    return True
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarbook.errors import InputError
+from cellarbook.sources.location import Location
+
 FILES_SCHEMA = "file_name string, content string, received_at timestamp_ntz"
 MESSAGES_SCHEMA = "trace_id string, ts timestamp_ntz, message_type string, details string, received_at timestamp_ntz"
 PRICES_SCHEMA = "quote_id string, ts timestamp_ntz, price_usd double, file_name string, received_at timestamp_ntz"
@@ -74,4 +77,7 @@ class Archive:
         return self._read("watch_list", WATCH_LIST_SCHEMA)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return with_timestamp(self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet"))
+        table = Location(self.spark, f"{self.folder}/{name}.parquet")
+        if not table.exists():
+            raise InputError(f"The archive {self.folder} has no table {name}")
+        return with_timestamp(self.spark.read.schema(schema).parquet(table.uri))

@@ -7,12 +7,12 @@ all files are written by the executors.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.times import epoch_seconds
+from cellarbook.operators.combining import stack
 from cellarbook.session import scratch_folder
 from cellarbook.sources import executor_io
 from cellarbook.sources.location import Location
@@ -64,7 +64,7 @@ def delivery_number(
     together, so a delivery may be empty.
     """
     position = epoch_seconds(F.col("received_at")) if position is None else position
-    positions = reduce(DataFrame.union, (table.select(position.alias("position")) for table in tables))
+    positions = stack(*(table.select(position.alias("position")) for table in tables))
     shares = [number / deliveries for number in range(deliveries)]
     cuts = positions.agg(F.percentile_approx("position", shares, 100)).first()[0] or []
     return sum(((position > cut).cast("int") for cut in cuts[1:]), F.lit(0))

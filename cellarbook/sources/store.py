@@ -17,7 +17,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellarbook.errors import InputError, StoreConflict
+from cellarbook.operators.combining import Aggregates, combine_by, stack
 from cellarbook.session import materialize_measured, scratch_folder
 from cellarbook.sources.formats import PARQUET, read_files, write_files
 from cellarbook.sources.location import Location
@@ -94,19 +95,18 @@ class Tables:
 
 
 class Store(Tables):
-    """The tables under ``root``, as of the newest commit when the store was opened or last written."""
+    """The tables under ``root``, as of the newest commit when the store was opened or last written.
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, Location(spark, root), {"version": 0, "tables": {}, "loads": [], "notes": {}})
+    Without a root, the store is a new one in the shared folder and lasts until the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        location = Location(spark, root or scratch_folder(spark, "store"))
+        super().__init__(spark, location, {"version": 0, "tables": {}, "loads": [], "notes": {}})
         commits = [name for name in (self.root / "_commits").names() if name.endswith(".json")]
         if commits:
             self._commit = json.loads((self.root / f"_commits/{commits[-1]}").read_text())
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, purpose: str) -> Store:
-        """A new store in the shared scratch folder, which lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, purpose))
-
     @contextmanager
     def transaction(self, load: str | None = None) -> Iterator[Transaction]:
         """Collect writes, and publish them together if the block ends without an error.
@@ -172,29 +172,22 @@ class Transaction(Tables):
         self._write(table, rows, PARQUET, partition, labels)
 
     def merge(
-        self,
-        table: str,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Mapping[str, Callable[[str], Column]],
-        partition: Column | None = None,
+        self, table: str, changes: DataFrame, keys: Sequence[str], combine: Aggregates, partition: Column | None = None
     ) -> None:
         """Upsert: leave one row per key, combining stored and new values with an aggregate per column.
 
         With a ``partition`` that never changes for a key, only partitions with changes are read and
         rewritten.
         """
-
-        def combined(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*keys).agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
-
         changes = changes.select(*keys, *combine)
         if partition is None:
-            self.replace(table, combined(self.read(table, like=changes).unionByName(changes)))
+            self.replace(table, combine_by(stack(self.read(table, like=changes), changes), keys, combine))
             return
         changes, measured = materialize_measured(changes, touched=F.collect_set(partition_label(partition)))
-        stored = self.read(table, like=changes, partitions=measured["touched"])
-        self.replace_partitions(table, combined(stored.unionByName(changes)), partition, measured["touched"])
+        merged = combine_by(
+            stack(self.read(table, like=changes, partitions=measured["touched"]), changes), keys, combine
+        )
+        self.replace_partitions(table, merged, partition, measured["touched"])
 
     def wait(self) -> None:
         """Wait for all writes so far, and raise the error of any that failed."""
@@ -213,29 +206,31 @@ class Transaction(Tables):
             raise ValueError(f"The table {table} is written twice in one transaction")
         stored = self._entry(table).get("partitions", {})
         partitions = {label: list(folders) for label, folders in stored.items() if label not in dropped}
-        folder = f"{self._name}/{table}"
 
         def write() -> None:
-            target = self.root / folder
-            if partition is None:
-                write_files(rows, target.uri, file_format)
-                partitions.setdefault(NO_PARTITION, []).append(folder)
-            else:
-                write_files(
-                    rows.withColumn(_PARTITION, partition_label(partition)), target.uri, file_format, _PARTITION
-                )
-                for name in target.names():
-                    if name.startswith(f"{_PARTITION}="):
-                        partitions.setdefault(name.partition("=")[2], []).append(f"{folder}/{name}")
+            for label, folder in self._write_folders(f"{self._name}/{table}", rows, file_format, partition).items():
+                partitions.setdefault(label, []).append(folder)
             entry = {"format": file_format, "schema": rows.schema.jsonValue(), "partitions": partitions}
             self._commit["tables"][table] = entry
 
         self._writes[table] = self._pool.submit(inheritable_thread_target(self.spark)(write))
 
+    def _write_folders(
+        self, folder: str, rows: DataFrame, file_format: str, partition: Column | None
+    ) -> dict[str, str]:
+        """Write the files, and return the new folder of each partition."""
+        target = self.root / folder
+        if partition is None:
+            write_files(rows, target.uri, file_format)
+            return {NO_PARTITION: folder}
+        write_files(rows.withColumn(_PARTITION, partition_label(partition)), target.uri, file_format, _PARTITION)
+        prefix = f"{_PARTITION}="
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in target.names() if name.startswith(prefix)}
+
 
-def save_temporary(table: str, rows: DataFrame, file_format: str = PARQUET) -> DataFrame:
-    """Write one table into a temporary store, and return it as read back."""
-    store = Store.temporary(rows.sparkSession, table)
+def save_table(table: str, rows: DataFrame, root: str | None = None) -> DataFrame:
+    """Replace one Parquet table of the store at ``root``, and return it as read back."""
+    store = Store(rows.sparkSession, root)
     with store.transaction() as transaction:
-        transaction.replace(table, rows, file_format)
+        transaction.replace(table, rows)
     return store.read(table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarbook.session import default_to_cores
 from cellarbook.sources.archive import MESSAGES_SCHEMA, PRICES_SCHEMA, with_timestamp
 from cellarbook.sources.text_files import BINARY_FILE_SCHEMA
 
@@ -21,15 +22,11 @@ def price_stream(spark: SparkSession, folder: str) -> DataFrame:
 def file_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The files in ``folder``, whole and binary.
 
-    Spark checks a batch's files with one task each, which for many small files takes far longer than
-    reading them. The stream gets a session of its own, in which those tasks are as many as the cores.
+    By default Spark checks a batch's files with one task each, which for many small files takes far longer
+    than reading them. This limits the session's listing tasks to its cores.
     """
-    session = spark.newSession()
-    for setting, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(setting) or setting.startswith("spark.cellarbook."):
-            session.conf.set(setting, value)
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
-    return session.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
+    default_to_cores(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    return spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
 
 
 def _parquet_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -7,19 +7,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.times import instant, month_label, quarter_label
-from cellarbook.gateway.traces import milestones
+from cellarbook.functions.times import epoch_seconds, hour_start, instant, month_label, quarter_label, seconds_between
+from cellarbook.gateway.traces import milestone_times
 from cellarbook.logs.entries import RECORD_COLUMNS
+from cellarbook.operators.combining import combine_by, stack
 from cellarbook.operators.joins import prune_history, splittable_join
 from cellarbook.session import materialize, materialize_measured
 from cellarbook.sources.store import Transaction, partition_label
 from cellarbook.streaming.feeds import message_stream
 from cellarbook.streaming.job import StreamJob, advance_clock
+from cellarbook.trades.orders import may_form_trade
 
 MESSAGES = "distinct_messages"
-MILESTONES = "trace_milestones"
 WAITING = "waiting_traces"
 ALERTS = "overdue_alerts"
+FEED_LAG = "hourly_feed_lag"
 
 
 class DistinctMessages(StreamJob):
@@ -49,33 +51,68 @@ class DistinctMessages(StreamJob):
 class OverdueOrders(StreamJob):
     """Alert when the feed passes a trace's deadline without its confirmation, and note a late one.
 
-    The feed must come in order of ``received_at``, which is the clock.
+    Spark's state keeps two times per trace, and reports the traces that a batch touches. Those whose deadline
+    is still ahead wait in a table. The feed must come in order of ``received_at``, which is the clock.
     """
 
+    output_mode = "update"
     patience = timedelta(minutes=15)
 
     def stream(self) -> DataFrame:
-        return message_stream(self.spark, self.inbox).select("trace_id", "message_type", "received_at")
+        # All other messages fall into the group of the null trace, and only move the clock.
+        trace = F.when(may_form_trade(), F.col("trace_id")).alias("trace_id")
+        traces = message_stream(self.spark, self.inbox).groupBy(trace)
+        return traces.agg(*milestone_times("received_at"), F.max("received_at").alias("received_at"))
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
         batch, _, clock = advance_clock(transaction, batch)
-        new, measured = materialize_measured(milestones(batch, "received_at"))
-        earlier = prune_history(transaction.read(MILESTONES, like=new), new, measured["count"], ["trace_id"])
-        transaction.append(MILESTONES, new)
-
-        undecided = new.unionByName(transaction.read(WAITING, like=new)).withColumn("is_undecided", F.lit(True))
         deadline = F.col("deadline")
-        unconfirmed = materialize(
-            undecided.unionByName(earlier, allowMissingColumns=True)
-            .groupBy("trace_id")
-            .agg(*(F.min(name).alias(name) for name in ("opened_at", "confirmed_at", "is_undecided")))
-            .withColumn("deadline", F.col("opened_at") + F.lit(self.patience))
-            .where(F.col("is_undecided") & F.coalesce(F.col("confirmed_at") > deadline, deadline.isNotNull()))
+        touched = batch.dropna(subset=["trace_id", "opened_at"]).select(
+            "trace_id", "opened_at", (F.col("opened_at") + F.lit(self.patience)).alias("deadline"), "confirmed_at"
         )
-        is_due = deadline < instant(clock)
-        transaction.replace(WAITING, unconfirmed.where(~is_due).select(*new.columns))
         earliest = dict.fromkeys(("opened_at", "deadline", "confirmed_at"), F.min)
+        traces = combine_by(stack(touched, transaction.read(WAITING, like=touched)), ["trace_id"], earliest)
+        unconfirmed = materialize(traces.where(F.col("confirmed_at").isNull() | (F.col("confirmed_at") > deadline)))
+
+        is_due = deadline < instant(clock)
+        transaction.replace(WAITING, unconfirmed.where(~is_due))
         transaction.merge(ALERTS, unconfirmed.where(is_due), ["trace_id"], earliest, quarter_label(F.col("opened_at")))
 
     def result(self) -> DataFrame:
         return self.store.read(ALERTS)
+
+
+class FeedLag(StreamJob):
+    """Report per hour of arrival and message type how far the feed lags behind the gateway's own clock.
+
+    It shows when a backlog builds up, and how much lateness the other jobs have to allow. An hour is
+    appended once, when the watermark has passed it.
+    """
+
+    watermark = "10 minutes"
+    delayed_after = timedelta(minutes=5)
+
+    def stream(self) -> DataFrame:
+        lag = seconds_between(F.col("timestamp"), F.col("received_at"))
+        # Watermarks need a time with a zone, so the wall-clock time is taken as UTC.
+        messages = message_stream(self.spark, self.inbox).withColumn(
+            "arrival", F.timestamp_seconds(epoch_seconds(F.col("received_at")))
+        )
+        return (
+            messages.withWatermark("arrival", self.watermark)
+            .groupBy(
+                F.window("arrival", "1 hour"), hour_start(F.col("received_at")).alias("hour_start"), "message_type"
+            )
+            .agg(
+                F.count("*").alias("n_messages"),
+                F.count_if(F.col("timestamp").isNull()).alias("n_undated"),
+                F.count_if(lag > self.delayed_after.total_seconds()).alias("n_delayed"),
+                F.max(lag).alias("max_lag_seconds"),
+            )
+        )
+
+    def update(self, transaction: Transaction, batch: DataFrame) -> None:
+        transaction.append(FEED_LAG, batch.drop("window"))
+
+    def result(self) -> DataFrame:
+        return self.store.read(FEED_LAG)

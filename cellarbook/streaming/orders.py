@@ -7,14 +7,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.functions.times import hour_start, instant, month_label, period_number
+from cellarbook.functions.times import hour_start, instant, period_number
+from cellarbook.operators.combining import combine_by, stack
 from cellarbook.session import materialize
 from cellarbook.sources.store import Transaction
 from cellarbook.streaming.feeds import message_stream
 from cellarbook.streaming.job import StreamJob, advance_clock
 from cellarbook.trades.orders import TRADE_COLUMNS, readable_orders, units_of
 
-HOURLY_FLOW = "hourly_order_flow"
+OPEN_HOURS = "open_hours"
+CLOSED_HOURS = "closed_hours"
 SET_ASIDE = "orders_set_aside"
 OPEN_BURSTS = "open_bursts"
 CLOSED_BURSTS = "closed_bursts"
@@ -29,29 +31,29 @@ def _is_timely() -> Column:
 
 
 class HourlyOrderFlow(StreamJob):
-    """Count orders and units per SKU and hour, and set aside orders that are undated or too late."""
+    """Count orders and units per SKU and hour, and set aside orders that are undated or too late.
+
+    An hour is closed, and never read again, once no timely order can fall into it.
+    """
 
     def stream(self) -> DataFrame:
         return readable_orders(message_stream(self.spark, self.inbox)).select(*TRADE_COLUMNS, "received_at")
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
+        batch, _, clock = advance_clock(transaction, batch)
         transaction.append(SET_ASIDE, batch.where(~_is_timely()))
-        totals = {
-            "n_orders": F.count("*"),
-            "units_bought": F.sum(units_of("buy")),
-            "units_sold": F.sum(units_of("sell")),
-        }
-        hours = (
-            batch.where(_is_timely())
-            .groupBy("sku", hour_start(F.col("timestamp")).alias("hour_start"))
-            .agg(*(total.alias(name) for name, total in totals.items()))
-        )
-        transaction.merge(
-            HOURLY_FLOW, hours, ["sku", "hour_start"], dict.fromkeys(totals, F.sum), month_label(F.col("hour_start"))
-        )
+        amounts = {"n_orders": F.lit(1), "units_bought": units_of("buy"), "units_sold": units_of("sell")}
+        hour = hour_start(F.col("timestamp")).alias("hour_start")
+        orders = batch.where(_is_timely()).withColumns(amounts).select("sku", hour, *amounts)
+        pieces = stack(orders, transaction.read(OPEN_HOURS, like=orders))
+        hours = materialize(combine_by(pieces, ["sku", "hour_start"], dict.fromkeys(amounts, F.sum)))
+
+        is_closed = F.col("hour_start") <= instant(clock - ALLOWED_LATENESS - timedelta(hours=1))
+        transaction.replace(OPEN_HOURS, hours.where(~is_closed))
+        transaction.append(CLOSED_HOURS, hours.where(is_closed))
 
     def result(self) -> DataFrame:
-        return self.store.read(HOURLY_FLOW)
+        return stack(self.store.read(CLOSED_HOURS), self.store.read(OPEN_HOURS))
 
 
 class OrderBursts(StreamJob):
@@ -71,22 +73,14 @@ class OrderBursts(StreamJob):
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
         batch, _, clock = advance_clock(transaction, batch)
         time = F.col("timestamp")
-        singles = batch.select(
-            "sku",
-            time.alias("first_time"),
-            time.alias("last_time"),
-            F.lit(1).alias("n_orders"),
-            F.col("quantity").alias("net_quantity"),
-        )
-        pieces = _joined(singles, period_number(F.col("first_time"), self.pause))
-        pieces = pieces.unionByName(transaction.read(OPEN_BURSTS, like=pieces))
+        alone = {"first_time": time, "last_time": time, "n_orders": F.lit(1), "net_quantity": F.col("quantity")}
+        pieces = _joined(batch.withColumns(alone), period_number(time, self.pause))
+        pieces = stack(pieces, transaction.read(OPEN_BURSTS, like=pieces))
 
         in_order = Window.partitionBy("sku").orderBy("first_time")
         reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(self.pause)
-        marked = pieces.withColumn("starts_burst", F.coalesce(F.col("first_time") >= reach, F.lit(True)))
-        bursts = materialize(
-            _joined(marked.withColumn("burst", F.count_if("starts_burst").over(in_order)), F.col("burst"))
-        )
+        marked = pieces.withColumn("follows_pause", F.col("first_time") >= reach)
+        bursts = materialize(_joined(marked, F.count_if("follows_pause").over(in_order)))
 
         is_closed = F.col("last_time") <= instant(clock - ALLOWED_LATENESS - self.pause)
         transaction.replace(OPEN_BURSTS, bursts.where(~is_closed))
@@ -97,9 +91,6 @@ class OrderBursts(StreamJob):
 
 
 def _joined(pieces: DataFrame, group: Column) -> DataFrame:
+    """Join the pieces of bursts that share a SKU and a ``group``."""
     totals = {"first_time": F.min, "last_time": F.max, "n_orders": F.sum, "net_quantity": F.sum}
-    return (
-        pieces.groupBy("sku", group.alias("group"))
-        .agg(*(total(name).alias(name) for name, total in totals.items()))
-        .drop("group")
-    )
+    return combine_by(pieces.withColumn("group", group), ["sku", "group"], totals).drop("group")

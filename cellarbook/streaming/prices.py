@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.times import instant
 from cellarbook.operators.asof import asof_join_as_known
+from cellarbook.operators.combining import stack
 from cellarbook.prices.quotes import quote_events, typed_quotes
 from cellarbook.sources.store import Transaction
 from cellarbook.streaming.feeds import message_stream, price_stream
@@ -34,9 +35,8 @@ class LatestPrices(StreamJob):
         transaction.merge(LATEST_PRICES, batch, ["sku"], {"quote": F.max, "n_quotes": F.max})
 
     def result(self) -> DataFrame:
-        return self.store.read(LATEST_PRICES).select(
-            "sku", "quote.quote_id", "quote.price_time", "quote.market_price", "n_quotes"
-        )
+        latest = self.store.read(LATEST_PRICES)
+        return latest.select("sku", "quote.quote_id", "quote.price_time", "quote.market_price", "n_quotes")
 
 
 class PricedOrders(StreamJob):
@@ -48,26 +48,24 @@ class PricedOrders(StreamJob):
     """
 
     def stream(self) -> DataFrame:
-        orders = readable_orders(
-            message_stream(self.spark, f"{self.inbox}/messages")
-        ).select(*TRADE_COLUMNS, "received_at")
-        events = quote_events(typed_quotes(price_stream(self.spark, f"{self.inbox}/prices")), "received_at")
-        return orders.unionByName(events, allowMissingColumns=True)
+        orders = readable_orders(message_stream(self.spark, f"{self.inbox}/messages"))
+        quotes = typed_quotes(price_stream(self.spark, f"{self.inbox}/prices"))
+        return stack(orders.select(*TRADE_COLUMNS, "received_at"), quote_events(quotes, "received_at"))
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
         batch, _, clock = advance_clock(transaction, batch)
         is_quote, is_settled = F.col("quote").isNotNull(), F.col("received_at") < instant(clock)
         new_events = batch.where(is_quote).select("sku", "timestamp", "quote", "received_at")
         new_orders = batch.where(~is_quote).drop("quote")
-        orders = new_orders.unionByName(transaction.read(HELD_ORDERS, like=new_orders))
-        old_events = events_for(orders, transaction.read(QUOTES, like=new_events))
+        orders = stack(new_orders, transaction.read(HELD_ORDERS, like=new_orders))
+        old_events = transaction.read(QUOTES, like=new_events)
         transaction.append(QUOTES, new_events)
         transaction.replace(HELD_ORDERS, orders.where(~is_settled))
 
-        events = new_events.unionByName(old_events, allowMissingColumns=True)
-        self._emit(
-            transaction, asof_join_as_known(orders.where(is_settled), events, ["sku"], "timestamp", "received_at")
-        )
+        # Quotes of earlier batches lose their arrival time here: every order of this one has seen them.
+        events = stack(new_events, events_for(orders, old_events))
+        quoted = asof_join_as_known(orders.where(is_settled), events, ["sku"], "timestamp", "received_at")
+        self._emit(transaction, quoted)
 
     def finish(self) -> None:
         held = self.store.read(HELD_ORDERS)

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarbook.catalog.products import flat_products
-from cellarbook.prices.quotes import typed_quotes
+from cellarbook.desk import Desk
 from cellarbook.session import scratch_folder
-from cellarbook.sources.archive import Archive
 from cellarbook.streaming.backfill import backfill, backfill_log
 from cellarbook.streaming.job import StreamJob
 from cellarbook.streaming.logs import LogRecords
-from cellarbook.streaming.messages import DistinctMessages, OverdueOrders
+from cellarbook.streaming.messages import DistinctMessages, FeedLag, OverdueOrders
 from cellarbook.streaming.orders import HourlyOrderFlow, OrderBursts
 from cellarbook.streaming.prices import LatestPrices, PricedOrders
 from cellarbook.streaming.trades import BrandRevenue, ExecutedTrades, Inventory
@@ -19,7 +17,7 @@ from cellarbook.streaming.trades import BrandRevenue, ExecutedTrades, Inventory
 
 def stream_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Parse log files as they rotate in, completing entries that run over into the next file."""
-    return backfill_log(_new_job(LogRecords, spark), Archive(spark, folder).log_files)
+    return backfill_log(_new_job(LogRecords, spark), Desk(spark, folder).log_files)
 
 
 def stream_executed_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +45,11 @@ def stream_overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
     return _backfill_messages(_new_job(OverdueOrders, spark), folder)
 
 
+def stream_feed_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Report hour by hour how far the feed lags behind the gateway's own clock."""
+    return _backfill_messages(_new_job(FeedLag, spark), folder)
+
+
 def stream_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every SKU's inventory current as orders and confirmations arrive."""
     return _backfill_messages(_new_job(Inventory, spark), folder)
@@ -54,21 +57,21 @@ def stream_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_brand_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Keep quarterly brand revenue current, enriching live trades with the stored catalog and quotes."""
-    archive = Archive(spark, folder)
-    job = _new_job(BrandRevenue, spark, flat_products(archive.products), typed_quotes(archive.market_prices))
+    desk = Desk(spark, folder)
+    job = _new_job(BrandRevenue, spark, desk.catalog, desk.quotes)
     return _backfill_messages(job, folder)
 
 
 def stream_latest_price(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the current quote of each SKU as price files arrive, unharmed by late rows."""
     job = _new_job(LatestPrices, spark)
-    return backfill(job, {job.inbox: Archive(spark, folder).market_prices})
+    return backfill(job, {job.inbox: Desk(spark, folder).market_prices})
 
 
 def stream_priced_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Value each order on arrival from the live quote feed, without revising it later."""
-    archive, job = Archive(spark, folder), _new_job(PricedOrders, spark)
-    return backfill(job, {f"{job.inbox}/messages": archive.messages, f"{job.inbox}/prices": archive.market_prices})
+    desk, job = Desk(spark, folder), _new_job(PricedOrders, spark)
+    return backfill(job, {f"{job.inbox}/messages": desk.messages, f"{job.inbox}/prices": desk.market_prices})
 
 
 def _new_job(job_type: type[StreamJob], spark: SparkSession, *tables: DataFrame) -> StreamJob:
@@ -76,4 +79,4 @@ def _new_job(job_type: type[StreamJob], spark: SparkSession, *tables: DataFrame)
 
 
 def _backfill_messages(job: StreamJob, folder: str) -> DataFrame:
-    return backfill(job, {job.inbox: Archive(job.spark, folder).messages})
+    return backfill(job, {job.inbox: Desk(job.spark, folder).messages})

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.functions.times import day_of, instant
+from cellarbook.operators.combining import stack
 from cellarbook.operators.joins import prune_history, splittable_join
 from cellarbook.prices.quotes import quote_events
 from cellarbook.session import materialize
@@ -16,7 +17,14 @@ from cellarbook.streaming.feeds import message_stream
 from cellarbook.streaming.job import StreamJob, advance_clock
 from cellarbook.trades.enrichment import with_calendar, with_products
 from cellarbook.trades.ledger import book_messages
-from cellarbook.trades.orders import TRADE_COLUMNS, confirmations, count_trades, readable_orders, sum_trades
+from cellarbook.trades.orders import (
+    TRADE_COLUMNS,
+    confirmations,
+    count_trades,
+    may_form_trade,
+    readable_orders,
+    sum_trades,
+)
 from cellarbook.trades.valuation import events_for, valued, with_quote
 
 TRADES = "executed_trades"
@@ -29,8 +37,7 @@ class _TradeJob(StreamJob):
     """A job that needs only the orders and confirmations that have a trace."""
 
     def stream(self) -> DataFrame:
-        messages = message_stream(self.spark, self.inbox)
-        return messages.where(F.col("trace_id").isNotNull() & F.col("message_type").isin("ORDER", "TRANSACTION"))
+        return message_stream(self.spark, self.inbox).where(may_form_trade())
 
 
 class ExecutedTrades(_TradeJob):
@@ -46,20 +53,14 @@ class ExecutedTrades(_TradeJob):
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
         orders = readable_orders(batch).select(*TRADE_COLUMNS, "received_at")
-        new, size, clock = advance_clock(
-            transaction, orders.unionByName(confirmations(batch, "received_at"), allowMissingColumns=True)
-        )
+        new, size, clock = advance_clock(transaction, stack(orders, confirmations(batch, "received_at")))
         waiting = prune_history(transaction.read(RECENT_MESSAGES, like=new), new, size, ["trace_id"])
-        transaction.append(
-            TRADES,
-            self._new_pairs(new.withColumn("is_new", F.lit(True)).unionByName(waiting, allowMissingColumns=True)),
-        )
+        transaction.append(TRADES, self._new_pairs(stack(new.withColumn("is_new", F.lit(True)), waiting)))
 
         arrival, horizon = F.col("received_at"), clock - self.patience
+        still_open = new.where(arrival >= instant(horizon))
         expired = [day for day in transaction.partitions(RECENT_MESSAGES) if day < horizon.date().isoformat()]
-        transaction.replace_partitions(
-            RECENT_MESSAGES, new.where(arrival >= instant(horizon)), day_of(arrival), expired
-        )
+        transaction.replace_partitions(RECENT_MESSAGES, still_open, day_of(arrival), expired)
 
     def result(self) -> DataFrame:
         return self.store.read(TRADES)
@@ -107,23 +108,21 @@ class BrandRevenue(_TradeJob):
         self.quotes = quotes
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
-        sells = materialize(
-            book_messages(transaction, batch).where(F.col("action") == "sell").drop("trace_id", "action")
-        )
+        booked = book_messages(transaction, batch)
+        sells = materialize(booked.where(F.col("action") == "sell").drop("trace_id", "action"))
         priced = valued(with_quote(sells, events_for(sells, quote_events(self.quotes))))
         keys = ["quarter", "brand_id", "brand_name"]
-        totals = {
-            "n_trades": count_trades(sells),
-            "units": sum_trades(sells, "quantity"),
-            "revenue": sum_trades(sells, "transaction_value"),
-        }
         changes = (
             with_calendar(with_products(priced, self.catalog))
             .dropna(subset=keys)
             .groupBy(*keys)
-            .agg(*(total.alias(name) for name, total in totals.items()))
+            .agg(
+                count_trades(sells).alias("n_trades"),
+                sum_trades(sells, "quantity").alias("units"),
+                sum_trades(sells, "transaction_value").alias("revenue"),
+            )
         )
-        transaction.merge(BRAND_REVENUE, changes, keys, dict.fromkeys(totals, F.sum))
+        transaction.merge(BRAND_REVENUE, changes, keys, dict.fromkeys(("n_trades", "units", "revenue"), F.sum))
 
     def result(self) -> DataFrame:
         return self.store.read(BRAND_REVENUE)

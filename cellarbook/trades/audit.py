@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import is_positive_finite, parse_amount
 from cellarbook.functions.times import day_of, quarter_label, seconds_between
+from cellarbook.operators.combining import stack
 from cellarbook.operators.joins import splittable_join
 from cellarbook.operators.ranking import top_per_group
 from cellarbook.session import materialize
 from cellarbook.trades import orders
-from cellarbook.trades.valuation import with_market_price
+from cellarbook.trades.valuation import with_market_price, with_quote
 
 # Dollars by which a difference may exceed its limit, to absorb floating-point error.
 _SLACK = 1e-6
@@ -78,6 +79,28 @@ def price_coverage(priced: DataFrame, stale_after: timedelta = timedelta(hours=1
     )
 
 
+def markouts(trades: DataFrame, events: DataFrame, horizon: timedelta = timedelta(days=7)) -> DataFrame:
+    """Per SKU and quarter, what trading when the desk did gained over making the same trades ``horizon`` later.
+
+    A sell gains if the price then falls, and a buy if it rises. Trades without a price are left out, and so
+    are those whose horizon reaches past the last of all quote ``events``.
+    """
+    time, price = F.col("timestamp"), F.col("quote.market_price")
+    # Moving the quotes back by the horizon makes the later price one more column of the same as-of join.
+    later = events.select("sku", (time - F.lit(horizon)).alias("timestamp"), F.col("quote").alias("later"))
+    settled = trades.where(time <= later.agg(F.max(time)).scalar())
+    return (
+        with_quote(settled, stack(events, later))
+        .where(price.isNotNull())
+        .groupBy("sku", quarter_label(time).alias("quarter"))
+        .agg(
+            orders.count_trades(trades).alias("n_trades"),
+            orders.sum_trades(trades, F.abs("quantity") * price).alias("traded_value"),
+            orders.sum_trades(trades, F.col("quantity") * (price - F.col("later.market_price"))).alias("markout"),
+        )
+    )
+
+
 def value_quantiles(priced: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """The median, 90th and 99th percentile of trade size per quarter and action.
 

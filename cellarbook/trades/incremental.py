@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.times import quarter_label
+from cellarbook.operators.combining import stack
 from cellarbook.operators.copies import repeat_rows
 from cellarbook.prices.quotes import quote_events
 from cellarbook.session import materialize, materialize_measured
@@ -27,41 +28,39 @@ def load_trades(store: Store, load: str, messages: DataFrame, quotes: DataFrame)
     """Apply the load named ``load`` unless it is complete, and return the quarters that it changed."""
     if load in store.loads:
         return []
-    quarter = quarter_label(F.col("timestamp"))
+    quarter = partition_label(quarter_label(F.col("timestamp")))
     with store.transaction(load) as transaction:
         new_events, arrived = materialize_measured(quote_events(quotes), first_quarter=F.min(quarter))
         transaction.append(QUOTES, new_events)
         added = materialize(book_messages(transaction, messages))
-        shape = added.withColumn("quote", F.lit(None).cast(new_events.schema["quote"].dataType))
+        events = stack(new_events, events_for(added, store.read(QUOTES, like=new_events)))
 
-        # A quote cannot reach trades of earlier quarters, nor trades without a time.
-        exposed = {
-            label
-            for label in store.partitions(TRADES)
-            if arrived["count"] and arrived["first_quarter"] <= label != NO_PARTITION
-        }
+        def stored(quarters: set[str]) -> DataFrame:
+            return store.read(TRADES, like=stack(added, new_events), partitions=quarters)
+
+        exposed = _quarters_from(store, arrived["first_quarter"])
         requoted, measured = materialize_measured(
-            _requote(
-                store.read(TRADES, like=shape, partitions=exposed),
-                added,
-                events_for(added, store.read(QUOTES, like=new_events)),
-                new_events,
-            ),
-            changed=F.collect_set(F.when(F.col("is_changed"), partition_label(quarter))),
+            _requote(stored(exposed), added, events), changed=F.collect_set(F.when(F.col("is_changed"), quarter))
         )
         changed = set(measured["changed"])
-        rows = requoted.where(partition_label(quarter).isin(*changed)).drop("is_changed")
-        rows = rows.unionByName(store.read(TRADES, like=shape, partitions=changed - exposed))
+        rows = stack(requoted.where(quarter.isin(*changed)).drop("is_changed"), stored(changed - exposed))
         transaction.replace_partitions(TRADES, rows, quarter, changed)
     return sorted(changed)
 
 
-def _requote(stored: DataFrame, added: DataFrame, old_events: DataFrame, new_events: DataFrame) -> DataFrame:
+def _quarters_from(store: Store, first_quarter: str | None) -> set[str]:
+    """The stored quarters that a load's quotes can reach: neither earlier ones, nor trades without a time."""
+    if first_quarter is None:
+        return set()
+    return {quarter for quarter in store.partitions(TRADES) if quarter != NO_PARTITION and quarter >= first_quarter}
+
+
+def _requote(stored: DataFrame, added: DataFrame, events: DataFrame) -> DataFrame:
     """Stored and added trades with their winning ``quote``, and whether the load changes them."""
-    trades = stored.withColumnsRenamed({"quote": "stored_quote"}).withColumn("is_stored", F.lit(True))
-    quoted = with_quote(trades.unionByName(added, allowMissingColumns=True), old_events.unionByName(new_events))
+    stored = stored.withColumnRenamed("quote", "stored_quote").withColumn("is_stored", F.lit(True))
     winner = F.greatest("quote", "stored_quote")
     is_changed = F.col("is_stored").isNull() | ~winner.eqNullSafe(F.col("stored_quote"))
+    quoted = with_quote(stack(stored, added), events)
     return quoted.select(*added.columns, winner.alias("quote"), is_changed.alias("is_changed"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarbook.operators.combining import stack
 from cellarbook.operators.joins import prune_history, splittable_join
 from cellarbook.session import materialize_measured
 from cellarbook.sources.store import Transaction
@@ -21,7 +22,7 @@ def book_messages(transaction: Transaction, messages: DataFrame) -> DataFrame:
     new confirmation.
     """
     orders = readable_orders(messages).where(F.col("trace_id").isNotNull()).select(*TRADE_COLUMNS)
-    new, measured = materialize_measured(orders.unionByName(confirmation_counts(messages), allowMissingColumns=True))
+    new, measured = materialize_measured(stack(orders, confirmation_counts(messages)))
     earlier = prune_history(transaction.read(LEDGER, like=new), new, measured["count"], ["trace_id"])
     transaction.append(LEDGER, new)
 

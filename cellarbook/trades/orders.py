@@ -27,6 +27,11 @@ def has_type(message_type: str) -> Column:
     return F.col("message_type") == message_type
 
 
+def may_form_trade() -> Column:
+    """Whether a message is an order or a confirmation, and has a trace."""
+    return F.col("trace_id").isNotNull() & F.col("message_type").isin("ORDER", "TRANSACTION")
+
+
 def is_readable() -> Column:
     """Whether a message's details spell out an order whose number fits 64 bits."""
     return captured(F.col("details"), ORDER_TEXT, 3).try_cast("long").isNotNull()
@@ -99,8 +104,12 @@ def count_trades(rows: DataFrame, condition: Column | None = None) -> Column:
 
 def sum_trades(rows: DataFrame, value: Column | str) -> Column:
     """An aggregate of ``rows``: the sum of ``value`` over all trades. Nulls add nothing."""
-    value = F.col(value) if isinstance(value, str) else value
-    return sum_or_zero(value * F.col(COPIES) if COPIES in rows.columns else value)
+    return sum_or_zero(times_copies(rows, F.col(value) if isinstance(value, str) else value))
+
+
+def times_copies(rows: DataFrame, value: Column) -> Column:
+    """One trade's ``value``, times the number of trades that a row of ``rows`` stands for."""
+    return value * F.col(COPIES) if COPIES in rows.columns else value
 
 
 def units_of(action: str) -> Column:

@@ -5,112 +5,106 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.catalog.products import flat_products
+from cellarbook.desk import Desk
 from cellarbook.prices import quotes, upsert
-from cellarbook.sources.archive import Archive
 from cellarbook.sources.replay import split_deliveries
-from cellarbook.sources.store import Store, save_temporary
+from cellarbook.sources.store import Store, save_table
 from cellarbook.trades import audit, enrichment, incremental, orders, valuation
 
 
 def executed_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Read action, SKU and signed quantity from the orders, and keep those that a transaction confirms."""
-    return orders.executed_trades(Archive(spark, folder).messages)
+    return orders.executed_trades(Desk(spark, folder).messages)
 
 
-def parsed_orders(spark: SparkSession, folder: str) -> DataFrame:
+def parsed_orders(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Show for every order whether it is unreadable, unconfirmed or confirmed; quarantine the first kind."""
-    messages = Archive(spark, folder).messages
+    messages = Desk(spark, folder).messages
     unreadable = orders.decoded_orders(messages).where(F.col("quantity").isNull())
-    save_temporary("unreadable_orders", unreadable.select(*messages.columns))
+    save_table("unreadable_orders", unreadable.select(*messages.columns), output)
     return orders.order_statuses(messages)
 
 
 def deduplicated_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce resent orders and repeated confirmations to one trade per trace."""
-    return orders.one_trade_per_trace(Archive(spark, folder).messages)
+    return orders.one_trade_per_trace(Desk(spark, folder).messages)
 
 
 def priced_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Value each trade at its SKU's latest quote at or before the trade time."""
-    archive = Archive(spark, folder)
-    return valuation.with_market_price(orders.trades(archive.messages), quotes.typed_quotes(archive.market_prices))
+    desk = Desk(spark, folder)
+    return valuation.with_market_price(desk.trades, desk.quotes)
 
 
-def enriched_trades(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_trades(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Build the fact table of trades with product data, price, value and calendar fields, and export it."""
-    with Store.temporary(spark, "enriched_trades").transaction() as transaction:
-        return enrichment.save_fact_table(transaction, archived_facts(Archive(spark, folder)))
-
-
-def archived_facts(archive: Archive) -> DataFrame:
-    """The fact table of the archived messages, catalog and daily prices."""
-    return enrichment.fact_table(
-        archive.messages, flat_products(archive.products), quotes.typed_quotes(archive.market_prices)
-    )
+    with Store(spark, output).transaction() as transaction:
+        return enrichment.save_fact_table(transaction, Desk(spark, folder).fact_table())
 
 
 def incremental_trade_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load messages and quotes in order of arrival, keeping a stored table of valued trades current."""
-    archive, store = Archive(spark, folder), Store.temporary(spark, "trade_load")
-    for number, (messages, prices) in enumerate(split_deliveries([archive.messages, archive.market_prices])):
+    desk, store = Desk(spark, folder), Store(spark)
+    for number, (messages, prices) in enumerate(split_deliveries([desk.messages, desk.market_prices])):
         incremental.load_trades(store, f"delivery-{number}", messages, quotes.typed_quotes(prices))
     return incremental.stored_trades(store)
 
 
 def late_quote_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """List the trades whose price changes once corrections and back-dated quotes are merged in."""
-    archive = Archive(spark, folder)
-    corrected = upsert.corrected_quotes(archive.market_prices, archive.late_prices)
-    return valuation.restatements(
-        orders.trades(archive.messages), quotes.typed_quotes(archive.market_prices), corrected
-    )
+    desk = Desk(spark, folder)
+    corrected = upsert.corrected_quotes(desk.market_prices, desk.late_prices)
+    return valuation.restatements(desk.trades, desk.quotes, corrected)
 
 
 def trades_priced_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """Value each trade from the quotes that had arrived by then, to audit hindsight in the valuation."""
-    archive = Archive(spark, folder)
-    return valuation.with_known_price(orders.trades(archive.messages), quotes.typed_quotes(archive.market_prices))
+    desk = Desk(spark, folder)
+    return valuation.with_known_price(desk.trades, desk.quotes)
 
 
 def nearest_quote(spark: SparkSession, folder: str) -> DataFrame:
     """Value each trade at the closest usable quote within a week on either side."""
-    archive = Archive(spark, folder)
-    return valuation.with_nearest_price(orders.trades(archive.messages), quotes.clean_quotes(archive.market_prices))
+    desk = Desk(spark, folder)
+    return valuation.with_nearest_price(desk.trades, desk.clean_quotes)
 
 
 def trade_price_range(spark: SparkSession, folder: str) -> DataFrame:
     """Give each trade the range and mean of the quotes in the 24 hours before it."""
-    archive = Archive(spark, folder)
-    return valuation.with_price_range(orders.trades(archive.messages), quotes.clean_quotes(archive.market_prices))
+    desk = Desk(spark, folder)
+    return valuation.with_price_range(desk.trades, desk.clean_quotes)
 
 
 def daily_order_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Count per day the orders that survive reading, confirmation, the catalog lookup and pricing."""
-    archive = Archive(spark, folder)
-    return audit.order_funnel(
-        archive.messages, flat_products(archive.products), quotes.typed_quotes(archive.market_prices)
-    )
+    desk = Desk(spark, folder)
+    return audit.order_funnel(desk.messages, desk.catalog, desk.quotes)
 
 
 def amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the amount logged on each confirmation with the market value that is booked."""
-    archive = Archive(spark, folder)
-    return audit.reconcile_amounts(archive.messages, quotes.typed_quotes(archive.market_prices))
+    desk = Desk(spark, folder)
+    return audit.reconcile_amounts(desk.messages, desk.quotes)
 
 
 def price_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Show per quarter how much trading is unpriced or valued at stale quotes."""
-    archive = Archive(spark, folder)
-    trades = orders.counted_trades(archive.messages).drop("trace_id", "action")
-    return audit.price_coverage(valuation.with_market_price(trades, quotes.typed_quotes(archive.market_prices)))
+    desk = Desk(spark, folder)
+    trades = desk.counted_trades.drop("trace_id", "action")
+    return audit.price_coverage(valuation.with_market_price(trades, desk.quotes))
+
+
+def trade_markouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure per SKU and quarter how well trades were timed, against the price a week later."""
+    desk = Desk(spark, folder)
+    return audit.markouts(desk.counted_trades.drop("trace_id", "action"), quotes.usable_events(desk.market_prices))
 
 
 def approx_trade_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the median and upper percentiles of trade value per quarter and action."""
-    archive = Archive(spark, folder)
-    trades = orders.trades(archive.messages).drop("trace_id")
-    return audit.value_quantiles(valuation.with_market_price(trades, quotes.typed_quotes(archive.market_prices)))
+    desk = Desk(spark, folder)
+    trades = desk.trades.drop("trace_id")
+    return audit.value_quantiles(valuation.with_market_price(trades, desk.quotes))
 
 
 def trade_audit_sample(spark: SparkSession, folder: str) -> DataFrame:

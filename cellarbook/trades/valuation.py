@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.times import day_of
 from cellarbook.operators.asof import asof_join, scan_events
+from cellarbook.operators.combining import stack
 from cellarbook.operators.joins import MAX_BROADCAST_KEYS
 from cellarbook.operators.series import running_max, running_min, running_sum
 from cellarbook.prices.quotes import quote_events
@@ -58,11 +59,9 @@ def events_for(trades: DataFrame, events: DataFrame) -> DataFrame:
 def with_known_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Price each trade from the quotes that had arrived by then, and tell if hindsight changes the price."""
     events = quote_events(quotes, "received_at")
-    known = events.select(
-        "sku", F.greatest("timestamp", "received_at").alias("timestamp"), F.col("quote").alias("known")
-    )
-    both = events.drop("received_at").unionByName(known, allowMissingColumns=True)
-    return with_quote(trades, both).select(
+    known_from = F.greatest("timestamp", "received_at")
+    known = events.select("sku", known_from.alias("timestamp"), F.col("quote").alias("known"))
+    return with_quote(trades, stack(events.drop("received_at"), known)).select(
         *trades.columns,
         F.col("known.price_time").alias("known_price_time"),
         F.col("known.market_price").alias("known_price"),
@@ -73,21 +72,19 @@ def with_known_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def restatements(trades: DataFrame, old_quotes: DataFrame, new_quotes: DataFrame) -> DataFrame:
     """The trades whose price differs between two sets of quotes, with both valuations."""
-    old, new = (
-        quote_events(quotes).withColumnRenamed("quote", side)
-        for side, quotes in [("old", old_quotes), ("new", new_quotes)]
-    )
-    changed = with_quote(trades, old.unionByName(new, allowMissingColumns=True)).where(_prices_differ("old", "new"))
-    for side in ("old", "new"):
+
+    def valuation(side: str) -> list[Column]:
         price = F.col(f"{side}.market_price")
-        changed = changed.withColumns(
-            {
-                f"{side}_price_time": F.col(f"{side}.price_time"),
-                f"{side}_price": price,
-                f"{side}_value": F.col("quantity") * price,
-            }
-        )
-    return changed.drop("old", "new")
+        return [
+            F.col(f"{side}.price_time").alias(f"{side}_price_time"),
+            price.alias(f"{side}_price"),
+            (F.col("quantity") * price).alias(f"{side}_value"),
+        ]
+
+    old = quote_events(old_quotes).withColumnRenamed("quote", "old")
+    new = quote_events(new_quotes).withColumnRenamed("quote", "new")
+    changed = with_quote(trades, stack(old, new)).where(_prices_differ("old", "new"))
+    return changed.select(*trades.columns, *valuation("old"), *valuation("new"))
 
 
 def _prices_differ(quote: str, other: str) -> Column:
@@ -97,11 +94,8 @@ def _prices_differ(quote: str, other: str) -> Column:
 def with_nearest_price(trades: DataFrame, clean: DataFrame, tolerance: timedelta = timedelta(hours=168)) -> DataFrame:
     """Value each trade at the closest clean quote on either side within ``tolerance``; the earlier wins ties."""
     time = F.col("timestamp")
-    events = clean.select(
-        "sku",
-        F.col("price_time").alias("timestamp"),
-        F.struct("price_time", F.col("price").alias("market_price")).alias("quote"),
-    )
+    quote = F.struct("price_time", F.col("price").alias("market_price"))
+    events = clean.select("sku", F.col("price_time").alias("timestamp"), quote.alias("quote"))
     scanned = scan_events(
         trades, events, ["sku"], "timestamp", before=running_max("quote"), after=running_min("quote", backward=True)
     )
@@ -136,9 +130,7 @@ def with_price_range(trades: DataFrame, clean: DataFrame) -> DataFrame:
         totals[f"{side}_low"] = running_min(side, backward=backward)
         totals[f"{side}_high"] = running_max(side, backward=backward)
     dated = trades.withColumn("day", day_of(F.col("timestamp")))
-    scanned = scan_events(
-        dated, today.unionByName(yesterday, allowMissingColumns=True), ["sku", "day"], "timestamp", **totals
-    )
+    scanned = scan_events(dated, stack(today, yesterday), ["sku", "day"], "timestamp", **totals)
     count = F.col("today_count") + F.col("yesterday_count")
     return scanned.rows.select(
         *trades.columns,

@@ -203,7 +203,7 @@ def test_archive_jobs_from_the_command_line(spark, odd_archive, tmp_path, comman
     assert command("list") == 0
     assert "Detect outages" in capsys.readouterr().out
     assert command("run", "log_silences", "--archive", odd_archive, "--output", str(tmp_path), "--format", "csv") == 0
-    assert lines_of(Store(spark, str(tmp_path)), "log_silences")[0] == "silent_from,silent_until,seconds"
+    assert lines_of(Store(spark, str(tmp_path)), "log_silences_result")[0] == "silent_from,silent_until,seconds"
 
 
 def test_the_sentence_spells_large_sums_out(spark):

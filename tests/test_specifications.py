@@ -21,6 +21,7 @@ SPECIFICATIONS = {
     "stream_hourly_order_flow": "hourly_order_flow",
     "stream_order_bursts": "order_bursts",
     "stream_overdue_orders": "overdue_orders",
+    "stream_feed_lag": "hourly_feed_lag",
     "stream_inventory": "current_inventory",
     "stream_brand_revenue": "quarterly_brand_revenue",
     "final_clean_dataset": "saved_clean_dataset",
