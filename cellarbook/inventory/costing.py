@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.numbers import is_positive_finite
 from cellarbook.functions.times import month_start, quarter_label
 from cellarbook.operators.asof import scan_events
-from cellarbook.operators.joins import splittable_join
+from cellarbook.operators.joins import broadcast_if_small, splittable_join
 from cellarbook.operators.series import SLICE, Series, running_max, running_sum
 from cellarbook.prices.quotes import quote_events
 from cellarbook.session import materialize
@@ -59,7 +59,7 @@ def fifo_profit(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         return F.sum(F.greatest(overlap, F.lit(0)) * F.col("price"))
 
     return (
-        splittable_join(steps.drop("quarter"), ranges, ["sku"])
+        splittable_join(steps.drop("quarter"), broadcast_if_small(ranges), ["sku"])
         .groupBy("sku", "quarter", (last - first).alias("matched_units"))
         .agg(realized("sold").alias("proceeds"), realized("bought").alias("cost"))
         .withColumn("profit", F.col("proceeds") - F.col("cost"))

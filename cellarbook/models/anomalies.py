@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.numbers import is_positive_finite, parse_amount
 from cellarbook.functions.times import seconds_between
 from cellarbook.gateway.traces import TYPE_COUNTS
-from cellarbook.operators.joins import splittable_join
+from cellarbook.operators.joins import broadcast_if_small, splittable_join
 from cellarbook.session import materialize
 from cellarbook.trades.orders import TRADE_COLUMNS, executed_trades, has_type
 from cellarbook.trades.valuation import with_market_price
@@ -62,7 +62,7 @@ def _binned(messages: DataFrame, quotes: DataFrame) -> DataFrame:
     trades = executed_trades(messages).select(*TRADE_COLUMNS, parse_amount(F.col("transaction_amount")).alias("logged"))
     trades = materialize(with_market_price(trades, quotes))
     lot = F.log2(F.abs("quantity") + 1.0)
-    usual_lots = trades.groupBy("sku").agg(F.avg(lot).alias("usual_lot"))
+    usual_lots = broadcast_if_small(trades.groupBy("sku").agg(F.avg(lot).alias("usual_lot")))
     digits = [F.least(F.count_if(has_type(message_type)), F.lit(_MOST_MESSAGES)) for message_type in TYPE_COUNTS]
     traces = messages.groupBy("trace_id").agg(
         sum(digit * 10**place for place, digit in enumerate(reversed(digits))).alias("sequence"),

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.operators.combining import stack
-from cellarbook.operators.joins import splittable_join
+from cellarbook.operators.combining import combine_by, stack
+from cellarbook.operators.joins import prune_history
 from cellarbook.operators.series import Running, Series, running_max, running_sum
-from cellarbook.session import materialize, materialize_measured
+from cellarbook.session import materialize_measured
 
 
 def scan_events(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, **totals: Running) -> Series:
@@ -42,46 +42,64 @@ def asof_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str
 def asof_join_as_known(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, known: str) -> DataFrame:
     """An as-of join on two clocks: an event counts if neither its ``time`` nor its ``known`` is later.
 
-    An event whose ``known`` is null has always been known.
-
-    The distinct ``known`` instants of the events are numbered, so that a row sees the events with a
-    number below its own. One number is below another if, at exactly one bit, it has 0 where the other
-    has 1 and the higher bits agree. That turns the second inequality into an equality, and one
-    ordinary as-of join answers it with a number of copies logarithmic in the count of instants.
+    An event whose ``known`` is null has always been known. One pass in order of ``known`` settles every
+    row that knows of no event after its own time. Only the others, which came late, need a second pass.
     """
     values = [name for name in events.columns if name not in (*keys, time, known)]
-    columns = rows.columns
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    dated, always_known = events.where(F.col(known).isNotNull()), events.where(F.col(known).isNull())
-    instants = (
-        dated.select(known, F.lit(1).alias("_number"))
-        .unionByName(rows.select(known, F.lit(0).alias("_number")))
-        .groupBy(known)
-        .agg(F.max("_number").alias("_number"))
-    )
-    numbered = Series.of(instants, [], [known]).running(_number=running_sum("_number")).rows
-    numbered, measured = materialize_measured(numbered, highest=F.max("_number"))
-    bits = max(1, (measured["highest"] or 0).bit_length())
-
-    number, trunk = F.col("_number"), F.lit(0).cast("long")
-    asking = splittable_join(rows, numbered, [known]).withColumn(
-        "_branch", F.explode(F.array_append(_branches(number, bits, digit=1), trunk))
-    )
-    offered = (
-        splittable_join(dated, numbered, [known])
-        .select(*keys, time, *values, F.explode(_branches(number - 1, bits, digit=0)).alias("_branch"))
-        .unionByName(always_known.select(*keys, time, *values, trunk.alias("_branch")))
+    merged = stack(rows.withColumn("_row", F.monotonically_increasing_id()), events.where(F.col(time).isNotNull()))
+    is_event, is_late = F.col("_row").isNull(), F.col("_is_late")
+    by_arrival = Series.of(merged, keys, [known]).running(
+        _number=running_sum((is_event & F.col(known).isNotNull()).cast("long")),
+        _newest=running_max(F.when(is_event, F.col(time))),
+        **{f"_best_{name}": running_max(name) for name in values},
     )
-    return (
-        asof_join(asking, offered, [*keys, "_branch"], time)
-        .groupBy("_row", *columns)
-        .agg(*(F.max(name).alias(name) for name in values))
-        .drop("_row")
+    all_count = F.col("_newest") <= F.col(time)
+    scanned, measured = materialize_measured(
+        by_arrival.rows.select(
+            *rows.columns,
+            *(F.when(is_event, F.col(name)).when(all_count, F.col(f"_best_{name}")).alias(name) for name in values),
+            F.coalesce(~is_event & ~all_count, F.lit(False)).alias("_is_late"),
+            "_row",
+            "_number",
+        ),
+        late=F.count_if(is_late),
+        highest=F.max("_number"),
     )
+    result = scanned.where(~is_event & ~is_late)
+    if measured["late"]:
+        late_rows = scanned.where(is_late).drop(*values)
+        numbered = scanned.where(is_event).select(*keys, time, *values, "_number")
+        result = stack(
+            result, _join_up_to_number(late_rows, measured["late"], numbered, keys, time, measured["highest"])
+        )
+    return result.select(*rows.columns, *values)
+
+
+def _join_up_to_number(
+    rows: DataFrame, count: int, events: DataFrame, keys: Sequence[str], time: str, highest: int
+) -> DataFrame:
+    """An as-of join in which each of ``count`` rows sees only the events whose ``_number`` is at most its own.
+
+    One number is below another if, at exactly one bit, it has 0 where the other has 1 and the higher bits
+    agree. That turns the inequality into an equality on such a branch, and one ordinary as-of join answers it
+    with logarithmically many copies. Events with the number 0 lie once on a trunk that every row sees.
+    """
+    values = [name for name in events.columns if name not in (*keys, time, "_number")]
+    number, trunk, bits = F.col("_number"), F.array(F.lit(0).cast("long")), max(1, highest.bit_length())
+
+    def on_branches(table: DataFrame, branches: Column) -> DataFrame:
+        return table.withColumn("_branch", F.explode(branches)).where(F.col("_branch").isNotNull()).drop("_number")
+
+    asking = on_branches(rows, F.concat(trunk, _branches(number, bits, digit=1)))
+    offered = on_branches(events, F.when(number == 0, trunk).otherwise(_branches(number - 1, bits, digit=0)))
+    branch = [*keys, "_branch"]
+    answers = asof_join(asking, prune_history(offered, asking, count * (bits + 1), branch), branch, time)
+    return combine_by(answers, [name for name in asking.columns if name != "_branch"], dict.fromkeys(values, F.max))
 
 
 def _branches(number: Column, bits: int, digit: int) -> Column:
-    """For each bit of ``number`` that equals ``digit``: the bits above it, behind a leading 1."""
+    """For each bit of ``number``: if it equals ``digit``, the bits above it behind a leading 1, else null."""
     marked = number + (1 << bits)
-    prefixes = [F.when(F.bit_get(marked, F.lit(bit)) == digit, F.shiftright(marked, bit + 1)) for bit in range(bits)]
-    return F.array_compact(F.array(*prefixes))
+    return F.array(
+        *(F.when(F.bit_get(marked, F.lit(bit)) == digit, F.shiftright(marked, bit + 1)) for bit in range(bits))
+    )

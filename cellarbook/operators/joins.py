@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarbook.operators.nested import column_named
+from cellarbook.session import materialize_measured
+
 # The most key hashes that are broadcast. Each takes eight bytes, however long its key.
 MAX_BROADCAST_KEYS = 1_000_000
+# The largest table that is broadcast, measured as JSON.
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,6 +31,17 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize one side of a join, and mark it for broadcast only if its measured size allows.
+
+    Spark cannot foresee that the result of an aggregate is small. By the time adaptive execution finds
+    out, the large side has already been shuffled.
+    """
+    row = F.struct(*map(column_named, table.columns))
+    table, measured = materialize_measured(table, size=F.sum(F.octet_length(F.to_json(row))))
+    return F.broadcast(table) if (measured["size"] or 0) <= max_bytes else table
+
+
 def prune_history(history: DataFrame, batch: DataFrame, batch_size: int, keys: Sequence[str]) -> DataFrame:
     """Drop rows of a large table that cannot match a small batch, before any of them is shuffled.
 

@@ -5,6 +5,9 @@ execution cannot split it. :class:`Series` cuts such keys into slices at sampled
 order. Windows run per slice, and each slice is then corrected by the total of the slices before it.
 Those totals take one row per slice, so ordinary keys pay for one shuffle and hot keys for little more.
 
+No cut can part rows that are equal in order, such as copies. But if there are many, a cut falls exactly on
+them. They all have the same totals, so they take them from that one row and are spread over the tasks.
+
 The sample decides only where the cuts lie. Results are exact wherever they fall.
 """
 
@@ -13,14 +16,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby, pairwise
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cellarbook.operators.columns import with_column_once
-from cellarbook.operators.joins import splittable_join
 from cellarbook.session import materialize_measured
 
 # Session setting: slices are not made smaller than this many rows.
@@ -30,8 +32,10 @@ SLICES_PER_SHUFFLE_PARTITION = 8
 # Bounds the sample, the list of cuts and the broadcast of slice totals, whatever the input's size.
 MAX_SLICES = 16_384
 SAMPLE_ROWS_PER_SLICE = 20
+ROWS_PER_SALT = 20_000
 
 SLICE = "_slice"
+_SALT = "_salt"
 _ONLY_KEY = "_only_key"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -50,12 +54,16 @@ class Running:
     backward: bool = False
     exclusive: bool = False
 
+    def overall(self) -> Column:
+        """The aggregate over a whole group."""
+        return self.aggregate(self.value)
+
     def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
         """The aggregate as a window function."""
         window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.backward else F.asc, order))
         if self.exclusive:
-            return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-        return self.aggregate(self.value).over(window.rangeBetween(Window.unboundedPreceding, 0))
+            return self.overall().over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return self.overall().over(window.rangeBetween(Window.unboundedPreceding, 0))
 
 
 def running_sum(value: Column | str, *, backward: bool = False, exclusive: bool = False) -> Running:
@@ -78,15 +86,16 @@ class Series:
     """Rows grouped by ``keys``, ordered by ``order`` and cut into slices of bounded size.
 
     Build one with :meth:`of`, chain steps on it and take :attr:`rows`. All steps share one shuffle.
+
     In :attr:`sliced`, the column ``SLICE`` is 0 for a key that is not cut. The slices of hot keys have
-    numbers of their own, which rise with the order.
+    numbers of their own, which rise with the order: odd for the rows exactly on a cut, even for those
+    between two cuts.
     """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     has_hot_key: bool
-    has_crowded_tie: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
@@ -94,25 +103,21 @@ class Series:
         if not keys:
             rows, keys = rows.withColumn(_ONLY_KEY, F.lit(True)), [_ONLY_KEY]
         rows, measured = materialize_measured(rows)
-        marks = _quantiles(rows.select(*keys, *order), measured["count"])
-        starts = _slice_starts(marks, keys)
-        return cls(
-            _with_slice(rows, keys, order, starts) if starts else rows.withColumn(SLICE, F.lit(0)),
-            tuple(keys),
-            tuple(order),
-            has_hot_key=bool(starts),
-            has_crowded_tie=any(before == mark for before, mark in pairwise(marks)),
-        )
+        cuts = _cuts(_quantiles(rows.select(*keys, *order), measured["count"]), keys)
+        sliced = _with_slice(rows, keys, order, cuts) if cuts else rows.withColumn(SLICE, F.lit(0))
+        # Materialized rows keep their order, so a task that is run again deals them out the same way.
+        salt = F.when(_is_on_cut(), F.floor(F.monotonically_increasing_id() / ROWS_PER_SALT))
+        return cls(sliced.withColumn(_SALT, salt), tuple(keys), tuple(order), has_hot_key=bool(cuts))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(_ONLY_KEY, SLICE)
+        return self.sliced.drop(_ONLY_KEY, SLICE, _SALT)
 
     @property
     def slice_columns(self) -> list[str]:
         """The columns of :attr:`sliced` by which its windows are partitioned."""
-        return [*self.keys, SLICE]
+        return [*self.keys, SLICE, _SALT]
 
     def with_columns(self, **columns: Column) -> Series:
         """Add or replace columns other than the keys and the order."""
@@ -124,35 +129,36 @@ class Series:
 
     def running(self, **totals: Running) -> Series:
         """Add or replace one column for each running total."""
-        if self.has_crowded_tie:
-            return self._running_per_tie(totals)
         within = {f"_within_{name}": total.over(self.slice_columns, self.order) for name, total in totals.items()}
         rows = self.sliced.withColumns(within)
         results = {name: F.col(f"_within_{name}") for name in totals}
         if self.has_hot_key:
             rows = rows.join(F.broadcast(self._carried(totals)), F.col(SLICE) == F.col("_carried_to"), "left")
-            results = {name: totals[name].combine(own, F.col(f"_carried.{name}")) for name, own in results.items()}
+            results = {
+                name: totals[name].combine(F.when(~_is_on_cut(), own), F.col(f"_carried.{name}"))
+                for name, own in results.items()
+            }
         return replace(self, sliced=rows.withColumns(results).drop("_carried_to", "_carried", *within))
 
     def _carried(self, totals: dict[str, Running]) -> DataFrame:
-        """What each slice of a hot key takes over from the others: one row per slice."""
-        per_slice = _aggregate(self.sliced.where(F.col(SLICE) > 0), self.slice_columns, totals)
-        carried = [
-            replace(total, value=name, exclusive=True).over(self.keys, [SLICE]).alias(name)
-            for name, total in totals.items()
-        ]
-        return per_slice.select(F.col(SLICE).alias("_carried_to"), F.struct(*carried).alias("_carried"))
+        """One row per slice of a hot key: the total of the slices before it, and on a cut its own as well."""
+        per_slice = (
+            self.sliced.where(F.col(SLICE) > 0)
+            .groupBy(*self.keys, SLICE)
+            .agg(*(total.overall().alias(name) for name, total in totals.items()))
+        )
+
+        def carried(name: str, total: Running) -> Column:
+            on_cut = replace(total, value=name).over(self.keys, [SLICE])
+            between_cuts = replace(total, value=name, exclusive=True).over(self.keys, [SLICE])
+            return F.when(_is_on_cut(), on_cut).otherwise(between_cuts).alias(name)
 
-    def _running_per_tie(self, totals: dict[str, Running]) -> Series:
-        """No cut can part rows that are equal in order, so total each tie once and join it back."""
-        tie = [*self.slice_columns, *self.order]
-        ties = replace(self, sliced=_aggregate(self.sliced, tie, totals), has_crowded_tie=False)
-        ties = ties.running(**{name: replace(total, value=name) for name, total in totals.items()})
-        return replace(self, sliced=splittable_join(self.sliced.drop(*totals), ties.sliced, tie))
+        columns = F.struct(*(carried(name, total) for name, total in totals.items()))
+        return per_slice.select(F.col(SLICE).alias("_carried_to"), columns.alias("_carried"))
 
 
-def _aggregate(rows: DataFrame, groups: Sequence[str], totals: dict[str, Running]) -> DataFrame:
-    return rows.groupBy(*groups).agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+def _is_on_cut() -> Column:
+    return F.col(SLICE).bitwiseAND(1) == 1
 
 
 def _quantiles(points: DataFrame, count: int) -> list[dict]:
@@ -171,26 +177,28 @@ def _quantiles(points: DataFrame, count: int) -> list[dict]:
     return json.loads(sample.agg(F.to_json(marks, _JSON_OPTIONS)).first()[0])
 
 
-def _slice_starts(marks: list[dict], keys: Sequence[str]) -> list[dict]:
-    """Where slices start. A key is hot if it reaches from one quantile to the next.
+def _cuts(marks: list[dict], keys: Sequence[str]) -> list[dict]:
+    """Where hot keys are cut. A key is hot if it reaches from one quantile to the next.
 
-    Its first slice starts at the bare key, whose missing order values sort before all others.
+    Its first cut is the bare key, whose missing order values sort before all others.
     """
-    starts = []
+    cuts = []
     for key, group in groupby(marks, lambda mark: {name: mark.get(name) for name in keys}):
-        _, *cuts = group
-        if cuts:
-            starts += [key, *cuts]
-    return starts
+        _, *further = group
+        if further:
+            cuts += [key, *further]
+    return cuts
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], starts: list[dict]) -> DataFrame:
-    """Find each row's slice by binary search, unrolled so that Spark can compile it."""
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[dict]) -> DataFrame:
+    """Find each row's slice by binary search among the cuts, unrolled so that Spark can compile it."""
     point, passed = F.struct(*keys, *order), F.col(SLICE)
-    bounds = F.from_json(F.lit(json.dumps(starts)), ArrayType(rows.select(*keys, *order).schema), _JSON_OPTIONS)
+    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(*keys, *order).schema), _JSON_OPTIONS)
     rows = rows.withColumn(SLICE, F.lit(0))
-    for stride in (1 << bit for bit in reversed(range(len(starts).bit_length()))):
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
         reaches = F.get(bounds, passed + (stride - 1)) <= point
         rows = rows.withColumn(SLICE, passed + F.when(reaches, stride).otherwise(0))
-    is_own_key = F.struct(*(F.get(bounds, passed - 1)[key].alias(key) for key in keys)) == F.struct(*keys)
-    return with_column_once(rows, SLICE, F.when(is_own_key, passed).otherwise(0))
+    last_cut = F.get(bounds, passed - 1)
+    is_own_key = F.struct(*(last_cut[key].alias(key) for key in keys)) == F.struct(*keys)
+    number = F.when(last_cut == point, 2 * passed - 1).when(is_own_key, 2 * passed).otherwise(0)
+    return with_column_once(rows, SLICE, number)

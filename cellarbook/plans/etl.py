@@ -17,6 +17,7 @@ from cellarbook.logs.files import numbered_files, read_log_folder
 from cellarbook.logs.lines import MERGED_LOG
 from cellarbook.logs.parsing import parse_log
 from cellarbook.operators.combining import stack
+from cellarbook.operators.joins import broadcast_if_small
 from cellarbook.prices.quotes import MARKET_DATA, save_market_data
 from cellarbook.sales import brands, regions
 from cellarbook.session import materialize, side_by_side
@@ -77,7 +78,7 @@ def run_etl(spark: SparkSession, inputs: InputFolders, output: str, options: Etl
     """
     catalog, price_files, log_files = side_by_side(
         spark,
-        lambda: read_catalog(spark, inputs.catalog, all_attributes=options.all_attributes),
+        lambda: broadcast_if_small(read_catalog(spark, inputs.catalog, all_attributes=options.all_attributes)),
         lambda: read_price_files(spark, inputs.prices),
         lambda: read_log_folder(spark, inputs.logs),
     )

@@ -63,7 +63,8 @@ def _matrix_cells(skus: DataFrame, tile: int) -> DataFrame:
     columns = banded.toDF("brand_id", "band_b", "band_a", "sku_b", "returns_b")
     # An explicit partition count keeps the tiles apart: their input is small, but their output is not.
     partitions = int(skus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *_TILE).join(columns, list(_TILE)).where(F.col("sku_a") < F.col("sku_b"))
+    cells = rows.repartition(partitions, *_TILE).join(columns.repartition(partitions, *_TILE), list(_TILE))
+    return cells.where(F.col("sku_a") < F.col("sku_b"))
 
 
 def category_index(clean: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import is_positive_finite, sum_or_zero
 from cellarbook.functions.text import labels_where
-from cellarbook.operators.joins import splittable_join
+from cellarbook.operators.joins import broadcast_if_small, splittable_join
 from cellarbook.operators.series import Series, running_sum
 
 # Quotes per window partition when neighbours are looked up.
@@ -33,25 +33,24 @@ def flawed_rows(rows: DataFrame) -> DataFrame:
 
 def file_report(rows: DataFrame) -> DataFrame:
     """Count per file the flawed rows, and the sound rows that are repeats or contradict any other."""
-    distinct = rows.where(_is_sound()).groupBy("file_name", "quote_id", "sku", "timestamp", "price_usd").count()
     contested = (
-        distinct.groupBy("sku", "timestamp")
+        rows.where(_is_sound())
+        .groupBy("sku", "timestamp")
         .agg((F.min("price_usd") < F.max("price_usd")).alias("is_contested"))
         .where("is_contested")
     )
-    sound = (
-        splittable_join(distinct, contested, ["sku", "timestamp"], "left")
+    distinct, count = rows.groupBy("file_name", "quote_id", "sku", "timestamp", "price_usd").count(), F.col("count")
+    counts = {
+        "n_rows": count,
+        **{f"n_{flaw}": F.when(condition, count) for flaw, condition in _flaws().items()},
+        "n_repeats": F.when(_is_sound(), count - 1),
+        "n_conflicts": F.when(_is_sound() & F.col("is_contested"), count),
+    }
+    return (
+        splittable_join(distinct, broadcast_if_small(contested), ["sku", "timestamp"], "left")
         .groupBy("file_name")
-        .agg(
-            F.sum(F.col("count") - 1).alias("n_repeats"),
-            sum_or_zero(F.when(F.col("is_contested"), F.col("count"))).alias("n_conflicts"),
-        )
-    )
-    totals = rows.groupBy("file_name").agg(
-        F.count("*").alias("n_rows"),
-        *(F.count_if(condition).alias(f"n_{flaw}") for flaw, condition in _flaws().items()),
+        .agg(*(sum_or_zero(counted).alias(name) for name, counted in counts.items()))
     )
-    return totals.join(sound, "file_name", "left").fillna(0, ["n_repeats", "n_conflicts"])
 
 
 def spikes(

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.times import epoch_seconds, period_number
-from cellarbook.operators.joins import splittable_join
-from cellarbook.operators.series import Series, running_max, running_min, running_sum
+from cellarbook.operators.joins import broadcast_if_small, splittable_join
+from cellarbook.operators.series import Running, Series, running_max, running_min, running_sum
 
 # Weights double with every half-life, so they start again after this many: 2 ** 512 fits a double.
 _HALF_LIVES_PER_ERA = 512
@@ -32,14 +32,8 @@ def smoothed(clean: DataFrame, half_life: timedelta = timedelta(hours=168)) -> D
         "low": running_min(price),
         "high": running_max(price),
     }
-    eras = series.rows.groupBy("sku", "era").agg(
-        *(total.aggregate(total.value).alias(name) for name, total in totals.items())
-    )
-    before = Window.partitionBy("sku").orderBy("era").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_eras = eras.select("sku", "era", F.collect_list(F.struct("era", *totals)).over(before).alias("earlier"))
-    rows = splittable_join(
-        series.running(**totals).rows, earlier_eras.where(F.size("earlier") > 0), ["sku", "era"], "left"
-    )
+    earlier = broadcast_if_small(_earlier_eras(series.rows, totals))
+    rows = splittable_join(series.running(**totals).rows, earlier, ["sku", "era"], "left")
 
     def whole_history(name: str) -> Column:
         def add(total: Column, past: Column) -> Column:
@@ -53,6 +47,14 @@ def smoothed(clean: DataFrame, half_life: timedelta = timedelta(hours=168)) -> D
     return rows.select("sku", time, price, F.greatest(low, F.least(high, mean)).alias("smoothed_price"))
 
 
+def _earlier_eras(quotes: DataFrame, totals: dict[str, Running]) -> DataFrame:
+    """For each era of a SKU but its first: the ``totals`` of each ``earlier`` one."""
+    eras = quotes.groupBy("sku", "era").agg(*(total.overall().alias(name) for name, total in totals.items()))
+    before = Window.partitionBy("sku").orderBy("era").rowsBetween(Window.unboundedPreceding, -1)
+    listed = eras.select("sku", "era", F.collect_list(F.struct("era", *totals)).over(before).alias("earlier"))
+    return listed.where(F.size("earlier") > 0)
+
+
 def rolling_volatility(bars: DataFrame, days: int = 30) -> DataFrame:
     """The mean close and the standard deviation of log returns over each bar's last ``days`` calendar days."""
     window = Window.partitionBy("sku").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.times import epoch_seconds
 from cellarbook.operators.combining import stack
 from cellarbook.session import scratch_folder
 from cellarbook.sources import executor_io
@@ -55,25 +54,20 @@ def restore_price_files(tables: Mapping[str, DataFrame]) -> str:
     return folder.uri
 
 
-def delivery_number(
-    tables: Sequence[DataFrame], deliveries: int = DEFAULT_DELIVERIES, position: Column | None = None
-) -> Column:
-    """Assign rows to deliveries 0, 1, ... of similar size, cut at the same points in all ``tables``.
+def split_deliveries(
+    tables: Sequence[DataFrame], deliveries: int = DEFAULT_DELIVERIES, by: str = "received_at"
+) -> list[list[DataFrame]]:
+    """Cut all ``tables`` at the same rising values of the column ``by``, into deliveries of similar size.
 
-    Deliveries follow the numeric ``position``, by default the arrival time. Rows of equal position stay
-    together, so a delivery may be empty.
+    Returns each delivery's rows of every table. Equal values stay together, so a delivery may be empty.
     """
-    position = epoch_seconds(F.col("received_at")) if position is None else position
-    positions = stack(*(table.select(position.alias("position")) for table in tables))
+    values = stack(*(table.select(by) for table in tables))
     shares = [number / deliveries for number in range(deliveries)]
-    cuts = positions.agg(F.percentile_approx("position", shares, 100)).first()[0] or []
-    return sum(((position > cut).cast("int") for cut in cuts[1:]), F.lit(0))
-
-
-def split_deliveries(tables: Sequence[DataFrame], deliveries: int = DEFAULT_DELIVERIES) -> list[list[DataFrame]]:
-    """For each delivery in order of arrival, its rows of every table."""
-    number = delivery_number(tables, deliveries)
-    return [[table.where(number == delivery) for table in tables] for delivery in range(deliveries)]
+    quantiles = values.agg(F.percentile_approx(by, shares, 100).cast("array<string>")).first()[0] or []
+    cuts = [F.lit(quantile).cast(values.schema[by].dataType) for quantile in quantiles[1:]]
+    starts = [F.lit(True), *(F.col(by) > cut for cut in cuts)]
+    ends = [*(F.col(by) <= cut for cut in cuts), F.lit(True)]
+    return [[table.where(start & end) for table in tables] for start, end in zip(starts, ends)]
 
 
 def _run(rows: DataFrame, writer: executor_io.BatchFunction) -> None:

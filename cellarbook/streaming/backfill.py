@@ -8,29 +8,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cellarbook.logs.files import numbered_files
-from cellarbook.session import scratch_folder
-from cellarbook.sources.location import Location
-from cellarbook.sources.replay import DEFAULT_DELIVERIES, delivery_number, restore_text_files
+from cellarbook.sources.replay import DEFAULT_DELIVERIES, restore_text_files, split_deliveries
 from cellarbook.streaming.job import StreamJob
 
 
 def backfill(job: StreamJob, feeds: Mapping[str, DataFrame], deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
     """Deliver archive tables in order of arrival, each to the folder that is its key, and return the result."""
-    number = delivery_number(list(feeds.values()), deliveries)
-    staging = Location(job.spark, scratch_folder(job.spark, "deliveries"))
-    for index, (folder, rows) in enumerate(feeds.items()):
-        Location(job.spark, folder).make_folder()
-        as_sent = rows.withColumnRenamed("timestamp", "ts").withColumn("delivery", number)
-        as_sent.write.partitionBy("delivery").parquet((staging / str(index)).uri)
-
-    for delivery in range(deliveries):
-        for index, folder in enumerate(feeds):
-            files = staging / f"{index}/delivery={delivery}"
-            if files.exists():
-                files.move_to(Location(job.spark, f"{folder}/{delivery}"))
+    for number, tables in enumerate(split_deliveries(list(feeds.values()), deliveries)):
+        for folder, rows in zip(feeds, tables):
+            rows.withColumnRenamed("timestamp", "ts").write.parquet(f"{folder}/backfill-{number}")
         job.catch_up()
     job.finish()
     return job.result()
@@ -38,10 +26,8 @@ def backfill(job: StreamJob, feeds: Mapping[str, DataFrame], deliveries: int = D
 
 def backfill_log(job: StreamJob, files: DataFrame, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
     """Deliver archived log files in log order, and return the result."""
-    files = numbered_files(files)
-    number = delivery_number([files], deliveries, F.col("file_no"))
-    for delivery in range(deliveries):
-        restore_text_files(files.where(number == delivery), job.inbox)
+    for (rotated,) in split_deliveries([numbered_files(files)], deliveries, by="file_no"):
+        restore_text_files(rotated, job.inbox)
         job.catch_up()
     job.finish()
     return job.result()

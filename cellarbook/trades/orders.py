@@ -132,14 +132,16 @@ def order_statuses(messages: DataFrame) -> DataFrame:
 def one_trade_per_trace(messages: DataFrame) -> DataFrame:
     """The last order of each confirmed trace, and what pairing all its messages books instead."""
     last_order = F.max(F.struct("timestamp", "quantity", "sku", "action"))
+    # Absurd orders that were never confirmed may add up to more than 64 bits hold.
+    ordered = F.sum(F.col("quantity").cast("decimal(19, 0)"))
     per_trace = (
         readable_orders(messages)
         .groupBy("trace_id")
-        .agg(last_order.alias("last"), F.count("*").alias("n_orders"), F.sum("quantity").alias("ordered"))
+        .agg(last_order.alias("last"), F.count("*").alias("n_orders"), ordered.alias("ordered"))
     )
     return per_trace.join(confirmation_counts(messages), "trace_id").select(
         "trace_id",
         *(F.col("last")[name].alias(name) for name in ("timestamp", "action", "sku", "quantity")),
         (F.col("n_orders") * F.col(COPIES)).alias("n_booked"),
-        (F.col("ordered") * F.col(COPIES)).alias("booked_quantity"),
+        (F.col("ordered").cast("long") * F.col(COPIES)).alias("booked_quantity"),
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellarbook.operators.components import connected_components
 from cellarbook.operators.copies import repeat_rows
-from cellarbook.operators.joins import MAX_BROADCAST_KEYS, prune_history, splittable_join
+from cellarbook.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_small, prune_history, splittable_join
 from cellarbook.operators.nested import flatten
 from cellarbook.operators.ranking import first_rows, rank_all
 from cellarbook.operators.spelling import within_one_edit
@@ -36,6 +37,15 @@ def test_a_hot_key_is_split_between_two_aggregates(spark, configure, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("max_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, configure, capsys, max_bytes, strategy):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = splittable_join(spark.range(1000), broadcast_if_small(spark.range(100), max_bytes), ["id"])
+    joined.explain()
+    assert strategy in capsys.readouterr().out
+    assert joined.count() == 100
+
+
 def test_history_is_pruned_only_for_a_batch_that_may_be_broadcast(spark):
     history, batch = spark.range(100), spark.range(98, 103)
     assert_same_rows(prune_history(history, batch, 5, ["id"]), [(98,), (99,)])

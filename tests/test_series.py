@@ -39,7 +39,7 @@ def test_totals_in_both_directions_match_brute_force(spark, tiny_slices):
         least_after=running_min("value", backward=True, exclusive=True),
     )
     totals = [(sum, int.__le__), (max, int.__lt__), (min, int.__gt__)]
-    assert series.has_hot_key and not series.has_crowded_tie
+    assert series.has_hot_key
     assert_same_rows(result.rows, [(*row, *(total_of(kind, rows, row, sees) for kind, sees in totals)) for row in rows])
 
 
@@ -47,7 +47,7 @@ def test_a_third_of_all_rows_at_one_instant(spark, tiny_slices):
     rows = random_rows([50] * 200 + [None] * 60 + list(range(100)))
     series = Series.of(table(spark, SCHEMA, rows), ["key"], ["time"])
     result = series.running(so_far=running_sum("value"), rest=running_sum("value", backward=True))
-    assert series.has_crowded_tie
+    assert series.has_hot_key
     assert_same_rows(
         result.rows,
         [(*row, total_of(sum, rows, row, int.__le__), total_of(sum, rows, row, int.__ge__)) for row in rows],
@@ -72,6 +72,21 @@ def test_a_hot_key_is_spread_even_if_it_is_bunched_in_time(spark, tiny_slices):
     assert series.sliced.where((F.col("key") >= 0) & (F.col(SLICE) != 0)).isEmpty()
 
 
+def test_copies_of_one_row_are_spread(spark, tiny_slices):
+    time = F.when(F.col("id") % 3 == 0, 5).otherwise(F.col("id"))
+    series = Series.of(spark.range(0, 30_000, 1, 16).select(time.alias("time")), [], ["time"])
+    assert series.sliced.groupBy(*series.slice_columns).count().agg(F.max("count")).first()[0] < 30_000 / 20
+    counted = series.running(so_far=running_sum(F.lit(1))).rows
+    assert_same_rows(counted.where(F.col("time") == 5).groupBy("so_far").count(), [(10_004, 10_001)])
+
+
+def test_chained_steps_shuffle_the_rows_once(spark, tiny_slices, capsys):
+    series = Series.of(spark.range(1000), [], ["id"]).running(total=running_sum("id"))
+    series.running(rest=running_max("total", backward=True)).rows.explain()
+    main_branch = capsys.readouterr().out.partition("Scan ExistingRDD")[0]
+    assert (main_branch.count("Window"), main_branch.count("Exchange")) == (2, 1)
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_no_rows(spark, keys):
     assert Series.of(table(spark, SCHEMA, []), keys, ["time"]).running(total=running_sum("value")).rows.isEmpty()

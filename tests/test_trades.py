@@ -51,6 +51,12 @@ def test_totals_count_a_hot_traces_trades_without_listing_them(spark):
     )
 
 
+def test_absurd_unconfirmed_orders_do_not_stop_deduplication(spark):
+    absurd = [("never", None, "ORDER", f"sell X {2**63 - 1}")] * 2
+    reduced = orders.one_trade_per_trace(messages(spark, [*absurd, *trade("t", None, "buy X 2") * 2]))
+    assert_same_rows(reduced, [("t", None, "buy", "X", -2, 4, -8)])
+
+
 def test_the_latest_quote_stands_even_without_a_price(spark):
     days = {"before": "2024-01-01", "tie": "2024-01-02", "blank": "2024-06-01", "undated": None}
     trades = orders.trades(
