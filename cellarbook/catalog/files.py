@@ -1,15 +1,18 @@
-"""Catalog files: JSON arrays of nested products, parsed inside the JVM as variants."""
+"""Catalog files: JSON arrays of nested products.
+
+They are parsed with ``from_json`` and not as variants. Spark decodes a variant's text in the JVM's default
+charset, which garbles accents on machines without a UTF-8 locale.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructType
 
 from cellarbook.catalog.products import PRODUCT_COLUMNS, flat_products
 from cellarbook.errors import InputError
-from cellarbook.operators.combining import stack
-from cellarbook.operators.nested import PATH_SEPARATOR
+from cellarbook.operators.nested import with_leaf_types
 from cellarbook.session import materialize_measured
 from cellarbook.sources.archive import PRODUCT_SCHEMA
 from cellarbook.sources.text_files import read_text_files
@@ -17,9 +20,7 @@ from cellarbook.sources.text_files import read_text_files
 CATALOG_FILE_NAME = r"skus(?:_[0-9]+)?\.json"
 INVALID_FILES = "invalid_catalog_files"
 
-_END_MARK = "end of the catalog file"
-# The JSON type behind each type of variant. All others are numbers.
-_JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "BOOLEAN": "boolean", "STRING": "string", "VOID": "null"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_nested_catalog(spark: SparkSession, folder: str, *, all_attributes: bool = False) -> DataFrame:
@@ -35,10 +36,10 @@ def read_nested_catalog(spark: SparkSession, folder: str, *, all_attributes: boo
     if not measured["count"]:
         raise InputError(f"The folder {folder} holds no skus.json")
     if measured["malformed"] is not None:
-        raise InputError(f"The catalog {measured['malformed']} is not a JSON array of objects, or is over 128 MB")
+        raise InputError(f"The catalog {measured['malformed']} is not a JSON array of objects")
     products = files.select(F.explode("products").alias("product"))
     schema = _discover_schema(spark, folder) if all_attributes else StructType.fromDDL(PRODUCT_SCHEMA)
-    return products.select(F.col("product").try_cast(schema).alias("product")).select("product.*")
+    return products.select(_typed(F.col("product"), schema).alias("product")).select("product.*")
 
 
 def read_catalog(spark: SparkSession, folder: str, *, all_attributes: bool = False) -> DataFrame:
@@ -46,22 +47,15 @@ def read_catalog(spark: SparkSession, folder: str, *, all_attributes: bool = Fal
     return flat_products(read_nested_catalog(spark, folder, all_attributes=all_attributes))
 
 
-def _discover_schema(spark: SparkSession, folder: str) -> StructType:
-    return spark.read.json(folder, multiLine=True, pathGlobFilter="{skus.json,skus_[0-9]*.json}").schema
-
-
 def parse_files(files: DataFrame) -> DataFrame:
-    """Add ``products``, a file's elements. It is null unless all of ``content`` is an array of objects."""
+    """Add ``products``, the JSON text of each element. It is null unless all of ``content`` is an array of objects."""
     # The parser stops after the first complete value. A mark behind the content shows that it got there.
-    document = F.try_parse_json(F.concat(F.lit("["), "content", F.lit(f', "{_END_MARK}"]')))
-    elements = F.try_variant_get("document", "$[0]", "array<variant>")
-    is_whole = F.try_variant_get("document", "$[1]", "string") == _END_MARK
-    all_objects = F.forall(elements, lambda element: element.try_cast("struct<>").isNotNull())
-    return (
-        files.withColumn("document", document)
-        .withColumn("products", F.when(is_whole & all_objects, elements))
-        .drop("document")
-    )
+    marked = F.concat(F.lit("["), "content", F.lit(', [{"end_of_file": true}]]'))
+    outline = F.from_json(marked, "array<array<struct<end_of_file: boolean>>>", _STRICT_JSON)
+    is_whole = F.get(F.get("outline", 1), 0)["end_of_file"]
+    all_objects = F.forall(F.get("outline", 0), lambda element: element.isNotNull())
+    products = F.when(is_whole & all_objects, F.from_json("content", "array<string>"))
+    return files.withColumn("outline", outline).withColumn("products", products).drop("outline")
 
 
 def invalid_files(parsed: DataFrame) -> DataFrame:
@@ -75,52 +69,19 @@ def delivered_products(parsed: DataFrame, *keep: str) -> DataFrame:
     A value of the wrong type gives null for that field alone. Unknown keys are ignored.
     """
     elements = parsed.select("file_name", *keep, F.posexplode_outer("products").alias("index", "product"))
-    typed = elements.where(F.col("index").isNotNull()).select(
-        "file_name",
-        (F.col("index") + 1).alias("position"),
-        *keep,
-        F.col("product").try_cast(StructType.fromDDL(PRODUCT_SCHEMA)).alias("product"),
+    typed = elements.where(F.col("index").isNotNull()).withColumns(
+        {"position": F.col("index") + 1, "product": _typed(F.col("product"), StructType.fromDDL(PRODUCT_SCHEMA))}
     )
-    flat = flat_products(typed.select("file_name", "position", *keep, "product.*"))
-    return flat.select("file_name", "position", *keep, *PRODUCT_COLUMNS)
+    origin = ["file_name", "position", *keep]
+    return flat_products(typed.select(*origin, "product.*")).select(*origin, *PRODUCT_COLUMNS)
 
 
-def key_profile(parsed: DataFrame) -> DataFrame:
-    """One row per flattened path in the valid files: how often it occurs, as which types, since when."""
-    per_file = (
-        _leaves(parsed)
-        .groupBy("path", "file_name", "received_at", "json_type")
-        .agg(F.count("*").alias("n_values"))
-    )
-    return per_file.groupBy("path").agg(
-        F.sum("n_values").alias("n_values"),
-        F.sum(F.when(F.col("json_type") == "null", F.col("n_values")).otherwise(0)).alias("n_null"),
-        F.array_join(F.sort_array(F.collect_set("json_type")), ",").alias("json_types"),
-        F.count_distinct("file_name").alias("n_files"),
-        F.min("received_at").alias("first_received"),
-    )
+def _typed(product: Column, schema: StructType) -> Column:
+    """Parse one product. Numbers are read as text first, so that ``2001``, ``2001.0`` and ``"2001"`` agree."""
+    as_text = with_leaf_types(schema, {LongType(): StringType(), DoubleType(): StringType()})
+    as_decimals = with_leaf_types(schema, {LongType(): DecimalType(19, 0)})
+    return F.from_json(product, as_text).try_cast(as_decimals).try_cast(schema)
 
 
-def _leaves(parsed: DataFrame) -> DataFrame:
-    """Open the objects one level at a time, until none is left. Arrays are not entered."""
-    origin, value = ["file_name", "received_at"], F.col("value")
-    is_object = F.col("json_type") == "object"
-    objects = parsed.select(*origin, F.lit(None).alias("path"), F.explode_outer("products").alias("value"))
-    levels = []
-    while True:
-        members = (
-            objects.select(*origin, "path", F.explode(value.cast("map<string, variant>")))
-            .withColumns({"path": F.concat_ws(PATH_SEPARATOR, "path", "key"), "json_type": _json_type(value)})
-            .select(*origin, "path", "json_type", F.when(is_object, value).alias("value"))
-        )
-        level, measured = materialize_measured(members, objects=F.count_if(is_object))
-        levels.append(level.where(~is_object).drop("value"))
-        if not measured["objects"]:
-            return stack(*levels)
-        objects = level.where(is_object)
-
-
-def _json_type(value: Column) -> Column:
-    spark_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
-    json_types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return F.coalesce(F.try_element_at(json_types, spark_type), F.lit("number"))
+def _discover_schema(spark: SparkSession, folder: str) -> StructType:
+    return spark.read.json(folder, multiLine=True, pathGlobFilter="{skus.json,skus_[0-9]*.json}").schema

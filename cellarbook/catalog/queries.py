@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.catalog import files, history, quality, upsert
+from cellarbook.catalog import files, history, profile, quality, upsert
 from cellarbook.desk import Desk
 from cellarbook.operators.combining import stack
 from cellarbook.sources.replay import restore_catalog, restore_text_files, split_deliveries
@@ -29,7 +29,7 @@ def catalog_file_products(spark: SparkSession, folder: str, *, output: str | Non
 
 def catalog_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every path in the deliveries, to spot new attributes and changed types."""
-    return files.key_profile(files.parse_files(Desk(spark, folder).catalog_files))
+    return profile.key_profile(files.parse_files(Desk(spark, folder).catalog_files))
 
 
 def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,15 +31,15 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Materialize one side of a join, and mark it for broadcast only if its measured size allows.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Materialize one side of a join, and have it broadcast if its measured size allows, or else shuffled.
 
     Spark cannot foresee that the result of an aggregate is small. By the time adaptive execution finds
     out, the large side has already been shuffled.
     """
     row = F.struct(*map(column_named, table.columns))
     table, measured = materialize_measured(table, size=F.sum(F.octet_length(F.to_json(row))))
-    return F.broadcast(table) if (measured["size"] or 0) <= max_bytes else table
+    return F.broadcast(table) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else table.hint("merge")
 
 
 def prune_history(history: DataFrame, batch: DataFrame, batch_size: int, keys: Sequence[str]) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Flattening of nested structs."""
+"""Flattening and retyping of nested structs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 PATH_SEPARATOR = "_"
 
@@ -26,6 +26,13 @@ def flatten(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_leaf_types(schema: DataType, replacements: Mapping[DataType, DataType]) -> DataType:
+    """The same nested ``schema``, with some types of leaves replaced by others."""
+    if isinstance(schema, StructType):
+        return StructType([StructField(field.name, with_leaf_types(field.dataType, replacements)) for field in schema])
+    return replacements.get(schema, schema)
+
+
 def _leaves(value: Column, value_type: DataType, path: str) -> Iterator[Column]:
     if isinstance(value_type, StructType):
         for field in value_type:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.operators.joins import splittable_join
+from cellarbook.operators.joins import broadcast_if_small, splittable_join
 
 
 def within_one_edit(words: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def within_one_edit(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     matches = splittable_join(
         dictionary.select(entry, F.explode(offered).alias("form")),
-        words.select(word, F.explode(sought).alias("form")),
+        broadcast_if_small(words.select(word, F.explode(sought).alias("form"))),
         ["form"],
     )
     # Forms are hashes, so the distance is checked on the words themselves.

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -38,12 +39,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def default_to_cores(spark: SparkSession, setting: str) -> bool:
-    """Set a degree of parallelism to the number of cores, unless it has been chosen. Tell if it was set."""
-    if spark.conf.get(setting, None) is not None:
-        return False
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    return True
+def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> list[str]:
+    """Apply those ``settings`` for which the user has chosen no value, and return their names."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    return unchosen
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply :func:`set_defaults` for one block. Other threads see them too, so they may only affect speed."""
+    applied = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:

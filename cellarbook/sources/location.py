@@ -33,10 +33,6 @@ class Location:
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
-    def size(self) -> int:
-        """The bytes of all files at or below this location."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

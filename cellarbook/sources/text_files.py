@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.errors import InputError
-from cellarbook.session import materialize, materialize_measured
+from cellarbook.session import materialize, materialize_measured, temporary_defaults
 from cellarbook.sources.location import Location
 
 logger = logging.getLogger(__name__)
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PARTITION_BYTES = 64 * 2**20
+# By default Spark gives a task only a few dozen files, however small they are.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
 
 
 def list_folder(spark: SparkSession, folder: str, name_pattern: str) -> tuple[list[str], list[str]]:
@@ -41,7 +42,8 @@ def read_text_files(spark: SparkSession, folder: str, name_pattern: str) -> Data
     if ignored:
         logger.info("Ignoring %d files in %s: %s", len(ignored), folder, ", ".join(ignored))
     scan = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
-    files, count = decode_files(named_files(scan, name_pattern), Location(spark, folder).size())
+    with temporary_defaults(spark, SMALL_FILE_SETTINGS):
+        files, count = decode_files(named_files(scan, name_pattern))
     return files if count == len(names) else with_empty_files(files, names)
 
 
@@ -55,15 +57,10 @@ def named_files(scan: DataFrame, name_pattern: str) -> DataFrame:
     return scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content").where(has_name(name_pattern))
 
 
-def decode_files(files: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
-    """Materialize binary files as text, and count them. Invalid UTF-8 raises :class:`InputError`.
-
-    Spark gives a task only a few dozen files, however small they are. ``max_bytes``, an upper bound of
-    their total size, lets them be packed into partitions of a useful size instead.
-    """
-    partitions = max(files.sparkSession.sparkContext.defaultParallelism, max_bytes // _PARTITION_BYTES)
+def decode_files(files: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize binary files as text, and count them. Invalid UTF-8 raises :class:`InputError`."""
     texts, measured = materialize_measured(
-        files.coalesce(partitions).withColumn("content", F.col("content").cast("string")),
+        files.withColumn("content", F.col("content").cast("string")),
         invalid=F.min(F.when(~F.is_valid_utf8("content"), F.col("file_name"))),
     )
     if measured["invalid"] is not None:

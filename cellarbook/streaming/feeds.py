@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarbook.session import default_to_cores
+from cellarbook.session import set_defaults
 from cellarbook.sources.archive import MESSAGES_SCHEMA, PRICES_SCHEMA, with_timestamp
 from cellarbook.sources.text_files import BINARY_FILE_SCHEMA
 
@@ -25,7 +25,8 @@ def file_stream(spark: SparkSession, folder: str) -> DataFrame:
     By default Spark checks a batch's files with one task each, which for many small files takes far longer
     than reading them. This limits the session's listing tasks to its cores.
     """
-    default_to_cores(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    cores = spark.sparkContext.defaultParallelism
+    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
     return spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
 
 

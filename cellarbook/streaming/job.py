@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook.functions.times import EPOCH
-from cellarbook.session import default_to_cores, materialize_measured
+from cellarbook.session import materialize_measured, temporary_defaults
 from cellarbook.sources.store import Store, Transaction
 
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class StreamJob(ABC):
     """Follows the folder ``inbox`` and keeps its tables in the store at ``root``.
@@ -43,18 +41,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table, as of its last complete batch."""
 
+    def query_defaults(self) -> dict[str, str | int]:
+        """Settings that the query starts with, unless the session has chosen others."""
+        # Every shuffle partition has a state store to save in each batch, and Spark never merges small ones.
+        return {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query. The arguments are those of ``DataStreamWriter.trigger``."""
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         writer = writer.option("checkpointLocation", (self.store.root / "_checkpoint").uri)
-        # Every shuffle partition has a state store to save in each batch, and Spark never merges small ones.
-        # A query copies the session's settings as it starts, so its default can differ from the session's.
-        defaulted = default_to_cores(self.spark, _STATE_PARTITIONS)
-        try:
+        with temporary_defaults(self.spark, self.query_defaults()):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            if defaulted:
-                self.spark.conf.unset(_STATE_PARTITIONS)
 
     def catch_up(self) -> None:
         """Process all that has arrived, then stop. If nothing ever has, the tables are created empty."""

@@ -12,9 +12,8 @@ from cellarbook.logs import entries
 from cellarbook.logs.files import FILE_ORDER, LOG_FILE_NAME, file_texts
 from cellarbook.logs.parsing import REJECTED_ENTRIES
 from cellarbook.session import materialize_measured
-from cellarbook.sources.location import Location
 from cellarbook.sources.store import Transaction
-from cellarbook.sources.text_files import decode_files, list_folder, named_files, with_empty_files
+from cellarbook.sources.text_files import SMALL_FILE_SETTINGS, decode_files, list_folder, named_files, with_empty_files
 from cellarbook.streaming.feeds import file_stream
 from cellarbook.streaming.job import StreamJob
 
@@ -30,6 +29,9 @@ class LogRecords(StreamJob):
     :func:`cellarbook.logs.ingest.load_log_files`.
     """
 
+    def query_defaults(self) -> dict[str, str | int]:
+        return {**super().query_defaults(), **SMALL_FILE_SETTINGS}
+
     def stream(self) -> DataFrame:
         return named_files(file_stream(self.spark, self.inbox), LOG_FILE_NAME)
 
@@ -61,7 +63,7 @@ class LogRecords(StreamJob):
 
     def _whole_batch(self, transaction: Transaction, batch: DataFrame) -> DataFrame:
         """Decode a batch and check its order. Add the empty files up to its last, which Spark does not deliver."""
-        files, count = decode_files(batch, Location(self.spark, self.inbox).size())
+        files, count = decode_files(batch)
         if not count:
             return files
         place = F.struct(*FILE_ORDER)

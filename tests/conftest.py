@@ -19,7 +19,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
-        # A zone with daylight saving time, to show that no result depends on the session's zone.
+        # Awkward on purpose: no result may depend on the default charset or on the session's time zone.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.sql.session.timeZone": "America/New_York",
     }
     return build_session("local[*]", settings)

@@ -205,7 +205,7 @@ def _catalog_file(chance: random.Random, number: int) -> dict:
         extras = [
             {"id": None},
             {"attribute_json": {"year": "NV"}},
-            {"tags": [{"a": 1}]},
+            {"étiquettes": [{"a": 1}]},
             {"x": {"y": {"z": {"on": True}}, "e": {}}},
         ]
         product.update(chance.choice([{}, {"code": f"NEW-{chance.randrange(9)}"}, *extras]))

@@ -83,7 +83,7 @@ def test_only_a_whole_array_of_objects_is_valid(spark):
 
 def test_a_wrong_type_blanks_one_field_only(spark):
     attributes = {"year": "NV", "age": "3", "abv": 11.4}
-    content = json.dumps([{}, {"brand": "none", "code": " é", "attribute_json": attributes, "id": 7}])
+    content = json.dumps([{}, {"brand": "none", "code": " é", "attribute_json": attributes, "id": 7.0}])
     products = delivered_products(parse_files(files(spark, {"skus_1.json": content})))
     assert_same_rows(
         products.select("position", "id", "sku", "brand_id", "year", "age", "abv"),

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cellarbook.operators import joins
 from cellarbook.operators.components import connected_components
 from cellarbook.operators.copies import repeat_rows
 from cellarbook.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_small, prune_history, splittable_join
@@ -38,9 +39,9 @@ def test_a_hot_key_is_split_between_two_aggregates(spark, configure, capsys):
 
 
 @pytest.mark.parametrize(("max_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, configure, capsys, max_bytes, strategy):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    joined = splittable_join(spark.range(1000), broadcast_if_small(spark.range(100), max_bytes), ["id"])
+def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, monkeypatch, capsys, max_bytes, strategy):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    joined = splittable_join(spark.range(1000), broadcast_if_small(spark.range(100)), ["id"])
     joined.explain()
     assert strategy in capsys.readouterr().out
     assert joined.count() == 100

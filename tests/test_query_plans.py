@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cellarbook.jobs import all_jobs
+from cellarbook.operators import joins
 
 JOBS = all_jobs()
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -14,8 +15,9 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 @pytest.fixture
 def plans_of(spark, odd_archive, monkeypatch, capsys, configure):
-    """The plan of a job's result, and those of all that it materializes on the way."""
+    """The plan of a job's result, and those of all that it materializes, when nothing is small enough to broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     frame_type = type(spark.range(0))
     checkpoint = frame_type.checkpoint
 
