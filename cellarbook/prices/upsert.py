@@ -1,10 +1,15 @@
-"""Corrections: one current row per quote id, taken from its latest delivery."""
+"""Corrections: one current row per quote id, taken from its latest delivery.
+
+The stored table is divided by quarter of arrival. Corrections concern recent quotes, so a merge leaves
+most of it alone.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarbook.functions.times import quarter_label
 from cellarbook.operators.combining import combine_by, stack
 from cellarbook.prices.quotes import UNREADABLE_TIME, price_rows, quote_sku
 from cellarbook.sources.store import Store
@@ -24,8 +29,9 @@ def merge_prices(store: Store, load: str, prices: DataFrame, *, corrections: boo
     """
     if load in store.loads:
         return
+    quarter = quarter_label(F.col("latest.received_at"))
     with store.transaction(load) as transaction:
-        transaction.merge(QUOTES, _deliveries(prices, corrections), ["quote_id"], _COMBINE)
+        transaction.merge(QUOTES, _deliveries(prices, corrections), ["quote_id"], _COMBINE, quarter)
         transaction.append(UNMERGED_QUOTES, price_rows(prices).where(~_is_mergeable()).select(*_QUARANTINED))
 
 

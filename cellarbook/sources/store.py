@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from cellarbook.errors import InputError, StoreConflict
 from cellarbook.operators.combining import Aggregates, combine_by, stack
+from cellarbook.operators.joins import prune_history, splittable_join
 from cellarbook.session import materialize_measured, scratch_folder
 from cellarbook.sources.formats import PARQUET, read_files, write_files
 from cellarbook.sources.location import Location
@@ -176,18 +177,17 @@ class Transaction(Tables):
     ) -> None:
         """Upsert: leave one row per key, combining stored and new values with an aggregate per column.
 
-        With a ``partition`` that never changes for a key, only partitions with changes are read and
-        rewritten.
+        With a ``partition``, a scan of the keys finds the partitions that hold a changed row, and only those
+        are rewritten. A row may move to another partition.
         """
-        changes = changes.select(*keys, *combine)
-        if partition is None:
-            self.replace(table, combine_by(stack(self.read(table, like=changes), changes), keys, combine))
-            return
-        changes, measured = materialize_measured(changes, touched=F.collect_set(partition_label(partition)))
-        merged = combine_by(
-            stack(self.read(table, like=changes, partitions=measured["touched"]), changes), keys, combine
-        )
-        self.replace_partitions(table, merged, partition, measured["touched"])
+        changes, touched = changes.select(*keys, *combine), self.partitions(table)
+        if partition is not None and touched:
+            changes, measured = materialize_measured(changes)
+            stored = prune_history(self.read(table), changes, measured["count"], keys)
+            changed = splittable_join(stored, changes.select(*keys), keys, "left_semi")
+            touched = changed.agg(F.collect_set(partition_label(partition))).first()[0]
+        merged = combine_by(stack(self.read(table, like=changes, partitions=touched), changes), keys, combine)
+        self._write(table, merged, PARQUET, partition, touched)
 
     def wait(self) -> None:
         """Wait for all writes so far, and raise the error of any that failed."""

@@ -86,7 +86,7 @@ class FeedLag(StreamJob):
     """Report per hour of arrival and message type how far the feed lags behind the gateway's own clock.
 
     It shows when a backlog builds up, and how much lateness the other jobs have to allow. An hour is
-    appended once, when the watermark has passed it.
+    appended once, when the watermark has passed it; a message for such an hour, or one before 1970, is dropped.
     """
 
     watermark = "10 minutes"

@@ -1,20 +1,21 @@
 """Keep a stored table of valued trades current as late orders, confirmations and quotes arrive.
 
-Each stored trade keeps the quote that won. A late quote only has to beat that one, so stored trades
-are compared with the load's quotes alone, never with the whole history again. The table is divided
-by quarter, and a load rewrites only the quarters in which a trade is added or revalued.
+Each stored trade keeps the quote that won. A late quote only has to beat that one, so the stored trades
+within its reach are compared with the load's quotes, never with the whole history again. The table is
+divided by quarter, and a load rewrites only the quarters in which a trade is added or revalued.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.times import quarter_label
 from cellarbook.operators.combining import stack
 from cellarbook.operators.copies import repeat_rows
+from cellarbook.operators.joins import broadcast_if_small, splittable_join
 from cellarbook.prices.quotes import quote_events
-from cellarbook.session import materialize, materialize_measured
+from cellarbook.session import materialize, materialize_measured, side_by_side
 from cellarbook.sources.store import NO_PARTITION, Store, partition_label
 from cellarbook.trades.ledger import book_messages
 from cellarbook.trades.orders import COPIES
@@ -30,24 +31,47 @@ def load_trades(store: Store, load: str, messages: DataFrame, quotes: DataFrame)
         return []
     quarter = partition_label(quarter_label(F.col("timestamp")))
     with store.transaction(load) as transaction:
-        new_events, arrived = materialize_measured(quote_events(quotes), first_quarter=F.min(quarter))
+        (new_events, arrived), added = side_by_side(
+            store.spark,
+            lambda: materialize_measured(quote_events(quotes), first_quarter=F.min(quarter)),
+            lambda: materialize(book_messages(transaction, messages)),
+        )
         transaction.append(QUOTES, new_events)
-        added = materialize(book_messages(transaction, messages))
-        events = stack(new_events, events_for(added, store.read(QUOTES, like=new_events)))
+        old_events, spans = side_by_side(
+            store.spark,
+            lambda: events_for(added, store.read(QUOTES, like=new_events)),
+            lambda: broadcast_if_small(_quoted_spans(new_events)),
+        )
 
-        def stored(quarters: set[str]) -> DataFrame:
-            return store.read(TRADES, like=stack(added, new_events), partitions=quarters)
+        def stored(quarters: set[str], *, in_reach: bool) -> DataFrame:
+            trades = store.read(TRADES, like=stack(added, new_events), partitions=quarters)
+            return (
+                splittable_join(trades, spans, ["sku"], "left")
+                .where(_is_in_reach() == in_reach)
+                .select(*trades.columns)
+            )
 
-        exposed = _quarters_from(store, arrived["first_quarter"])
+        candidates = stored(_quarters_from(store, arrived["first_quarter"]), in_reach=True)
         requoted, measured = materialize_measured(
-            _requote(stored(exposed), added, events), changed=F.collect_set(F.when(F.col("is_changed"), quarter))
+            _requote(candidates, added, stack(new_events, old_events)),
+            changed=F.collect_set(F.when(F.col("is_changed"), quarter)),
         )
         changed = set(measured["changed"])
-        rows = stack(requoted.where(quarter.isin(*changed)).drop("is_changed"), stored(changed - exposed))
+        rows = stack(requoted.where(quarter.isin(*changed)).drop("is_changed"), stored(changed, in_reach=False))
         transaction.replace_partitions(TRADES, rows, quarter, changed)
     return sorted(changed)
 
 
+def _quoted_spans(events: DataFrame) -> DataFrame:
+    return events.groupBy("sku").agg(F.min("timestamp").alias("first_quote"), F.max("timestamp").alias("last_quote"))
+
+
+def _is_in_reach() -> Column:
+    """Whether the span of a SKU's new quotes overlaps the time from a stored trade's quote to the trade."""
+    has_later_quote = F.coalesce(F.col("quote.price_time") > F.col("last_quote"), F.lit(False))
+    return F.coalesce(F.col("timestamp") >= F.col("first_quote"), F.lit(False)) & ~has_later_quote
+
+
 def _quarters_from(store: Store, first_quarter: str | None) -> set[str]:
     """The stored quarters that a load's quotes can reach: neither earlier ones, nor trades without a time."""
     if first_quarter is None:

@@ -46,6 +46,7 @@ def test_medians_are_exact(spark, tiny_slices):
 
 def test_predicted_prices_beat_the_mean_on_held_out_skus(spark, sample):
     result = queries.price_from_attributes(spark, sample.folder)
+    assert_matches_sql(result.drop("predicted_price"), sample.folder, specification("labelled_skus"))
     rows = result.toPandas()
     train, test = (rows[rows.split == split] for split in ("train", "test"))
     model = math.sqrt((np.log(test.predicted_price / test.actual_price) ** 2).mean())
@@ -72,6 +73,7 @@ def test_held_out_prices_do_not_reach_the_model(spark, odd_archive, tmp_path):
 
 def test_confirmations_are_predicted_for_later_orders(spark, sample):
     result = queries.confirmation_model(spark, sample.folder)
+    assert_matches_sql(result.drop("probability"), sample.folder, specification("held_out_orders"))
     rows = result.toPandas()
     confirmed, others = (rows.probability[rows.confirmed == outcome].to_numpy() for outcome in (True, False))
     area = (np.sign(confirmed[:, None] - others).mean() + 1) / 2
@@ -97,6 +99,7 @@ def test_confirmations_can_be_learned_from_one_outcome(spark, tmp_path):
 
 def test_the_forecast_keeps_up_with_a_years_mean(spark, sample):
     forecasts = queries.weekly_demand_forecast(spark, sample.folder)
+    assert_matches_sql(forecasts.drop("forecast_units"), sample.folder, specification("actual_weekly_demand"))
     totals = (
         forecasts.toPandas()
         .groupby("sku")
@@ -130,7 +133,9 @@ def test_the_forecast_learns_from_history_alone(spark):
 
 
 def test_segments_are_tight(spark, sample):
-    rows = queries.sku_segments(spark, sample.folder).toPandas()
+    result = queries.sku_segments(spark, sample.folder)
+    assert_matches_sql(result.drop("segment"), sample.folder, specification("trading_profiles"))
+    rows = result.toPandas()
     points = np.column_stack([np.log(rows.n_trades), np.log1p(rows.mean_units), rows.sell_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(rows.segment) == set(range(5)) and rows.n_trades.min() == 5

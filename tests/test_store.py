@@ -80,6 +80,16 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, store):
     )
 
 
+def test_a_merged_row_may_move_to_another_partition(spark, store):
+    for rows in ([("a", "2024-01"), ("b", "2024-02"), ("c", "2024-01")], [("a", "2024-02")]):
+        with store.transaction() as transaction:
+            transaction.merge(
+                "latest", table(spark, "sku string, month string", rows), ["sku"], {"month": F.max}, F.col("month")
+            )
+    assert_same_rows(store.read("latest", partitions=["2024-01"]), [("c", "2024-01")])
+    assert_same_rows(store.read("latest", partitions=["2024-02"]), [("a", "2024-02"), ("b", "2024-02")])
+
+
 def test_an_unknown_table_is_an_error_unless_its_shape_is_given(spark, store):
     assert store.read("other", like=spark.range(3)).collect() == []
     with pytest.raises(InputError, match="no table other"):
