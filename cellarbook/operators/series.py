@@ -13,14 +13,11 @@ The sample decides only where the cuts lie. Results are exact wherever they fall
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cellarbook.operators.columns import with_column_once
 from cellarbook.session import materialize_measured
@@ -37,7 +34,6 @@ ROWS_PER_SALT = 20_000
 SLICE = "_slice"
 _SALT = "_salt"
 _ONLY_KEY = "_only_key"
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -103,11 +99,11 @@ class Series:
         if not keys:
             rows, keys = rows.withColumn(_ONLY_KEY, F.lit(True)), [_ONLY_KEY]
         rows, measured = materialize_measured(rows)
-        cuts = _cuts(_quantiles(rows.select(*keys, *order), measured["count"]), keys)
-        sliced = _with_slice(rows, keys, order, cuts) if cuts else rows.withColumn(SLICE, F.lit(0))
+        cuts, size = _find_cuts(rows.select(*keys, *order), keys, measured["count"])
+        sliced = _with_slice(rows, keys, order, cuts.scalar(), size) if size else rows.withColumn(SLICE, F.lit(0))
         # Materialized rows keep their order, so a task that is run again deals them out the same way.
         salt = F.when(_is_on_cut(), F.floor(F.monotonically_increasing_id() / ROWS_PER_SALT))
-        return cls(sliced.withColumn(_SALT, salt), tuple(keys), tuple(order), has_hot_key=bool(cuts))
+        return cls(sliced.withColumn(_SALT, salt), tuple(keys), tuple(order), has_hot_key=size > 0)
 
     @property
     def rows(self) -> DataFrame:
@@ -161,8 +157,12 @@ def _is_on_cut() -> Column:
     return F.col(SLICE).bitwiseAND(1) == 1
 
 
-def _quantiles(points: DataFrame, count: int) -> list[dict]:
-    """Sampled rows that lie about one slice apart, in rising order, as JSON objects."""
+def _find_cuts(points: DataFrame, keys: Sequence[str], count: int) -> tuple[DataFrame | None, int]:
+    """One row with the sorted array of ``cuts`` through the hot keys of ``count`` points, and their number.
+
+    A key is hot if it reaches from one sampled quantile to the next. It is cut there, and at its bare key,
+    whose missing order values sort before all others.
+    """
     settings = points.sparkSession.conf
     slices = min(
         count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
@@ -170,35 +170,37 @@ def _quantiles(points: DataFrame, count: int) -> list[dict]:
         MAX_SLICES,
     )
     if slices < 2:
-        return []
-    sample = points.sample(min(1.0, slices * SAMPLE_ROWS_PER_SLICE / count), seed=0)
-    stride = min(SAMPLE_ROWS_PER_SLICE, count // slices)
-    marks = F.filter(F.sort_array(F.collect_list(F.struct("*"))), lambda _, index: index % stride == 0)
-    return json.loads(sample.agg(F.to_json(marks, _JSON_OPTIONS)).first()[0])
+        return None, 0
 
+    def repeats_key(quantile: Column, index: Column) -> Column:
+        return (index > 0) & (_key_of(quantile, keys) == _key_of(F.get("quantiles", index - 1), keys))
 
-def _cuts(marks: list[dict], keys: Sequence[str]) -> list[dict]:
-    """Where hot keys are cut. A key is hot if it reaches from one quantile to the next.
+    def bare_key(cut: Column) -> Column:
+        return F.struct(*(F.when(F.lit(name in keys), cut[name]).alias(name) for name in points.columns))
 
-    Its first cut is the bare key, whose missing order values sort before all others.
-    """
-    cuts = []
-    for key, group in groupby(marks, lambda mark: {name: mark.get(name) for name in keys}):
-        _, *further = group
-        if further:
-            cuts += [key, *further]
-    return cuts
+    stride = min(SAMPLE_ROWS_PER_SLICE, count // slices)
+    quantiles = F.filter(F.sort_array(F.collect_list(F.struct("*"))), lambda _, index: index % stride == 0)
+    cuts, measured = materialize_measured(
+        points.sample(slices * stride / count, seed=0)
+        .agg(quantiles.alias("quantiles"))
+        .select(F.filter("quantiles", repeats_key).alias("inner"))
+        .select(F.sort_array(F.concat(F.transform("inner", bare_key), "inner")).alias("cuts")),
+        size=F.max(F.size("cuts")),
+    )
+    return cuts, measured["size"]
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[dict]) -> DataFrame:
-    """Find each row's slice by binary search among the cuts, unrolled so that Spark can compile it."""
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column, size: int) -> DataFrame:
+    """Find each row's slice by binary search among ``size`` cuts, unrolled so that Spark can compile it."""
     point, passed = F.struct(*keys, *order), F.col(SLICE)
-    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(*keys, *order).schema), _JSON_OPTIONS)
     rows = rows.withColumn(SLICE, F.lit(0))
-    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        reaches = F.get(bounds, passed + (stride - 1)) <= point
+    for stride in (1 << bit for bit in reversed(range(size.bit_length()))):
+        reaches = F.get(cuts, passed + (stride - 1)) <= point
         rows = rows.withColumn(SLICE, passed + F.when(reaches, stride).otherwise(0))
-    last_cut = F.get(bounds, passed - 1)
-    is_own_key = F.struct(*(last_cut[key].alias(key) for key in keys)) == F.struct(*keys)
-    number = F.when(last_cut == point, 2 * passed - 1).when(is_own_key, 2 * passed).otherwise(0)
-    return with_column_once(rows, SLICE, number)
+    last_cut = F.get(cuts, passed - 1)
+    number = F.when(last_cut == point, 2 * passed - 1).when(_key_of(last_cut, keys) == F.struct(*keys), 2 * passed)
+    return with_column_once(rows, SLICE, number.otherwise(0))
+
+
+def _key_of(point: Column, keys: Sequence[str]) -> Column:
+    return F.struct(*(point[key].alias(key) for key in keys))

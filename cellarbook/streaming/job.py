@@ -43,8 +43,12 @@ class StreamJob(ABC):
 
     def query_defaults(self) -> dict[str, str | int]:
         """Settings that the query starts with, unless the session has chosen others."""
-        # Every shuffle partition has a state store to save in each batch, and Spark never merges small ones.
-        return {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        return {
+            # Every shuffle partition has a state store to save in each batch, and Spark never merges small ones.
+            "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
+            # Without a class loader of its own, a resumed query reuses the code that was compiled before.
+            "spark.sql.artifact.isolation.enabled": "false",
+        }
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query. The arguments are those of ``DataStreamWriter.trigger``."""
