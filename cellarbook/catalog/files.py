@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, Str
 
 from cellarbook.catalog.products import PRODUCT_COLUMNS, flat_products
 from cellarbook.errors import InputError
+from cellarbook.operators.columns import with_column_once
 from cellarbook.operators.nested import with_leaf_types
 from cellarbook.session import materialize_measured
 from cellarbook.sources.archive import PRODUCT_SCHEMA
@@ -55,7 +56,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     is_whole = F.get(F.get("outline", 1), 0)["end_of_file"]
     all_objects = F.forall(F.get("outline", 0), lambda element: element.isNotNull())
     products = F.when(is_whole & all_objects, F.from_json("content", "array<string>"))
-    return files.withColumn("outline", outline).withColumn("products", products).drop("outline")
+    return with_column_once(files.withColumn("outline", outline), "products", products).drop("outline")
 
 
 def invalid_files(parsed: DataFrame) -> DataFrame:

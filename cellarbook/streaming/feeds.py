@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarbook.session import set_defaults
 from cellarbook.sources.archive import MESSAGES_SCHEMA, PRICES_SCHEMA, with_timestamp
 from cellarbook.sources.text_files import BINARY_FILE_SCHEMA
 
@@ -20,13 +19,7 @@ def price_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in ``folder``, whole and binary.
-
-    By default Spark checks a batch's files with one task each, which for many small files takes far longer
-    than reading them. This limits the session's listing tasks to its cores.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+    """The files in ``folder``, whole and binary."""
     return spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook.functions.times import EPOCH
-from cellarbook.session import materialize_measured, temporary_defaults
+from cellarbook.session import materialize_measured, set_defaults, temporary_defaults
 from cellarbook.sources.store import Store, Transaction
 
 
@@ -42,7 +42,7 @@ class StreamJob(ABC):
         """The job's table, as of its last complete batch."""
 
     def query_defaults(self) -> dict[str, str | int]:
-        """Settings that the query starts with, unless the session has chosen others."""
+        """Session settings that speed the query up. They apply unless the user has chosen other values."""
         return {
             # Every shuffle partition has a state store to save in each batch, and Spark never merges small ones.
             "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
@@ -52,14 +52,18 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query. The arguments are those of ``DataStreamWriter.trigger``."""
+        set_defaults(self.spark, self.query_defaults())
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         writer = writer.option("checkpointLocation", (self.store.root / "_checkpoint").uri)
-        with temporary_defaults(self.spark, self.query_defaults()):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
-        """Process all that has arrived, then stop. If nothing ever has, the tables are created empty."""
-        self.start(availableNow=True).awaitTermination()
+        """Process all that has arrived, then stop and leave the session's settings as they were.
+
+        If nothing has ever arrived, the tables are created empty.
+        """
+        with temporary_defaults(self.spark, self.query_defaults()):
+            self.start(availableNow=True).awaitTermination()
         if not self.store.table_names():
             with self.store.transaction() as transaction:
                 self.update(transaction, self.spark.createDataFrame([], self.stream().schema).limit(0))

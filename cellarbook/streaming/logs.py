@@ -30,7 +30,10 @@ class LogRecords(StreamJob):
     """
 
     def query_defaults(self) -> dict[str, str | int]:
-        return {**super().query_defaults(), **SMALL_FILE_SETTINGS}
+        # By default Spark checks a batch's files with one task each, which takes far longer than reading them.
+        cores = self.spark.sparkContext.defaultParallelism
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        return {**super().query_defaults(), **SMALL_FILE_SETTINGS, **listing}
 
     def stream(self) -> DataFrame:
         return named_files(file_stream(self.spark, self.inbox), LOG_FILE_NAME)

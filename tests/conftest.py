@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from cellarbook import cli
 from cellarbook.operators.series import MIN_SLICE_ROWS_SETTING
 from cellarbook.session import build_session
 from tests.odd_archive import write_empty_archive, write_odd_archive
@@ -64,3 +65,10 @@ def configure(spark):
 def tiny_slices(configure):
     """Make a few rows enough for a key to count as hot, so that small inputs take the path of large ones."""
     configure({MIN_SLICE_ROWS_SETTING: "8"})
+
+
+@pytest.fixture
+def command(spark, monkeypatch):
+    """Run the command line in the tests' own session, and give its exit status."""
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    return lambda *words: cli.main([str(word) for word in words])

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cellarbook import cli
 from cellarbook.inventory.positions import watch_list
 from cellarbook.plans.etl import STAGE_COUNTS, EtlOptions, InputFolders, run_etl
 from cellarbook.sales import brands
@@ -97,12 +96,6 @@ def outputs(spark, inputs, tmp_path_factory) -> Store:
     return run_etl(spark, inputs, str(tmp_path_factory.mktemp("outputs")), EtlOptions(watch_list=listed))
 
 
-@pytest.fixture
-def command(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    return lambda *words: cli.main(words)
-
-
 def lines_of(store: Store, output: str) -> list[str]:
     return "".join(written_text(store.folders(output))).splitlines()
 
@@ -199,13 +192,6 @@ def test_a_rerun_replaces_all_outputs_and_a_failed_run_none(spark, inputs, outpu
     assert rerun.superseded() == [outputs.folders("market_data")[0].removesuffix("/market_data")]
 
 
-def test_archive_jobs_from_the_command_line(spark, odd_archive, tmp_path, command, capsys):
-    assert command("list") == 0
-    assert "Detect outages" in capsys.readouterr().out
-    assert command("run", "log_silences", "--archive", odd_archive, "--output", str(tmp_path), "--format", "csv") == 0
-    assert lines_of(Store(spark, str(tmp_path)), "log_silences_result")[0] == "silent_from,silent_until,seconds"
-
-
 def test_the_sentence_spells_large_sums_out(spark):
     totals = table(
         spark,

@@ -7,7 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cellarbook.session import CHECKPOINT_SETTING, materialize_measured, scratch_folder, shared_folder, side_by_side
+from cellarbook.session import (
+    CHECKPOINT_SETTING,
+    materialize_measured,
+    scratch_folder,
+    shared_folder,
+    side_by_side,
+    temporary_defaults,
+)
 from cellarbook.sources.location import Location
 
 
@@ -26,6 +33,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_temporary_defaults_yield_to_the_users_choice_and_are_undone(spark):
+    chosen, unchosen = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
+    with temporary_defaults(spark, {chosen: 3, unchosen: "1k"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unchosen)) == ("8", "1k")
+    assert (spark.conf.get(chosen), spark.conf.get(unchosen, None)) == ("8", None)
+
+
 def test_steps_side_by_side_keep_their_order_and_their_errors(spark):
     assert side_by_side(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):
