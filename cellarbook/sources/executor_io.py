@@ -39,7 +39,7 @@ def footer_reader(folder: str) -> BatchFunction:
             try:
                 footer = pq.read_metadata(f"{root}/{name}", filesystem=files)
                 return {"file_name": name, "schema": _spark_schema(footer.schema).json()}
-            except (OSError, pa.ArrowException) as error:
+            except (OSError, TypeError, pa.ArrowException) as error:
                 return {"file_name": name, "error": str(error)}
 
         for batch in batches:

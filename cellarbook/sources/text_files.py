@@ -29,6 +29,11 @@ def list_folder(spark: SparkSession, folder: str, name_pattern: str) -> tuple[li
     matching, others = [], []
     for name in location.names():
         (matching if re.fullmatch(name_pattern, name) else others).append(name)
+    for name in others:
+        if "=" in name and (location / name).is_folder():
+            raise InputError(
+                f"Move {name} out of {folder}: Spark takes it for a partition and skips the files beside it"
+            )
     return matching, others
 
 
@@ -47,14 +52,18 @@ def read_text_files(spark: SparkSession, folder: str, name_pattern: str) -> Data
     return files if count == len(names) else with_empty_files(files, names)
 
 
-def has_name(name_pattern: str) -> Column:
-    """Whether the whole ``file_name`` matches the regular expression."""
-    return F.col("file_name").rlike(rf"\A(?:{name_pattern})\z")
+def has_name(name_pattern: str, column: str = "file_name") -> Column:
+    """Whether a whole file name matches the regular expression."""
+    return F.col(column).rlike(rf"\A(?:{name_pattern})\z")
 
 
 def named_files(scan: DataFrame, name_pattern: str) -> DataFrame:
-    """``file_name`` and binary ``content`` of the matching files in a ``binaryFile`` scan or stream."""
-    return scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content").where(has_name(name_pattern))
+    """``file_name`` and binary ``content`` of the matching files in a ``binaryFile`` scan or stream.
+
+    The filter is on file metadata, so Spark applies it to the listing and never opens a stray file.
+    """
+    matching = scan.where(has_name(name_pattern, "_metadata.file_name"))
+    return matching.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 
 
 def decode_files(files: DataFrame) -> tuple[DataFrame, int]:

@@ -95,6 +95,16 @@ def test_a_folder_is_read_with_its_empty_files_and_without_stray_ones(spark, tmp
     assert "log_1.txt.bak, log_old.txt" in caplog.text
 
 
+def test_stray_files_are_never_opened_and_subfolders_hide_nothing(spark, tmp_path, configure):
+    configure({"spark.sql.sources.binaryFile.maxLength": "10"})
+    folder = write_folder(tmp_path, {"log_1.txt": "short", "core.dump": "too long to be read"})
+    write_folder(tmp_path / "old", {"log_2.txt": "nested"})
+    assert_same_rows(read_log_folder(spark, folder), [("log_1.txt", "short")])
+    write_folder(tmp_path / "year=2020", {"log_3.txt": "nested"})
+    with pytest.raises(InputError, match="Move year=2020 out of"):
+        read_log_folder(spark, folder)
+
+
 def test_invalid_utf8_and_a_missing_folder_are_named(spark, tmp_path):
     with pytest.raises(InputError, match=r"log_2\.txt is not valid UTF-8"):
         read_log_folder(spark, write_folder(tmp_path, {"log_1.txt": "fine", "log_2.txt": b"\xc3("}))
