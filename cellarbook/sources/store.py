@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -37,8 +38,10 @@ from cellarbook.sources.location import Location
 # The partition of rows whose partition value is null, and of tables that are not partitioned.
 NO_PARTITION = "none"
 CONCURRENT_WRITES = 4
+FOLDERS_PER_RUN = 16
 
 _PARTITION = "partition"
+_TRANSACTION_FOLDER = r"([0-9]{10})-[0-9a-f]{8}"
 
 
 def partition_label(value: Column) -> Column:
@@ -94,6 +97,10 @@ class Tables:
     def _entry(self, table: str) -> dict[str, Any]:
         return self._commit["tables"].get(table, {})
 
+    def _version(self, folder: str) -> int:
+        """The number of the transaction that wrote a folder."""
+        return int(re.match(_TRANSACTION_FOLDER, folder.removeprefix(f"{self.root.uri}/"))[1])
+
 
 class Store(Tables):
     """The tables under ``root``, as of the newest commit when the store was opened or last written.
@@ -138,16 +145,17 @@ class Store(Tables):
 
     def superseded(self) -> list[str]:
         """The folders of earlier or stopped transactions that no current table uses."""
-        in_use = {
-            folder.partition("/")[0]
-            for entry in self._commit["tables"].values()
-            for folders in entry["partitions"].values()
-            for folder in folders
-        }
+        in_use = [f"{folder}/" for table in self.table_names() for folder in self.folders(table)]
+
+        def unused(location: Location) -> list[str]:
+            if not any(folder.startswith(f"{location.uri}/") for folder in in_use):
+                return [location.uri]
+            parts = [] if f"{location.uri}/" in in_use else [name for name in location.names() if name != "_SUCCESS"]
+            return [folder for name in parts for folder in unused(location / name)]
+
+        written = [self.root / name for name in self.root.names() if re.fullmatch(_TRANSACTION_FOLDER, name)]
         return [
-            f"{self.root.uri}/{name}"
-            for name in self.root.names()
-            if name[:10].isdigit() and int(name[:10]) <= self._commit["version"] and name not in in_use
+            folder for old in written if self._version(old.uri) <= self._commit["version"] for folder in unused(old)
         ]
 
 
@@ -162,15 +170,22 @@ class Transaction(Tables):
 
     def replace(self, table: str, rows: DataFrame, file_format: str = PARQUET) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(table, rows, file_format, None, self.partitions(table))
+        self._write(table, rows, file_format, None, self.folders(table))
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._write(table, rows, PARQUET, partition, ())
+        """Add ``rows`` to the table.
+
+        A stream would leave one folder per batch. So now and then an append takes a run of earlier folders
+        along into its own, which rewrites each row a logarithmic number of times.
+        """
+        runs = [folder for label in self.partitions(table) for folder in self._even_run(self.folders(table, [label]))]
+        if runs:
+            rows = stack(rows, read_files(self.spark, runs, PARQUET, rows.schema))
+        self._write(table, rows, PARQUET, partition, runs)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition: Column, labels: Collection[str]) -> None:
         """Drop the partitions named by ``labels`` and add ``rows``. Other files stay as they are."""
-        self._write(table, rows, PARQUET, partition, labels)
+        self._write(table, rows, PARQUET, partition, self.folders(table, labels))
 
     def merge(
         self, table: str, changes: DataFrame, keys: Sequence[str], combine: Aggregates, partition: Column | None = None
@@ -187,7 +202,7 @@ class Transaction(Tables):
             changed = splittable_join(stored, changes.select(*keys), keys, "left_semi")
             touched = changed.agg(F.collect_set(partition_label(partition))).first()[0]
         merged = combine_by(stack(self.read(table, like=changes, partitions=touched), changes), keys, combine)
-        self._write(table, merged, PARQUET, partition, touched)
+        self._write(table, merged, PARQUET, partition, self.folders(table, touched))
 
     def wait(self) -> None:
         """Wait for all writes so far, and raise the error of any that failed."""
@@ -199,13 +214,23 @@ class Transaction(Tables):
             self._writes[table].result()
         return super()._entry(table)
 
+    def _even_run(self, folders: list[str]) -> list[str]:
+        """The newest folders, if there are enough and the oldest of them spans about as many commits as the rest."""
+        if len(folders) < FOLDERS_PER_RUN:
+            return []
+        before, oldest, *_, newest = [0, *map(self._version, folders)][-FOLDERS_PER_RUN - 1 :]
+        mean_span = (newest - before) / FOLDERS_PER_RUN
+        return folders[-FOLDERS_PER_RUN:] if oldest - before <= 2 * mean_span else []
+
     def _write(
         self, table: str, rows: DataFrame, file_format: str, partition: Column | None, dropped: Collection[str]
     ) -> None:
         if table in self._writes:
             raise ValueError(f"The table {table} is written twice in one transaction")
-        stored = self._entry(table).get("partitions", {})
-        partitions = {label: list(folders) for label, folders in stored.items() if label not in dropped}
+        partitions = {}
+        for label, folders in self._entry(table).get("partitions", {}).items():
+            if kept := [folder for folder in folders if f"{self.root.uri}/{folder}" not in dropped]:
+                partitions[label] = kept
 
         def write() -> None:
             for label, folder in self._write_folders(f"{self._name}/{table}", rows, file_format, partition).items():

@@ -58,13 +58,23 @@ def test_a_stale_writer_is_refused(spark, store):
 
 def test_superseded_files_are_listed_and_left_in_place(spark, store):
     first = store.folders("replaced")[0].removesuffix("/replaced")
-    for name, unused in [("replaced", []), ("appended", [first])]:
+    for name, unused in [("replaced", f"{first}/replaced"), ("appended", first)]:
         with store.transaction() as transaction:
             transaction.replace(name, store.read(name))
-        assert store.superseded() == unused
+        assert store.superseded() == [unused]
     assert Path(first.removeprefix("file:")).is_dir()
 
 
+def test_many_appends_leave_few_folders_and_all_rows(spark, store, monkeypatch):
+    monkeypatch.setattr("cellarbook.sources.store.FOLDERS_PER_RUN", 4)
+    for start in range(0, 40, 2):
+        with store.transaction() as transaction:
+            transaction.append("numbers", spark.range(start, start + 2, 1, 1), F.col("id") % 2)
+    assert len(store.folders("numbers", ["1"])) <= 6
+    assert_same_rows(store.read("numbers", partitions=["1"]), zip(range(1, 40, 2)))
+    assert_same_rows(store.read("numbers"), zip(range(40)))
+
+
 def test_a_merge_rewrites_only_the_partitions_that_change(spark, store):
     def merge(rows: list[tuple]) -> None:
         with store.transaction() as transaction:
