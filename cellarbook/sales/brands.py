@@ -35,6 +35,23 @@ def in_sales_window(year: int = DEFAULT_YEAR, last_week: int = DEFAULT_LAST_WEEK
     return (F.col("action") == "sell") & (F.year("timestamp") == year) & (F.weekofyear("timestamp") <= last_week)
 
 
+def window_events(events: DataFrame, year: int = DEFAULT_YEAR, last_week: int = DEFAULT_LAST_WEEK) -> DataFrame:
+    """The quote events that can price a trade in the sales window.
+
+    Of the quotes before the window, and of those between its last week and the end of December, only each
+    SKU's latest matters. The others are dropped before they are shuffled.
+    """
+    quote_year, week = F.year("timestamp"), F.weekofyear("timestamp")
+    is_inside = (quote_year == year) & (week <= last_week)
+    is_before = (quote_year < year) | ((F.month("timestamp") == 1) & (week >= 52))
+    latest = (
+        events.where(~is_inside & (quote_year <= year))
+        .groupBy("sku", is_before)
+        .agg(F.max("timestamp").alias("timestamp"), F.max("quote").alias("quote"))
+    )
+    return events.where(is_inside).unionByName(latest.select(*events.columns))
+
+
 def revenues(sales: DataFrame, keys: Sequence[str] = BRAND_AND_SKU) -> DataFrame:
     """Sum ``transaction_value`` per ``keys``, leaving out null keys. A group with no priced trade has 0."""
     return (

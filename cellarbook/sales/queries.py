@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.desk import Desk
+from cellarbook.prices.quotes import quote_events
 from cellarbook.sales import brands, regions
 from cellarbook.session import materialize
 from cellarbook.sources.store import Store
-from cellarbook.trades.valuation import with_market_price
+from cellarbook.trades.valuation import valued, with_market_price, with_quote
 
 logger = logging.getLogger(__name__)
 
@@ -25,10 +26,10 @@ def priced_sells(desk: Desk) -> DataFrame:
 def window_revenues(
     desk: Desk, year: int = brands.DEFAULT_YEAR, last_week: int = brands.DEFAULT_LAST_WEEK
 ) -> DataFrame:
-    """Revenue per brand and SKU in the sales window. Other trades and later quotes are dropped before pricing."""
+    """Revenue per brand and SKU in the sales window. Other trades and needless quotes are dropped before pricing."""
     sells = desk.counted_trades.where(brands.in_sales_window(year, last_week)).drop("trace_id", "action")
-    quotes = desk.quotes.where(F.year("timestamp") <= year)
-    return brands.revenues(desk.described(with_market_price(sells, quotes)))
+    events = brands.window_events(quote_events(desk.quotes), year, last_week)
+    return brands.revenues(desk.described(valued(with_quote(sells, events))))
 
 
 def top_region_per_sku(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:

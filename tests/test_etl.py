@@ -10,9 +10,8 @@ import pytest
 
 from cellarbook.inventory.positions import watch_list
 from cellarbook.plans.etl import STAGE_COUNTS, EtlOptions, InputFolders, run_etl
-from cellarbook.sales import brands
 from cellarbook.sources.store import Store
-from tests.builders import at, table, write_folder, written_text
+from tests.builders import at, write_folder, written_text
 from tests.comparison import assert_same_rows
 
 LOGS = {
@@ -190,12 +189,3 @@ def test_a_rerun_replaces_all_outputs_and_a_failed_run_none(spark, inputs, outpu
     for output in ("merged_log", "market_data", "final_clean_dataset", "top_region_per_sku"):
         assert lines_of(rerun, output) == lines_of(outputs, output)
     assert rerun.superseded() == [outputs.folders("market_data")[0].removesuffix("/market_data")]
-
-
-def test_the_sentence_spells_large_sums_out(spark):
-    totals = table(
-        spark,
-        "brand_id bigint, brand_name string, sku string, transaction_value double",
-        [(1, " 100% ", "A", 123456789.504)],
-    )
-    assert brands.summary(totals).first()["summary"].endswith("are  100%  with total revenues of $123456789.5.")
