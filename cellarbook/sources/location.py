@@ -47,6 +47,12 @@ class Location:
         """Let a folder made by :meth:`make_temporary_folder` outlast the application."""
         self._fs.cancelDeleteOnExit(self._path)
 
+    def discard(self) -> None:
+        """Remove a folder made by :meth:`make_temporary_folder` now. Any other path is refused."""
+        if not self._fs.cancelDeleteOnExit(self._path):
+            raise ValueError(f"{self.uri} is not a temporary folder of this application")
+        self._fs.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
