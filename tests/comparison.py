@@ -9,15 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-ARCHIVE_TABLES = (
-    "log_files",
-    "log_messages",
-    "market_prices",
-    "late_prices",
-    "products",
-    "catalog_files",
-    "watch_list",
-)
 SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -32,8 +23,8 @@ SPARK_TYPES = {
 def open_archive(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of the archive."""
     connection = duckdb.connect(config={"temp_directory": ""})
-    for table in ARCHIVE_TABLES:
-        connection.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
