@@ -1,14 +1,15 @@
 """Toxicity scores from gradient-boosted trees over dense features, calibrated by isotonic regression.
 
 A lexicon fits the documents that it was learned from far better than new ones. So the labelled sample is cut into
-folds, and each row's features come from a lexicon that never saw it. The trees learn from all folds but one, and
-that one calibrates them.
+folds, and each row's features come from a lexicon that never saw it. For each fold, trees are boosted on the others.
+Their scores for the rows that they never saw give the calibration, which is applied to the mean of all of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 
 from cellarbook.llm.selection import text_hash, unwrapped, wrapped
 from cellarbook.llm.toxicity_features import Lexicon, learn_lexicons, with_features
-from cellarbook.session import materialize, materialize_measured
+from cellarbook.session import materialize, materialize_measured, side_by_side
 
 MAX_TRAINING_ROWS = 20_000
 FOLDS = 4
-TREES = 20
+TREES = 10
 TREE_DEPTH = 3
-LEARNING_RATE = 0.2
+LEARNING_RATE = 0.3
+MIN_LEAF_ROWS = 5
 
 # Calibration is flat over wide ranges. This much of the trees' own value keeps their ranking within those.
 _TIE_BREAK = 0.01
@@ -33,11 +35,11 @@ _ROWS_PER_FITTING_TASK = 10_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Without trees, every text gets the ``prior``."""
+    """Without boosters, every text gets the ``prior``."""
 
     prior: float
     lexicon: Lexicon | None = None
-    trees: GBTClassificationModel | None = None
+    boosters: tuple[GBTClassificationModel, ...] = ()
     calibration: IsotonicRegressionModel | None = None
 
 
@@ -47,16 +49,16 @@ def fit_toxicity_model(
     """Learn from the whole texts of at most ``max_training_rows`` documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     Null labels and ids teach nothing. An id or text that is repeated counts once, and as toxic if any label says so.
-    Unless both labels occur, the model is constant: the smoothed share of toxic rows, which is a half for no rows.
+    Unless both labels and two folds occur, the model is constant: the smoothed share of toxic rows, or a half for none.
     """
     sample, measured = materialize_measured(
         _draw(documents, labels, max_training_rows),
         toxic=F.count_if(F.col("label") == 1),
-        for_trees=F.count_if(F.col("fold") > 0),
+        folds=F.collect_set("fold"),
     )
     size, toxic = measured["count"], measured["toxic"]
     prior = (toxic + 1) / (size + 2)
-    if toxic in (0, size) or not measured["for_trees"]:
+    if toxic in (0, size) or len(measured["folds"]) < 2:
         return ToxicityModel(prior)
 
     *held_back, lexicon = learn_lexicons(sample, toxic / size, FOLDS)
@@ -67,13 +69,18 @@ def fit_toxicity_model(
         .repartition(1 + size // _ROWS_PER_FITTING_TASK, "text_hash")
         .sortWithinPartitions("text_hash")
     )
-    booster = GBTClassifier(maxIter=trees, maxDepth=TREE_DEPTH, stepSize=LEARNING_RATE, maxBins=128, seed=0)
-    fitted = booster.setMinInstancesPerNode(3).fit(rows.where(F.col("fold") > 0))
 
-    # The two corners keep the curve spanning 0 to 1 where the calibration fold lacks one of the labels.
-    corners = documents.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), "id")
-    unseen = _with_raw_score(rows.where(F.col("fold") == 0), fitted).select("raw", "label").union(corners)
-    return ToxicityModel(prior, lexicon, fitted, IsotonicRegression(featuresCol="raw").fit(unseen))
+    def boost_without(fold: int) -> tuple[GBTClassificationModel, DataFrame]:
+        settings = {"maxDepth": TREE_DEPTH, "stepSize": LEARNING_RATE, "minInstancesPerNode": MIN_LEAF_ROWS}
+        booster = GBTClassifier(maxIter=trees, maxBins=128, seed=0, **settings).fit(rows.where(F.col("fold") != fold))
+        return booster, _with_raw_score(rows.where(F.col("fold") == fold), [booster]).select("raw", "label")
+
+    spark = documents.sparkSession
+    boosters, unseen = zip(*side_by_side(spark, *(partial(boost_without, fold) for fold in sorted(measured["folds"]))))
+    # The two corners keep the curve rising beyond the scores that it has seen.
+    corners = spark.range(2, numPartitions=1).select(F.col("id").cast("double"), "id")
+    calibration = IsotonicRegression(featuresCol="raw").fit(reduce(DataFrame.union, [*unseen, corners]))
+    return ToxicityModel(prior, lexicon, boosters, calibration)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -82,10 +89,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A null text scores like an empty one, and equal texts alike. Repeated rows stay, and nothing is shuffled.
     Other columns pass through, nulls included; an existing ``score`` is replaced.
     """
-    if model.trees is None:
+    if not model.boosters:
         return documents.withColumn("score", F.lit(model.prior))
     described = with_features(wrapped(documents, "text"), model.lexicon)
-    raw = _with_raw_score(described.withColumn("features", array_to_vector("features")), model.trees)
+    raw = _with_raw_score(described.withColumn("features", array_to_vector("features")), model.boosters)
     score = (1 - _TIE_BREAK) * F.col("prediction") + _TIE_BREAK * F.col("raw")
     return unwrapped(model.calibration.transform(raw).withColumn("score", score), "score")
 
@@ -104,5 +111,10 @@ def _draw(documents: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
     )
 
 
-def _with_raw_score(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
-    return trees.transform(rows).withColumn("raw", vector_to_array("probability")[1]).drop("prediction")
+def _with_raw_score(rows: DataFrame, boosters: Sequence[GBTClassificationModel]) -> DataFrame:
+    """Add ``raw``, the boosters' mean probability."""
+    rows = rows.withColumn("raw", F.lit(0.0))
+    for booster in boosters:
+        share = vector_to_array("probability")[1] / len(boosters)
+        rows = booster.transform(rows).withColumn("raw", F.col("raw") + share).select(*rows.columns)
+    return rows
