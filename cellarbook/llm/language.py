@@ -28,7 +28,8 @@ UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 6_000
 LANDMARKS = 256
 RIDGE = 0.01
-MIN_SCORE = 0.2
+# Low enough to keep texts of one or two words, and high enough to drop unknown scripts.
+MIN_SCORE = 0.1
 
 _MATRIX_ROWS = 32
 _FITTING_TASKS = 8
