@@ -42,6 +42,10 @@ class Desk(Archive):
         """Add product and calendar columns to ``trades``."""
         return enrichment.with_calendar(enrichment.with_products(trades, self.catalog))
 
-    def fact_table(self) -> DataFrame:
-        """Price the trades, and give them all columns of the fact table."""
-        return enrichment.fact_table(self.messages, self.catalog, self.quotes)
+    def described_totals(self, trades: DataFrame, period: str = "quarter") -> DataFrame:
+        """Sum counted ``trades`` per SKU and period, and only then add product and calendar columns."""
+        return self.described(orders.trade_totals(trades, period))
+
+    def counted_facts(self) -> DataFrame:
+        """Price the counted trades, and give them all columns of the fact table."""
+        return enrichment.counted_facts(self.messages, self.catalog, self.quotes)

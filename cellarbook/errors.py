@@ -7,3 +7,7 @@ class InputError(Exception):
 
 class StoreConflict(Exception):
     """Another writer committed to the same store first."""
+
+
+class IntegrityError(Exception):
+    """What a load has written fails its own check, so it is not published."""

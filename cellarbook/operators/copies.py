@@ -5,21 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COPIES_PER_CHUNK = 100_000
+from cellarbook.session import shuffle_partitions
+
+# A task multiplies the rows that it holds by at most this factor.
+COPIES_IN_PLACE = 8
+COPIES_PER_CHUNK = 1_000
 
 
 def repeat_rows(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Repeat each row as often as its column ``count`` says, and drop that column.
+    """Repeat each row as often as its column ``count`` says, and drop that column."""
+    return numbered_copies(rows, count, chunk).drop(count)
+
+
+def numbered_copies(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Repeat each row as often as its column ``count`` says, and number the copies from 0 in that column.
 
-    A row with more than ``chunk`` copies is first dealt out in chunks, so that no task expands it alone.
+    Rows with many copies are first dealt out over all tasks in chunks. So no task is swamped, whether by one
+    such row or by many that lie together. ``rows`` are read twice: materialize them if they are costly.
     """
-    copies = F.col(count)
+    copies, start = F.col(count), F.col("_start")
+    in_place = min(COPIES_IN_PLACE, chunk)
+    # Without a number of its own, adaptive execution would merge the partitions, which are still tiny.
     chunks = (
-        rows.where(copies > chunk)
+        rows.where(copies > in_place)
         .withColumn("_start", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1, F.lit(chunk))))
-        .repartition("_start")
-        .withColumn(count, F.least(copies - F.col("_start"), F.lit(chunk)))
-        .drop("_start")
+        .repartition(shuffle_partitions(rows.sparkSession))
     )
-    small = rows.where(copies <= chunk).unionByName(chunks)
-    return small.withColumn(count, F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop(count)
+    few = rows.where(copies.between(1, in_place)).withColumn("_start", F.lit(0).cast("long"))
+    numbers = F.sequence(start, F.least(start + chunk, copies) - 1)
+    return few.unionByName(chunks).withColumn(count, F.explode(numbers)).drop("_start")

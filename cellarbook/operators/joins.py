@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.operators.nested import column_named
-from cellarbook.session import materialize_measured
+from cellarbook.session import materialize, materialize_measured, shuffle_partitions
 
 # The most key hashes that are broadcast. Each takes eight bytes, however long its key.
 MAX_BROADCAST_KEYS = 1_000_000
 # The largest table that is broadcast, measured as JSON.
 MAX_BROADCAST_BYTES = 64 * 2**20
+# A key with more pairs than a tile of so many rows a side is cut into such tiles.
+TILE_ROWS = 256
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,6 +33,35 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """An inner join on a ``key`` that is never null, and may have many rows on both sides.
+
+    Adaptive execution sees only a join's input, so it leaves the m * n pairs of such a key to one task. ``sizes``
+    has ``n_left`` and ``n_right`` for each key; rough numbers will do. Heavy keys are cut into a grid of tiles. A left
+    row goes to all tiles of one grid row and a right row to those of one column, so each pair meets exactly once.
+    """
+    n_pairs = F.col("n_left").cast("double") * F.col("n_right")
+    heavy, measured = materialize_measured(sizes.where(n_pairs > TILE_ROWS**2))
+    if not measured["count"]:
+        return splittable_join(left, right, [key])
+    grids = broadcast_if_small(
+        heavy.select(key, *(F.ceil(F.col(f"n_{side}") / TILE_ROWS).alias(f"_{side}") for side in ("left", "right")))
+    )
+
+    def light(rows: DataFrame) -> DataFrame:
+        return splittable_join(rows, grids, [key], "left_anti")
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Equal rows must part too. Materializing fixes their places, also for a task that is run again.
+        place = F.monotonically_increasing_id() % F.col(own)
+        placed = materialize(splittable_join(rows, grids, [key]).withColumn(own, place))
+        spread = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return spread.repartition(shuffle_partitions(rows.sparkSession), key, "_left", "_right")
+
+    pairs = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), [key, "_left", "_right"])
+    return splittable_join(light(left), light(right), [key]).unionByName(pairs.drop("_left", "_right"))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Materialize one side of a join, and have it broadcast if its measured size allows, or else shuffled.
 

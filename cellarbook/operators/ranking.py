@@ -37,3 +37,13 @@ def rank_all(rows: DataFrame, order: Sequence[Column], **totals: Running) -> Dat
     places = {f"_place_{index}": column for index, column in enumerate(order)}
     series = Series.of(rows.withColumns(places), [], list(places))
     return series.running(rank=running_sum(F.lit(1)), **totals).rows.select("rank", *rows.columns, *totals)
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The median of the non-null ``value`` of each group that has one, read off a running count of its values."""
+    count = F.col("count")
+    counted = Series.of(rows.dropna(subset=value).groupBy(*keys, value).count(), keys, [value]).running(
+        up_to=running_sum(count), from_here=running_sum(count, backward=True)
+    )
+    is_middle = F.abs(F.col("up_to") - F.col("from_here")) <= count
+    return counted.rows.where(is_middle).groupBy(*keys).agg(F.avg(value).alias(value))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.operators.columns import with_column_once
-from cellarbook.session import materialize_measured
+from cellarbook.session import materialize_measured, shuffle_partitions
 
 # Session setting: slices are not made smaller than this many rows.
 MIN_SLICE_ROWS_SETTING = "spark.cellarbook.minSliceRows"
@@ -166,7 +166,7 @@ def _find_cuts(points: DataFrame, keys: Sequence[str], count: int) -> tuple[Data
     settings = points.sparkSession.conf
     slices = min(
         count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
-        int(settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_SHUFFLE_PARTITION,
+        shuffle_partitions(points.sparkSession) * SLICES_PER_SHUFFLE_PARTITION,
         MAX_SLICES,
     )
     if slices < 2:

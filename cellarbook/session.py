@@ -39,18 +39,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> list[str]:
-    """Apply those ``settings`` for which the user has chosen no value, and return their names."""
-    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unchosen:
-        spark.conf.set(name, settings[name])
-    return unchosen
-
-
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply :func:`set_defaults` for one block. Other threads see them too, so they may only affect speed."""
-    applied = set_defaults(spark, settings)
+    """Apply, for one block, those ``settings`` for which the user has chosen no value.
+
+    Other threads see them too, so they may only affect speed.
+    """
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -58,6 +55,11 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -
             spark.conf.unset(name)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session's owner has chosen for a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -87,11 +89,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and take their ``count`` and the given aggregates in the same pass."""
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Materialize a large table as Parquet, so that each of its readers can skip what it does not need.
+
+    Unlike a checkpoint, it takes its space until the application ends.
+    """
+    folder = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Have the first action over ``rows`` take their ``count`` and the given aggregates as it goes."""
     observation = Observation()
     columns = [measure.alias(name) for name, measure in {"count": F.count("*"), **measures}.items()]
-    return materialize(rows.observe(observation, *columns)), observation.get
+    return rows.observe(observation, *columns), observation
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and take their ``count`` and the given aggregates in the same pass."""
+    rows, observation = observed(rows, **measures)
+    return materialize(rows), observation.get
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -42,9 +42,8 @@ def order_funnel(messages: DataFrame, catalog: DataFrame, quotes: DataFrame) ->
 
 def reconcile_amounts(messages: DataFrame, quotes: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Compare each confirmation's logged amount with the trade's market value, within a share of that value."""
-    trades = orders.executed_trades(messages).select(
-        "timestamp", "trace_id", "sku", "quantity", parse_amount(F.col("transaction_amount")).alias("logged_amount")
-    )
+    ordered = orders.traced_orders(messages).select("timestamp", "trace_id", "sku", "quantity")
+    trades = orders.with_amounts(with_market_price(ordered, quotes), messages)
     logged, value = F.col("logged_amount"), F.col("market_price") * F.abs("quantity")
     status = (
         F.when(logged.isNull(), "no_amount")
@@ -52,8 +51,8 @@ def reconcile_amounts(messages: DataFrame, quotes: DataFrame, tolerance: float =
         .when(F.abs(logged - value) > tolerance * value + _SLACK, "mismatch")
         .otherwise("match")
     )
-    return with_market_price(trades, quotes).select(
-        *trades.columns, value.alias("market_value"), status.alias("status")
+    return trades.withColumn("logged_amount", parse_amount(F.col("transaction_amount"))).select(
+        *ordered.columns, logged, value.alias("market_value"), status.alias("status")
     )
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.times import quarter_label
+from cellarbook.operators.copies import numbered_copies
 from cellarbook.operators.joins import splittable_join
 from cellarbook.operators.nested import column_named
-from cellarbook.session import materialize
+from cellarbook.session import materialize_columns
 from cellarbook.sources.formats import CSV
 from cellarbook.sources.store import Transaction
 from cellarbook.trades import orders
@@ -31,9 +32,9 @@ def with_products(trades: DataFrame, catalog: DataFrame) -> DataFrame:
     return splittable_join(trades, catalog.where(F.col("sku").isNotNull()).drop("id", "year"), ["sku"], "left")
 
 
-def fact_table(messages: DataFrame, catalog: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Build the fact table. Trades are priced while they are narrow, and get their product data last."""
-    priced = with_market_price(orders.trades(messages), quotes)
+def counted_facts(messages: DataFrame, catalog: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The fact table with one row per order and its ``copies``. Orders are priced while they are narrow."""
+    priced = with_market_price(orders.counted_trades(messages), quotes)
     return with_calendar(with_products(priced, catalog)).select(
         "timestamp",
         F.lit("ORDER").alias("message_type"),
@@ -45,20 +46,26 @@ def fact_table(messages: DataFrame, catalog: DataFrame, quotes: DataFrame) -> Da
         *PRICE_COLUMNS,
         "quarter",
         "week",
+        orders.COPIES,
     )
 
 
-def in_export_order(facts: DataFrame, *tie_breakers: str) -> DataFrame:
-    """Sort by trace, then newest quote first, with unpriced trades last."""
-    return facts.orderBy("trace_id", F.desc_nulls_last("price_time"), "timestamp", *tie_breakers)
+def fixed_facts(facts: DataFrame) -> DataFrame:
+    """Materialize :func:`counted_facts` with a number for each row, which stays when a task is run again."""
+    return materialize_columns(facts.withColumn("_row", F.monotonically_increasing_id()))
 
 
-def save_fact_table(transaction: Transaction, facts: DataFrame) -> DataFrame:
-    """Write the fact table as sorted CSV, and return it materialized.
+def in_export_order(fixed: DataFrame) -> DataFrame:
+    """List :func:`fixed_facts` trade by trade: by trace, then newest quote first, with unpriced trades last.
 
-    A row number as the last sort key lets the sort spread even one trace's equal rows over many tasks.
-    Materializing fixes those numbers, and spares the sort's sampling pass from computing the table twice.
+    The numbers of rows and copies, as the last sort keys, let the sort spread one trace's equal rows over many tasks.
     """
-    numbered = materialize(facts.withColumn("_row", F.monotonically_increasing_id()))
-    transaction.replace(FACT_TABLE, in_export_order(numbered, "_row").drop("_row"), CSV)
-    return numbered.drop("_row")
+    order = ["trace_id", F.desc_nulls_last("price_time"), "timestamp", "_row", orders.COPIES]
+    return numbered_copies(fixed, orders.COPIES).orderBy(*order).drop("_row", orders.COPIES)
+
+
+def save_fact_table(transaction: Transaction, facts: DataFrame) -> DataFrame:
+    """Write :func:`counted_facts` as sorted CSV with one row per trade, and return them materialized."""
+    fixed = fixed_facts(facts)
+    transaction.replace(FACT_TABLE, in_export_order(fixed), CSV)
+    return fixed.drop("_row")

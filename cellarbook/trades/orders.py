@@ -1,9 +1,9 @@
 """From log messages to trades.
 
-An ORDER message becomes one trade for every TRANSACTION message on its trace. Trades come in two
+An ORDER message becomes one trade for every TRANSACTION message on its trace. Trades come in three
 forms. :func:`trades` lists each of them. :func:`counted_trades` lists each order once, with the number
-of its ``copies``, so totals never have to form the pairs. :func:`count_trades` and :func:`sum_trades`
-aggregate either form.
+of its ``copies``, so that pricing and totals never have to form the pairs. :func:`trade_totals` sums them
+per SKU and period. :func:`count_trades` and :func:`sum_trades` aggregate any form.
 """
 
 from __future__ import annotations
@@ -11,16 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.numbers import sum_or_zero
+from cellarbook.functions.numbers import is_positive_finite, sum_or_zero
 from cellarbook.functions.text import captured
 from cellarbook.operators.columns import with_column_once
-from cellarbook.operators.joins import splittable_join
+from cellarbook.operators.copies import repeat_rows
+from cellarbook.operators.joins import splittable_join, tiled_join
+from cellarbook.session import materialize
 
 # An order's wording: action, SKU and bottles, anywhere in the details. The first match counts.
 ORDER_TEXT = r"(?U)(buy|sell)\s++(\S++)\s++([0-9]++)"
 TRADE_COLUMNS = ("timestamp", "trace_id", "action", "sku", "quantity")
 COPIES = "copies"
 
+_SUMMED_TRADES = "summed_trades"
+
 
 def has_type(message_type: str) -> Column:
     """Whether a message is of exactly this type."""
@@ -44,10 +48,10 @@ def order_messages(messages: DataFrame) -> DataFrame:
 
 def with_order_fields(messages: DataFrame) -> DataFrame:
     """Add the ``action``, ``sku`` and ``bottles`` that the details spell out, as text, or nulls."""
+    wording = F.split(F.regexp_extract("details", ORDER_TEXT, 0), r"(?U)\s++")
     names = ("action", "sku", "bottles")
-    return messages.withColumns(
-        {name: captured(F.col("details"), ORDER_TEXT, group) for group, name in enumerate(names, 1)}
-    )
+    fields = {name: F.nullif(F.get("_wording", index), F.lit("")) for index, name in enumerate(names)}
+    return with_column_once(messages, "_wording", wording).withColumns(fields).drop("_wording")
 
 
 def decoded_orders(messages: DataFrame) -> DataFrame:
@@ -56,7 +60,7 @@ def decoded_orders(messages: DataFrame) -> DataFrame:
     The three are null if the order is unreadable, or its number does not fit 64 bits.
     """
     bottles = F.col("bottles")
-    orders = with_column_once(with_order_fields(order_messages(messages)), "bottles", bottles.try_cast("long"))
+    orders = with_order_fields(order_messages(messages)).withColumn("bottles", bottles.try_cast("long"))
     readable = {name: F.when(bottles.isNotNull(), F.col(name)) for name in ("action", "sku")}
     quantity = F.when(F.col("action") == "buy", -bottles).otherwise(bottles)
     return orders.withColumns({**readable, "quantity": quantity}).drop("bottles")
@@ -78,28 +82,69 @@ def confirmation_counts(messages: DataFrame) -> DataFrame:
     return confirmations(messages).groupBy("trace_id").agg(F.count("*").alias(COPIES))
 
 
+def traced_orders(messages: DataFrame) -> DataFrame:
+    """The readable orders that have a trace, and so could be confirmed."""
+    return readable_orders(messages).where(F.col("trace_id").isNotNull())
+
+
+def trace_sizes(messages: DataFrame, is_order: Column) -> DataFrame:
+    """Count each trace's orders as ``n_left`` and its other messages as ``n_right``, to tile their join by."""
+    counts = F.count_if(is_order).alias("n_left"), F.count_if(~is_order).alias("n_right")
+    return messages.groupBy("trace_id").agg(*counts)
+
+
+def with_amounts(orders: DataFrame, messages: DataFrame) -> DataFrame:
+    """Repeat each of the ``orders`` for every confirmation of its trace, with that one's ``transaction_amount``."""
+    sizes = trace_sizes(messages.where(may_form_trade()), has_type("ORDER"))
+    return tiled_join(orders, confirmations(messages), "trace_id", sizes)
+
+
 def executed_trades(messages: DataFrame) -> DataFrame:
     """One row per readable order and confirmation of its trace, with the texts of both."""
-    orders = readable_orders(messages).where(F.col("trace_id").isNotNull())
-    return splittable_join(orders, confirmations(messages), ["trace_id"]).select(
-        "timestamp", "message_type", "trace_id", "details", "action", "sku", "quantity", "transaction_amount"
-    )
+    orders = traced_orders(messages).select("timestamp", "message_type", "trace_id", "details", *TRADE_COLUMNS[2:])
+    return with_amounts(orders, messages)
 
 
 def trades(messages: DataFrame) -> DataFrame:
     """One row per trade, without the texts."""
-    return executed_trades(messages).select(*TRADE_COLUMNS)
+    return repeat_rows(counted_trades(messages), COPIES)
 
 
 def counted_trades(messages: DataFrame) -> DataFrame:
     """One row per confirmed order, which stands for ``copies`` equal trades."""
-    orders = readable_orders(messages).where(F.col("trace_id").isNotNull()).select(*TRADE_COLUMNS)
+    return with_copies(traced_orders(messages).select(*TRADE_COLUMNS), messages)
+
+
+def with_copies(orders: DataFrame, messages: DataFrame) -> DataFrame:
+    """Keep those ``orders`` that the messages confirm, and add their number of ``copies``."""
     return splittable_join(orders, confirmation_counts(messages), ["trace_id"])
 
 
+def each_trade(counted: DataFrame) -> DataFrame:
+    """List counted trades one by one. This comes last, after they have been priced or described."""
+    return repeat_rows(materialize(counted), COPIES)
+
+
+def trade_totals(counted: DataFrame, period: str) -> DataFrame:
+    """Sum trades per SKU, action and ``period``, such as week or quarter, whose start becomes their ``timestamp``.
+
+    Reports join these few rows to the catalog. Trades with a usable, an odd and no value are summed apart, so a
+    report can still tell them from each other.
+    """
+    start = F.trunc(F.col("timestamp").cast("date"), period).cast("timestamp_ntz")
+    keys, summed = ["sku", "action", start.alias("timestamp")], ["quantity"]
+    if "transaction_value" in counted.columns:
+        value = F.col("transaction_value")
+        keys.append(F.when(value.isNotNull(), is_positive_finite(value)).alias("_is_usable"))
+        summed.append("transaction_value")
+    totals = [F.sum(times_copies(counted, F.col(name))).alias(name) for name in summed]
+    return counted.groupBy(*keys).agg(*totals, count_trades(counted).alias(_SUMMED_TRADES)).drop("_is_usable")
+
+
 def count_trades(rows: DataFrame, condition: Column | None = None) -> Column:
     """An aggregate of ``rows``: the number of trades, or of those that meet ``condition``."""
-    return sum_trades(rows, F.lit(1) if condition is None else condition.cast("long"))
+    each = F.col(_SUMMED_TRADES) if _SUMMED_TRADES in rows.columns else F.lit(1)
+    return sum_trades(rows, each if condition is None else F.when(condition, each))
 
 
 def sum_trades(rows: DataFrame, value: Column | str) -> Column:
