@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.numbers import is_positive_finite, sum_or_zero
-from cellarbook.functions.times import quarter_label, week_start, weeks_through
+from cellarbook.functions.times import instant, quarter_label, week_start, weeks_through
 from cellarbook.operators.ranking import first_rows, rank_all, top_per_group
 from cellarbook.operators.series import running_sum
 from cellarbook.session import materialize
@@ -31,25 +32,35 @@ def in_sales_window(year: int = DEFAULT_YEAR, last_week: int = DEFAULT_LAST_WEEK
     """Whether a trade is a sell in calendar ``year`` with an ISO week up to ``last_week``.
 
     This is not one range of dates: the last days of December may belong to ISO week 1, and then count.
+    Plain bounds on the time come first, because Parquet can skip data by them and not by weeks.
     """
-    return (F.col("action") == "sell") & (F.year("timestamp") == year) & (F.weekofyear("timestamp") <= last_week)
+    time = F.col("timestamp")
+    in_bounds = (time >= instant(datetime(year, 1, 1))) & (time < instant(_window_end(year, last_week)))
+    return (F.col("action") == "sell") & in_bounds & (F.weekofyear(time) <= last_week)
 
 
 def window_events(events: DataFrame, year: int = DEFAULT_YEAR, last_week: int = DEFAULT_LAST_WEEK) -> DataFrame:
-    """The quote events that can price a trade in the sales window.
+    """The quote events that can price a trade in the sales window, from one scan that stops at its end.
 
     Of the quotes before the window, and of those between its last week and the end of December, only each
     SKU's latest matters. The others are dropped before they are shuffled.
     """
-    quote_year, week = F.year("timestamp"), F.weekofyear("timestamp")
-    is_inside = (quote_year == year) & (week <= last_week)
-    is_before = (quote_year < year) | ((F.month("timestamp") == 1) & (week >= 52))
-    latest = (
-        events.where(~is_inside & (quote_year <= year))
-        .groupBy("sku", is_before)
-        .agg(F.max("timestamp").alias("timestamp"), F.max("quote").alias("quote"))
+    time = F.col("timestamp")
+    is_inside = (F.year(time) == year) & (F.weekofyear(time) <= last_week)
+    is_before = (F.year(time) < year) | ((F.month(time) == 1) & (F.weekofyear(time) >= 52))
+    return (
+        events.where(time < instant(_window_end(year, last_week)))
+        .groupBy("sku", is_before, F.when(is_inside, time))
+        .agg(F.max(time).alias("timestamp"), F.max("quote").alias("quote"))
+        .select(*events.columns)
     )
-    return events.where(is_inside).unionByName(latest.select(*events.columns))
+
+
+def _window_end(year: int, last_week: int) -> datetime:
+    """The end of the year's last day whose ISO week is at most ``last_week``."""
+    days = [datetime(year, 1, 1) + timedelta(days=offset) for offset in range(366)]
+    ends = [day + timedelta(days=1) for day in days if day.year == year and day.isocalendar().week <= last_week]
+    return max(ends, default=days[0])
 
 
 def revenues(sales: DataFrame, keys: Sequence[str] = BRAND_AND_SKU) -> DataFrame:

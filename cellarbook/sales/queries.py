@@ -27,15 +27,15 @@ def window_revenues(
     desk: Desk, year: int = brands.DEFAULT_YEAR, last_week: int = brands.DEFAULT_LAST_WEEK
 ) -> DataFrame:
     """Revenue per brand and SKU in the sales window. Other trades and needless quotes are dropped before pricing."""
-    sells = desk.counted_trades.where(brands.in_sales_window(year, last_week)).drop("trace_id", "action")
+    sells = desk.counted_trades.where(brands.in_sales_window(year, last_week)).drop("trace_id")
     events = brands.window_events(quote_events(desk.quotes), year, last_week)
-    return brands.revenues(desk.described(valued(with_quote(sells, events))))
+    return brands.revenues(desk.described_totals(valued(with_quote(sells, events)), "year"))
 
 
 def top_region_per_sku(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Find and export the region with the highest net traded quantity for each SKU and quarter."""
     desk = Desk(spark, folder)
-    winners = materialize(regions.top_regions(desk.described(desk.counted_trades)))
+    winners = materialize(regions.top_regions(desk.described_totals(desk.counted_trades)))
     with Store(spark, output).transaction() as transaction:
         regions.save_top_regions(transaction, winners)
     return winners
@@ -75,19 +75,19 @@ def brand_summary_sentence(spark: SparkSession, folder: str) -> DataFrame:
 def top_brands_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Find the two best-selling whole brands of every quarter."""
     desk = Desk(spark, folder)
-    return brands.quarterly_leaders(desk.described(priced_sells(desk)))
+    return brands.quarterly_leaders(desk.described_totals(priced_sells(desk)))
 
 
 def weekly_brand_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each brand's sales week by week, with a moving total and the figure of a year before."""
     desk = Desk(spark, folder)
-    return brands.weekly_sales(desk.described(priced_sells(desk)))
+    return brands.weekly_sales(desk.described_totals(priced_sells(desk), "week"))
 
 
 def brand_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Explain each brand's quarterly change in revenue by volume, price, and SKUs gained and lost."""
     desk = Desk(spark, folder)
-    return brands.revenue_bridge(desk.described(priced_sells(desk)))
+    return brands.revenue_bridge(desk.described_totals(priced_sells(desk)))
 
 
 def sku_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,10 +98,10 @@ def sku_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
 def region_volume_share(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each category's regions by gross traded volume per quarter."""
     desk = Desk(spark, folder)
-    return regions.volume_shares(desk.described(desk.counted_trades))
+    return regions.volume_shares(desk.described_totals(desk.counted_trades))
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Total the sales by country, region and brand, with subtotals and a grand total."""
     desk = Desk(spark, folder)
-    return regions.revenue_rollup(desk.described(priced_sells(desk)))
+    return regions.revenue_rollup(desk.described_totals(priced_sells(desk)))

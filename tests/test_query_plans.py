@@ -58,3 +58,11 @@ def test_filters_and_projections_reach_the_scans(plans_of):
     )
     assert "ReadSchema: struct<quote_id:string,ts:timestamp_ntz,price_usd:double>" in plans
     assert "ReadSchema: struct<code:string,brand:struct<id:bigint,name:string>>" in plans
+
+
+def test_the_brand_report_bounds_its_scans_and_reads_the_prices_once(plans_of):
+    scans = [line for line in plans_of("sum_value_by_brand_sku").splitlines() if "FileScan" in line]
+    (quotes,) = (scan for scan in scans if "market_prices" in scan)
+    (orders,) = (scan for scan in scans if "EqualTo(message_type,ORDER)" in scan)
+    assert "LessThan(ts,2025-01-01T00:00)" in quotes
+    assert "GreaterThanOrEqual(ts,2024-01-01T00:00)" in orders and "LessThan(ts,2025-01-01T00:00)" in orders

@@ -50,3 +50,11 @@ def test_the_sentence_spells_large_sums_out(spark):
         [(1, " 100% ", "A", 123456789.504)],
     )
     assert brands.summary(totals).first()["summary"].endswith("are  100%  with total revenues of $123456789.5.")
+
+
+def test_regions_are_sorted_by_falling_quantity_within_a_quarter(spark):
+    rows = [("A", "2024Q1", 2, 9), ("A", "2024Q1", 3, 1), ("A", "2024Q1", 1, -4)]
+    rows += [("A", "2024Q2", 1, 50), ("B", "2024Q1", 1, 7)]
+    volumes = table(spark, "sku string, quarter string, region_id bigint, quantity bigint", reversed(rows))
+    ordered = regions.in_report_order(volumes.withColumns({"year": F.lit(2024), "region_name": F.lit("Isles")}))
+    assert [row[:4] for row in ordered.collect()] == rows
