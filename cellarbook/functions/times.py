@@ -7,10 +7,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cellarbook.functions.text import captured
+
 EPOCH = datetime(1970, 1, 1)
 
 # yyyy-MM-dd HH:mm:ss, optionally with T for the space and a fraction. There is no year 0.
 TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+# A date with hyphens or slashes; then optionally a time with or without seconds, and a zone after that.
+SPELLED_TIME_TEXT = (
+    r"\A(\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d)"
+    r"(?:[ T](\d\d:\d\d)(:\d\d(?:\.\d{1,6})?)?(?:Z|([+-])(\d\d):?([0-5]\d))?)?\z"
+)
+MAX_ZONE_HOURS = 18
 
 
 def instant(moment: datetime) -> Column:
@@ -23,6 +31,18 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
+def parse_spelled_time(text: Column) -> Column:
+    """Read a time in any spelling of ``SPELLED_TIME_TEXT``, as UTC. Missing parts are zero, and all else gives null."""
+
+    def part(group: int, missing: str | None = None) -> Column:
+        return F.coalesce(captured(text, SPELLED_TIME_TEXT, group), F.lit(missing))
+
+    local = parse_time(F.concat(F.translate(part(1), "/", "-"), F.lit(" "), part(2, "00:00"), part(3, ":00")))
+    minutes = part(5, "0").cast("int") * 60 + part(6, "0").cast("int")
+    ahead = F.when(part(4) == "-", -minutes).otherwise(minutes)
+    return F.when(minutes <= MAX_ZONE_HOURS * 60, local - F.make_dt_interval(mins=ahead))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, fractions included."""
     return (end - start).cast("decimal(18,6)").cast("double")

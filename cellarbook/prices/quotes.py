@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cellarbook.errors import InputError
 from cellarbook.functions.numbers import is_positive_finite, nan_to_null
-from cellarbook.functions.times import parse_time
+from cellarbook.functions.times import parse_spelled_time, parse_time
 from cellarbook.operators.columns import with_column_once
 from cellarbook.operators.combining import stack
+from cellarbook.session import observed
 from cellarbook.sources.formats import CSV
 from cellarbook.sources.store import Transaction
 
@@ -26,50 +27,71 @@ def quote_sku(quote_id: Column) -> Column:
     return F.when(quote_id.contains("-") & number.rlike(r"\A[0-9]+\z"), sku)
 
 
-def price_rows(*tables: DataFrame) -> DataFrame:
+def price_rows(*tables: DataFrame, more_spellings: bool = False) -> DataFrame:
     """Unite price tables by column name, with typed times, null for NaN prices, and each row's ``sku``.
 
     Columns that a table lacks are null. Rows with an unreadable time stay, marked by ``unreadable_time``.
+    ``more_spellings`` also reads bare dates, slashes, times without seconds and times with a zone.
     """
+    rows = stack(*(_with_typed_time(table, more_spellings) for table in tables))
     price = nan_to_null(F.col("price_usd").cast("double"))
-    return stack(*map(_with_typed_time, tables)).withColumns({"price_usd": price, "sku": quote_sku(F.col("quote_id"))})
+    return rows.withColumns({"price_usd": price, "sku": quote_sku(F.col("quote_id"))})
 
 
-def _with_typed_time(table: DataFrame) -> DataFrame:
+def _with_typed_time(table: DataFrame, more_spellings: bool) -> DataFrame:
     time = F.col("timestamp") if "timestamp" in table.columns else F.lit(None)
-    if dict(table.dtypes).get("timestamp") == "string":
-        typed, unreadable = parse_time(time), F.when(parse_time(time).isNull(), time)
-    else:
-        typed, unreadable = time.cast("timestamp_ntz"), F.lit(None).cast("string")
-    return table.withColumns({"timestamp": typed, UNREADABLE_TIME: unreadable})
+    if dict(table.dtypes).get("timestamp") != "string":
+        return table.withColumns({"timestamp": time.cast("timestamp_ntz"), UNREADABLE_TIME: F.lit(None).cast("string")})
+    parse = parse_spelled_time if more_spellings else parse_time
+    parsed, typed = with_column_once(table, "_typed", parse(time)), F.col("_typed")
+    return parsed.withColumns({"timestamp": typed, UNREADABLE_TIME: F.when(typed.isNull(), time)}).drop("_typed")
 
 
-def typed_quotes(*tables: DataFrame) -> DataFrame:
+def time_status() -> Column:
+    """Whether the time of one of the :func:`price_rows` was read, missing or unreadable."""
+    unread = F.when(F.col(UNREADABLE_TIME).isNull(), "missing").otherwise("unreadable")
+    return F.when(F.col("timestamp").isNotNull(), "read").otherwise(unread)
+
+
+def typed_quotes(*tables: DataFrame, more_spellings: bool = False) -> DataFrame:
     """The :func:`price_rows` whose time is readable or missing."""
-    return price_rows(*tables).where(F.col(UNREADABLE_TIME).isNull()).drop(UNREADABLE_TIME)
+    rows = price_rows(*tables, more_spellings=more_spellings)
+    return rows.where(F.col(UNREADABLE_TIME).isNull()).drop(UNREADABLE_TIME)
 
 
-def unreadable_quotes(*tables: DataFrame) -> DataFrame:
+def unreadable_quotes(*tables: DataFrame, more_spellings: bool = False) -> DataFrame:
     """The :func:`price_rows` whose time is unreadable."""
-    return price_rows(*tables).where(F.col(UNREADABLE_TIME).isNotNull())
+    return price_rows(*tables, more_spellings=more_spellings).where(F.col(UNREADABLE_TIME).isNotNull())
 
 
-def strict_quotes(*tables: DataFrame) -> DataFrame:
+def strict_quotes(*tables: DataFrame, more_spellings: bool = False) -> DataFrame:
     """All rows as :func:`typed_quotes`. An unreadable time raises :class:`InputError`."""
-    bad = unreadable_quotes(*tables).first()
+    bad = unreadable_quotes(*tables, more_spellings=more_spellings).first()
     if bad is not None:
         raise InputError(f"The quote {bad['quote_id']} has the unreadable time {bad[UNREADABLE_TIME]!r}")
-    return typed_quotes(*tables)
+    return typed_quotes(*tables, more_spellings=more_spellings)
 
 
-def save_market_data(transaction: Transaction, *tables: DataFrame, strict: bool = False) -> DataFrame:
-    """Write the quotes as CSV and return them. Unreadable times are quarantined or, if ``strict``, an error."""
-    quotes = (strict_quotes if strict else typed_quotes)(*tables).drop("file_name", "received_at")
-    transaction.replace(MARKET_DATA, quotes, CSV)
-    transaction.replace(UNREADABLE_QUOTES, unreadable_quotes(*tables))
+def screen_times(
+    transaction: Transaction, *tables: DataFrame, strict: bool = False, more_spellings: bool = False
+) -> DataFrame:
+    """Return the :func:`typed_quotes`. Rows with unreadable times are quarantined or, if ``strict``, an error."""
+    quotes = (strict_quotes if strict else typed_quotes)(*tables, more_spellings=more_spellings)
+    transaction.replace(UNREADABLE_QUOTES, unreadable_quotes(*tables, more_spellings=more_spellings))
     return quotes
 
 
+def save_market_data(
+    transaction: Transaction, *tables: DataFrame, strict: bool = False, more_spellings: bool = False
+) -> tuple[DataFrame, Observation]:
+    """Write what passes :func:`screen_times` as CSV. Return it, and its ``count`` for when it has been written."""
+    quotes = screen_times(transaction, *tables, strict=strict, more_spellings=more_spellings)
+    quotes = quotes.drop("file_name", "received_at")
+    exported, observation = observed(quotes)
+    transaction.replace(MARKET_DATA, exported, CSV)
+    return quotes, observation
+
+
 def quote_events(quotes: DataFrame, *keep: str) -> DataFrame:
     """``sku, timestamp, quote`` of the typed quotes that have a SKU and a time, and the columns ``keep``.
 

@@ -9,45 +9,114 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-FOOTER_SCHEMA = "file_name string, schema string, error string"
+FOOTER_SCHEMA = "file_name string, row_group int, n_rows bigint, schema string, error string"
 WRITTEN_SCHEMA = "files bigint"
-# Field metadata that marks a number as a time in nanoseconds since 1970.
-NANOSECONDS = "nanoseconds"
+WRITTEN_PRICES_SCHEMA = "is_catch_up boolean"
+
+_FOOTERS = {"file_name": "string", "row_group": "int32", "n_rows": "int64", "schema": "string", "error": "string"}
+_ROWS_PER_BATCH = 50_000
 
 
 def footer_reader(folder: str) -> BatchFunction:
-    """Map each ``file_name`` to the Spark schema of that Parquet file, as JSON, or to an error."""
+    """Describe each Parquet file by its Spark schema, as JSON, or by an error; and then each of its row groups."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open_folder(folder)
-        columns = pa.schema({"file_name": pa.string(), "schema": pa.string(), "error": pa.string()})
 
-        def describe(name: str) -> dict[str, str]:
+        def describe(name: str) -> list[dict[str, str | int]]:
             try:
                 footer = pq.read_metadata(f"{root}/{name}", filesystem=files)
-                return {"file_name": name, "schema": _spark_schema(footer.schema).json()}
+                whole = {"file_name": name, "n_rows": footer.num_rows, "schema": _spark_schema(footer.schema).json()}
             except (OSError, TypeError, pa.ArrowException) as error:
-                return {"file_name": name, "error": str(error)}
+                return [{"file_name": name, "error": str(error)}]
+            numbers = range(footer.num_row_groups)
+            return [whole, *(whole | {"row_group": n, "n_rows": footer.row_group(n).num_rows} for n in numbers)]
+
+        for batch in batches:
+            rows = [row for name in batch["file_name"].to_pylist() for row in describe(name)]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(_FOOTERS))
+
+    return read
 
+
+def row_group_reader(folder: str, schema: StructType) -> BatchFunction:
+    """Read each ``file_name`` and ``row_group``. The last column of ``schema`` receives the file's name."""
+    columns = to_arrow_schema(schema)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = _open_folder(folder)
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([describe(name) for name in batch["file_name"].to_pylist()], columns)
+            for name, number in zip(batch["file_name"].to_pylist(), batch["row_group"].to_pylist()):
+                with files.open_input_file(f"{root}/{name}") as file:
+                    reader = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+                    for rows in reader.iter_batches(_ROWS_PER_BATCH, [number], use_threads=False):
+                        own = [rows[field.name].cast(field.type, safe=False) for field in list(columns)[:-1]]
+                        yield pa.record_batch([*own, pa.repeat(name, rows.num_rows)], schema=columns)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for piece in pieces(batches):
+            held.append(piece)
+            size += piece.num_rows
+            if size >= _ROWS_PER_BATCH:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.concat_batches(held)
 
     return read
 
 
+def price_file_writer(folder: str) -> BatchFunction:
+    """Write price rows into the Parquet files that they name, and tell which values of ``is_catch_up`` those have.
+
+    The rows come sorted by ``file_name``, with catch-up rows first. Those have ``time_text`` in place of
+    ``timestamp``, and a file that holds any of them gets all its times as text.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            names = pc.run_end_encode(batch["file_name"])
+            for name, (start, end) in zip(names.values.to_pylist(), pairwise([0, *names.run_ends.to_pylist()])):
+                yield name, batch[start:end]
+
+    def shaped(rows: pa.RecordBatch, is_catch_up: bool) -> pa.RecordBatch:
+        columns = {"quote_id": rows["quote_id"], "timestamp": rows["timestamp"], "price_usd": rows["price_usd"]}
+        if is_catch_up:
+            spelled = pc.utf8_rtrim(pc.utf8_rtrim(rows["timestamp"].cast(rows["time_text"].type), "0"), ".")
+            columns["timestamp"] = pc.coalesce(rows["time_text"], spelled)
+            columns["venue"] = rows["venue"]
+        return pa.record_batch(columns | {"received_at": rows["received_at"]})
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (files, root), kinds = _open_folder(folder), set()
+        for name, own in groupby(runs(batches), itemgetter(0)):
+            first = next(own)[1]
+            kinds.add(is_catch_up := first["is_catch_up"][0].as_py())
+            first = shaped(first, is_catch_up)
+            with files.open_output_stream(f"{root}/{name}") as file, pq.ParquetWriter(file, first.schema) as writer:
+                for rows in chain([first], (shaped(rows, is_catch_up) for _, rows in own)):
+                    writer.write_batch(rows)
+        yield pa.record_batch({"is_catch_up": pa.array(kinds, pa.bool_())})
+
+    return write
+
+
 def text_file_writer(folder: str) -> BatchFunction:
     """Write each row's ``content`` to the file ``file_name``, byte for byte."""
 
@@ -82,13 +151,10 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
 
 def _spark_schema(schema: pq.ParquetSchema) -> StructType:
     """Times with a zone are read as UTC wall-clock times. Columns of only nulls are left out."""
-    plain_numbers = {column.path for column in schema if column.physical_type == "INT64"}
     fields = []
     for field in schema.to_arrow_schema():
-        if pa.types.is_timestamp(field.type) and field.type.unit == "ns" and field.name in plain_numbers:
-            fields.append(StructField(field.name, LongType(), metadata={NANOSECONDS: True}))
-        elif pa.types.is_timestamp(field.type):
+        if pa.types.is_timestamp(field.type):
             fields.append(StructField(field.name, TimestampNTZType()))
-        elif not pa.types.is_null(field.type) and not field.name.startswith("__index_level_"):
+        elif not pa.types.is_null(field.type) and not re.match(r"__index_level_|file_name$", field.name):
             fields.append(StructField(field.name, from_arrow_type(field.type)))
     return StructType(fields)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -25,14 +26,26 @@ class Location:
         return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
     def names(self) -> list[str]:
-        """The sorted names of everything directly in this folder; none if it does not exist."""
+        """The sorted names directly in a small folder, such as a store's own; none if it does not exist."""
         if not self.exists():
             return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
         # One call to the JVM for the whole listing, rather than one per file.
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        listing = self._children().mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
+    def listing(self) -> DataFrame:
+        """The names directly in an input folder as a table of ``file_name``. None of them passes through Python."""
+        paths = self._java("scala.jdk.javaapi.CollectionConverters").asJavaCollection(self._children())
+        as_text = self._java("org.apache.commons.collections4.TransformerUtils").stringValueTransformer()
+        texts = self._java("org.apache.commons.collections4.CollectionUtils").collect(paths, as_text)
+        rows = self._spark._jsparkSession.createDataset(texts, self._java("org.apache.spark.sql.Encoders").STRING())
+        return DataFrame(rows.toDF(), self._spark).select(F.substring_index("value", "/", -1).alias("file_name"))
+
+    def first_match(self, pattern: str) -> str | None:
+        """Some path below this folder that matches the glob ``pattern``, relative to the folder."""
+        found = self._fs.globStatus((self / pattern)._path)
+        return found[0].getPath().toString().removeprefix(f"{self.uri}/") if found else None
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -62,11 +75,21 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Write a new file. An existing one is an error."""
-        stream = self._fs.create(self._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write(self._fs, self, text)
+
+    def replace_text(self, text: str, draft: Location) -> None:
+        """Write the new file ``draft``, and rename it over this one. A reader sees the old text or the new."""
+        if self._fs.getScheme() == "file":
+            # A local rename replaces its target in one step, as long as no checksum file has to follow.
+            self._write(self._fs.getRaw(), draft, text)
+            if not self._fs.getRaw().rename(draft._path, self._path):
+                raise OSError(f"Cannot move {draft.uri} to {self.uri}")
+            return
+        draft.write_text(text)
+        options = self._java("org.apache.hadoop.fs.Options$Rename")
+        overwrite = self._spark.sparkContext._gateway.new_array(options, 1)
+        overwrite[0] = options.OVERWRITE
+        self._java("org.apache.hadoop.fs.FileUtil").rename(self._fs, draft._path, self._path, overwrite)
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is an error."""
@@ -75,5 +98,17 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Cannot move {self.uri} to {target.uri}")
 
+    @staticmethod
+    def _write(file_system, file: Location, text: str) -> None:
+        stream = file_system.create(file._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def _children(self):
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        return self._java("scala.Predef").genericWrapArray(paths)
+
     def _java(self, class_name: str):
         return getattr(self._spark._jvm, class_name)

@@ -11,61 +11,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellarbook.errors import InputError
-from cellarbook.functions.times import EPOCH, instant
+from cellarbook.session import materialize_measured
 from cellarbook.sources import executor_io
 from cellarbook.sources.archive import with_timestamp
 from cellarbook.sources.location import Location
-from cellarbook.sources.text_files import list_folder, names_table
+from cellarbook.sources.text_files import list_folder
 
 logger = logging.getLogger(__name__)
 
 PRICE_FILE_NAME = r"market_prices_.*\.parquet"
 REQUIRED_COLUMNS = ("quote_id", "timestamp", "price_usd")
+ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class PriceFiles:
-    """One table for each schema found in a price folder, and a table of the files' names."""
+    """One table for each schema found in a price folder, and a table of the files' names.
+
+    By the footers, ``n_files`` of them hold rows, and ``n_rows`` in all.
+    """
 
     tables: list[DataFrame]
     names: DataFrame
+    n_files: int
+    n_rows: int
 
 
-def read_price_files(spark: SparkSession, folder: str) -> PriceFiles:
-    """Read every ``market_prices_*.parquet`` file in ``folder``, and ignore other names.
+def read_price_files(spark: SparkSession, folder: str, skipped: DataFrame | None = None) -> PriceFiles:
+    """Read every ``market_prices_*.parquet`` file in ``folder`` whose ``file_name`` is not among the ``skipped``.
 
-    Spark cannot merge schemas in which one column has two types. So the executors read the footers
-    first, and the files are scanned in groups of equal schema. A missing folder, a folder without
-    price files and an unreadable file raise :class:`InputError`.
+    Spark cannot merge schemas in which one column has two types. So the executors read the footers first, and then
+    the row groups of each schema. Only the distinct schemas are collected. A missing folder, a folder without price
+    files and an unreadable file raise :class:`InputError`.
     """
-    names, ignored = list_folder(spark, folder, PRICE_FILE_NAME)
-    if not names:
+    names, uri = list_folder(spark, folder, PRICE_FILE_NAME), Location(spark, folder).uri
+    if names.isEmpty():
         raise InputError(f"The folder {folder} holds no market_prices_*.parquet files")
-    logger.info("Found %d price files in %s, ignoring %d other files", len(names), folder, len(ignored))
-
-    uri = Location(spark, folder).uri
-    listing = names_table(spark, names)
-    footers = listing.mapInArrow(executor_io.footer_reader(uri), executor_io.FOOTER_SCHEMA)
-    # One name per file comes back, which is no more than the folder listing that went out.
-    groups = footers.groupBy("schema", "error").agg(F.sort_array(F.collect_list("file_name")).alias("names")).collect()
-    tables = []
-    for group in sorted(groups, key=lambda group: group["names"][0]):
-        if group["error"] is not None:
-            raise InputError(f"The price file {group['names'][0]} is unreadable: {group['error']}")
-        schema = StructType.fromJson(json.loads(group["schema"]))
-        tables.append(_scan(spark, [f"{uri}/{name}" for name in group["names"]], schema))
+    if skipped is not None:
+        names = names.join(skipped, "file_name", "left_anti")
+    is_whole_file = F.col("row_group").isNull()
+    footers, found = materialize_measured(
+        names.mapInArrow(executor_io.footer_reader(uri), executor_io.FOOTER_SCHEMA),
+        schemas=F.collect_set("schema"),
+        failure=F.min(F.concat("file_name", F.lit(" is unreadable: "), "error")),
+        files=F.count_if(is_whole_file & (F.col("n_rows") > 0)),
+        n_rows=F.coalesce(F.sum(F.when(is_whole_file, F.col("n_rows"))), F.lit(0)),
+    )
+    if found["failure"] is not None:
+        raise InputError(f"The price file {found['failure']}")
+    logger.info("Found %d rows in %d price files in %s", found["n_rows"], found["files"], folder)
+
+    row_groups, tables = footers.where(~is_whole_file), []
+    if found["n_rows"] > ROWS_PER_TASK:
+        tasks = max(found["n_rows"] // ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+        row_groups = row_groups.repartition(tasks)
+    for text in sorted(found["schemas"], key=lambda text: (len(text), text)):
+        schema = StructType.fromJson(json.loads(text)).add("file_name", "string")
+        reader = executor_io.row_group_reader(uri, schema)
+        tables.append(with_timestamp(row_groups.where(F.col("schema") == text).mapInArrow(reader, schema)))
 
     missing = set(REQUIRED_COLUMNS).difference(*(table.columns for table in tables))
-    if missing:
+    if tables and missing:
         raise InputError(f"No price file in {folder} has the columns {sorted(missing)}")
-    return PriceFiles(tables, listing)
-
-
-def _scan(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """Read files of one schema. Nanosecond times, which Spark reads as numbers, become microseconds."""
-    rows = spark.read.schema(schema).parquet(*paths).withColumn("file_name", F.col("_metadata.file_name"))
-    for field in schema:
-        if field.metadata.get(executor_io.NANOSECONDS):
-            microseconds = F.call_function("div", rows[field.name], F.lit(1000))
-            rows = rows.withColumn(field.name, instant(EPOCH) + microseconds * F.expr("INTERVAL 1 MICROSECOND"))
-    return with_timestamp(rows)
+    return PriceFiles(tables, footers.where(is_whole_file).select("file_name"), found["files"], found["n_rows"])

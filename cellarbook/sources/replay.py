@@ -6,13 +6,13 @@ all files are written by the executors.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.operators.combining import stack
-from cellarbook.session import scratch_folder
+from cellarbook.session import scratch_folder, shuffle_partitions
 from cellarbook.sources import executor_io
 from cellarbook.sources.location import Location
 
@@ -41,17 +41,36 @@ def restore_catalog(products: DataFrame) -> str:
     return folder
 
 
-def restore_price_files(tables: Mapping[str, DataFrame]) -> str:
-    """Write price tables into a new scratch folder as ``market_prices_<table>_<number>.parquet``."""
-    spark = next(iter(tables.values())).sparkSession
-    folder = Location(spark, scratch_folder(spark, "prices"))
-    staging = Location(spark, scratch_folder(spark, "price-parts"))
-    for label, rows in tables.items():
-        parts = staging / label
-        rows.drop("file_name", "received_at").write.parquet(parts.uri)
-        for number, name in enumerate(name for name in parts.names() if name.endswith(".parquet")):
-            (parts / name).move_to(folder / f"market_prices_{label}_{number}.parquet")
-    return folder.uri
+def restore_price_files(daily: DataFrame, catch_up: DataFrame, folder: str | None = None) -> str:
+    """Write archived price rows into the files that brought them, by default in a new scratch folder.
+
+    A name that is not plainly a price file's is encoded; :func:`delivered_name` gives it back. A feed without rows
+    leaves one file without rows, which states its columns.
+    """
+    spark, name = daily.sparkSession, F.col("file_name")
+    target = Location(spark, folder or scratch_folder(spark, "prices"))
+    encoded = F.format_string("market_prices_~%s.parquet", F.url_encode(name))
+    rows = stack(
+        daily.withColumn("is_catch_up", F.lit(False)),
+        catch_up.withColumnRenamed("timestamp", "time_text").withColumn("is_catch_up", F.lit(True)),
+    ).withColumn("file_name", F.when(name.rlike(r"\Amarket_prices_[\w.-]*\.parquet\z"), name).otherwise(encoded))
+    in_order = rows.repartition(shuffle_partitions(spark), name).sortWithinPartitions(name, F.desc("is_catch_up"))
+    written = in_order.mapInArrow(executor_io.price_file_writer(target.uri), executor_io.WRITTEN_PRICES_SCHEMA)
+    kinds = {is_catch_up for (is_catch_up,) in written.collect()}
+
+    for is_catch_up, feed, label in [(False, daily, "daily"), (True, catch_up, "catch_up")]:
+        placeholder = target / f"market_prices_~no_{label}_rows~.parquet"
+        if is_catch_up not in kinds and not placeholder.exists():
+            parts = Location(spark, scratch_folder(spark, "price-parts")) / label
+            feed.drop("file_name").limit(0).write.parquet(parts.uri)
+            (parts / parts.first_match("part-*")).move_to(placeholder)
+    return target.uri
+
+
+def delivered_name(file_name: Column) -> Column:
+    """The archived name of a file that :func:`restore_price_files` wrote."""
+    pattern = r"\Amarket_prices_~(.*)\.parquet\z"
+    return F.when(file_name.rlike(pattern), F.url_decode(F.regexp_extract(file_name, pattern, 1))).otherwise(file_name)
 
 
 def split_deliveries(

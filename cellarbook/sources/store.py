@@ -6,6 +6,7 @@ transaction writes its files into a new folder and then publishes one small JSON
 folders make up each table::
 
     <root>/_commits/0000000002.json                  the newest commit is the store's content
+    <root>/manifest.json                             the same under a fixed name, for consumers
     <root>/0000000002-1f0c9a7e/<table>/part-*        ordinary Parquet, CSV or text files
 
 Published files are never changed or removed; :meth:`Store.superseded` lists those that a retention
@@ -34,6 +35,7 @@ from cellarbook.operators.joins import prune_history, splittable_join
 from cellarbook.session import materialize_measured, scratch_folder
 from cellarbook.sources.formats import PARQUET, read_files, write_files
 from cellarbook.sources.location import Location
+from cellarbook.sources.manifest import MANIFEST, published_tables
 
 # The partition of rows whose partition value is null, and of tables that are not partitioned.
 NO_PARTITION = "none"
@@ -142,10 +144,13 @@ class Store(Tables):
         except FileExistsError as error:
             raise StoreConflict(f"The store {self.root.uri} changed since it was opened") from error
         self._commit = draft
+        (self.root / MANIFEST).replace_text(self._manifest(), self.root / f"_commits/{name}.manifest")
 
     def superseded(self) -> list[str]:
-        """The folders of earlier or stopped transactions that no current table uses."""
+        """The folders of earlier or stopped transactions that neither a current table nor the manifest uses."""
         in_use = [f"{folder}/" for table in self.table_names() for folder in self.folders(table)]
+        listed = (folder for entry in published_tables(self.root).values() for folder in entry["folders"])
+        in_use += [f"{self.root.uri}/{folder}/" for folder in listed]
 
         def unused(location: Location) -> list[str]:
             if not any(folder.startswith(f"{location.uri}/") for folder in in_use):
@@ -158,6 +163,17 @@ class Store(Tables):
             folder for old in written if self._version(old.uri) <= self._commit["version"] for folder in unused(old)
         ]
 
+    def _manifest(self) -> str:
+        tables = {
+            table: {
+                "format": entry["format"],
+                "folders": [folder for folders in entry["partitions"].values() for folder in folders],
+                "schema": entry["schema"],
+            }
+            for table, entry in sorted(self._commit["tables"].items())
+        }
+        return json.dumps({"version": self._commit["version"], "tables": tables})
+
 
 class Transaction(Tables):
     """Writes that run side by side. Reading a table shows what this transaction has written to it."""

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Sequence
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.errors import InputError
-from cellarbook.session import materialize, materialize_measured, temporary_defaults
+from cellarbook.session import materialize, materialize_columns, observed, temporary_defaults
 from cellarbook.sources.location import Location
 
 logger = logging.getLogger(__name__)
@@ -19,37 +17,37 @@ logger = logging.getLogger(__name__)
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # By default Spark gives a task only a few dozen files, however small they are.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+MAX_REPORTED_NAMES = 100
 
 
-def list_folder(spark: SparkSession, folder: str, name_pattern: str) -> tuple[list[str], list[str]]:
-    """The names in ``folder`` that match the regular expression as a whole, and those that do not."""
+def list_folder(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """``file_name`` of all in ``folder`` that matches the regular expression as a whole. Other names are logged."""
     location = Location(spark, folder)
     if not location.is_folder():
         raise InputError(f"The folder {folder} does not exist")
-    matching, others = [], []
-    for name in location.names():
-        (matching if re.fullmatch(name_pattern, name) else others).append(name)
-    for name in others:
-        if "=" in name and (location / name).is_folder():
-            raise InputError(
-                f"Move {name} out of {folder}: Spark takes it for a partition and skips the files beside it"
-            )
-    return matching, others
-
-
-def read_text_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """``file_name, content`` of each file whose name matches, empty files included.
-
-    Every file is opened once and the texts are materialized, so later steps never go back to a
-    multitude of small files. Other names are logged. Invalid UTF-8 raises :class:`InputError`.
+    if nested := location.first_match("*=*/*"):
+        name = nested.partition("/")[0]
+        raise InputError(f"Move {name} out of {folder}: Spark takes it for a partition and skips the files beside it")
+    names = location.listing()
+    if ignored := sorted(name for (name,) in names.where(~has_name(name_pattern)).take(MAX_REPORTED_NAMES + 1)):
+        more = " and more" if len(ignored) > MAX_REPORTED_NAMES else ""
+        logger.info("Ignoring in %s: %s%s", folder, ", ".join(ignored[:MAX_REPORTED_NAMES]), more)
+    return names.where(has_name(name_pattern))
+
+
+def read_text_files(
+    spark: SparkSession, folder: str, name_pattern: str, prepare: Callable[[DataFrame], DataFrame] = lambda files: files
+) -> DataFrame:
+    """``file_name, content`` of each file whose name matches, empty files included, or what ``prepare`` makes of them.
+
+    Every file is opened once and the rows are materialized, so later steps never go back to a multitude of small
+    files. ``prepare`` must keep one row with the name of each file. Invalid UTF-8 raises :class:`InputError`.
     """
-    names, ignored = list_folder(spark, folder, name_pattern)
-    if ignored:
-        logger.info("Ignoring %d files in %s: %s", len(ignored), folder, ", ".join(ignored))
+    names = list_folder(spark, folder, name_pattern)
     scan = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
     with temporary_defaults(spark, SMALL_FILE_SETTINGS):
-        files, count = decode_files(named_files(scan, name_pattern))
-    return files if count == len(names) else with_empty_files(files, names)
+        files, _ = decode_files(named_files(scan, name_pattern), lambda texts: materialize_columns(prepare(texts)))
+    return files.unionByName(materialize(prepare(empty_files(files, names))))
 
 
 def has_name(name_pattern: str, column: str = "file_name") -> Column:
@@ -66,23 +64,18 @@ def named_files(scan: DataFrame, name_pattern: str) -> DataFrame:
     return matching.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 
 
-def decode_files(files: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize binary files as text, and count them. Invalid UTF-8 raises :class:`InputError`."""
-    texts, measured = materialize_measured(
+def decode_files(files: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> tuple[DataFrame, int]:
+    """Have ``keep`` materialize binary files as text, and count them. Invalid UTF-8 raises :class:`InputError`."""
+    texts, observation = observed(
         files.withColumn("content", F.col("content").cast("string")),
         invalid=F.min(F.when(~F.is_valid_utf8("content"), F.col("file_name"))),
     )
+    kept, measured = keep(texts), observation.get
     if measured["invalid"] is not None:
         raise InputError(f"The file {measured['invalid']} is not valid UTF-8")
-    return texts, measured["count"]
+    return kept, measured["count"]
 
 
-def with_empty_files(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the listed files that a scan did not return: Spark skips files of zero bytes."""
-    empty = names_table(files.sparkSession, names).join(files, "file_name", "left_anti")
-    return files.unionByName(materialize(empty.withColumn("content", F.lit(""))))
-
-
-def names_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """A folder listing as a table with the column ``file_name``."""
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+def empty_files(scanned: DataFrame, names: DataFrame) -> DataFrame:
+    """The listed files that a scan did not return: Spark skips files of zero bytes."""
+    return names.join(scanned, "file_name", "left_anti").select("file_name", F.lit("").alias("content"))

@@ -76,6 +76,31 @@ def test_unreadable_times_are_quarantined_or_stop_a_strict_run(spark, tmp_path):
         quotes.save_market_data(transaction, rows, strict=True)
 
 
+def test_more_time_spellings_are_an_option(spark):
+    readable = {
+        "2024-03-10": "2024-03-10 00:00",
+        "2024/03/10T02:30": "2024-03-10 02:30",
+        "2024-03-10 02:30:00.5Z": "2024-03-10 02:30:00.5",
+        "2024-03-10 02:30+18:00": "2024-03-09 08:30",
+        "2024-12-31 23:00:01-0530": "2025-01-01 04:30:01",
+    }
+    unreadable = ["2024-03/10", "2024-02-30", "2024-03-10Z", " 2024-03-10", "2024-03-10 24:00", "2024-03-10 02:30z", ""]
+    unreadable += ["2024-03-10 02:30+18:01", "2024-03-10 02:30+0160", "2024-03-10 02:30.5", "2024-03-10\n"]
+    rows = table(spark, "quote_id string, price_usd double", [(text, 1.0) for text in [*readable, *unreadable, None]])
+    feed = rows.withColumn("timestamp", rows["quote_id"])
+    assert_same_rows(
+        quotes.price_rows(feed, more_spellings=True).select("quote_id", "timestamp", quotes.time_status()),
+        [
+            *((text, at(time), "read") for text, time in readable.items()),
+            *((text, None, "unreadable") for text in unreadable),
+            (None, None, "missing"),
+        ],
+    )
+    assert quotes.typed_quotes(feed).count() == 1
+    with pytest.raises(InputError, match="unreadable time"):
+        quotes.strict_quotes(feed, more_spellings=True)
+
+
 def test_a_merge_counts_once_and_its_order_does_not_matter(spark, tmp_path):
     daily = prices(spark, [("A-1", "2024-01-02", 9.0, "2024-01-05")] * 2 + [(None, "2024-01-02", 1.0)])
     correction = prices(spark, [("A-1", "2024-01-01", math.nan, "2024-01-05")])
