@@ -2,20 +2,21 @@
 
 An entry that starts and ends inside one file is cut out where the file is read, and is never
 shuffled. What is left of a file is its *head*, up to the first entry that starts after a line feed, and
-its *tail*, from the last such entry on. A tail and the heads that continue it form a *seam*. Only
-seams, which hold about one entry per file, are regrouped across files.
+its *tail*, from the last such entry on. Only those edges are regrouped across files, into the entries at
+the *seams*. Where these start is settled before any text is gathered, so no row is ever longer than one file or
+one entry, and text before the log's first entry is simply dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.text import strip
 from cellarbook.functions.times import parse_time
 from cellarbook.logs.files import FILE_ORDER, chain, ends_line, file_texts
 from cellarbook.operators.columns import with_column_once
-from cellarbook.operators.series import running_sum
+from cellarbook.operators.series import Series, running_max, running_sum
 
 # The log format: "<time> | <type> | <trace id> | <details>". Only these types start an entry.
 MESSAGE_TYPES = ("ORDER", "RESULT", "TRANSACTION", "RESPONSE")
@@ -24,6 +25,8 @@ ENTRY_START = rf"{LOG_TIME} \| (?:{'|'.join(MESSAGE_TYPES)}) \|"
 FIELD_SEPARATOR = r" \| "
 RECORD_COLUMNS = ("timestamp", "message_type", "trace_id", "details")
 PREVIEW_LENGTH = 50
+# A line feed and the longest start of an entry have this many characters.
+OPENING_CHARS = len("\n2024-01-01 00:00:00 |  |") + max(map(len, MESSAGE_TYPES))
 
 
 def log_entries(files: DataFrame) -> DataFrame:
@@ -33,69 +36,60 @@ def log_entries(files: DataFrame) -> DataFrame:
 
 def raw_entries(files: DataFrame) -> DataFrame:
     """Every entry of the log with its line breaks, as ``file_name, entry``."""
-    texts = file_texts(files)
-    return inner_entries(texts).unionByName(seam_entries(seams(file_edges(texts))))
+    cut = cut_files(file_texts(files))
+    return inner_entries(cut).unionByName(seam_entries(edge_fragments(file_edges(cut))))
 
 
-def inner_entries(texts: DataFrame) -> DataFrame:
-    """The raw entries between each file's head and tail."""
-    pieces = texts.select("file_name", _cut_before_entries(F.col("text")).alias("pieces"))
-    inner = F.slice("pieces", 2, F.greatest(F.size("pieces") - 2, F.lit(0)))
-    return pieces.select("file_name", F.explode(inner).alias("entry"))
+def cut_files(texts: DataFrame) -> DataFrame:
+    """Add each file's ``head``, its ``inner`` entries and its ``tail``. Without a tail, the head is the whole text."""
+    text, count = F.col("text"), F.size("_pieces")
+    parts = {
+        "ends_line": ends_line(text),
+        "head": F.get("_pieces", 0),
+        "inner": F.slice("_pieces", 2, F.greatest(count - 2, F.lit(0))),
+        "tail": F.when(count > 1, F.element_at("_pieces", -1)),
+    }
+    return texts.withColumn("_pieces", F.split(text, rf"\n(?={ENTRY_START})")).withColumns(parts).drop("_pieces")
 
 
-def file_edges(texts: DataFrame) -> DataFrame:
-    """One row per file with its ``head`` and ``tail``. Without a tail, the head is the whole text."""
-    text = F.col("text")
-    pieces = texts.select(*FILE_ORDER, ends_line(text).alias("ends_line"), _cut_before_entries(text).alias("pieces"))
-    tail = F.when(F.size("pieces") > 1, F.element_at("pieces", -1))
-    return pieces.select(*FILE_ORDER, "ends_line", F.get("pieces", 0).alias("head"), tail.alias("tail"))
+def inner_entries(cut: DataFrame) -> DataFrame:
+    """The raw entries between each file's head and tail."""
+    return cut.select("file_name", F.explode_outer("inner").alias("entry")).where(F.col("entry").isNotNull())
 
 
-def seams(edges: DataFrame) -> DataFrame:
-    """Group heads and tails into runs that begin and end at an entry's start.
+def file_edges(cut: DataFrame) -> DataFrame:
+    """Just those columns of :func:`cut_files` that the seams need."""
+    return cut.select(*FILE_ORDER, "ends_line", "head", "tail")
 
-    ``seam`` numbers the runs in log order. ``fragments`` lists ``file_no, file_name, text`` in order.
-    """
-    head_opens = F.col("starts_line") & starts_entry(F.col("head"))
-    tail_opens = F.col("tail").isNotNull().cast("long")
-    files = chain(edges).running(opened=running_sum(head_opens.cast("long") + tail_opens)).rows
 
-    head = F.concat(F.when(F.col("starts_line"), "\n").otherwise(""), "head")
-    fragments = F.array(
-        F.struct((F.col("opened") - tail_opens).alias("seam"), head.alias("text")),
-        F.struct(F.col("opened").alias("seam"), F.col("tail").alias("text")),
-    )
-    return (
-        files.select(*FILE_ORDER, F.inline(fragments))
-        .where(F.col("text") != "")
-        .groupBy("seam")
-        .agg(F.sort_array(F.collect_list(F.struct(*FILE_ORDER, "text"))).alias("fragments"))
-    )
-
-
-def seam_pieces(seam_rows: DataFrame) -> DataFrame:
-    """Cut :func:`seams` before each entry. The log's first piece is not an entry but what precedes them.
+def edge_fragments(edges: DataFrame) -> DataFrame:
+    """Chain the edges of files, and tell for each fragment of that text to which entry it belongs.
 
-    Each piece is an ``entry`` with the ``file_name`` in which it starts. ``ends_seam`` marks a seam's last.
+    A fragment is a file's head (``part`` 0), its tail (1), or a last line that is too short to tell whether it starts
+    an entry (2). One that starts a line has the line feed in front of its ``text``. ``offset`` is where it lies in the
+    chain, and ``line`` where the last such fragment does. ``start`` describes the first fragment of its entry, with
+    the ``anchor``, the last file by then that has a tail. It is null before the log's first entry.
     """
-    index = F.col("index")
-    cut = seam_rows.withColumn("pieces", _cut_before_entries(F.array_join("fragments.text", "")))
-    # Each piece before this one is followed by the line feed at which it was cut.
-    offset = F.octet_length(F.array_join(F.slice("pieces", 1, index), "")) + index
-    return cut.select("*", F.posexplode("pieces").alias("index", "entry")).select(
-        *seam_rows.columns,
-        _file_at(F.col("fragments"), offset).alias("file_name"),
-        "entry",
-        (index == F.size("pieces") - 1).alias("ends_seam"),
+    text, offset = F.col("text"), F.col("offset")
+    # Only the first few characters of a line meet, over however many files it runs.
+    line_opening = Window.partitionBy(F.when(offset - F.col("line") < OPENING_CHARS, F.col("line")).otherwise(offset))
+    beginnings = F.collect_list(F.struct(offset, F.left(text, F.lit(OPENING_CHARS)).alias("text"))).over(line_opening)
+    opens = text.startswith("\n") & F.array_join(F.sort_array(beginnings)["text"], "").rlike(rf"\A\n{ENTRY_START}")
+    marked = _chained(edges).withColumn("start", F.when(opens, F.struct(offset, "file_name", "part", "anchor")))
+    return Series.of(marked.drop("anchor"), [], ["offset"]).running(start=running_max("start")).rows
+
+
+def seam_entries(fragments: DataFrame, *keep: str) -> DataFrame:
+    """The raw entries of :func:`edge_fragments` as ``file_name, entry``, and the fields ``keep`` of their start."""
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "text")))["text"], "")
+    return (
+        fragments.where(F.col("start").isNotNull())
+        .groupBy("start")
+        .agg(F.substr(joined, F.lit(2)).alias("entry"))
+        .select("start.file_name", "entry", *(f"start.{name}" for name in keep))
     )
 
 
-def seam_entries(seam_rows: DataFrame, *keep: str) -> DataFrame:
-    """The raw entries of :func:`seams` as ``file_name, entry``, and the seams' columns ``keep``."""
-    return seam_pieces(seam_rows).where(starts_entry(F.col("entry"))).select("file_name", "entry", *keep)
-
-
 def starts_entry(text: Column) -> Column:
     """Whether text at the start of a line begins an entry."""
     return text.rlike(rf"\A{ENTRY_START}")
@@ -131,15 +125,38 @@ def _fields() -> Column:
     return F.split("entry", FIELD_SEPARATOR, len(RECORD_COLUMNS))
 
 
-def _cut_before_entries(text: Column) -> Column:
-    return F.split(text, rf"\n(?={ENTRY_START})")
-
-
-def _file_at(fragments: Column, offset: Column) -> Column:
-    """The file of the last fragment that starts at or before the byte ``offset`` of a seam."""
-
-    def step(seen: Column, fragment: Column) -> Column:
-        file_name = F.when(seen["end"] <= offset, fragment["file_name"]).otherwise(seen["file_name"])
-        return F.struct((seen["end"] + F.octet_length(fragment["text"])).alias("end"), file_name.alias("file_name"))
-
-    return F.aggregate(fragments, F.struct(F.lit(0).alias("end"), F.lit("").alias("file_name")), step)["file_name"]
+def _chained(edges: DataFrame) -> DataFrame:
+    """The :func:`edge_fragments`, as yet without their starts."""
+    text, part = F.col("text"), F.col("part")
+    head = F.concat(F.when(F.col("starts_line"), "\n").otherwise(""), "head")
+    tail = F.concat(F.lit("\n"), "tail")
+    ending = F.split(F.coalesce(tail, head), rf"\n(?!{ENTRY_START})(?=\d[^\n]{{0,{OPENING_CHARS}}}\z)")
+    parts = F.array(
+        F.when(tail.isNull(), F.get("ending", 0)).otherwise(head),
+        F.when(tail.isNotNull(), F.get("ending", 0)),
+        F.concat(F.lit("\n"), F.get("ending", 1)),
+    )
+    length = F.length(head) + F.coalesce(F.length(tail), F.lit(0))
+    last_part = F.try_element_at(F.array_compact("parts"), F.lit(-1))
+    last_line = F.when(last_part.startswith("\n"), F.col("end") - F.length(last_part))
+    as_anchor = F.when(tail.isNotNull(), F.struct(*FILE_ORDER))
+    files = (
+        chain(edges)
+        .with_columns(ending=ending)
+        .with_columns(parts=parts)
+        .running(end=running_sum(length))
+        .running(line=running_max(last_line, exclusive=True), anchor=running_max(as_anchor, exclusive=True))
+    )
+    own_offset = F.col("end") - F.length(F.array_join(F.slice("parts", part + 1, 3), ""))
+    return (
+        files.rows.select("*", F.posexplode("parts").alias("part", "text"))
+        .where(text != "")
+        .select(
+            *FILE_ORDER,
+            part,
+            text,
+            own_offset.alias("offset"),
+            F.when(text.startswith("\n"), own_offset).otherwise(F.col("line")).alias("line"),
+            F.coalesce(F.when(part > 0, as_anchor), "anchor").alias("anchor"),
+        )
+    )

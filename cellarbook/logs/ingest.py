@@ -1,51 +1,110 @@
 """Keep a stored record table current while log files arrive in any order.
 
-Entries inside a file never change, so their records are appended once. Entries at the seams between
-files can: a late file slips in between two that were chained before. The list of loaded files keeps
-each file's head and tail, so a load re-parses just the seams that changed and never reopens a file.
+Entries inside a file never change, so their records are appended once. Entries at the seams between files can: a
+late file slips in between two that were chained before. But its effect ends at the nearest *anchors*, the files that
+have a tail. The list of loaded files keeps each file's head and tail, so a load parses again only the stretches from
+anchor to anchor into which it brings a file, and never reopens one.
+
+That list and the seams' records are divided by ranges of file numbers. A load reads only the ranges around its files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from bisect import bisect_left, bisect_right
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.logs.entries import clean_entries, file_edges, inner_entries, records, seam_entries, seams
-from cellarbook.logs.files import file_texts
-from cellarbook.session import materialize, materialize_measured
-from cellarbook.sources.store import Store
+from cellarbook.logs import entries
+from cellarbook.logs.files import FILE_ORDER, file_texts
+from cellarbook.operators.combining import stack
+from cellarbook.operators.joins import broadcast_if_small, splittable_join
+from cellarbook.operators.series import Series, running_max
+from cellarbook.session import materialize_measured
+from cellarbook.sources.store import Store, Transaction, partition_label
 
 LOADED_FILES = "loaded_files"
 INNER_RECORDS = "inner_records"
 SEAM_RECORDS = "seam_records"
+NUMBERS_PER_RANGE = 10_000
+
 
+def load_log_files(store: Store, files: DataFrame, numbers_per_range: int = NUMBERS_PER_RANGE) -> int:
+    """Add the files that are not loaded yet, in one commit, and return their number.
 
-def load_log_files(store: Store, files: DataFrame) -> int:
-    """Add the files that are not loaded yet, in one commit, and return their number."""
-    texts = file_texts(files)
-    loaded = store.read(LOADED_FILES, like=file_edges(texts))
-    new_texts = texts.join(loaded, "file_name", "left_anti")
-    new_edges, measured = materialize_measured(file_edges(new_texts))
+    A store keeps the ``numbers_per_range`` of its first load. Raise it for a log whose numbers have wide gaps.
+    """
+    width, texts = store.notes.get("numbers_per_range", numbers_per_range), file_texts(files)
+    own_range = _range_of(F.col("file_no"), width)
+    offered = texts.agg(F.collect_set(own_range)).first()[0]
+    loaded = store.read(LOADED_FILES, like=texts, partitions=offered).select("file_name")
+    new = entries.cut_files(texts.join(broadcast_if_small(loaded), "file_name", "left_anti"))
+    new_edges, measured = materialize_measured(
+        entries.file_edges(new),
+        ranges=F.collect_set(own_range),
+        anchored=F.collect_set(F.when(F.col("tail").isNotNull(), own_range)),
+    )
     if not measured["count"] and LOADED_FILES in store.table_names():
         return 0
 
+    anchored = store.notes.get("anchored_ranges", [])
+    nearby = _ranges_around(measured["ranges"], anchored, store.partitions(LOADED_FILES))
     with store.transaction() as transaction:
-        transaction.append(LOADED_FILES, new_edges)
-        transaction.append(INNER_RECORDS, records(clean_entries(inner_entries(new_texts)), "file_name"))
-
-        digest = F.sha2(F.to_json("fragments"), 256)
-        current = materialize(seams(loaded.unionByName(new_edges)).withColumn("seam_id", digest))
-        stored = store.read(SEAM_RECORDS, like=_seam_records(current))
-        still_valid = stored.join(current, "seam_id", "left_semi")
-        reparsed = _seam_records(current.join(stored, "seam_id", "left_anti"))
-        transaction.replace(SEAM_RECORDS, still_valid.unionByName(reparsed))
+        transaction.notes["numbers_per_range"] = width
+        transaction.notes["anchored_ranges"] = sorted({*anchored, *map(int, measured["anchored"])})
+        transaction.append(LOADED_FILES, new_edges, own_range)
+        transaction.append(INNER_RECORDS, _records(entries.inner_entries(new)))
+        _repair_seams(transaction, store.read(LOADED_FILES, like=new_edges, partitions=nearby), new_edges, width)
     return measured["count"]
 
 
 def stored_records(store: Store) -> DataFrame:
     """The records of all files loaded so far, each with the file in which its entry starts."""
-    return store.read(INNER_RECORDS).unionByName(store.read(SEAM_RECORDS).drop("seam_id"))
+    return store.read(INNER_RECORDS).unionByName(store.read(SEAM_RECORDS).drop("anchor"))
+
+
+def _repair_seams(transaction: Transaction, old_edges: DataFrame, new_edges: DataFrame, width: int) -> None:
+    """Replace the records of the stretches that hold a new file. Each is stored with the anchor that it follows."""
+    is_new = F.col("is_new").isNotNull()
+    as_anchor = F.when(~is_new & F.col("tail").isNotNull(), F.struct(*FILE_ORDER))
+    files = (
+        Series.of(stack(old_edges, new_edges.withColumn("is_new", F.lit(True))), [], FILE_ORDER)
+        .running(head_anchor=running_max(as_anchor, exclusive=True), tail_anchor=running_max(as_anchor))
+        .rows
+    )
+    anchor_range = _range_of(F.col("anchor.file_no"), width)
+    touched, measured = materialize_measured(
+        files.where(is_new).select(F.col("head_anchor").alias("anchor")).distinct(), ranges=F.collect_set(anchor_range)
+    )
+    for edge in ("head", "tail"):
+        marks = touched.select(F.col("anchor").alias(f"{edge}_anchor"), F.lit(True).alias(f"{edge}_touched"))
+        files = splittable_join(files, marks, [f"{edge}_anchor"], "left")
+    edges = files.where(F.col("head_touched") | F.col("tail_touched")).withColumns(
+        {
+            "head": F.when(F.col("head_touched"), F.col("head")).otherwise(""),
+            "tail": F.when(F.col("tail_touched"), F.col("tail")),
+        }
+    )
+    parsed = _records(entries.seam_entries(entries.edge_fragments(entries.file_edges(edges)), "anchor"), "anchor")
+    stored = transaction.read(SEAM_RECORDS, like=parsed, partitions=measured["ranges"])
+    kept = splittable_join(stored, touched, ["anchor"], "left_anti")
+    transaction.replace_partitions(SEAM_RECORDS, stack(kept, parsed), anchor_range, measured["ranges"])
+
+
+def _ranges_around(changed: list[str], anchored: list[int], stored: list[str]) -> set[str]:
+    """The stored ranges from the last one with an anchor before each changed range to the first one after it."""
+    numbers, around = sorted(map(int, stored)), set()
+    for number in map(int, changed):
+        before, after = bisect_left(anchored, number), bisect_right(anchored, number)
+        first = bisect_left(numbers, anchored[before - 1]) if before else 0
+        end = bisect_right(numbers, anchored[after]) if after < len(anchored) else len(numbers)
+        around.update(map(str, numbers[first:end]))
+    return around
+
+
+def _range_of(file_no: Column, width: int) -> Column:
+    return partition_label(F.call_function("div", file_no, F.lit(width)))
 
 
-def _seam_records(seam_rows: DataFrame) -> DataFrame:
-    return records(clean_entries(seam_entries(seam_rows, "seam_id")), "seam_id", "file_name")
+def _records(raw: DataFrame, *keep: str) -> DataFrame:
+    return entries.records(entries.clean_entries(raw), *keep, "file_name")

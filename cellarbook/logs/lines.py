@@ -10,53 +10,99 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.text import count_line_feeds
+from cellarbook.logs.entries import edge_fragments, file_edges, seam_entries, starts_entry
 from cellarbook.logs.files import FILE_ORDER, chain, ends_line, file_texts
+from cellarbook.operators.combining import stack
+from cellarbook.operators.joins import broadcast_if_small
 from cellarbook.operators.series import running_sum
 from cellarbook.sources.formats import TEXT
 from cellarbook.sources.store import Transaction
 
 MERGED_LOG = "merged_log"
 
+# The parts of a file in their order, after the empty line that chaining may add.
+_ADDED, _FIRST, _MIDDLE, _LAST = range(4)
+_PLACE = (*FILE_ORDER, "part")
 
-def line_blocks(files: DataFrame) -> DataFrame:
-    """The merged log as blocks of whole lines: the ``line_no`` of the first, and their ``text``."""
-    texts = file_texts(files)
+
+def with_line_ends(texts: DataFrame) -> DataFrame:
+    """Add each file's ``first`` and ``last`` line, its number of ``breaks`` and whether it ``ends_line``."""
     text = F.col("text")
-    first, last = F.substring_index(text, "\n", 1), F.substring_index(text, "\n", -1)
-    summaries = texts.select(
-        *FILE_ORDER,
-        first.alias("first"),
-        last.alias("last"),
-        count_line_feeds(text).alias("breaks"),
-        ends_line(text).alias("ends_line"),
+    return texts.withColumns(
+        {
+            "first": F.substring_index(text, "\n", 1),
+            "last": F.substring_index(text, "\n", -1),
+            "breaks": count_line_feeds(text),
+            "ends_line": ends_line(text),
+        }
     )
-    layout = (
-        chain(summaries)
+
+
+def line_blocks(files: DataFrame) -> DataFrame:
+    """The merged log as blocks of whole lines: the ``line_no`` of the first, and their ``text``."""
+    return numbered_blocks(with_line_ends(file_texts(files)))
+
+
+def numbered_blocks(texts: DataFrame) -> DataFrame:
+    """The :func:`line_blocks` of files that have their line ends."""
+    layout = _layout(texts)
+    starts = broadcast_if_small(layout.select("file_name", (F.col("first_no") + 1).alias("line_no")))
+    return stack(_middles(texts).join(starts, "file_name"), _edge_lines(layout)).select("line_no", "text")
+
+
+def numbered_entries(cut: DataFrame) -> DataFrame:
+    """The raw entries of cut files that have their line ends, each with the ``line_no`` at which it starts."""
+    first_no, last_no = F.col("first_no"), F.col("first_no") + F.col("breaks")
+    files = cut.join(broadcast_if_small(_layout(cut).select("file_name", "first_no")), "file_name")
+
+    own_lines = F.split("text", "\n")
+    opening = F.transform(own_lines, lambda line, index: F.when((index > 0) & starts_entry(line), first_no + index))
+    numbers = F.slice(F.array_compact(opening), 1, F.size("inner"))
+    inner = files.select("file_name", F.inline(F.arrays_zip(F.col("inner").alias("entry"), numbers.alias("line_no"))))
+
+    tail_no = last_no - count_line_feeds(F.col("tail"))
+    by_part = files.select("file_name", F.array(first_no, tail_no, last_no).alias("starts"))
+    seams = seam_entries(edge_fragments(file_edges(cut)), "part").join(by_part, "file_name")
+    return inner.unionByName(seams.select("file_name", "entry", F.get("starts", F.col("part")).alias("line_no")))
+
+
+def _layout(texts: DataFrame) -> DataFrame:
+    """One small row per file, with ``first_no``, the number of the line in which it begins."""
+    return (
+        chain(texts.select(*FILE_ORDER, "first", "last", "breaks", "ends_line"))
         .running(breaks_so_far=running_sum(F.col("starts_line").cast("long") + F.col("breaks")))
         .rows.withColumn("first_no", F.col("breaks_so_far") - F.col("breaks") + 1)
     )
-    starts = layout.where(F.col("breaks") >= 2).select("file_name", (F.col("first_no") + 1).alias("line_no"))
-    middle = F.substr(text, F.length(first) + 2, F.length(text) - F.length(first) - F.length(last) - 2)
-    return texts.join(starts, "file_name").select("line_no", middle.alias("text")).unionByName(_edge_lines(layout))
+
+
+def _middles(texts: DataFrame) -> DataFrame:
+    """The text between each file's first and last line."""
+    text, skipped = F.col("text"), F.length("first") + 1
+    middle = F.substr(text, skipped + 1, F.length(text) - skipped - F.length("last") - 1)
+    return texts.where(F.col("breaks") >= 2).select(*FILE_ORDER, F.lit(_MIDDLE).alias("part"), middle.alias("text"))
 
 
 def _edge_lines(layout: DataFrame) -> DataFrame:
     """The lines at the ends of files, with the pieces of a cut line put back together."""
 
-    def piece(present: Column, line_no: Column, text: Column) -> Column:
-        return F.when(present, F.struct(line_no.alias("line_no"), text.alias("text")))
+    def piece(part: int, present: Column, line_no: Column, text: Column) -> Column:
+        return F.when(present, F.struct(F.lit(part).alias("part"), line_no.alias("line_no"), text.alias("text")))
 
     first_no, breaks = F.col("first_no"), F.col("breaks")
     pieces = F.array(
-        piece(F.col("starts_line"), first_no - 1, F.lit("")),
-        piece(F.col("ends_line").isNotNull(), first_no, F.col("first")),
-        piece((breaks > 0) & ~F.col("ends_line"), first_no + breaks, F.col("last")),
+        piece(_ADDED, F.col("starts_line"), first_no - 1, F.lit("")),
+        piece(_FIRST, F.col("ends_line").isNotNull(), first_no, F.col("first")),
+        piece(_LAST, (breaks > 0) & ~F.col("ends_line"), first_no + breaks, F.col("last")),
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*FILE_ORDER, "text")))
     return (
         layout.select(*FILE_ORDER, F.inline(F.array_compact(pieces)))
         .groupBy("line_no")
-        .agg(F.array_join(in_order["text"], "").alias("text"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_PLACE, "text"))).alias("pieces"))
+        .select(
+            "line_no",
+            *(F.col("pieces")[0][name].alias(name) for name in _PLACE),
+            F.array_join("pieces.text", "").alias("text"),
+        )
     )
 
 
@@ -66,6 +112,10 @@ def numbered_lines(blocks: DataFrame) -> DataFrame:
     return lines.select((F.col("line_no") + F.col("offset")).alias("line_no"), "line")
 
 
-def save_merged_log(transaction: Transaction, blocks: DataFrame) -> None:
-    """Write the log as text files that, taken in order of their names, hold its lines in order."""
-    transaction.replace(MERGED_LOG, blocks.orderBy("line_no").select(F.col("text").alias("line")), TEXT)
+def save_merged_log(transaction: Transaction, texts: DataFrame) -> None:
+    """Write files that have their line ends as text that, taken in order of its part files, is the merged log.
+
+    The blocks are sorted by where they begin, so the text is shuffled once and needs no line numbers.
+    """
+    blocks = stack(_middles(texts), _edge_lines(_layout(texts)))
+    transaction.replace(MERGED_LOG, blocks.orderBy(*_PLACE).select(F.col("text").alias("line")), TEXT)

@@ -1,17 +1,19 @@
-"""The log stage of a batch run: parse the files, save the merged log and account for every entry."""
+"""The log stage of a batch run: read the files once, save the merged log and account for every entry."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.logs.entries import is_complete, log_entries, records, rejected_entries
-from cellarbook.logs.lines import line_blocks, save_merged_log
-from cellarbook.session import materialize_measured, side_by_side
+from cellarbook.logs import entries
+from cellarbook.logs.files import LOG_FILE_NAME, file_texts
+from cellarbook.logs.lines import save_merged_log, with_line_ends
+from cellarbook.session import materialize, observed, side_by_side
 from cellarbook.sources.store import Transaction
+from cellarbook.sources.text_files import read_text_files
 
 logger = logging.getLogger(__name__)
 
@@ -20,24 +22,46 @@ REJECTED_ENTRIES = "rejected_log_entries"
 
 @dataclass(frozen=True)
 class ParsedLog:
-    """All entries of a log, and the typed records that the complete ones give."""
+    """A log's typed records, and the measures that are taken while its tables are written."""
 
-    entries: DataFrame
     records: DataFrame
+    _transaction: Transaction
+    _files: Observation
+    _entries: Observation
 
+    def report(self) -> dict[str, int]:
+        """Wait for those tables. Then log and return the numbers of ``log_files``, ``entries`` and ``records``."""
+        self._transaction.wait()
+        found, skipped = self._entries.get["count"], self._entries.get["skipped"]
+        logger.info("The log has %d entries; %d are incomplete and listed in %s", found, skipped, REJECTED_ENTRIES)
+        return {"log_files": self._files.get["count"], "entries": found, "records": found - skipped}
 
-def parse_log(files: DataFrame, transaction: Transaction) -> ParsedLog:
-    """Parse ``files`` once. The merged log and each skipped entry are written in ``transaction``."""
-    (entries, measured), _ = side_by_side(
-        files.sparkSession,
-        lambda: materialize_measured(log_entries(files), skipped=F.count_if(~is_complete())),
-        lambda: save_merged_log(transaction, line_blocks(files)),
-    )
-    transaction.replace(REJECTED_ENTRIES, rejected_entries(entries))
-    logger.info(
-        "The log has %d entries; %d are incomplete and listed in %s",
-        measured["count"],
-        measured["skipped"],
-        REJECTED_ENTRIES,
+
+def read_cut_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a log folder into the one copy that a run keeps: its files, cut before their entries, with their line ends.
+
+    The copy is columnar, so a step that needs only the edges of files reads nothing else.
+    """
+
+    def cut(files: DataFrame) -> DataFrame:
+        return entries.cut_files(with_line_ends(file_texts(files))).drop("text")
+
+    stored = read_text_files(spark, folder, LOG_FILE_NAME, cut)
+    return stored.withColumn("text", F.concat_ws("\n", "head", "inner", "tail"))
+
+
+def cut_log_entries(log: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+    """The cleaned entries of :func:`read_cut_log`, for reading more than once. Only the seams are materialized."""
+    seams = entries.seam_entries(entries.edge_fragments(entries.file_edges(log) if edges is None else edges))
+    return entries.clean_entries(entries.inner_entries(log).unionByName(materialize(seams)))
+
+
+def parse_log(log: DataFrame, transaction: Transaction) -> ParsedLog:
+    """Parse a :func:`read_cut_log`. The merged log and each skipped entry are written in ``transaction``."""
+    edges, files = observed(entries.file_edges(log))
+    cleaned, _ = side_by_side(
+        log.sparkSession, lambda: cut_log_entries(log, edges), lambda: save_merged_log(transaction, log)
     )
-    return ParsedLog(entries, records(entries))
+    counted, counts = observed(cleaned, skipped=F.count_if(~entries.is_complete()))
+    transaction.replace(REJECTED_ENTRIES, entries.rejected_entries(counted))
+    return ParsedLog(entries.records(cleaned), transaction, files, counts)

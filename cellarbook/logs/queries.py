@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarbook.desk import Desk
 from cellarbook.logs import audit, entries, ingest, lines
 from cellarbook.logs.files import read_log_folder
-from cellarbook.logs.parsing import REJECTED_ENTRIES, parse_log
-from cellarbook.session import materialize
+from cellarbook.logs.parsing import REJECTED_ENTRIES, parse_log, read_cut_log
 from cellarbook.sources.replay import restore_text_files, split_deliveries
 from cellarbook.sources.store import Store, save_table
 
@@ -18,19 +17,26 @@ def restored_log_files(desk: Desk) -> DataFrame:
     return read_log_folder(desk.spark, restore_text_files(desk.log_files))
 
 
+def restored_cut_log(desk: Desk) -> DataFrame:
+    """Restore the archived log folder, and read it ready for parsing."""
+    return read_cut_log(desk.spark, restore_text_files(desk.log_files))
+
+
 def merged_log(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Chain the rotated files into numbered lines, healing cut ones, and save them as text."""
-    blocks = materialize(lines.line_blocks(restored_log_files(Desk(spark, folder))))
+    log = restored_cut_log(Desk(spark, folder))
     with Store(spark, output).transaction() as transaction:
-        lines.save_merged_log(transaction, blocks)
-    return lines.numbered_lines(blocks)
+        lines.save_merged_log(transaction, log)
+        return lines.numbered_lines(lines.numbered_blocks(log))
 
 
 def log_records(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Rebuild typed records from log files whose entries span lines and files."""
-    files = restored_log_files(Desk(spark, folder))
+    log = restored_cut_log(Desk(spark, folder))
     with Store(spark, output).transaction() as transaction:
-        return parse_log(files, transaction).records
+        parsed = parse_log(log, transaction)
+        parsed.report()
+    return parsed.records
 
 
 def rejected_log_entries(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.errors import InputError
 from cellarbook.logs import entries
-from cellarbook.logs.files import FILE_ORDER, LOG_FILE_NAME, file_texts
+from cellarbook.logs.files import FILE_ORDER, LOG_FILE_NAME, file_texts, numbered_files
 from cellarbook.logs.parsing import REJECTED_ENTRIES
-from cellarbook.session import materialize_measured
+from cellarbook.session import materialize, materialize_measured
+from cellarbook.sources.location import Location
 from cellarbook.sources.store import Transaction
-from cellarbook.sources.text_files import SMALL_FILE_SETTINGS, decode_files, list_folder, named_files, with_empty_files
+from cellarbook.sources.text_files import SMALL_FILE_SETTINGS, decode_files, empty_files, named_files
 from cellarbook.streaming.feeds import file_stream
 from cellarbook.streaming.job import StreamJob
 
@@ -39,21 +38,23 @@ class LogRecords(StreamJob):
         return named_files(file_stream(self.spark, self.inbox), LOG_FILE_NAME)
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
-        texts = file_texts(self._whole_batch(transaction, batch))
-        edges = entries.file_edges(texts)
-        seams = entries.seams(edges.unionByName(transaction.read(OPEN_ENTRY, like=edges)))
-        pieces, measured = materialize_measured(entries.seam_pieces(seams), last_seam=F.max("seam"))
-
-        is_open = F.col("ends_seam") & (F.col("seam") == measured["last_seam"])
-        transaction.replace(OPEN_ENTRY, _as_edges(pieces.where(is_open)))
-        closed = pieces.where(~is_open & entries.starts_entry(F.col("entry"))).select("file_name", "entry")
-        self._emit(transaction, entries.inner_entries(texts).unionByName(closed))
+        cut = entries.cut_files(file_texts(self._whole_batch(transaction, batch)))
+        edges = entries.file_edges(cut)
+        fragments, last = materialize_measured(
+            entries.edge_fragments(edges.unionByName(transaction.read(OPEN_ENTRY, like=edges))),
+            entry=F.max("start.offset"),
+            line=F.max("line"),
+            fragment=F.max("offset"),
+        )
+        transaction.replace(OPEN_ENTRY, _open_end(fragments, last))
+        closed = entries.seam_entries(fragments.where(F.col("offset") < last["entry"]))
+        self._emit(transaction, entries.inner_entries(cut).unionByName(closed))
 
     def finish(self) -> None:
         edges = self.store.read(OPEN_ENTRY)
         with self.store.transaction() as transaction:
             transaction.replace(OPEN_ENTRY, edges.limit(0))
-            self._emit(transaction, entries.seam_entries(entries.seams(edges)))
+            self._emit(transaction, entries.seam_entries(entries.edge_fragments(edges)))
 
     def result(self) -> DataFrame:
         return self.store.read(RECORDS)
@@ -76,20 +77,30 @@ class LogRecords(StreamJob):
             raise InputError(f"The log file {first[1]} appeared after {done[1]}")
         transaction.notes["last_file"] = last
 
-        listed, _ = list_folder(self.spark, self.inbox, LOG_FILE_NAME)
-        names = [name for name in listed if done < (int(re.fullmatch(LOG_FILE_NAME, name)[1]), name) <= last]
-        return files if len(names) == count else with_empty_files(files, names)
-
-
-def _as_edges(last_piece: DataFrame) -> DataFrame:
-    """Cut the end of the log back into heads of the files that hold it, which chain into the same text."""
-    text = F.col("text")
-    from_the_end = Window.partitionBy("seam").orderBy(*map(F.desc, FILE_ORDER))
-    after = F.sum(F.length(text)).over(from_the_end) - F.length(text)
-    edges = last_piece.select("seam", F.length("entry").alias("length"), F.inline("fragments")).select(
-        *FILE_ORDER,
-        ((after == 0) & text.endswith("\n")).alias("ends_line"),
-        F.right(text, (F.col("length") - after).cast("int")).alias("head"),
-        F.lit(None).cast("string").alias("tail"),
+        def literal(file: tuple[int, str]) -> Column:
+            return F.struct(F.lit(file[0]).cast("long").alias("file_no"), F.lit(file[1]).alias("file_name"))
+
+        listed = numbered_files(Location(self.spark, self.inbox).listing())
+        names = listed.where((place > literal(done)) & (place <= literal(last)))
+        return files.unionByName(materialize(empty_files(files, names)))
+
+
+def _open_end(fragments: DataFrame, last: dict[str, int | None]) -> DataFrame:
+    """The last entry as heads of the files that hold it, which chain into the same text.
+
+    Until the log has an entry, only the opening of the last line matters, and how the text ends.
+    """
+    offset, text = F.col("offset"), F.col("text")
+    first = last["line"] if last["entry"] is None else last["entry"]
+    matters = F.col("start").isNotNull() | (offset - first < entries.OPENING_CHARS) | (offset == last["fragment"])
+    # Chaining will put the very first line feed back.
+    kept = F.struct(offset, F.when(offset == first, F.substr(text, F.lit(2))).otherwise(text).alias("text"))
+    heads = (
+        fragments.where((offset >= first) & matters)
+        .groupBy(*FILE_ORDER)
+        .agg(
+            F.bool_or((offset == last["fragment"]) & text.endswith("\n")).alias("ends_line"),
+            F.array_join(F.sort_array(F.collect_list(kept))["text"], "").alias("head"),
+        )
     )
-    return edges.where(F.col("head") != "")
+    return heads.where(F.col("head") != "").withColumn("tail", F.lit(None).cast("string"))

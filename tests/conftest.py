@@ -10,6 +10,7 @@ import pytest
 from cellarbook import cli
 from cellarbook.operators.series import MIN_SLICE_ROWS_SETTING
 from cellarbook.session import build_session
+from cellarbook.sources import store
 from tests.odd_archive import write_empty_archive, write_odd_archive
 
 
@@ -69,6 +70,19 @@ def tiny_slices(configure):
     configure({MIN_SLICE_ROWS_SETTING: "8"})
 
 
+@pytest.fixture
+def folders_read(monkeypatch) -> list[str]:
+    """A list that receives every folder that a store hands to Spark for reading."""
+    seen, read_files = [], store.read_files
+
+    def recorded(spark, folders, *options):
+        seen.extend(folders)
+        return read_files(spark, folders, *options)
+
+    monkeypatch.setattr(store, "read_files", recorded)
+    return seen
+
+
 @pytest.fixture
 def command(spark, monkeypatch):
     """Run the command line in the tests' own session, and give its exit status."""

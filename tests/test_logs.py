@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import logging
+import random
 from itertools import pairwise
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cellarbook.errors import InputError
 from cellarbook.logs import ingest
-from cellarbook.logs.entries import log_entries, records, rejected_entries
-from cellarbook.logs.files import read_log_folder
-from cellarbook.logs.lines import MERGED_LOG, line_blocks, numbered_lines, save_merged_log
+from cellarbook.logs.entries import cut_files, edge_fragments, file_edges, log_entries, records, rejected_entries
+from cellarbook.logs.files import file_texts, read_log_folder
+from cellarbook.logs.lines import (
+    MERGED_LOG,
+    line_blocks,
+    numbered_entries,
+    numbered_lines,
+    save_merged_log,
+    with_line_ends,
+)
 from cellarbook.sources.store import Store
 from tests.builders import at, files, write_folder, written_text
 from tests.comparison import assert_same_rows
@@ -81,7 +90,7 @@ def test_the_saved_log_keeps_its_order_across_part_files(spark, tmp_path, config
     contents = {f"log_{number}.txt": f"end {number}\nwhole\n\nstart {number}," for number in range(30)}
     store = Store(spark, str(tmp_path))
     with store.transaction() as transaction:
-        save_merged_log(transaction, line_blocks(files(spark, contents)))
+        save_merged_log(transaction, with_line_ends(file_texts(files(spark, contents))))
     parts = written_text(store.folders(MERGED_LOG))
     assert len(parts) > 1
     assert "".join(parts) == "\n" + "".join(contents.values()) + "\n"
@@ -132,3 +141,37 @@ def test_a_late_file_repairs_the_entries_around_it(spark, tmp_path):
     assert ingest.load_log_files(store, files(spark, late)) == 0
     assert_same_rows(stored(), [*untouched, ("log_1.txt", "sell RED-1 4"), ("log_2.txt", "done")])
     assert store.folders(ingest.INNER_RECORDS)[:1] == first_load
+
+
+def test_a_long_preamble_is_never_gathered(spark):
+    warnings = f"{NOON} | WARN | t1 | disk is slow\n" * 50
+    text = warnings * 200 + "\n".join(ENTRIES)
+    # Every cut falls inside a time, where only the next file can tell a warning from an entry.
+    cuts = [0, *range(10, len(text), len(warnings)), len(text)]
+    log = files(spark, {f"log_{number}.txt": text[start:end] for number, (start, end) in enumerate(pairwise(cuts))})
+    fragments = edge_fragments(file_edges(cut_files(file_texts(log))))
+    gathered = fragments.where(F.col("start").isNotNull()).groupBy("start").agg(F.sum(F.length("text")))
+    assert max(row[1] for row in gathered.collect()) <= max(map(len, ENTRIES)) + 1
+
+    located = numbered_entries(cut_files(with_line_ends(file_texts(log))))
+    names = ["log_200.txt", *["log_201.txt"] * 3]
+    assert_same_rows(located, zip(names, ENTRIES, range(50 * 200 + 2, 50 * 200 + 6)))
+
+
+def test_loads_in_any_order_touch_only_the_ranges_around_their_files(spark, tmp_path, folders_read):
+    chance = random.Random(5)
+    text = "".join(f"{NOON} | RESULT | t{number} | note\n" + "more\n" * (number % 3) for number in range(150))
+    cuts = [0, *sorted(chance.choices(range(len(text)), k=120)), len(text)]
+    contents = [(f"log_{number}.txt", text[start:end]) for number, (start, end) in enumerate(pairwise(cuts))]
+    last = contents.pop(65)
+    chance.shuffle(contents)
+    store, so_far = Store(spark, str(tmp_path)), {}
+    for load in (contents[:70], contents[70:], [last]):
+        far_away = [str(number) for number in (0, 1, 2, 3, 4, 8, 9, 10, 11)]
+        before = {name: store.folders(name, far_away) for name in (ingest.LOADED_FILES, ingest.SEAM_RECORDS)}
+        folders_read.clear()
+        ingest.load_log_files(store, files(spark, dict(load)), numbers_per_range=10)
+        opened, so_far = set(folders_read), so_far | dict(load)
+        assert_same_rows(ingest.stored_records(store), records(log_entries(files(spark, so_far)), "file_name"))
+    for name, folders in before.items():
+        assert folders and store.folders(name, far_away) == folders and opened.isdisjoint(folders)
