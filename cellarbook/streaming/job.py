@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarbook.functions.times import EPOCH
-from cellarbook.session import materialize_measured, set_defaults, temporary_defaults
+from cellarbook.session import materialize_measured, temporary_defaults
 from cellarbook.sources.store import Store, Transaction
 
 
@@ -43,27 +44,23 @@ class StreamJob(ABC):
 
     def query_defaults(self) -> dict[str, str | int]:
         """Session settings that speed the query up. They apply unless the user has chosen other values."""
-        return {
-            # Every shuffle partition has a state store to save in each batch, and Spark never merges small ones.
-            "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
-            # Without a class loader of its own, a resumed query reuses the code that was compiled before.
-            "spark.sql.artifact.isolation.enabled": "false",
-        }
+        # Without a class loader of its own, a resumed query reuses the code that was compiled before.
+        return {"spark.sql.artifact.isolation.enabled": "false"}
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the query. The arguments are those of ``DataStreamWriter.trigger``."""
-        set_defaults(self.spark, self.query_defaults())
-        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        writer = writer.option("checkpointLocation", (self.store.root / "_checkpoint").uri)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        """Start or resume the query, and leave the session's settings as they were.
 
-    def catch_up(self) -> None:
-        """Process all that has arrived, then stop and leave the session's settings as they were.
-
-        If nothing has ever arrived, the tables are created empty.
+        The arguments are those of ``DataStreamWriter.trigger``. Where a job has state in Spark, the first start
+        fixes its number of partitions at ``spark.sql.shuffle.partitions``.
         """
         with temporary_defaults(self.spark, self.query_defaults()):
-            self.start(availableNow=True).awaitTermination()
+            writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+            writer = writer.option("checkpointLocation", (self.store.root / "_checkpoint").uri)
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self) -> None:
+        """Process all that has arrived, then stop. If nothing has ever arrived, the tables are created empty."""
+        self.start(availableNow=True).awaitTermination()
         if not self.store.table_names():
             with self.store.transaction() as transaction:
                 self.update(transaction, self.spark.createDataFrame([], self.stream().schema).limit(0))
@@ -82,10 +79,12 @@ class StreamJob(ABC):
             transaction.notes["batch"] = number
 
 
-def advance_clock(transaction: Transaction, batch: DataFrame) -> tuple[DataFrame, int, datetime]:
-    """Materialize a batch. Return it, its size and the stream's clock: the latest ``received_at`` so far."""
-    batch, measured = materialize_measured(batch, latest=F.max("received_at").cast("string"))
+def advance_clock(
+    transaction: Transaction, batch: DataFrame, **measures: Column
+) -> tuple[DataFrame, dict[str, Any], datetime]:
+    """Materialize and measure a batch. Also return the stream's clock: the latest ``received_at`` so far."""
+    batch, measured = materialize_measured(batch, latest=F.max("received_at").cast("string"), **measures)
     readings = [reading for reading in (measured["latest"], transaction.notes.get("clock")) if reading]
     clock = max(map(datetime.fromisoformat, readings), default=EPOCH)
     transaction.notes["clock"] = clock.isoformat() if readings else None
-    return batch, measured["count"], clock
+    return batch, measured, clock

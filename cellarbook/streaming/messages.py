@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.times import epoch_seconds, hour_start, instant, month_label, quarter_label, seconds_between
+from cellarbook.functions.times import hour_start, instant, month_label, quarter_label, seconds_between
 from cellarbook.gateway.traces import milestone_times
 from cellarbook.logs.entries import RECORD_COLUMNS
 from cellarbook.operators.combining import combine_by, stack
@@ -16,9 +16,11 @@ from cellarbook.session import materialize, materialize_measured
 from cellarbook.sources.store import Transaction, partition_label
 from cellarbook.streaming.feeds import message_stream
 from cellarbook.streaming.job import StreamJob, advance_clock
+from cellarbook.trades.ledger import remember_traces
 from cellarbook.trades.orders import may_form_trade
 
 MESSAGES = "distinct_messages"
+TRACE_TIMES = "trace_times"
 WAITING = "waiting_traces"
 ALERTS = "overdue_alerts"
 FEED_LAG = "hourly_feed_lag"
@@ -51,23 +53,25 @@ class DistinctMessages(StreamJob):
 class OverdueOrders(StreamJob):
     """Alert when the feed passes a trace's deadline without its confirmation, and note a late one.
 
-    Spark's state keeps two times per trace, and reports the traces that a batch touches. Those whose deadline
-    is still ahead wait in a table. The feed must come in order of ``received_at``, which is the clock.
+    A confirmation counts however long before or after its order it comes. So every trace's times are kept, in a
+    stored table of which a batch looks up only its own traces. Those whose deadline is still ahead wait in a second
+    table. The feed must come in order of ``received_at``, which is the clock.
     """
 
-    output_mode = "update"
     patience = timedelta(minutes=15)
 
     def stream(self) -> DataFrame:
-        # All other messages fall into the group of the null trace, and only move the clock.
-        trace = F.when(may_form_trade(), F.col("trace_id")).alias("trace_id")
-        traces = message_stream(self.spark, self.inbox).groupBy(trace)
-        return traces.agg(*milestone_times("received_at"), F.max("received_at").alias("received_at"))
+        return message_stream(self.spark, self.inbox).select("trace_id", "message_type", "received_at")
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
-        batch, _, clock = advance_clock(transaction, batch)
+        # All other messages fall into the group of the null trace, and only move the clock.
+        by_trace = batch.groupBy(F.when(may_form_trade(), F.col("trace_id")).alias("trace_id"))
+        arrivals = by_trace.agg(*milestone_times("received_at"), F.max("received_at").alias("received_at"))
+        arrivals, _, clock = advance_clock(transaction, arrivals)
+        new, earlier = remember_traces(transaction, TRACE_TIMES, arrivals.dropna(subset="trace_id").drop("received_at"))
+
         deadline = F.col("deadline")
-        touched = batch.dropna(subset=["trace_id", "opened_at"]).select(
+        touched = stack(new, earlier).select(
             "trace_id", "opened_at", (F.col("opened_at") + F.lit(self.patience)).alias("deadline"), "confirmed_at"
         )
         earliest = dict.fromkeys(("opened_at", "deadline", "confirmed_at"), F.min)
@@ -85,34 +89,25 @@ class OverdueOrders(StreamJob):
 class FeedLag(StreamJob):
     """Report per hour of arrival and message type how far the feed lags behind the gateway's own clock.
 
-    It shows when a backlog builds up, and how much lateness the other jobs have to allow. An hour is
-    appended once, when the watermark has passed it; a message for such an hour, or one before 1970, is dropped.
+    It shows when a backlog builds up, and how much lateness the other jobs have to allow. Each batch is merged
+    into the stored hours, so the newest hour is always there and every message counts, in whatever order files come.
     """
 
-    watermark = "10 minutes"
     delayed_after = timedelta(minutes=5)
 
     def stream(self) -> DataFrame:
-        lag = seconds_between(F.col("timestamp"), F.col("received_at"))
-        # Watermarks need a time with a zone, so the wall-clock time is taken as UTC.
-        messages = message_stream(self.spark, self.inbox).withColumn(
-            "arrival", F.timestamp_seconds(epoch_seconds(F.col("received_at")))
-        )
-        return (
-            messages.withWatermark("arrival", self.watermark)
-            .groupBy(
-                F.window("arrival", "1 hour"), hour_start(F.col("received_at")).alias("hour_start"), "message_type"
-            )
-            .agg(
-                F.count("*").alias("n_messages"),
-                F.count_if(F.col("timestamp").isNull()).alias("n_undated"),
-                F.count_if(lag > self.delayed_after.total_seconds()).alias("n_delayed"),
-                F.max(lag).alias("max_lag_seconds"),
-            )
-        )
+        return message_stream(self.spark, self.inbox).select("timestamp", "message_type", "received_at")
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
-        transaction.append(FEED_LAG, batch.drop("window"))
+        lag = seconds_between(F.col("timestamp"), F.col("received_at"))
+        hours = batch.groupBy(hour_start(F.col("received_at")).alias("hour_start"), "message_type").agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(F.col("timestamp").isNull()).alias("n_undated"),
+            F.count_if(lag > self.delayed_after.total_seconds()).alias("n_delayed"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+        combine = {"n_messages": F.sum, "n_undated": F.sum, "n_delayed": F.sum, "max_lag_seconds": F.max}
+        transaction.merge(FEED_LAG, hours, ["hour_start", "message_type"], combine, quarter_label(F.col("hour_start")))
 
     def result(self) -> DataFrame:
         return self.store.read(FEED_LAG)

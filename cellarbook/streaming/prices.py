@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from cellarbook.functions.times import instant
 from cellarbook.operators.asof import asof_join_as_known
 from cellarbook.operators.combining import stack
+from cellarbook.prices import history
 from cellarbook.prices.quotes import quote_events, typed_quotes
+from cellarbook.session import materialize_measured
 from cellarbook.sources.store import Transaction
 from cellarbook.streaming.feeds import message_stream, price_stream
 from cellarbook.streaming.job import StreamJob, advance_clock
 from cellarbook.trades.orders import TRADE_COLUMNS, readable_orders
-from cellarbook.trades.valuation import events_for, valued, with_quote
+from cellarbook.trades.valuation import valued, with_quote
 
 LATEST_PRICES = "latest_prices"
 PRICED_ORDERS = "priced_orders"
 HELD_ORDERS = "held_orders"
-QUOTES = "quotes"
 
 
 class LatestPrices(StreamJob):
@@ -53,27 +54,31 @@ class PricedOrders(StreamJob):
         return stack(orders.select(*TRADE_COLUMNS, "received_at"), quote_events(quotes, "received_at"))
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
-        batch, _, clock = advance_clock(transaction, batch)
-        is_quote, is_settled = F.col("quote").isNotNull(), F.col("received_at") < instant(clock)
-        new_events = batch.where(is_quote).select("sku", "timestamp", "quote", "received_at")
-        new_orders = batch.where(~is_quote).drop("quote")
-        orders = stack(new_orders, transaction.read(HELD_ORDERS, like=new_orders))
-        old_events = transaction.read(QUOTES, like=new_events)
-        transaction.append(QUOTES, new_events)
+        is_quote = F.col("quote").isNotNull()
+        arrived, measured, clock = advance_clock(
+            transaction,
+            stack(batch, transaction.read(HELD_ORDERS, like=batch.drop("quote"))),
+            quoted=history.quarters_of(is_quote),
+            ordered=history.quarters_of(~is_quote),
+        )
+        new_events = arrived.where(is_quote).select("sku", "timestamp", "quote", "received_at")
+        orders, is_settled = arrived.where(~is_quote).drop("quote"), F.col("received_at") < instant(clock)
+        # Stored quotes have no arrival time: every order of this batch has seen them.
+        events = stack(new_events, history.stored_events_for(transaction, orders, measured["ordered"]))
+        history.add_quotes(transaction, new_events, measured["quoted"])
         transaction.replace(HELD_ORDERS, orders.where(~is_settled))
 
-        # Quotes of earlier batches lose their arrival time here: every order of this one has seen them.
-        events = stack(new_events, events_for(orders, old_events))
         quoted = asof_join_as_known(orders.where(is_settled), events, ["sku"], "timestamp", "received_at")
         self._emit(transaction, quoted)
 
     def finish(self) -> None:
-        held = self.store.read(HELD_ORDERS)
-        if held.isEmpty():
+        held, measured = materialize_measured(self.store.read(HELD_ORDERS), quarters=history.quarters_of())
+        if not measured["count"]:
             return
         with self.store.transaction() as transaction:
             transaction.replace(HELD_ORDERS, held.limit(0))
-            self._emit(transaction, with_quote(held, events_for(held, transaction.read(QUOTES))))
+            events = history.stored_events_for(transaction, held, measured["quarters"])
+            self._emit(transaction, with_quote(held, events))
 
     def result(self) -> DataFrame:
         return self.store.read(PRICED_ORDERS)

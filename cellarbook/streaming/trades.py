@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.times import day_of, instant
 from cellarbook.operators.combining import stack
-from cellarbook.operators.joins import prune_history, splittable_join
+from cellarbook.operators.joins import prune_history, tiled_join
+from cellarbook.prices import history
 from cellarbook.prices.quotes import quote_events
-from cellarbook.session import materialize
-from cellarbook.sources.store import Transaction
+from cellarbook.session import materialize_measured
+from cellarbook.sources.store import Store, Transaction
 from cellarbook.streaming.feeds import message_stream
 from cellarbook.streaming.job import StreamJob, advance_clock
 from cellarbook.trades.enrichment import with_calendar, with_products
@@ -24,8 +25,10 @@ from cellarbook.trades.orders import (
     may_form_trade,
     readable_orders,
     sum_trades,
+    trace_sizes,
+    trade_totals,
 )
-from cellarbook.trades.valuation import events_for, valued, with_quote
+from cellarbook.trades.valuation import valued, with_quote
 
 TRADES = "executed_trades"
 RECENT_MESSAGES = "recent_messages"
@@ -44,7 +47,7 @@ class ExecutedTrades(_TradeJob):
     """Append a trade for each order and confirmation that arrive within a week of each other.
 
     A stream-stream join would keep all messages of the housekeeping trace in one state partition. Here the
-    last week's messages wait in a table, where a hot trace is split like any other skewed join. The table
+    last week's messages wait in a table, and a hot trace is tiled as in the batch join. The table
     is divided by day of arrival, and a day is dropped when nothing can match it any more. The feed must
     come in order of ``received_at``.
     """
@@ -53,8 +56,8 @@ class ExecutedTrades(_TradeJob):
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
         orders = readable_orders(batch).select(*TRADE_COLUMNS, "received_at")
-        new, size, clock = advance_clock(transaction, stack(orders, confirmations(batch, "received_at")))
-        waiting = prune_history(transaction.read(RECENT_MESSAGES, like=new), new, size, ["trace_id"])
+        new, measured, clock = advance_clock(transaction, stack(orders, confirmations(batch, "received_at")))
+        waiting = prune_history(transaction.read(RECENT_MESSAGES, like=new), new, measured["count"], ["trace_id"])
         transaction.append(TRADES, self._new_pairs(stack(new.withColumn("is_new", F.lit(True)), waiting)))
 
         arrival, horizon = F.col("received_at"), clock - self.patience
@@ -73,8 +76,9 @@ class ExecutedTrades(_TradeJob):
             F.col("received_at").alias("confirmed_at"),
             F.col("is_new").alias("is_newly_confirmed"),
         )
+        orders = messages.where(is_order).drop("transaction_amount")
         return (
-            splittable_join(messages.where(is_order).drop("transaction_amount"), confirming, ["trace_id"])
+            tiled_join(orders, confirming, "trace_id", trace_sizes(messages, is_order))
             .where(F.col("is_new") | F.col("is_newly_confirmed"))
             .where(F.abs(F.col("confirmed_at") - F.col("received_at")) <= F.lit(self.patience))
             .select(*TRADE_COLUMNS, "transaction_amount", F.greatest("received_at", "confirmed_at").alias("matched_at"))
@@ -100,20 +104,27 @@ class Inventory(_TradeJob):
 
 
 class BrandRevenue(_TradeJob):
-    """Keep sales per quarter and brand, valuing live trades with a stored flat catalog and typed quotes."""
+    """Keep sales per quarter and brand, valuing live trades with a stored flat catalog and typed quotes.
+
+    The quotes are read once for each start of the job, and divided so that a batch reads only those that it needs.
+    """
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, catalog: DataFrame, quotes: DataFrame):
         super().__init__(spark, inbox, root)
         self.catalog = catalog
-        self.quotes = quotes
+        self.quote_history = Store(spark)
+        events, measured = materialize_measured(quote_events(quotes), quarters=history.quarters_of())
+        with self.quote_history.transaction() as transaction:
+            history.add_quotes(transaction, events, measured["quarters"])
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
-        booked = book_messages(transaction, batch)
-        sells = materialize(booked.where(F.col("action") == "sell").drop("trace_id", "action"))
-        priced = valued(with_quote(sells, events_for(sells, quote_events(self.quotes))))
+        booked = book_messages(transaction, batch).where(F.col("action") == "sell").drop("trace_id")
+        booked, measured = materialize_measured(booked, quarters=history.quarters_of())
+        events = history.stored_events_for(self.quote_history, booked, measured["quarters"])
+        sells = trade_totals(valued(with_quote(booked, events)), "quarter")
         keys = ["quarter", "brand_id", "brand_name"]
         changes = (
-            with_calendar(with_products(priced, self.catalog))
+            with_calendar(with_products(sells, self.catalog))
             .dropna(subset=keys)
             .groupBy(*keys)
             .agg(

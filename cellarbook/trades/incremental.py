@@ -14,15 +14,15 @@ from cellarbook.functions.times import quarter_label
 from cellarbook.operators.combining import stack
 from cellarbook.operators.copies import repeat_rows
 from cellarbook.operators.joins import broadcast_if_small, splittable_join
+from cellarbook.prices import history
 from cellarbook.prices.quotes import quote_events
-from cellarbook.session import materialize, materialize_measured, side_by_side
+from cellarbook.session import materialize_measured, side_by_side
 from cellarbook.sources.store import NO_PARTITION, Store, partition_label
 from cellarbook.trades.ledger import book_messages
 from cellarbook.trades.orders import COPIES
-from cellarbook.trades.valuation import events_for, valued, with_quote
+from cellarbook.trades.valuation import valued, with_quote
 
 TRADES = "trades"
-QUOTES = "quotes"
 
 
 def load_trades(store: Store, load: str, messages: DataFrame, quotes: DataFrame) -> list[str]:
@@ -31,15 +31,15 @@ def load_trades(store: Store, load: str, messages: DataFrame, quotes: DataFrame)
         return []
     quarter = partition_label(quarter_label(F.col("timestamp")))
     with store.transaction(load) as transaction:
-        (new_events, arrived), added = side_by_side(
+        (new_events, quoted), (added, traded) = side_by_side(
             store.spark,
-            lambda: materialize_measured(quote_events(quotes), first_quarter=F.min(quarter)),
-            lambda: materialize(book_messages(transaction, messages)),
+            lambda: materialize_measured(quote_events(quotes), quarters=history.quarters_of()),
+            lambda: materialize_measured(book_messages(transaction, messages), quarters=history.quarters_of()),
         )
-        transaction.append(QUOTES, new_events)
+        history.add_quotes(transaction, new_events, quoted["quarters"])
         old_events, spans = side_by_side(
             store.spark,
-            lambda: events_for(added, store.read(QUOTES, like=new_events)),
+            lambda: history.stored_events_for(store, added, traded["quarters"]),
             lambda: broadcast_if_small(_quoted_spans(new_events)),
         )
 
@@ -51,7 +51,7 @@ def load_trades(store: Store, load: str, messages: DataFrame, quotes: DataFrame)
                 .select(*trades.columns)
             )
 
-        candidates = stored(_quarters_from(store, arrived["first_quarter"]), in_reach=True)
+        candidates = stored(_quarters_from(store, min(quoted["quarters"], default=None)), in_reach=True)
         requoted, measured = materialize_measured(
             _requote(candidates, added, stack(new_events, old_events)),
             changed=F.collect_set(F.when(F.col("is_changed"), quarter)),

@@ -8,10 +8,27 @@ from pyspark.sql import functions as F
 from cellarbook.operators.combining import stack
 from cellarbook.operators.joins import prune_history, splittable_join
 from cellarbook.session import materialize_measured
-from cellarbook.sources.store import Transaction
-from cellarbook.trades.orders import COPIES, TRADE_COLUMNS, confirmation_counts, readable_orders
+from cellarbook.sources.store import Transaction, partition_label
+from cellarbook.trades.orders import COPIES, TRADE_COLUMNS, confirmation_counts, traced_orders
 
 LEDGER = "order_ledger"
+# Stored traces are divided by their hash. A store keeps the number with which it began.
+TRACE_BUCKETS_SETTING = "spark.cellarbook.traceBuckets"
+TRACE_BUCKETS = 16
+
+
+def remember_traces(transaction: Transaction, table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append ``rows`` to a table that is divided by trace. Return them materialized, and their traces' earlier rows.
+
+    A trace may come back at any time, so no row ever expires. But only the buckets of the given traces are read,
+    and nearly all of their other traces are dropped before anything is shuffled.
+    """
+    chosen = int(transaction.spark.conf.get(TRACE_BUCKETS_SETTING, str(TRACE_BUCKETS)))
+    bucket = F.pmod(F.xxhash64("trace_id"), F.lit(transaction.notes.setdefault("trace_buckets", chosen)))
+    new, measured = materialize_measured(rows, buckets=F.collect_set(partition_label(bucket)))
+    stored = transaction.read(table, like=new, partitions=measured["buckets"])
+    transaction.append(table, new, bucket)
+    return new, prune_history(stored, new, measured["count"], ["trace_id"])
 
 
 def book_messages(transaction: Transaction, messages: DataFrame) -> DataFrame:
@@ -21,11 +38,8 @@ def book_messages(transaction: Transaction, messages: DataFrame) -> DataFrame:
     confirmations. A new order trades once for each confirmation so far; an earlier order once for each
     new confirmation.
     """
-    orders = readable_orders(messages).where(F.col("trace_id").isNotNull()).select(*TRADE_COLUMNS)
-    new, measured = materialize_measured(stack(orders, confirmation_counts(messages)))
-    earlier = prune_history(transaction.read(LEDGER, like=new), new, measured["count"], ["trace_id"])
-    transaction.append(LEDGER, new)
-
+    orders = traced_orders(messages).select(*TRADE_COLUMNS)
+    new, earlier = remember_traces(transaction, LEDGER, stack(orders, confirmation_counts(messages)))
     ledger = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
     is_new, is_order = F.col("is_new"), F.col(COPIES).isNull()
     confirmed = (

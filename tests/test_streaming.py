@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from cellarbook.logs.parsing import REJECTED_ENTRIES
 from cellarbook.sources.location import Location
 from cellarbook.streaming.job import StreamJob
-from cellarbook.streaming.logs import LogRecords
-from cellarbook.streaming.messages import OverdueOrders
+from cellarbook.streaming.logs import OPEN_ENTRY, LogRecords
+from cellarbook.streaming.messages import FeedLag, OverdueOrders
 from cellarbook.streaming.orders import CLOSED_BURSTS, OPEN_BURSTS, SET_ASIDE, HourlyOrderFlow, OrderBursts
 from cellarbook.streaming.prices import LatestPrices, PricedOrders
 from cellarbook.streaming.trades import RECENT_MESSAGES, ExecutedTrades, Inventory
@@ -145,3 +145,30 @@ def test_an_alert_waits_for_its_deadline_and_notes_a_late_confirmation(spark, de
     assert alerts_after(("a", "2024-01-01 10:00", "ORDER", None), (None, "2024-01-01 10:15", "RESULT", None)).isEmpty()
     assert_same_rows(alerts_after((None, "2024-01-01 10:15:01", "RESULT", None)), [("a", None)])
     assert_same_rows(alerts_after(("a", "2024-06-01", "TRANSACTION", None)), [("a", at("2024-06-01"))])
+
+
+def test_feed_lag_counts_a_file_that_comes_out_of_order_and_the_last_hour(spark, deliver):
+    def arrivals(*times: tuple[str | None, str]) -> DataFrame:
+        return messages(spark, [("t", logged, "RESULT", None, received) for logged, received in times])
+
+    deliver(FeedLag, messages=arrivals(("2024-01-01 10:00", "2024-01-01 10:01"), (None, "2024-06-01 12:00")))
+    settings = dict(spark.conf.getAll)
+    job = deliver(FeedLag, messages=arrivals(("2024-01-01 10:00", "2024-01-01 10:30"), (None, "2024-06-01 12:59")))
+    assert_same_rows(
+        job.result(),
+        [(at("2024-01-01 10:00"), "RESULT", 2, 0, 1, 1800.0), (at("2024-06-01 12:00"), "RESULT", 2, 2, 0, None)],
+    )
+    assert spark.conf.getAll == settings
+
+
+def test_text_before_the_first_entry_is_not_carried_along(spark, tmp_path):
+    noise = {f"log_{number}.txt": "no entry yet " * 100 for number in range(20)}
+    job = LogRecords(spark, write_folder(tmp_path / "logs", noise), str(tmp_path / "store"))
+    job.catch_up()
+    assert job.store.read(OPEN_ENTRY).count() == 2
+
+    entry = "2024-01-01 00:00:00 | RESULT | a | "
+    write_folder(tmp_path / "logs", {"log_20.txt": f"{entry}in mid-line\n{entry}first"})
+    job.catch_up()
+    job.finish()
+    assert_same_rows(job.result().select("details"), [("first",)])

@@ -113,6 +113,23 @@ def test_loads_pair_and_revalue_across_time_and_survive_a_stop(spark, tmp_path,
     )
 
 
+def test_a_small_load_reads_only_its_own_traces_and_quarters(spark, tmp_path, folders_read):
+    store = Store(spark, str(tmp_path))
+    history = messages(spark, [row for number in range(200) for row in trade(str(number), "2024-02-01", "sell X 1")])
+    quotes = [(f"X-{month}", f"2024-{month:02}-01", float(month)) for month in (1, 2, 4, 5, 9, 12)]
+    incremental.load_trades(store, "history", history, typed_quotes(prices(spark, quotes)))
+    before = {name: set(store.folders(name)) for name in store.table_names()}
+
+    folders_read.clear()
+    late = messages(spark, [("7", "2024-08-01", "ORDER", "sell X 2")])
+    incremental.load_trades(store, "small", late, typed_quotes(prices(spark, [])))
+    opened = {name: [folder.rpartition("=")[2] for folder in sorted(before[name] & {*folders_read})] for name in before}
+    assert len(opened.pop("order_ledger")) == 1 < len(before["order_ledger"])
+    assert opened == {"quotes": ["2024Q3"], "closing_quotes": ["2024Q1", "2024Q2"], "trades": []}
+    assert all(folders <= set(store.folders(name)) for name, folders in before.items())
+    assert_same_rows(incremental.stored_trades(store).where("quantity = 2").select("market_price"), [(5.0,)])
+
+
 def test_fifo_and_average_cost(spark):
     steps = [
         ("2024-01-01", "buy X 10", 1.0),
