@@ -3,6 +3,9 @@
 Each aspect puts a trade into one of a few bins. Its score is the logarithm of how much rarer that bin is
 than the commonest one, and a trade's score is the sum over the aspects (Goldstein and Dengel,
 "Histogram-based outlier score", KI 2012). Nothing needs labels, and every score can be explained.
+
+What is usual is learned with a total weight of 1 for each trace, so a trace that is booked thousands of times
+cannot become the norm. Bins are logarithmic: however extreme the values, they are few.
 """
 
 from __future__ import annotations
@@ -15,14 +18,10 @@ from cellarbook.functions.times import seconds_between
 from cellarbook.gateway.traces import TYPE_COUNTS
 from cellarbook.operators.joins import broadcast_if_small, splittable_join
 from cellarbook.session import materialize
-from cellarbook.trades.orders import TRADE_COLUMNS, executed_trades, has_type
+from cellarbook.trades.orders import TRADE_COLUMNS, has_type, is_readable, traced_orders, with_amounts
 from cellarbook.trades.valuation import with_market_price
 
 ASPECTS = ("size", "hour", "delay", "amount", "sequence")
-# Bins beyond this number are merged, which bounds every histogram to a few hundred rows.
-_OUTERMOST_BIN = 12
-# A trace's messages of one type are counted up to this number.
-_MOST_MESSAGES = 3
 
 
 def anomaly_scores(messages: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -33,18 +32,18 @@ def anomaly_scores(messages: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     binned = materialize(_binned(messages, quotes))
     bins = F.create_map(*(part for aspect in ASPECTS for part in (F.lit(aspect), F.col(aspect))))
-    rarity = F.log(F.max("count").over(Window.partitionBy("aspect")) / F.col("count"))
-    histograms = materialize(
-        binned.select(F.explode(bins).alias("aspect", "bin"))
+    rarity = F.log(F.max("weight").over(Window.partitionBy("aspect")) / F.col("weight"))
+    histograms = broadcast_if_small(
+        binned.select(F.explode(bins).alias("aspect", "bin"), "weight")
         .groupBy("aspect", "bin")
-        .count()
+        .agg(F.sum("weight").alias("weight"))
         .withColumn("score", rarity)
     )
 
     scored = binned
     for aspect in ASPECTS:
         histogram = histograms.where(F.col("aspect") == aspect).select("bin", "score").toDF(aspect, f"{aspect}_score")
-        scored = splittable_join(scored, F.broadcast(histogram), [aspect])
+        scored = splittable_join(scored, histogram, [aspect])
     scores = {aspect: F.col(f"{aspect}_score") for aspect in ASPECTS}
     strongest = F.greatest(
         *(F.struct(score.alias("score"), F.lit(aspect).alias("aspect")) for aspect, score in scores.items())
@@ -58,20 +57,25 @@ def anomaly_scores(messages: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _binned(messages: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The trades with a bin number per aspect. What cannot be measured falls into the bin null."""
-    trades = executed_trades(messages).select(*TRADE_COLUMNS, parse_amount(F.col("transaction_amount")).alias("logged"))
-    trades = materialize(with_market_price(trades, quotes))
-    lot = F.log2(F.abs("quantity") + 1.0)
-    usual_lots = broadcast_if_small(trades.groupBy("sku").agg(F.avg(lot).alias("usual_lot")))
-    digits = [F.least(F.count_if(has_type(message_type)), F.lit(_MOST_MESSAGES)) for message_type in TYPE_COUNTS]
+    """The trades with their ``weight`` and a bin number per aspect. What cannot be measured falls into the bin null."""
+    orders = traced_orders(messages).select(*TRADE_COLUMNS)
+    doublings = [F.ceil(F.log2(F.count_if(has_type(message_type)) + 1)) for message_type in TYPE_COUNTS]
     traces = messages.groupBy("trace_id").agg(
-        sum(digit * 10**place for place, digit in enumerate(reversed(digits))).alias("sequence"),
+        sum(count * 100**place for place, count in enumerate(reversed(doublings))).alias("sequence"),
         F.min(F.when(has_type("TRANSACTION"), F.col("timestamp"))).alias("confirmed_at"),
+        F.count_if(has_type("ORDER") & is_readable()).alias("n_orders"),
+        F.count_if(has_type("TRANSACTION")).alias("n_confirmations"),
     )
+    confirmed = splittable_join(orders, traces.where(F.col("n_confirmations") > 0), ["trace_id"])
+    priced = materialize(with_market_price(confirmed, quotes))
+
+    lot, share = F.log2(F.abs("quantity") + 1.0), 1 / F.col("n_orders")
+    usual_lots = broadcast_if_small(priced.groupBy("sku").agg((F.sum(lot * share) / F.sum(share)).alias("usual_lot")))
     value = F.abs("transaction_value")
-    percent_off = F.when(is_positive_finite(value), 100 * (F.col("logged") / value - 1))
-    return splittable_join(splittable_join(trades, usual_lots, ["sku"]), traces, ["trace_id"]).select(
+    percent_off = F.when(is_positive_finite(value), 100 * (parse_amount(F.col("transaction_amount")) / value - 1))
+    return with_amounts(splittable_join(priced, usual_lots, ["sku"]), messages).select(
         *TRADE_COLUMNS,
+        (share / F.col("n_confirmations")).alias("weight"),
         _bin(lot - F.col("usual_lot")).alias("size"),
         (F.weekday("timestamp") * 24 + F.hour("timestamp")).cast("long").alias("hour"),
         _bin(F.asinh(seconds_between(F.col("timestamp"), F.col("confirmed_at")) / 60)).alias("delay"),
@@ -81,5 +85,4 @@ def _binned(messages: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _bin(measure: Column) -> Column:
-    limited = F.least(F.greatest(measure, F.lit(-_OUTERMOST_BIN)), F.lit(_OUTERMOST_BIN))
-    return F.when(measure.isNotNull(), F.floor(limited + 0.5))
+    return F.floor(measure + 0.5)

@@ -6,23 +6,25 @@ messages. Orders with equal features are counted first, so fitting iterates over
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.errors import InputError
 from cellarbook.operators.series import Series, running_sum
 from cellarbook.session import materialize_measured
 from cellarbook.trades.orders import COPIES, confirmation_counts, readable_orders
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_SPLIT = datetime(2025, 1, 1)
-# Larger orders count as this size, so that a mistyped number cannot steer the fit.
-_LARGEST_LOT = 10_000
+
+_EVEN_ODDS = "SELECT *, 0.5D AS probability FROM __THIS__"
 
 
 def first_orders(messages: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def first_orders(messages: DataFrame) -> DataFrame:
 
 
 def train_confirmation_model(orders: DataFrame, path: str) -> None:
-    """Fit a model to :func:`first_orders`, and save it in the new folder ``path``."""
+    """Fit a model to :func:`first_orders`, and save it in the new folder ``path``. No orders give even odds."""
     features = _features()
     cells, measured = materialize_measured(
         _described(orders)
@@ -46,7 +48,9 @@ def train_confirmation_model(orders: DataFrame, path: str) -> None:
         .count()
     )
     if not measured["count"]:
-        raise InputError("There are no orders to learn confirmations from")
+        logger.warning("There are no orders to learn confirmations from, so every order gets even odds")
+        PipelineModel([SQLTransformer(statement=_EVEN_ODDS)]).save(path)
+        return
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4, family="binomial"),
@@ -57,7 +61,9 @@ def train_confirmation_model(orders: DataFrame, path: str) -> None:
 def with_probability(orders: DataFrame, path: str) -> DataFrame:
     """Add the ``probability`` of confirmation according to the model saved at ``path``."""
     scored = PipelineModel.load(path).transform(_described(orders).withColumns(_features()))
-    return scored.select(*orders.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    if dict(scored.dtypes)["probability"] == "vector":
+        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+    return scored.select(*orders.columns, "probability")
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -72,8 +78,8 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
 
 def _described(orders: DataFrame) -> DataFrame:
-    lot = F.least(F.abs("quantity"), F.lit(_LARGEST_LOT))
-    return orders.withColumns({"hour": F.hour("timestamp"), "weekday": F.weekday("timestamp"), "lot": lot})
+    time = F.col("timestamp")
+    return orders.withColumns({"hour": F.hour(time), "weekday": F.weekday(time), "lot": F.abs("quantity")})
 
 
 def _features() -> dict[str, Column]:

@@ -2,16 +2,19 @@
 
 Most SKUs sell too seldom to show a season of their own. So the whole market is forecast first, as its
 recent level times the change that followed the same weeks last year, and each SKU gets its share of it.
+
+One mistyped quantity, or one order on a trace with hundreds of confirmations, must not pass for demand. So levels
+are medians of weekly totals, and a SKU's share is its number of orders times their geometric mean size.
 """
 
 from __future__ import annotations
 
+import statistics
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cellarbook.functions.numbers import sum_or_zero
 from cellarbook.session import materialize
 from cellarbook.trades.orders import sum_trades, times_copies
 
@@ -19,15 +22,12 @@ FORECASTS = "demand_forecasts"
 DEFAULT_START = date(2025, 2, 3)
 
 _WEEKS_PER_YEAR = 52
-# The market's level is the mean of this many weeks.
+# The market's level is the median of this many weeks.
 _RECENT_WEEKS = 13
-# The least and greatest factor by which the season may change that level.
-_SEASON_LIMITS = (0.25, 4.0)
-# Last year's figure for a week is the mean of it and this many weeks on each side.
+# Last year's figure for a week is the median of it and this many weeks on each side.
 _SMOOTHING_WEEKS = 2
-# In learning, an order counts as at most this many typical lots. Else one mistyped quantity, or one order on
-# a trace with hundreds of confirmations, would pass for a season.
-_OUTLIER_FACTOR = 50
+# A season that rests on this many orders is believed by half.
+_SEASON_PRIOR_ORDERS = 50
 
 
 def forecast_demand(trades: DataFrame, start: date = DEFAULT_START, weeks: int = 8) -> DataFrame:
@@ -38,48 +38,47 @@ def forecast_demand(trades: DataFrame, start: date = DEFAULT_START, weeks: int =
         F.floor(F.datediff("timestamp", F.lit(start)) / 7).cast("int").alias("week"),
         times_copies(trades, F.col("quantity")).alias("units"),
     )
-    typical_lot = sells.where(week < 0).agg(F.exp(F.avg(F.log1p(units)))).scalar()
     sales = materialize(
-        sells.withColumn("plausible", F.least(units, typical_lot * _OUTLIER_FACTOR))
-        .groupBy("sku", week)
-        .agg(F.sum(units).alias("actual_units"), F.sum("plausible").alias("units"))
+        sells.groupBy("sku", week).agg(
+            F.sum(units).alias("units"), F.count("*").alias("orders"), F.sum(F.log1p(units)).alias("log_units")
+        )
     )
     history = sales.where(week < 0)
-
-    recency = F.pow(2.0, week / _WEEKS_PER_YEAR)
-    market = history.agg(
-        F.array(*(F.try_divide(_market_units(ahead), F.sum(units * recency)) for ahead in range(weeks)))
-    ).scalar()
-    forecasts = (
-        history.groupBy("sku")
-        .agg(F.sum(units * recency).alias("weight"))
-        .withColumn("market", market)
-        .select("sku", "weight", F.posexplode("market").alias("week", "units_per_weight"))
+    totals = history.groupBy(week).agg(F.sum(units.cast("double")).alias("units"), F.sum("orders").alias("orders"))
+    by_week = {row["week"]: row for row in totals.collect()}
+    market = F.lit([_market_units(by_week, ahead) for ahead in range(weeks)])
+
+    recent_orders = F.sum(F.col("orders") * F.pow(2.0, week / _WEEKS_PER_YEAR))
+    typical_lot = F.expm1(F.sum("log_units") / F.sum("orders"))
+    weights = history.groupBy("sku").agg((recent_orders * typical_lot).alias("weight"))
+    forecasts = weights.withColumn("share", F.try_divide("weight", weights.agg(F.sum("weight")).scalar())).select(
+        "sku", "share", F.posexplode(market).alias("week", "market_units")
     )
     return forecasts.join(sales.where(week >= 0), ["sku", "week"], "left").select(
         "sku",
         F.date_add(F.lit(start), week * 7).alias("week_start"),
-        F.coalesce("actual_units", F.lit(0)).alias("actual_units"),
-        F.coalesce(F.col("weight") * F.col("units_per_weight"), F.lit(0.0)).alias("forecast_units"),
+        F.coalesce(units, F.lit(0)).alias("actual_units"),
+        F.coalesce(F.col("share") * F.col("market_units"), F.lit(0.0)).alias("forecast_units"),
     )
 
 
-def _market_units(ahead: int) -> Column:
-    """An aggregate of the history: the units that all SKUs will sell in the week ``ahead`` of its end."""
-    recent = _weekly_mean(-_RECENT_WEEKS, -1)
+def _market_units(by_week: dict[int, Row], ahead: int) -> float:
+    """The units that all SKUs will sell in the week ``ahead``, from the market's totals of each earlier week."""
     year_before = ahead % _WEEKS_PER_YEAR - _WEEKS_PER_YEAR
-    season = F.try_divide(
-        _weekly_mean(year_before - _SMOOTHING_WEEKS, min(year_before + _SMOOTHING_WEEKS, -1)),
-        _weekly_mean(-_RECENT_WEEKS - _WEEKS_PER_YEAR, -1 - _WEEKS_PER_YEAR),
-    )
-    low, high = _SEASON_LIMITS
-    return recent * F.least(F.greatest(F.coalesce(season, F.lit(1.0)), F.lit(low)), F.lit(high))
-
-
-def _weekly_mean(first: int, last: int) -> Column:
-    """Mean units of the weeks ``first`` to ``last`` that the history covers; null if it covers none."""
-    covered = last + 1 - F.greatest(F.min("week"), F.lit(first))
-    return F.when(covered > 0, sum_or_zero(F.when(F.col("week").between(first, last), F.col("units"))) / covered)
+    recent, _ = _level(by_week, -_RECENT_WEEKS, -1)
+    then, orders_then = _level(by_week, year_before - _SMOOTHING_WEEKS, min(year_before + _SMOOTHING_WEEKS, -1))
+    before, orders_before = _level(by_week, -_RECENT_WEEKS - _WEEKS_PER_YEAR, -1 - _WEEKS_PER_YEAR)
+    if not (then and before):
+        return recent
+    evidence = min(orders_then, orders_before)
+    return recent * (then / before) ** (evidence / (evidence + _SEASON_PRIOR_ORDERS))
+
+
+def _level(by_week: dict[int, Row], first: int, last: int) -> tuple[float, int]:
+    """The median units and the number of orders of those weeks ``first`` to ``last`` that the history covers."""
+    covered = range(max(first, min(by_week, default=0)), last + 1)
+    units = [by_week[week]["units"] if week in by_week else 0.0 for week in covered]
+    return statistics.median(units or [0.0]), sum(by_week[week]["orders"] for week in covered if week in by_week)
 
 
 def forecast_errors(forecasts: DataFrame, trades: DataFrame, start: date = DEFAULT_START) -> Row:

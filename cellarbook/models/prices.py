@@ -6,18 +6,21 @@ catalog, so their premiums are a table of shrunken mean residuals, not coefficie
 
 from __future__ import annotations
 
+import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.catalog.products import ATTRIBUTES, newest_products
-from cellarbook.errors import InputError
 from cellarbook.operators.joins import splittable_join
-from cellarbook.operators.series import Series, running_sum
+from cellarbook.operators.ranking import exact_medians
+
+logger = logging.getLogger(__name__)
 
 CATEGORIES = (
     "product_category_id",
@@ -28,9 +31,7 @@ CATEGORIES = (
     "blend",
     "barrel_type",
 )
-# The lowest, a typical and the highest value of each measure. A value that is missing or out of range is
-# flagged and replaced by the typical one.
-MEASURES = {"abv": (0, 25, 100), "bottle_ml": (1, 750, 100_000), "age": (0, 10, 300), "year": (1700, 2015, 2200)}
+MEASURES = ("abv", "bottle_ml", "age", "year")
 # SKUs that end in these characters are held out for testing.
 TEST_ENDINGS = ("0", "5")
 
@@ -40,21 +41,20 @@ _BRAND_PRIOR_PRODUCTS = 1.0
 
 
 def median_prices(clean: DataFrame) -> DataFrame:
-    """The exact median price of each SKU as ``actual_price``, read off a running count of its prices."""
-    count, price = F.col("count"), F.col("price")
-    counted = Series.of(clean.groupBy("sku", price).count(), ["sku"], ["price"]).running(
-        up_to=running_sum(count), from_here=running_sum(count, backward=True)
-    )
-    is_middle = F.abs(F.col("up_to") - F.col("from_here")) <= count
-    return counted.rows.where(is_middle).groupBy("sku").agg(F.avg(price).alias("actual_price"))
+    """The exact median price of each SKU as ``actual_price``."""
+    return exact_medians(clean, ["sku"], "price").withColumnRenamed("price", "actual_price")
+
+
+def described_products(catalog: DataFrame) -> DataFrame:
+    """Each SKU with the attributes that the model reads."""
+    return newest_products(catalog, *dict.fromkeys(["brand_id", *CATEGORIES, *ATTRIBUTES]))
 
 
 def labelled_products(catalog: DataFrame, clean: DataFrame) -> DataFrame:
     """Each SKU's attributes, its ``actual_price`` and its ``split``: train, test or unquoted."""
-    described = newest_products(catalog, *dict.fromkeys(["brand_id", *CATEGORIES, *ATTRIBUTES]))
     is_held_out = F.right("sku", F.lit(1)).isin(*TEST_ENDINGS)
     split = F.when(F.col("actual_price").isNull(), "unquoted").when(is_held_out, "test").otherwise("train")
-    return described.join(median_prices(clean), "sku", "left").withColumn("split", split)
+    return described_products(catalog).join(median_prices(clean), "sku", "left").withColumn("split", split)
 
 
 @dataclass(frozen=True)
@@ -77,18 +77,25 @@ class PriceModel:
 
 
 def train_price_model(products: DataFrame, path: str) -> None:
-    """Fit a model to the train rows of :func:`labelled_products`, and save it in the new folder ``path``."""
+    """Fit a model to the train rows of :func:`labelled_products`, and save it in the new folder ``path``.
+
+    Without train rows, the model predicts one dollar for everything.
+    """
     train = _features(products.where(F.col("split") == "train")).withColumn("label", F.log("actual_price"))
-    if train.isEmpty():
-        raise InputError("No quoted SKU is left to learn prices from")
+    spans = [F.percentile_approx(f"{name}_known", [0.02, 0.5, 0.98]) for name in MEASURES]
+    count, *quantiles = train.agg(F.count("*"), *spans).first()
     texts, indexes, vectors = ([f"{name}_{form}" for name in CATEGORIES] for form in ("text", "index", "vector"))
     measures = [f"{name}_{form}" for name in MEASURES for form in ("value", "missing")]
     stages = [
+        _scaling(quantiles),
         StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
         VectorAssembler(inputCols=[*vectors, *measures], outputCol="features"),
         LinearRegression(regParam=_RIDGE),
     ]
+    if not count:
+        logger.warning("No quoted SKU is left to learn prices from, so all predicted prices are 1")
+        stages = [SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")]
     Pipeline(stages=stages).fit(train).save(f"{path}/regression")
 
     residuals = PipelineModel.load(f"{path}/regression").transform(train).where(F.col("brand_id").isNotNull())
@@ -108,9 +115,22 @@ def held_out_errors(predicted: DataFrame) -> Row:
 
 def _features(products: DataFrame) -> DataFrame:
     features = {f"{name}_text": F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in CATEGORIES}
-    for name, (low, typical, high) in MEASURES.items():
-        value = F.when(F.col(name).between(low, high), F.col(name))
-        features[f"{name}_value"] = F.coalesce(value, F.lit(typical)).cast("double")
+    for name in MEASURES:
+        value = F.when(F.abs(F.col(name).cast("double")) < math.inf, F.col(name).cast("double"))
+        features[f"{name}_known"] = F.signum(value) * F.log1p(F.abs(value)) if name == "bottle_ml" else value
         features[f"{name}_missing"] = value.isNull().cast("double")
-    features["bottle_ml_value"] = F.log(features["bottle_ml_value"])
     return products.withColumns(features)
+
+
+def _scaling(quantiles: list[list[float] | None]) -> SQLTransformer:
+    """Centre each measure on the train rows' median, which also stands in for null and non-finite values.
+
+    The arc tangent is nearly linear over the usual values. It keeps the order of all others, without letting a
+    mistyped one steer the fit or a price.
+    """
+    columns = []
+    for name, found in zip(MEASURES, quantiles):
+        low, median, high = found or (0.0, 0.0, 0.0)
+        scaled = f"({name}_known - double('{median}')) / double('{high - low or 1.0}')"
+        columns.append(f"coalesce(atan({scaled}), 0D) AS {name}_value")
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")

@@ -167,6 +167,48 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     )
 
 
+def test_one_multiplied_trace_does_not_become_the_norm(spark):
+    noon = "2024-01-10 12:00"
+    rows = [row for number in range(200) for row in trade(f"usual {number}", noon, "sell X 6", "60")]
+    rows += [("broken", noon, "ORDER", "sell X 6")] * 10 + [("broken", noon, "TRANSACTION", "60")] * 500
+    scores = anomalies.anomaly_scores(messages(spark, rows), typed_quotes(prices(spark, [("X-1", "2024-01-01", 10.0)])))
+    assert_same_rows(
+        scores.where(F.col("anomaly_score") > 0).groupBy("trace_id", "main_reason", "anomaly_score").count(),
+        [("broken", "sequence", math.log(200), 5000)],
+    )
+
+
+def test_without_train_rows_saved_constants_score_every_row(spark, tmp_path):
+    catalog = flat_products(table(spark, "id bigint, code string", [(1, "HELD-OUT-5"), (2, "UNQUOTED-1")]))
+    products = price_model.labelled_products(catalog, table(spark, "sku string, price double", [("HELD-OUT-5", 9.0)]))
+    price_model.train_price_model(products, str(tmp_path / "prices"))
+    predicted = price_model.PriceModel.load(spark, str(tmp_path / "prices")).predict(products)
+    assert_same_rows(predicted.select("split", "predicted_price"), [("test", 1.0), ("unquoted", 1.0)])
+
+    orders = confirmation.first_orders(messages(spark, trade("a", "2025-01-02", "sell X 1")))
+    confirmation.train_confirmation_model(orders.limit(0), str(tmp_path / "odds"))
+    assert_same_rows(confirmation.with_probability(orders, str(tmp_path / "odds")).select("probability"), [(0.5,)])
+
+
+def test_absurd_measures_give_finite_prices(spark, tmp_path):
+    sizes = [375.0, 750.0, 1500.0] * 20 + [None, math.nan, -math.inf, -5.0, 1e300]
+    rows = [(number, f"SKU-{number}-1", size) for number, size in enumerate(sizes)]
+    catalog = flat_products(table(spark, "id bigint, code string, bottle_ml double", rows))
+    catalog = catalog.withColumn("abv", F.col("bottle_ml"))
+    quoted = table(spark, "sku string, price double", [(sku, size / 10) for _, sku, size in rows[:60]])
+    products = materialize(price_model.labelled_products(catalog, quoted))
+    price_model.train_price_model(products, str(tmp_path))
+    predicted = price_model.PriceModel.load(spark, str(tmp_path)).predict(products).collect()
+    assert all(1 < row.predicted_price < 10_000 for row in predicted)
+
+
+def test_one_huge_order_does_not_pass_for_demand(spark):
+    sales = [("STEADY", datetime(2025, 2, 3) - timedelta(days=day), "sell", 6) for day in range(1, 500)]
+    sales.append(("STEADY", datetime(2025, 1, 20), "sell", 10**12))
+    trades = table(spark, "sku string, timestamp timestamp_ntz, action string, quantity bigint", sales)
+    assert_same_rows(demand.forecast_demand(trades).select("forecast_units"), [(42.0,)] * 8)
+
+
 def test_every_odd_trade_gets_a_score(spark, odd_archive):
     scores = queries.trade_anomaly_scores(spark, odd_archive).where(F.col("anomaly_score").between(0, 100))
     assert_matches_sql(scores.select(*TRADE_COLUMNS), odd_archive, specification("bare_trades"))
