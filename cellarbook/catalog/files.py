@@ -48,15 +48,20 @@ def read_catalog(spark: SparkSession, folder: str, *, all_attributes: bool = Fal
     return flat_products(read_nested_catalog(spark, folder, all_attributes=all_attributes))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Add ``products``, the JSON text of each element. It is null unless all of ``content`` is an array of objects."""
+def checked_files(files: DataFrame) -> DataFrame:
+    """Add ``is_valid``: whether all of ``content`` is one JSON array of objects."""
     # The parser stops after the first complete value. A mark behind the content shows that it got there.
     marked = F.concat(F.lit("["), "content", F.lit(', [{"end_of_file": true}]]'))
     outline = F.from_json(marked, "array<array<struct<end_of_file: boolean>>>", _STRICT_JSON)
     is_whole = F.get(F.get("outline", 1), 0)["end_of_file"]
     all_objects = F.forall(F.get("outline", 0), lambda element: element.isNotNull())
-    products = F.when(is_whole & all_objects, F.from_json("content", "array<string>"))
-    return with_column_once(files.withColumn("outline", outline), "products", products).drop("outline")
+    return files.withColumn("outline", outline).withColumn("is_valid", is_whole & all_objects).drop("outline")
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Add ``products``, the JSON text of each element. It is null unless all of ``content`` is an array of objects."""
+    products = F.when(F.col("is_valid"), F.from_json("content", "array<string>"))
+    return with_column_once(checked_files(files), "products", products).drop("is_valid")
 
 
 def invalid_files(parsed: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from cellarbook.operators.nested import PATH_SEPARATOR
 JSON_TYPES = {list: "array", bool: "boolean", type(None): "null", float: "number", str: "string"}
 
 
-def key_profile(parsed: DataFrame) -> DataFrame:
+def key_profile(checked: DataFrame) -> DataFrame:
     """One row per flattened path in the valid files: how often it occurs, as which types, and since when."""
-    paths = parsed.select("received_at", F.inline_outer(_leaf_counts(F.col("products"))))
+    paths = checked.select("received_at", F.inline_outer(_leaf_counts(F.when(F.col("is_valid"), F.col("content")))))
     types_seen = (F.when(F.bool_or(F.array_contains("json_types", name)), name) for name in JSON_TYPES.values())
     return (
         paths.where(F.col("path").isNotNull())
@@ -32,15 +32,15 @@ def key_profile(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _leaf_counts(products: Column) -> Column:
+def _leaf_counts(content: Column) -> Column:
     """Count one file's leaves by path. Arrays are leaves, and are not entered.
 
     No Spark expression can follow objects to an unknown depth, so this one step runs in Python.
     """
 
-    def count(elements: list[str]) -> list[dict]:
+    def count(array: str) -> list[dict]:
         found = defaultdict(list)
-        pending = [("", json.loads(element, parse_int=float)) for element in elements]
+        pending = [("", product) for product in json.loads(array, parse_int=float)]
         while pending:
             prefix, members = pending.pop()
             for key, value in members.items():
@@ -55,6 +55,6 @@ def _leaf_counts(products: Column) -> Column:
 
     @F.pandas_udf("array<struct<path: string, n_values: bigint, n_null: bigint, json_types: array<string>>>")
     def count_per_file(files: pd.Series) -> pd.Series:
-        return pd.Series([[] if elements is None else count(elements) for elements in files], dtype=object)
+        return pd.Series([[] if array is None else count(array) for array in files], dtype=object)
 
-    return count_per_file(products)
+    return count_per_file(content)

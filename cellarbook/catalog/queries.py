@@ -29,7 +29,7 @@ def catalog_file_products(spark: SparkSession, folder: str, *, output: str | Non
 
 def catalog_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every path in the deliveries, to spot new attributes and changed types."""
-    return profile.key_profile(files.parse_files(Desk(spark, folder).catalog_files))
+    return profile.key_profile(files.checked_files(Desk(spark, folder).catalog_files))
 
 
 def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
 def trades_with_catalog_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Give each trade the brand and region that its SKU had at trade time."""
     desk = Desk(spark, folder)
-    return history.with_catalog_as_of(desk.trades, history.versions(_all_states(desk)))
+    return orders.each_trade(history.with_catalog_as_of(desk.counted_trades, history.versions(_all_states(desk))))
 
 
 def catalog_validation(spark: SparkSession, folder: str) -> DataFrame:
