@@ -17,7 +17,9 @@ from cellarbook.functions.times import day_of, instant, month_start, months_thro
 from cellarbook.operators.joins import splittable_join
 from cellarbook.session import materialize
 from cellarbook.sources.formats import CSV
-from cellarbook.sources.store import Transaction
+from cellarbook.sources.manifest import read_published
+from cellarbook.sources.store import Store, Transaction
+from cellarbook.trades.enrichment import FACT_TABLE
 from cellarbook.trades.orders import sum_trades, units_of
 
 ENDING_INVENTORY = "ending_inventory"
@@ -68,6 +70,20 @@ def save_inventory_report(transaction: Transaction, inventory: DataFrame) -> Non
     transaction.replace(ENDING_INVENTORY, report, CSV)
 
 
+def report_from_saved(
+    saved: str, listed: DataFrame, cutoff: datetime = DEFAULT_CUTOFF, output: str | None = None
+) -> DataFrame:
+    """Answer an inventory request from the trade table that is published in the folder ``saved``, and nothing else.
+
+    The report is written to the store ``output`` and returned in list order. A missing table raises ``InputError``.
+    """
+    spark = listed.sparkSession
+    inventory = materialize(ending_inventory(read_published(spark, saved, FACT_TABLE), listed, cutoff))
+    with Store(spark, output).transaction() as transaction:
+        save_inventory_report(transaction, inventory)
+    return in_list_order(inventory)
+
+
 def daily_flows(trades: DataFrame) -> DataFrame:
     """The units bought and sold per SKU and trading day."""
     return (

@@ -8,12 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.desk import Desk
-from cellarbook.inventory import costing, positions
+from cellarbook.inventory import costing, positions, risk
 from cellarbook.prices.quotes import usable_events
 from cellarbook.prices.resampling import monthly_closes
-from cellarbook.session import materialize
 from cellarbook.sources.store import Store
-from cellarbook.trades.enrichment import FACT_TABLE, save_fact_table
+from cellarbook.trades.enrichment import save_fact_table
 
 
 def ending_inventory(
@@ -23,15 +22,24 @@ def ending_inventory(
     output: str | None = None,
     cutoff: datetime = positions.DEFAULT_CUTOFF,
     skus: Sequence[str] | None = None,
+    saved: str | None = None,
 ) -> DataFrame:
-    """Report the position of the watched SKUs, or of ``skus``, at the cutoff, from the saved trade table."""
-    desk = Desk(spark, folder)
+    """Report the position of the watched SKUs, or of ``skus``, at the cutoff, from the saved trade table.
+
+    That table is built first, unless ``saved`` names the output folder of a run that has published it.
+    """
+    desk, store = Desk(spark, folder), Store(spark, output)
+    if saved is None:
+        with store.transaction() as transaction:
+            save_fact_table(transaction, desk.counted_facts())
     listed = desk.watch_list if skus is None else positions.watch_list(spark, skus)
-    with Store(spark, output).transaction() as transaction:
-        save_fact_table(transaction, desk.fact_table())
-        inventory = materialize(positions.ending_inventory(transaction.read(FACT_TABLE), listed, cutoff))
-        positions.save_inventory_report(transaction, inventory)
-    return positions.in_list_order(inventory)
+    return positions.report_from_saved(saved or store.root.uri, listed, cutoff, store.root.uri)
+
+
+def position_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Show what the positions at the cutoff could lose in a week, per brand and overall, by a year's price moves."""
+    desk = Desk(spark, folder)
+    return risk.value_at_risk(desk.counted_trades, usable_events(desk.market_prices), desk.catalog)
 
 
 def daily_positions(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,24 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarbook.desk import Desk
-from cellarbook.prices import comovement, quality, quotes, resampling, statistics, upsert
+from cellarbook.operators.combining import combine_by, stack
+from cellarbook.prices import comovement, compaction, quality, quotes, resampling, statistics, upsert
+from cellarbook.session import materialize, scratch_folder
 from cellarbook.sources.price_files import read_price_files
-from cellarbook.sources.replay import restore_price_files
+from cellarbook.sources.replay import restore_price_files, split_deliveries
 from cellarbook.sources.store import Store, save_table
 
 
 def restored_price_folder(desk: Desk) -> str:
     """Restore the daily and the catch-up price files into one folder, each with its own schema."""
-    return restore_price_files({"daily": desk.market_prices, "late": desk.late_prices})
+    return restore_price_files(desk.market_prices, desk.late_prices)
 
 
 def market_data(spark: SparkSession, folder: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
     """Combine price files of differing schemas into one typed quote table, and export it as CSV."""
     files = read_price_files(spark, restored_price_folder(Desk(spark, folder)))
     with Store(spark, output).transaction() as transaction:
-        return quotes.save_market_data(transaction, *files.tables, strict=strict)
+        return quotes.save_market_data(transaction, *files.tables, strict=strict)[0]
+
+
+def price_archive_compaction(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Compact the price files into monthly partitions as they arrive, and summarize each month."""
+    desk, store, inbox = Desk(spark, folder), Store(spark, output), scratch_folder(spark, "prices")
+    feeds = desk.market_prices, desk.late_prices
+    arrivals = stack(*(feed.select("file_name", "received_at") for feed in feeds))
+    for (files,) in split_deliveries([materialize(combine_by(arrivals, ["file_name"], {"received_at": F.min}))]):
+        restore_price_files(*(feed.join(files, "file_name", "left_semi") for feed in feeds), inbox)
+        compaction.compact_price_files(store, inbox)
+    return compaction.monthly_summary(store.read(compaction.PRICE_ARCHIVE))
 
 
 def quote_upsert(spark: SparkSession, folder: str) -> DataFrame:

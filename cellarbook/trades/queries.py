@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.desk import Desk
+from cellarbook.operators.copies import repeat_rows
 from cellarbook.prices import quotes, upsert
 from cellarbook.sources.replay import split_deliveries
 from cellarbook.sources.store import Store, save_table
-from cellarbook.trades import audit, enrichment, incremental, orders, valuation
+from cellarbook.trades import audit, enrichment, incremental, losses, orders, valuation, warehouse
 
 
 def executed_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,13 +34,14 @@ def deduplicated_trades(spark: SparkSession, folder: str) -> DataFrame:
 def priced_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Value each trade at its SKU's latest quote at or before the trade time."""
     desk = Desk(spark, folder)
-    return valuation.with_market_price(desk.trades, desk.quotes)
+    return orders.each_trade(valuation.with_market_price(desk.counted_trades, desk.quotes))
 
 
 def enriched_trades(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Build the fact table of trades with product data, price, value and calendar fields, and export it."""
     with Store(spark, output).transaction() as transaction:
-        return enrichment.save_fact_table(transaction, Desk(spark, folder).fact_table())
+        facts = enrichment.save_fact_table(transaction, Desk(spark, folder).counted_facts())
+    return repeat_rows(facts, orders.COPIES)
 
 
 def incremental_trade_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,29 +52,42 @@ def incremental_trade_load(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.stored_trades(store)
 
 
+def trade_warehouse_load(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Load trades and catalog into a star schema, and total the facts of every member of every dimension."""
+    desk, store = Desk(spark, folder), Store(spark, output)
+    warehouse.load_warehouse(store, valuation.with_market_price(desk.counted_trades, desk.quotes), desk.catalog)
+    return warehouse.member_totals(store)
+
+
+def lost_order_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Show per quarter why orders go unconfirmed, and what they were worth."""
+    desk = Desk(spark, folder)
+    return losses.losses_by_reason(losses.lost_orders(desk.messages, quotes.usable_events(desk.market_prices)))
+
+
 def late_quote_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """List the trades whose price changes once corrections and back-dated quotes are merged in."""
     desk = Desk(spark, folder)
     corrected = upsert.corrected_quotes(desk.market_prices, desk.late_prices)
-    return valuation.restatements(desk.trades, desk.quotes, corrected)
+    return orders.each_trade(valuation.restatements(desk.counted_trades, desk.quotes, corrected))
 
 
 def trades_priced_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """Value each trade from the quotes that had arrived by then, to audit hindsight in the valuation."""
     desk = Desk(spark, folder)
-    return valuation.with_known_price(desk.trades, desk.quotes)
+    return orders.each_trade(valuation.with_known_price(desk.counted_trades, desk.quotes))
 
 
 def nearest_quote(spark: SparkSession, folder: str) -> DataFrame:
     """Value each trade at the closest usable quote within a week on either side."""
     desk = Desk(spark, folder)
-    return valuation.with_nearest_price(desk.trades, desk.clean_quotes)
+    return orders.each_trade(valuation.with_nearest_price(desk.counted_trades, desk.clean_quotes))
 
 
 def trade_price_range(spark: SparkSession, folder: str) -> DataFrame:
     """Give each trade the range and mean of the quotes in the 24 hours before it."""
     desk = Desk(spark, folder)
-    return valuation.with_price_range(desk.trades, desk.clean_quotes)
+    return orders.each_trade(valuation.with_price_range(desk.counted_trades, desk.clean_quotes))
 
 
 def daily_order_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,8 +118,8 @@ def trade_markouts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_trade_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the median and upper percentiles of trade value per quarter and action."""
     desk = Desk(spark, folder)
-    trades = desk.trades.drop("trace_id")
-    return audit.value_quantiles(valuation.with_market_price(trades, desk.quotes))
+    priced = valuation.with_market_price(desk.counted_trades.drop("trace_id"), desk.quotes)
+    return audit.value_quantiles(orders.each_trade(priced.drop("sku", "quantity", "price_time")))
 
 
 def trade_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
