@@ -9,7 +9,7 @@ import sys
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.catalog import history, upsert
 from cellarbook.catalog.files import read_catalog
@@ -19,7 +19,9 @@ from cellarbook.inventory import positions
 from cellarbook.jobs import all_jobs
 from cellarbook.logs.files import read_log_folder
 from cellarbook.logs.ingest import load_log_files
+from cellarbook.models.scoring import SCORERS
 from cellarbook.plans.etl import STANDARD_OPTIONS, EtlOptions, InputFolders, run_etl
+from cellarbook.prices.compaction import compact_price_files
 from cellarbook.prices.quotes import typed_quotes
 from cellarbook.prices.upsert import merge_prices
 from cellarbook.session import build_session
@@ -71,6 +73,7 @@ def _etl(spark: SparkSession, arguments: argparse.Namespace) -> None:
         cutoff=arguments.cutoff,
         watch_list=positions.watch_list(spark, arguments.skus),
         strict_times=arguments.strict_times,
+        more_time_spellings=arguments.more_time_spellings,
         all_attributes=arguments.all_attributes,
     )
     store = run_etl(spark, InputFolders(arguments.logs, arguments.catalog, arguments.prices), arguments.output, options)
@@ -81,14 +84,35 @@ def _etl(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
-    exports = {"output": arguments.output} if "output" in inspect.signature(job).parameters else {}
-    result = job(spark, arguments.archive, **exports)
+    accepted = inspect.signature(job).parameters
+    if arguments.model_path and "model_path" not in accepted:
+        raise InputError(f"The job {arguments.job} saves no model")
+    if arguments.model_path and Location(spark, arguments.model_path).exists():
+        raise InputError(f"The model folder {arguments.model_path} exists already")
+    options = {name: getattr(arguments, name) for name in ("output", "model_path") if name in accepted}
+    _deliver(job(spark, arguments.archive, **options), f"{arguments.job}_result", arguments)
+
+
+def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if not Location(spark, arguments.model_path).is_folder():
+        raise InputError(f"The model folder {arguments.model_path} does not exist")
+    scored = SCORERS[arguments.model](Desk(spark, arguments.archive), arguments.model_path)
+    _deliver(scored, f"{arguments.model}_scores", arguments)
+
+
+def _inventory(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    listed = positions.watch_list(spark, arguments.skus)
+    report = positions.report_from_saved(arguments.saved, listed, arguments.cutoff, arguments.output)
+    report.show(len(arguments.skus), truncate=False)
+
+
+def _deliver(result: DataFrame, table: str, arguments: argparse.Namespace) -> None:
     if arguments.output is None:
         result.show(truncate=False)
         return
-    store = Store(spark, arguments.output)
+    store = Store(result.sparkSession, arguments.output)
     with store.transaction() as transaction:
-        transaction.replace(f"{arguments.job}_result", result, arguments.format)
+        transaction.replace(table, result, arguments.format)
     _print_tables(store)
 
 
@@ -100,6 +124,8 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
             load_log_files(store, read_log_folder(spark, arguments.delivery))
         case "trades":
             load_trades(store, name, delivery.messages, delivery.quotes)
+        case "price_files":
+            compact_price_files(store, arguments.delivery)
         case "quotes":
             merge_prices(store, name, delivery.market_prices, corrections=False)
         case "corrections":
@@ -161,21 +187,38 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--cutoff", type=datetime.fromisoformat, default=STANDARD_OPTIONS.cutoff, help="inventory date")
     etl.add_argument("--skus", nargs="+", default=positions.DEFAULT_SKUS, help="SKUs of the inventory report")
     etl.add_argument("--strict-times", action="store_true", help="stop at a quote with an unreadable time")
+    etl.add_argument("--more-time-spellings", action="store_true", help="read bare dates and zones in quote times")
     etl.add_argument("--all-attributes", action="store_true", help="keep undeclared product fields too")
 
+    inventory = commands.add_parser("inventory", help="report positions from the trade table of an earlier run")
+    inventory.set_defaults(action=_inventory)
+    inventory.add_argument("--saved", required=True, help="output folder of that run")
+    inventory.add_argument("--cutoff", type=datetime.fromisoformat, default=STANDARD_OPTIONS.cutoff)
+    inventory.add_argument("--skus", nargs="+", default=positions.DEFAULT_SKUS)
+    inventory.add_argument("--output", help="folder for the report as CSV; without it the report is only shown")
+
     commands.add_parser("list", help="list the jobs that run over an archive")
 
     run = commands.add_parser("run", help="run one job over an archive")
     run.set_defaults(action=_run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name shown by the list command")
-    run.add_argument("--archive", required=True, help="folder of archived Parquet tables")
-    run.add_argument("--output", help="folder for the result; without it the first rows are shown")
-    run.add_argument("--format", choices=[PARQUET, CSV], default=PARQUET)
+    run.add_argument("--model-path", help="new folder in which a job that trains a model keeps it")
+
+    score = commands.add_parser("score", help="apply a model that an earlier run has saved to an archive")
+    score.set_defaults(action=_score)
+    score.add_argument("model", choices=SCORERS)
+    score.add_argument("--model-path", required=True, help="folder of the saved model")
+
+    for command in (run, score):
+        command.add_argument("--archive", required=True, help="folder of archived Parquet tables")
+        command.add_argument("--output", help="folder for the result; without it the first rows are shown")
+        command.add_argument("--format", choices=[PARQUET, CSV], default=PARQUET)
 
     load = commands.add_parser("load", help="merge one delivery into stored tables; repeating it changes nothing")
     load.set_defaults(action=_load)
-    load.add_argument("kind", choices=["logs", "trades", "quotes", "corrections", "catalog", "catalog_files"])
-    load.add_argument("--delivery", required=True, help="folder of log files, or of archive tables with new rows")
+    kinds = ["logs", "trades", "price_files", "quotes", "corrections", "catalog", "catalog_files"]
+    load.add_argument("kind", choices=kinds)
+    load.add_argument("--delivery", required=True, help="folder of log or price files, or of archive tables")
     load.add_argument("--output", required=True, help="folder of the stored tables")
 
     stream = commands.add_parser("stream", help="follow a folder with a streaming job")

@@ -6,24 +6,25 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.catalog.files import read_catalog
 from cellarbook.functions.numbers import sum_or_zero
+from cellarbook.functions.times import instant
 from cellarbook.inventory import positions
-from cellarbook.logs.entries import records
-from cellarbook.logs.files import numbered_files, read_log_folder
 from cellarbook.logs.lines import MERGED_LOG
-from cellarbook.logs.parsing import parse_log
+from cellarbook.logs.parsing import parse_log, read_cut_log
 from cellarbook.operators.combining import stack
 from cellarbook.operators.joins import broadcast_if_small
 from cellarbook.prices.quotes import MARKET_DATA, save_market_data
 from cellarbook.sales import brands, regions
-from cellarbook.session import materialize, side_by_side
+from cellarbook.session import materialize_measured, observed, side_by_side
 from cellarbook.sources.price_files import read_price_files
 from cellarbook.sources.store import Store
-from cellarbook.trades.enrichment import FACT_TABLE, fact_table, save_fact_table
+from cellarbook.trades.enrichment import FACT_TABLE, counted_facts, save_fact_table
+from cellarbook.trades.orders import count_trades
 
 logger = logging.getLogger(__name__)
 
@@ -54,8 +55,8 @@ class EtlOptions:
     """The parameters of the reports, and how strictly and widely inputs are read.
 
     ``watch_list`` is a table of ``sku, list_position``; without one the standard list applies.
-    ``strict_times`` stops the run at a quote with an unreadable time. ``all_attributes`` carries product
-    fields beyond the declared ones into the trade table.
+    ``strict_times`` stops the run at a quote with an unreadable time, and ``more_time_spellings`` makes more
+    of them readable. ``all_attributes`` carries product fields beyond the declared ones into the trade table.
     """
 
     year: int = brands.DEFAULT_YEAR
@@ -64,6 +65,7 @@ class EtlOptions:
     cutoff: datetime = positions.DEFAULT_CUTOFF
     watch_list: DataFrame | None = None
     strict_times: bool = False
+    more_time_spellings: bool = False
     all_attributes: bool = False
 
 
@@ -76,59 +78,54 @@ def run_etl(spark: SparkSession, inputs: InputFolders, output: str, options: Etl
     All outputs replace those of the last run together, once the last is written. A run that fails or is
     stopped leaves the earlier outputs in force. A missing or unreadable input raises ``InputError``.
     """
-    catalog, price_files, log_files = side_by_side(
+    catalog, price_files, cut_log = side_by_side(
         spark,
         lambda: broadcast_if_small(read_catalog(spark, inputs.catalog, all_attributes=options.all_attributes)),
         lambda: read_price_files(spark, inputs.prices),
-        lambda: read_log_folder(spark, inputs.logs),
+        lambda: read_cut_log(spark, inputs.logs),
     )
     listed = positions.watch_list(spark) if options.watch_list is None else options.watch_list
 
     store = Store(spark, output)
     with store.transaction() as transaction:
-        quotes = save_market_data(transaction, *price_files.tables, strict=options.strict_times)
-        log = parse_log(log_files, transaction)
-        facts = save_fact_table(transaction, fact_table(log.records, catalog, quotes))
+        quotes, exported = save_market_data(
+            transaction, *price_files.tables, strict=options.strict_times, more_spellings=options.more_time_spellings
+        )
+        log = parse_log(cut_log, transaction)
+        facts, fact_counts = _with_fact_counts(counted_facts(log.records, catalog, quotes), options)
+        facts = save_fact_table(transaction, facts)
 
         regions.save_top_regions(transaction, regions.top_regions(facts))
-        counts = stage_counts(log_files, log.entries, price_files.names, quotes, facts, options)
-        transaction.replace(STAGE_COUNTS, counts)
-        revenues = materialize(brands.revenues(facts.where(brands.in_sales_window(options.year, options.last_week))))
+        sells = facts.where(brands.in_sales_window(options.year, options.last_week))
+        revenues, groups = materialize_measured(brands.revenues(sells))
         brands.save_ranking(transaction, revenues)
         brands.save_winners(transaction, revenues, options.winners)
+        transaction.notes["summary"] = brands.summary(revenues, options.winners).first()["summary"]
         saved_facts = transaction.read(FACT_TABLE)
+        counts = {
+            **log.report(),
+            "price_files": price_files.n_files,
+            "quotes": exported.get["count"],
+            **{stage: n for stage, n in fact_counts.get.items() if stage != "count"},
+            "brand_groups": groups["count"],
+        }
         positions.save_inventory_report(transaction, positions.ending_inventory(saved_facts, listed, options.cutoff))
-        transaction.notes["summary"] = brands.summary(revenues, options.winners).first()["summary"]
+        audit = pa.table({"stage": list(counts), "n": list(counts.values())})
+        transaction.replace(STAGE_COUNTS, spark.createDataFrame(audit).coalesce(1))
 
-    logger.info("Rows per stage: %s", dict(store.read(STAGE_COUNTS).collect()))
+    logger.info("Rows per stage: %s", counts)
     logger.info("%s", store.notes["summary"])
     return store
 
 
-def stage_counts(
-    log_files: DataFrame,
-    entries: DataFrame,
-    price_file_names: DataFrame,
-    quotes: DataFrame,
-    facts: DataFrame,
-    options: EtlOptions = STANDARD_OPTIONS,
-) -> DataFrame:
-    """One row of ``stage, n`` for each stage of a run, from raw files to the rows behind the reports."""
-    sells = facts.where(brands.in_sales_window(options.year, options.last_week))
-    stages = {
-        "log_files": numbered_files(log_files),
-        "entries": entries,
-        "records": records(entries),
-        "price_files": price_file_names,
-        "quotes": quotes,
-        "clean_rows": facts,
-        f"early_{options.year}_sells": sells,
-        "brand_groups": brands.revenues(sells),
-        "before_cutoff": positions.before_cutoff(facts, options.cutoff),
+def _with_fact_counts(facts: DataFrame, options: EtlOptions) -> tuple[DataFrame, Observation]:
+    """Have the trades behind each report counted while ``facts`` are computed, so that no count needs a scan."""
+    conditions = {
+        "clean_rows": None,
+        f"early_{options.year}_sells": brands.in_sales_window(options.year, options.last_week),
+        "before_cutoff": F.col("timestamp") < instant(options.cutoff),
     }
-    marks = stack(*(rows.select(F.lit(stage).alias("stage")) for stage, rows in stages.items()))
-    counts = marks.agg(*(F.count_if(F.col("stage") == stage).alias(stage) for stage in stages))
-    return counts.unpivot([], list(stages), "stage", "n")
+    return observed(facts, **{stage: count_trades(facts, condition) for stage, condition in conditions.items()})
 
 
 def describe_outputs(store: Store) -> DataFrame:

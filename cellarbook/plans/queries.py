@@ -2,49 +2,105 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarbook.desk import Desk
-from cellarbook.logs.entries import log_entries, records
-from cellarbook.logs.queries import restored_log_files
-from cellarbook.plans import etl
+from cellarbook.functions.times import instant
+from cellarbook.inventory import positions
+from cellarbook.logs.entries import clean_entries, records
+from cellarbook.logs.lines import numbered_entries
+from cellarbook.logs.parsing import cut_log_entries
+from cellarbook.logs.queries import restored_cut_log
+from cellarbook.operators.combining import stack
+from cellarbook.plans import changes, etl
 from cellarbook.prices.queries import restored_price_folder
-from cellarbook.prices.quotes import price_rows, typed_quotes
-from cellarbook.session import materialize, scratch_folder, side_by_side
-from cellarbook.sources.replay import restore_catalog, restore_text_files
+from cellarbook.prices.quotes import typed_quotes
+from cellarbook.session import materialize_columns, scratch_folder, side_by_side
+from cellarbook.sources.price_files import read_price_files
+from cellarbook.sources.replay import delivered_name, restore_catalog, restore_price_files, restore_text_files
 from cellarbook.sources.store import Store, save_table
-from cellarbook.trades.enrichment import FACT_TABLE, fact_table, save_fact_table
+from cellarbook.trades import lineage
+from cellarbook.trades.enrichment import FACT_TABLE, counted_facts, save_fact_table
+from cellarbook.trades.orders import may_form_trade
+
+FIRST_RUN_BEFORE = datetime(2025, 1, 1)
+INVENTORY_CUTOFFS = (datetime(2024, 7, 1), positions.DEFAULT_CUTOFF)
 
 
 def trade_etl_run(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Run the whole job from restored input folders, and describe each output that it wrote."""
-    desk = Desk(spark, folder)
-    logs, catalog, prices = side_by_side(
-        spark,
-        lambda: restore_text_files(desk.log_files),
-        lambda: restore_catalog(desk.products),
-        lambda: restored_price_folder(desk),
-    )
-    inputs, options = etl.InputFolders(logs, catalog, prices), etl.EtlOptions(watch_list=desk.watch_list)
-    return etl.describe_outputs(etl.run_etl(spark, inputs, output or scratch_folder(spark, "outputs"), options))
+    return etl.describe_outputs(_replayed_run(Desk(spark, folder), output))
+
+
+def stage_row_counts(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Run the whole job, and give its audit table: the files, entries and rows that it counted at each stage."""
+    return _replayed_run(Desk(spark, folder), output).read(etl.STAGE_COUNTS)
 
 
 def final_clean_dataset(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Turn the log files, the catalog and all prices into the trade table, saved as CSV and read back."""
     desk, store = Desk(spark, folder), Store(spark, output)
-    messages = materialize(records(log_entries(restored_log_files(desk))))
+    messages = records(cut_log_entries(restored_cut_log(desk)))
     quotes = typed_quotes(desk.market_prices, desk.late_prices)
     with store.transaction() as transaction:
-        save_fact_table(transaction, fact_table(messages, desk.catalog, quotes))
+        save_fact_table(transaction, counted_facts(messages, desk.catalog, quotes))
     return store.read(FACT_TABLE)
 
 
-def stage_row_counts(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
-    """Count files, entries and rows at each stage of the job, and keep the counts in an audit table."""
+def published_run_changes(
+    spark: SparkSession, folder: str, *, output: str | None = None, first_run_before: datetime = FIRST_RUN_BEFORE
+) -> DataFrame:
+    """Publish a run over what had arrived before 2025 and then one over everything, and count what changed."""
     desk = Desk(spark, folder)
-    prices = desk.market_prices, desk.late_prices
-    entries, quotes = materialize(log_entries(desk.log_files)), typed_quotes(*prices)
-    facts = fact_table(records(entries), desk.catalog, quotes)
-    facts = materialize(facts.select("timestamp", "action", "sku", "brand_id", "brand_name", "transaction_value"))
-    file_names = price_rows(*prices).select("file_name").distinct()
-    return save_table(etl.STAGE_COUNTS, etl.stage_counts(desk.log_files, entries, file_names, quotes, facts), output)
+    root = _replayed_run(desk, output, first_run_before).root.uri
+    before = changes.published_outputs(spark, root)
+    _replayed_run(desk, root)
+    return changes.compare_runs(before, changes.published_outputs(spark, root), Store(spark, f"{root}/changes"))
+
+
+def saved_inventory_report(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Save the trade table once, and report from it the watched and all listed SKUs' positions at two cutoffs."""
+    desk, root = Desk(spark, folder), output or scratch_folder(spark, "outputs")
+    final_clean_dataset(spark, folder, output=root)
+    codes = desk.catalog.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.min("id").alias("list_position"))
+    reports = [
+        positions.report_from_saved(root, listed, cutoff, f"{root}/inventory/{name}-{cutoff:%Y-%m-%d}").select(
+            instant(cutoff).alias("cutoff"),
+            F.lit(name).alias("sku_list"),
+            "sku",
+            "list_position",
+            positions.ENDING_INVENTORY,
+        )
+        for cutoff in INVENTORY_CUTOFFS
+        for name, listed in {"watch": desk.watch_list, "catalog": codes}.items()
+    ]
+    return stack(*reports)
+
+
+def trade_lineage(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Trace every row of the trade table back to its two log entries, its catalog row and its price file."""
+    desk = Desk(spark, folder)
+    located = records(clean_entries(numbered_entries(restored_cut_log(desk))), "line_no", "file_name")
+    quotes = typed_quotes(*read_price_files(spark, restored_price_folder(desk)).tables)
+    origins = lineage.trade_origins(
+        materialize_columns(located.where(may_form_trade())),
+        desk.catalog,
+        quotes.withColumn("file_name", delivered_name(F.col("file_name"))),
+    )
+    return save_table(lineage.LINEAGE, origins, output)
+
+
+def _replayed_run(desk: Desk, output: str | None, before: datetime | None = None) -> Store:
+    """Run the job over the archived inputs, or over the logs and prices that had arrived ``before`` some time."""
+    has_arrived = F.lit(True) if before is None else F.col("received_at") < instant(before)
+    folders = side_by_side(
+        desk.spark,
+        lambda: restore_text_files(desk.log_files.where(has_arrived)),
+        lambda: restore_catalog(desk.products),
+        lambda: restore_price_files(desk.market_prices.where(has_arrived), desk.late_prices.where(has_arrived)),
+    )
+    options = etl.EtlOptions(watch_list=desk.watch_list)
+    return etl.run_etl(desk.spark, etl.InputFolders(*folders), output or scratch_folder(desk.spark, "outputs"), options)

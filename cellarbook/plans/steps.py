@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from cellarbook.catalog.files import read_nested_catalog
 from cellarbook.desk import Desk
+from cellarbook.functions.times import parse_time
 from cellarbook.inventory import positions
 from cellarbook.logs import entries, lines
 from cellarbook.logs.files import file_texts
 from cellarbook.logs.queries import restored_log_files
+from cellarbook.operators.combining import stack
 from cellarbook.operators.nested import flatten
 from cellarbook.prices import quotes
+from cellarbook.prices.queries import restored_price_folder
 from cellarbook.sales import brands, regions
 from cellarbook.sales.queries import window_revenues
 from cellarbook.sources.price_files import read_price_files
-from cellarbook.sources.replay import restore_catalog, restore_price_files
-from cellarbook.sources.store import Store, Transaction
+from cellarbook.sources.replay import restore_catalog
+from cellarbook.sources.store import Store, save_table
 from cellarbook.trades import enrichment, orders, valuation
 
 
@@ -38,9 +41,10 @@ def scan_sku_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_price_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the daily price files from a folder, as they are."""
-    files = read_price_files(spark, restore_price_files({"daily": Desk(spark, folder).market_prices}))
-    return files.tables[0].drop("file_name")
+    """Read every price file from a folder and unite them, with all times as text and nothing cleaned."""
+    files = read_price_files(spark, restored_price_folder(Desk(spark, folder)))
+    rows = stack(*(table.withColumn("timestamp", F.col("timestamp").cast("string")) for table in files.tables))
+    return rows.select("quote_id", "timestamp", "price_usd", "venue")
 
 
 def stitch_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,9 +90,16 @@ def union_price_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("file_name", "quote_id", "timestamp", "price_usd", "venue")
 
 
-def parse_timestamp_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Type the daily quotes, stopping at any unreadable time."""
-    return quotes.strict_quotes(Desk(spark, folder).market_prices).select("quote_id", "timestamp", "price_usd")
+def parse_timestamp_strict(
+    spark: SparkSession, folder: str, *, output: str | None = None, quarantine: bool = True
+) -> DataFrame:
+    """Type the times of all price rows strictly. Unreadable ones stop the step unless they are quarantined first."""
+    desk = Desk(spark, folder)
+    late = desk.late_prices
+    if quarantine:
+        save_table(quotes.UNREADABLE_QUOTES, quotes.unreadable_quotes(late), output)
+        late = late.where(F.col("timestamp").isNull() | parse_time(F.col("timestamp")).isNotNull())
+    return quotes.strict_quotes(desk.market_prices, late).select("quote_id", "timestamp", "price_usd")
 
 
 def extract_quote_sku(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,14 +136,14 @@ def project_confirmations(spark: SparkSession, folder: str) -> DataFrame:
 def join_sku_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Add product data to the trades, keeping unknown SKUs."""
     desk = Desk(spark, folder)
-    return enrichment.with_products(desk.trades, desk.catalog)
+    return orders.each_trade(enrichment.with_products(desk.counted_trades, desk.catalog))
 
 
 def asof_join_price(spark: SparkSession, folder: str) -> DataFrame:
     """Show which quote was in force at each trade."""
     desk = Desk(spark, folder)
-    events = quotes.quote_events(desk.quotes)
-    return valuation.with_quote(desk.trades, events).select(*orders.TRADE_COLUMNS, "quote.*")
+    quoted = valuation.with_quote(desk.counted_trades, quotes.quote_events(desk.quotes))
+    return orders.each_trade(quoted).select(*orders.TRADE_COLUMNS, "quote.*")
 
 
 def derive_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,18 +153,18 @@ def derive_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def prune_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Narrow trades, products and quotes to the fact table's 29 columns, without saving it."""
-    return Desk(spark, folder).fact_table()
+    return orders.each_trade(Desk(spark, folder).counted_facts())
 
 
 def sort_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Sort the fact table by trace, then newest quote first."""
-    return enrichment.in_export_order(prune_columns(spark, folder))
+    return enrichment.in_export_order(enrichment.fixed_facts(Desk(spark, folder).counted_facts()))
 
 
 def sum_quantity_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Sum the signed quantity per SKU, quarter and region."""
     desk = Desk(spark, folder)
-    return regions.region_volumes(desk.described(desk.counted_trades))
+    return regions.region_volumes(desk.described_totals(desk.counted_trades))
 
 
 def sort_region_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +175,7 @@ def sort_region_volume(spark: SparkSession, folder: str) -> DataFrame:
 def top_one_per_group(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the leading region of each SKU and quarter, without saving them."""
     desk = Desk(spark, folder)
-    return regions.top_regions(desk.described(desk.counted_trades))
+    return regions.top_regions(desk.described_totals(desk.counted_trades))
 
 
 def filter_sales_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,55 +205,62 @@ def filter_before_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_sku_list(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the trades of the watched SKUs."""
-    desk = Desk(spark, folder)
-    return positions.listed_trades(desk.trades, desk.watch_list)
+    return orders.each_trade(_watched_trades(Desk(spark, folder)))
 
 
 def sum_quantity_by_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Give the position of every SKU at the cutoff, watched or not."""
     desk = Desk(spark, folder)
-    return positions.net_positions(positions.before_cutoff(desk.described(desk.counted_trades)))
+    return positions.net_positions(desk.described_totals(positions.before_cutoff(desk.counted_trades), "year"))
 
 
 def sort_by_sku_list(spark: SparkSession, folder: str) -> DataFrame:
     """Give the watched SKUs' positions in list order, without going through the saved trade table."""
     desk = Desk(spark, folder)
-    trades = desk.described(desk.counted_trades)
+    trades = desk.described_totals(positions.before_cutoff(_watched_trades(desk)), "year")
     return positions.in_list_order(positions.ending_inventory(trades, desk.watch_list))
 
 
 def sink_merged_log(spark: SparkSession, folder: str) -> DataFrame:
     """Save the merged log and read its lines back."""
-    return _read_back(lines.save_merged_log, lines.line_blocks(Desk(spark, folder).log_files), lines.MERGED_LOG)
+    texts = lines.with_line_ends(file_texts(Desk(spark, folder).log_files))
+    return _read_back(lines.MERGED_LOG, lines.save_merged_log, texts)
 
 
 def sink_market_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the daily quotes as CSV and read them back."""
-    return _read_back(quotes.save_market_data, Desk(spark, folder).market_prices, quotes.MARKET_DATA)
+    """Export the quotes of all price files as CSV and read them back."""
+    desk = Desk(spark, folder)
+    return _read_back(quotes.MARKET_DATA, quotes.save_market_data, desk.market_prices, desk.late_prices)
 
 
 def sink_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the fact table as CSV and read it back with its declared schema."""
-    return _read_back(enrichment.save_fact_table, prune_columns(spark, folder), enrichment.FACT_TABLE)
+    return _read_back(enrichment.FACT_TABLE, enrichment.save_fact_table, Desk(spark, folder).counted_facts())
 
 
 def sink_top_region_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the leading regions as CSV and read them back."""
-    return _read_back(regions.save_top_regions, top_one_per_group(spark, folder), regions.TOP_REGIONS)
+    return _read_back(regions.TOP_REGIONS, regions.save_top_regions, top_one_per_group(spark, folder))
 
 
 def sink_top_brands_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the two winning brands as CSV and read them back."""
-    return _read_back(brands.save_winners, sum_value_by_brand_sku(spark, folder), brands.WINNERS)
+    return _read_back(brands.WINNERS, brands.save_winners, sum_value_by_brand_sku(spark, folder))
 
 
 def sink_brand_ranking_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the whole brand ranking as CSV and read it back."""
-    return _read_back(brands.save_ranking, sum_value_by_brand_sku(spark, folder), brands.RANKING)
+    return _read_back(brands.RANKING, brands.save_ranking, sum_value_by_brand_sku(spark, folder))
+
+
+def _watched_trades(desk: Desk) -> DataFrame:
+    """The counted trades of the watched SKUs. Other orders are dropped before they meet the confirmations."""
+    ordered = orders.traced_orders(desk.messages).select(*orders.TRADE_COLUMNS)
+    return orders.with_copies(positions.listed_trades(ordered, desk.watch_list), desk.messages)
 
 
-def _read_back(save: Callable[[Transaction, DataFrame], object], rows: DataFrame, table: str) -> DataFrame:
-    store = Store(rows.sparkSession)
+def _read_back(table: str, save: Callable[..., object], *inputs: DataFrame) -> DataFrame:
+    store = Store(inputs[0].sparkSession)
     with store.transaction() as transaction:
-        save(transaction, rows)
+        save(transaction, *inputs)
     return store.read(table)

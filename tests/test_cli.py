@@ -46,3 +46,15 @@ def test_a_finished_stream_writes_its_last_entry(spark, tmp_path, command):
     inbox = write_folder(tmp_path / "logs", {"log_1.txt": "2024-01-01 00:00:00 | RESULT | t1 | ok"})
     assert command("stream", "log_records", "--inbox", inbox, "--output", tmp_path / "out", "--finish") == 0
     assert_same_rows(Store(spark, str(tmp_path / "out")).read("log_records").select("details"), [("ok",)])
+
+
+def test_a_saved_model_assigns_new_skus(spark, archives, odd_archive, tmp_path, command, capsys):
+    model = ["--model-path", tmp_path / "model"]
+    assert command("score", "sku_segments", "--archive", odd_archive, *model) == 1
+    assert command("run", "sku_segments", "--archive", archives / "sf0.001", *model) == 0
+    assert command("run", "sku_segments", "--archive", archives / "sf0.001", *model) == 1
+    assert "exists already" in capsys.readouterr().err
+
+    assert command("score", "sku_segments", "--archive", odd_archive, *model, "--output", tmp_path / "out") == 0
+    scores = Store(spark, str(tmp_path / "out")).read("sku_segments_scores").where("segment BETWEEN 0 AND 4")
+    assert_matches_sql(scores.drop("segment"), odd_archive, specification("trading_profiles"))

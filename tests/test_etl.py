@@ -164,6 +164,17 @@ def test_the_run_accounts_for_itself(outputs):
     }
 
 
+def test_another_cutoff_is_answered_from_the_saved_table_alone(spark, outputs, tmp_path, command, capsys):
+    request = ["--cutoff", "2024-03-01 10:00:00", "--skus", "GINX-ZZZ-999", "WINE-AAA-001", "--output", tmp_path]
+    assert command("inventory", "--saved", outputs.root.uri, *request) == 0
+    report = lines_of(Store(spark, str(tmp_path)), "ending_inventory")
+    assert report == ["sku,ending inventory", "GINX-ZZZ-999,2", "WINE-AAA-001,-4"]
+    assert len((outputs.root / "_commits").names()) == 1
+
+    assert command("inventory", "--saved", tmp_path, *request) == 1
+    assert "No table final_clean_dataset is published" in capsys.readouterr().err
+
+
 def test_a_rerun_replaces_all_outputs_and_a_failed_run_none(spark, inputs, outputs, command, capsys):
     run = ["etl", "--catalog", inputs.catalog, "--prices", inputs.prices, "--output", outputs.root.uri]
     assert command(*run, "--logs", f"{inputs.logs}/missing") == 1

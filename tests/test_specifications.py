@@ -27,7 +27,7 @@ SPECIFICATIONS = {
     "final_clean_dataset": "saved_clean_dataset",
     "trade_etl_run": "etl_output_totals",
     "scan_log_files": "log_file_texts",
-    "scan_price_parquet": "raw_daily_prices",
+    "scan_price_parquet": "raw_prices",
     "stitch_log_files": "merged_log",
     "assemble_log_entries": "raw_entries",
     "normalize_entry_text": "cleaned_entries",
@@ -36,7 +36,7 @@ SPECIFICATIONS = {
     "flatten_skus": "flattened_products",
     "rename_columns": "sku_catalog",
     "union_price_files": "united_price_rows",
-    "parse_timestamp_strict": "typed_daily_prices",
+    "parse_timestamp_strict": "typed_prices",
     "extract_quote_sku": "quote_skus",
     "filter_orders": "order_messages",
     "extract_order_fields": "order_fields",
@@ -60,7 +60,7 @@ SPECIFICATIONS = {
     "sum_quantity_by_sku": "positions_at_cutoff",
     "sort_by_sku_list": "ending_inventory",
     "sink_merged_log": "saved_log_lines",
-    "sink_market_csv": "saved_daily_quotes",
+    "sink_market_csv": "saved_quotes",
     "sink_enriched_csv": "saved_enriched_trades",
     "sink_top_region_csv": "saved_top_regions",
     "sink_top_brands_csv": "saved_brand_winners",
@@ -69,6 +69,7 @@ SPECIFICATIONS = {
 # These are tested against brute force, a held-out part of the data or their own input instead.
 UNSPECIFIED = {
     "scan_sku_json",
+    "published_run_changes",
     "category_price_index",
     "approx_distinct_traces",
     "approx_heavy_skus",
