@@ -214,7 +214,7 @@ class _Level:
         return map_parcels(counts, discount).union(counts.sparkSession.createDataFrame(gathered))
 
     def interpolated(self, entries: DataFrame, uniform: float) -> DataFrame:
-        """Join n-grams with the probabilities of their suffixes. Gives weights, and probabilities for the next order."""
+        """Join n-grams with the probabilities of their suffixes. Gives weights, and what the next order needs."""
 
         def interpolate(records: np.ndarray, shorter: np.ndarray) -> Batches:
             keys, below = keys_of(records["words"]), uniform
@@ -259,7 +259,8 @@ class _Level:
         return map_parcels(by_shard(self._shards, partial), merge)
 
     def _weights(self, keys: np.ndarray, factors: np.ndarray, frequencies: np.ndarray | int) -> pa.RecordBatch:
-        return WEIGHTS.send(WEIGHTS.table(keys, np.rint(np.log(factors) / WEIGHT_UNIT), frequencies), keys, self._shards)
+        weights = np.rint(np.log(factors) / WEIGHT_UNIT)
+        return WEIGHTS.send(WEIGHTS.table(keys, weights, frequencies), keys, self._shards)
 
 
 def _added_up(counts: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from cellarbook.session import materialize, materialize_measured
+from cellarbook.session import materialize, materialize_measured, shuffle_partitions
 
 MAX_PIVOTS = 512
 # The numbers that a group of queries or a block of vectors is meant to hold at most.
@@ -55,7 +55,7 @@ def top_k_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_r
     found = vectors.sparkSession.createDataFrame([], schema)
     if asked["count"] and stored["count"]:
         sphere = _Sphere(max(asked["width"], stored["width"], 1), stored["longest"] or 1.0)
-        tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(vectors.sparkSession)
         even_side = max(MIN_BLOCK_ROWS, math.isqrt(asked["count"] * stored["count"] // tasks))
         side = block_rows or min(even_side, math.ceil(BLOCK_VALUES / sphere.width))
         tiled = _tiled(queries, vectors, sphere, min(MAX_PIVOTS, 2 * math.isqrt(stored["count"])), side, k)

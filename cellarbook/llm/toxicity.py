@@ -98,7 +98,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _draw(documents: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
-    """The ``text``, ``label`` and ``fold`` of the labelled ids with the lowest hashes. The bound covers the broadcast."""
+    """The ``text``, ``label`` and ``fold`` of the ``bound`` labelled ids with the lowest hashes."""
     label = F.col("toxic").cast("int")
     marked = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1)).groupBy("doc_id")
     chosen = marked.agg(F.max(label).alias("label")).orderBy(F.xxhash64("doc_id")).limit(bound)

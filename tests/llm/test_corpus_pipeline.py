@@ -17,7 +17,8 @@ CLEAN = [(seed, prose(seed, 120, lang), lang) for seed, lang in enumerate(["aa",
 @pytest.fixture
 def corpus_of(spark, tmp_path):
     def write(rows: list[tuple]) -> str:
-        odd_documents(spark, rows).withColumn("n_chars", F.length("text")).write.parquet(f"{tmp_path}/documents.parquet")
+        documents = odd_documents(spark, rows).withColumn("n_chars", F.length("text"))
+        documents.write.parquet(f"{tmp_path}/documents.parquet")
         table(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)
 

@@ -64,7 +64,8 @@ def test_texts_without_letters_or_in_unknown_scripts_are_dropped(spark, model):
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:4]])
 def test_with_nothing_to_learn_from(spark, rows):
     blank = fit_language_model(odd_documents(spark, rows))
-    assert_same_rows(identify_language(odd_documents(spark), blank).select("lang_pred", "score").distinct(), [("und", 0.0)])
+    identified = identify_language(odd_documents(spark), blank)
+    assert_same_rows(identified.select("lang_pred", "score").distinct(), [("und", 0.0)])
     assert drop_unidentified(odd_documents(spark), blank).count() == len(ODD_ROWS) - 4
 
 

@@ -73,8 +73,8 @@ def test_sharded_joins_give_the_textbook_perplexities(spark, order, spread, broa
     trained = kneser_ney.train(documents(spark, TRUSTED), order, words_per_shard=700, spread_contexts=spread)
     assert trained.shards == 5
     found = sorted(log_perplexities(documents(spark, texts), trained, passes, broadcast).collect())
-    textbook = TextbookModel(TRUSTED, order)
-    assert [row["log_perplexity"] for row in found] == pytest.approx(list(map(textbook.log_perplexity, texts)), abs=1e-4)
+    expected = list(map(TextbookModel(TRUSTED, order).log_perplexity, texts))
+    assert [row["log_perplexity"] for row in found] == pytest.approx(expected, abs=1e-4)
     assert [row["n_words"] for row in found] == [80, 200, 30, 500, 1, 0, 0]
 
 
@@ -101,7 +101,8 @@ def test_without_trusted_text_every_document_with_words_is_kept(spark):
 
 
 def test_junk_in_the_sample_is_dropped(spark, sample):
-    judged = queries.document_quality(spark, sample).join(queries.corpus_table(spark, sample, "labels"), "doc_id", "left")
+    labels = queries.corpus_table(spark, sample, "labels")
+    judged = queries.document_quality(spark, sample).join(labels, "doc_id", "left")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert judged.count() == 1000
     assert kept[1] == 1 and kept[None] > 0.85 and kept[0] < 0.4

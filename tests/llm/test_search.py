@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ INTEGERS = "vec_id long, embedding array<long>"
 def brute_force(asked: list[tuple], stored: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in asked:
-        scored = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in stored if vec_id != query_id]
+        scored = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in stored if vec_id != query_id]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1)]
     return found
 
@@ -51,7 +52,8 @@ def test_a_hot_vector_ties_and_very_unequal_lengths(spark, monkeypatch):
 def test_odd_vectors(spark):
     usable = [(1, [1.0, 2.0]), (2, [0.5]), (3, []), (4, [2.0, -1.0, 7.0]), (-5, [1.0, 2.0])]
     others = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (None, [9.0]), usable[0], (4, [0.0])]
-    rows = table(spark, "vec_id long, embedding array<double>, score string", [(*row, "own") for row in usable + others])
+    rows = table(spark, "vec_id long, embedding array<double>", usable + others)
+    rows = rows.selectExpr("*", *(f"'own' AS {name}" for name in ("score", "rank", "query_id", "cell", "block")))
     assert_same_rows(search.top_k_inner_products(rows, rows, 20), brute_force(usable, usable, 20))
     for asked, stored in [(rows.limit(0), rows), (rows, rows.limit(0))]:
         assert not search.top_k_inner_products(asked, stored, 3).collect()

@@ -98,7 +98,10 @@ def test_further_formats(kind, text):
 
 
 def test_odd_rows(spark):
-    leaks = [(20, f"{LONG_TEXT} é token = '{'ab' * 12}'", None), (21, f"AKIA{'X' * 16}{'0' * 24} and passwd:123456", None)]
+    leaks = [
+        (20, f"{LONG_TEXT} é token = '{'ab' * 12}'", None),
+        (21, f"AKIA{'X' * 16}{'0' * 24} and passwd:123456", None),
+    ]
     rows = odd_documents(spark, [*ODD_ROWS, *leaks]).withColumn("n_chars", F.lit(-1).cast("long"))
     found = find_secrets(rows)
     for row in found.collect():

@@ -56,7 +56,8 @@ def test_written_files_hold_the_texts_in_slot_order(spark, tmp_path):
 
 def test_the_shards_of_the_sample(spark, sample, sample_texts):
     rows = queries.shard_assignments(spark, sample).collect()
-    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes") for doc_id, text in sample_texts.items()]
+    encoded = {doc_id: text.encode() for doc_id, text in sample_texts.items()}
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in encoded.items()]
     assert_same_rows([row[:4] for row in rows], expected)
     sizes = shard_sizes(rows, 8)
     assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.06)
