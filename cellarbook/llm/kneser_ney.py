@@ -82,7 +82,7 @@ def train(
         raise ValueError("The order must be at least 1")
     texts, model_folder = trusted.select(text_bytes().alias("text")), scratch_folder(trusted.sparkSession, "ngrams")
     with workspace(trusted.sparkSession) as folder:
-        words, spread = _survey(texts, order, spread_contexts)
+        words, spread = _census(texts, order, spread_contexts)
         shards = max(1, math.ceil(words / words_per_shard))
         levels = [_Level(length, order, shards, spread) for length in range(1, order + 1)]
 
@@ -115,7 +115,7 @@ def discounts_from(counts_of_counts: list[int]) -> np.ndarray:
     return np.arange(4) / 2
 
 
-def _survey(texts: DataFrame, order: int, bound: int) -> tuple[int, np.ndarray]:
+def _census(texts: DataFrame, order: int, bound: int) -> tuple[int, np.ndarray]:
     """The number of words, and the sorted keys of the empty context and at most ``bound`` frequent ones."""
 
     def frequent_contexts(batches: Batches) -> Batches:

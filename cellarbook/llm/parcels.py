@@ -45,17 +45,17 @@ class Layout:
             records[name] = column
         return records
 
-    def send(self, records: np.ndarray, keys: np.ndarray, shards: int) -> pa.RecordBatch:
-        """Parcels that take each record to the shard of its 64-bit key."""
+    def send(self, records: np.ndarray, keys: np.ndarray, shards: int, first_shard: int = 0) -> pa.RecordBatch:
+        """Parcels that take each record to the shard of its 64-bit key, as they will if the task is run again."""
         order = keys.argsort()
-        targets = shard_of(keys[order], shards)
+        targets = first_shard + shard_of(keys[order], shards)
         starts = run_starts(targets)
         packed = [self.pack(records.take(part)) for part in np.split(order, starts)[1:]]
         return pa.record_batch([targets[starts].tolist(), [self.kind] * len(packed), packed], schema=_ARROW_PARCELS)
 
-    def keep(self, records: np.ndarray, shard: int = 0) -> pa.RecordBatch:
-        """One parcel of records that stay together."""
-        return pa.record_batch([[shard], [self.kind], [self.pack(records)]], schema=_ARROW_PARCELS)
+    def keep(self, records: np.ndarray) -> pa.RecordBatch:
+        """One parcel of records that stay together and are not shuffled."""
+        return pa.record_batch([[0], [self.kind], [self.pack(records)]], schema=_ARROW_PARCELS)
 
     def pack(self, records: np.ndarray) -> bytes:
         """Column after column. Words compress by their repeats, and numbers once their like bytes lie together."""

@@ -88,7 +88,7 @@ def log_perplexities(
     its own n-grams lie on disk. One pass is fastest where shuffle space is no concern.
     """
     spark, order, shards = documents.sparkSession, model.order, model.shards
-    texts = documents.select(_document_key(), text_bytes().alias("text"))
+    texts = documents.select(_document_key(), text_bytes().alias("text")).withColumn("id_hash", F.xxhash64("document"))
     totals, parts = [F.sum(name).alias(name) for name in _SUMS.dtype.names[1:]], []
     with workspace(spark) as folder:
         frequent = spark.sparkContext.broadcast(_most_frequent(model, broadcast_ngrams))
@@ -160,8 +160,8 @@ def _lookups(block: Ngrams, shards: int, wanted: range, frequent: _WeightIndex)
         yield _LOOKUPS.send(_LOOKUPS.table(keys[~found], documents[owners[~found]]), keys[~found], shards)
 
     is_first_pass = int(wanted.start == 0)
-    any_shard = wanted[hash(tuple(documents.tolist())) % len(wanted)]
-    yield _SUMS.keep(_SUMS.table(documents, sums, block.lengths * is_first_pass, is_first_pass), any_shard)
+    own_sums = _SUMS.table(documents, sums, block.lengths * is_first_pass, is_first_pass)
+    yield _SUMS.send(own_sums, block.rows["id_hash"].to_numpy().view(np.uint64), len(wanted), wanted.start)
 
 
 def _join(parcels: Parcels) -> Batches:

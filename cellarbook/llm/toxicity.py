@@ -48,7 +48,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_training_rows`` documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    Null labels and ids teach nothing. An id or text that is repeated counts once, and as toxic if any label says so.
+    Null labels and ids teach nothing. A label or text that is repeated counts once, as toxic if any label says so.
     Unless both labels and two folds occur, the model is constant: the smoothed share of toxic rows, or a half for none.
     """
     sample, measured = materialize_measured(
