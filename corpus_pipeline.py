@@ -1,11 +1,14 @@
 """From raw documents to token ids for training: drop what is unusable, repeated or leaked, mask secrets, and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns that they were given. An empty table stays empty through every stage.
+return the columns that they were given. An empty table stays empty through every stage, a null text goes in the
+first, and repeated rows go in the second. Run it as ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from cellarbook.llm.queries import RANK_FILE, corpus_table
 from cellarbook.llm.secret_scan import mask_secrets
 from cellarbook.llm.simhash import drop_near_duplicates
 from cellarbook.llm.tokenizer_files import tokenizer_file
-from cellarbook.session import scratch_folder
+from cellarbook.session import build_session, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus into token ids for training.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder that receives the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output)
