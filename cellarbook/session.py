@@ -63,7 +63,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out. It then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a temporary folder, which goes when it ends.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
@@ -72,7 +72,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cellarbook-"))
+        folder = Location(spark, f"file:{tempfile.gettempdir()}/cellarbook-{uuid.uuid4().hex}")
+        folder.make_temporary_folder()
+        context.setCheckpointDir(folder.uri)
     return context.getCheckpointDir()
 
 
