@@ -12,11 +12,16 @@ pigeonhole principle, four errors fall in one of two ways:
 - two segments have at most one error each, and their low indices meet;
 - one segment has none and the others two each, and its own bits meet with an index of the next.
 
-That makes about 45 keys for a fingerprint.
+That makes about 45 keys of 24 bits or more for a fingerprint. Billions of fingerprints would crowd those, so there
+are *long* keys too, of 33 bits or more. They are four times as many, and follow from dividing the cases otherwise:
+
+- every segment has an error, so none has over two, and two low indices meet with an index of the third;
+- one segment has none, and its own bits meet with an index of whichever other has at most two.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -26,7 +31,8 @@ MAX_DISTANCE = 4
 
 # The code's generator polynomial, x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 _GENERATOR = 0b110001110101
-_WORD_BITS, _CHECK_BITS = 23, 11
+_WORD_BITS, _INDEX_BITS, _CHECK_BITS = 23, 12, 11
+_KEY_BITS = 3 * _INDEX_BITS
 # The lowest bit and the width of each segment.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 _MOST_INDICES = 6
@@ -35,7 +41,8 @@ _MOST_INDICES = 6
 class GolayHasher:
     """Decodes by a table that holds, for each syndrome, the errors of up to four bits that cause it."""
 
-    def __init__(self):
+    def __init__(self, long_keys: bool = False):
+        self._long_keys = long_keys
         patterns = [bits for weight in range(5) for bits in combinations(range(_WORD_BITS), weight)]
         errors = np.array([sum(1 << bit for bit in bits) for bits in patterns])
         self._errors = np.full((2**_CHECK_BITS, _MOST_INDICES), -1)
@@ -54,10 +61,14 @@ class GolayHasher:
         segments = [(fingerprints >> lowest) & (2**width - 1) for lowest, width in _SEGMENTS]
         near = [self.indices(segment) for segment in segments]
         low = [np.where(indices <= indices[:, :1], indices, -1) for indices in near]
-        halves = []
-        for this, following in ((0, 1), (1, 2), (2, 0)):
-            halves += [(low[this], low[following]), (segments[this][:, None], near[following])]
-        keys = np.hstack([_joined(table, *pair) for table, pair in enumerate(halves)])
+        tables = []
+        for first, second, third in ((0, 1, 2), (1, 2, 0), (2, 0, 1)):
+            exact = segments[first][:, None]
+            if self._long_keys:
+                tables += [(low[first], low[second], near[third]), (exact, near[second]), (exact, near[third])]
+            else:
+                tables += [(low[first], low[second]), (exact, near[second])]
+        keys = np.hstack([number << _KEY_BITS | reduce(_joined, parts) for number, parts in enumerate(tables)])
         present = keys >= 0
         return pa.ListArray.from_arrays(np.concatenate([[0], present.sum(axis=1).cumsum()]), keys[present])
 
@@ -69,7 +80,7 @@ def _syndromes(words: np.ndarray) -> np.ndarray:
     return words
 
 
-def _joined(table: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each left half with each right half of the same row. A missing half makes the key negative."""
-    keys = (table << 48) | (left[:, :, None] << 16) | right[:, None, :]
-    return keys.reshape(len(left), left.shape[1] * right.shape[1])
+def _joined(left: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """Each value on the left followed by each index of the same row. A missing one makes the result negative."""
+    joined = left[:, :, None] << _INDEX_BITS | indices[:, None, :]
+    return joined.reshape(len(left), left.shape[1] * indices.shape[1])

@@ -21,12 +21,14 @@ from cellarbook.llm.golay import MAX_DISTANCE, GolayHasher
 from cellarbook.llm.selection import IDENTITY, only_listed, text_hash, unwrapped, without_listed, wrapped
 from cellarbook.operators.components import connected_components
 from cellarbook.operators.joins import broadcast_if_small, splittable_join
-from cellarbook.session import materialize
+from cellarbook.session import materialize, materialize_measured, shuffle_partitions
 
 SHINGLE_WORDS = 4
 HASH_SEED = 42
 # Buckets above this size are cut into parts of about this size. A tile holds two parts.
 BUCKET_ROWS = 4096
+# From this many fingerprints on, long keys save more comparisons than they cost. The groups are the same.
+LONG_KEYS_FROM = 500_000_000
 
 _SHINGLES_AT_ONCE = 2**15
 
@@ -55,8 +57,10 @@ def near_duplicate_groups(
     """
     hashed = with_fingerprint(documents.select("doc_id", "text"), shingle_words)
     members = materialize(hashed.select("doc_id", text_hash(), "fingerprint"))
-    distinct = materialize(members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    components = fingerprint_components(distinct, max_distance)
+    # Each of these rows turns into dozens of keys, so their partitions must not be merged for being small.
+    smallest_ids = members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct, measured = materialize_measured(smallest_ids.repartition(shuffle_partitions(documents.sparkSession)))
+    components = fingerprint_components(distinct, max_distance, long_keys=measured["count"] >= LONG_KEYS_FROM)
     group = F.coalesce("group", "fingerprint")
     grouped = materialize(distinct.join(components, "fingerprint", "left").withColumn("group", group))
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
@@ -84,7 +88,7 @@ def drop_near_duplicates(
 
 
 def fingerprint_components(
-    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS, long_keys: bool = False
 ) -> DataFrame:
     """Give each of the distinct values of ``fingerprint`` that is linked to another one its ``group``."""
     if not 0 <= max_distance <= MAX_DISTANCE:
@@ -94,7 +98,7 @@ def fingerprint_components(
         for tiles, values in _whole_tiles(batches):
             yield pa.record_batch(_spanning_links(tiles, values, max_distance), names=["a", "b"])
 
-    tiled = _tiled(fingerprints, bucket_rows).repartition("tile").sortWithinPartitions("tile")
+    tiled = _tiled(fingerprints, GolayHasher(long_keys), bucket_rows).repartition("tile").sortWithinPartitions("tile")
     components = connected_components(tiled.mapInArrow(forests, "a long, b long"))
     return components.select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
 
@@ -111,9 +115,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), signed=True)
 
 
-def _tiled(fingerprints: DataFrame, bucket_rows: int) -> DataFrame:
+def _tiled(fingerprints: DataFrame, hasher: GolayHasher, bucket_rows: int) -> DataFrame:
     """Rows of ``tile, fingerprint`` such that any two fingerprints with a common key meet in a tile."""
-    hasher = GolayHasher()
 
     def keys(values: pa.Array) -> pa.Array:
         return hasher.keys(values.to_numpy())

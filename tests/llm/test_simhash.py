@@ -39,21 +39,22 @@ def test_the_code_is_perfect():
     assert sorted(np.count_nonzero(indices >= 0, axis=1)) == [1] * (1 + 23 + 253) + [6] * 1771
 
 
-def test_every_pattern_of_up_to_four_errors_leaves_a_common_key():
+@pytest.mark.parametrize(("long_keys", "stride"), [(False, 1), (True, 11)])
+def test_patterns_of_up_to_four_errors_leave_a_common_key(long_keys, stride):
     def numbered_keys(values: np.ndarray) -> np.ndarray:
         keys = hasher.keys(values.view(np.int64))
         return keys.value_parent_indices().to_numpy() << 51 | keys.flatten().to_numpy()
 
-    hasher, chance = GolayHasher(), np.random.default_rng(0)
+    hasher, chance = GolayHasher(long_keys), np.random.default_rng(0)
     patterns = [sum(bits) for count in range(5) for bits in combinations([1 << bit for bit in range(64)], count)]
-    for errors in np.array_split(np.array(patterns, np.uint64), 200):
+    for errors in np.array_split(np.array(patterns[::stride], np.uint64), 200):
         values = chance.integers(2**64, size=len(errors), dtype=np.uint64)
         common = np.intersect1d(numbered_keys(values), numbered_keys(values ^ errors), assume_unique=True)
         assert len(np.unique(common >> 51)) == len(errors)
 
 
-@pytest.mark.parametrize(("distance", "bucket_rows"), [(4, 16), (2, 4096)])
-def test_chains_and_a_crowded_cluster(spark, distance, bucket_rows):
+@pytest.mark.parametrize(("distance", "bucket_rows", "long_keys"), [(4, 16, False), (3, 4096, True)])
+def test_chains_and_a_crowded_cluster(spark, distance, bucket_rows, long_keys):
     chance = random.Random(4)
 
     def flipped(value: int, bits: int) -> int:
@@ -64,7 +65,7 @@ def test_chains_and_a_crowded_cluster(spark, distance, bucket_rows):
     for _ in range(100):
         values.append(flipped(values[-1], chance.choice([2, 4, 4, 5])))
     rows = table(spark, "fingerprint long", [(value,) for value in set(values)])
-    labels = dict(fingerprint_components(rows, distance, bucket_rows).collect())
+    labels = dict(fingerprint_components(rows, distance, bucket_rows, long_keys).collect())
     found = {frozenset(value for value in labels if labels[value] == group) for group in labels.values()}
     assert found == {group for group in components(set(values), distance) if len(group) > 1}
 
