@@ -101,7 +101,10 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every document by its perplexity under a language model of all documents that are labelled as good."""
+    """Judge every document by its perplexity under a language model of all documents that are labelled as good.
+
+    The model has seen those, so they score lower than other text that is as good.
+    """
     documents = corpus_table(spark, folder, "documents")
     good = corpus_table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
     return classify_quality(documents, kneser_ney.train(only_listed(documents, good)))
