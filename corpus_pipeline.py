@@ -1,8 +1,10 @@
 """From raw documents to token ids for training: drop what is unusable, repeated or leaked, mask secrets, and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns that they were given. An empty table stays empty through every stage, a null text goes in the
-first, and repeated rows go in the second. Run it as ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
+return the columns that they were given. An empty table stays empty through every stage. Texts of any length are
+handled whole, ids and other columns may be null, and extra columns pass through whatever their names.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
 from __future__ import annotations
@@ -23,27 +25,39 @@ from cellarbook.session import build_session, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are tagged with, and drop texts that are in none of them."""
+    """Learn the languages that the documents are tagged with, and drop texts that are in none of them.
+
+    Null texts and those without a letter go. A document without a tag is judged like any other; repeated rows stay.
+    """
     return drop_unidentified(docs, fit_language_model(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A repeated row stays once. Null, empty and blank texts are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop documents that repeat ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts are clean, and repeated rows share their fate. An empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. The rest of its document stays."""
+    """Replace every secret by a placeholder. The rest of its text stays, and so do all rows, null or repeated."""
     return mask_secrets(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` and their number in place of each text."""
+    """Put ``token_ids`` and ``n_tokens`` in place of each text, and of any columns with those names.
+
+    A null or empty text has no tokens. Repeated rows stay.
+    """
     encoded = bpe.encode(docs, bpe.Vocabulary.from_file(tokenizer_file(RANK_FILE)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
