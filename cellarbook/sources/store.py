@@ -220,6 +220,16 @@ class Transaction(Tables):
         merged = combine_by(stack(self.read(table, like=changes, partitions=touched), changes), keys, combine)
         self._write(table, merged, PARQUET, partition, self.folders(table, touched))
 
+    def merge_in_place(
+        self, table: str, changes: DataFrame, keys: Sequence[str], combine: Aggregates, partition: Column
+    ) -> None:
+        """A :meth:`merge` in which no key ever changes its partition, so the others are not even read."""
+        labels = F.collect_set(partition_label(partition))
+        changes, measured = materialize_measured(changes.select(*keys, *combine), touched=labels)
+        stored = self.read(table, like=changes, partitions=measured["touched"])
+        merged = combine_by(stack(stored, changes), keys, combine)
+        self.replace_partitions(table, merged, partition, measured["touched"])
+
     def wait(self) -> None:
         """Wait for all writes so far, and raise the error of any that failed."""
         for write in self._writes.values():

@@ -19,6 +19,12 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
 MAX_REPORTED_NAMES = 100
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(files: DataFrame) -> DataFrame:
+    return files
+
 
 def list_folder(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
     """``file_name`` of all in ``folder`` that matches the regular expression as a whole. Other names are logged."""
@@ -35,9 +41,7 @@ def list_folder(spark: SparkSession, folder: str, name_pattern: str) -> DataFram
     return names.where(has_name(name_pattern))
 
 
-def read_text_files(
-    spark: SparkSession, folder: str, name_pattern: str, prepare: Callable[[DataFrame], DataFrame] = lambda files: files
-) -> DataFrame:
+def read_text_files(spark: SparkSession, folder: str, name_pattern: str, prepare: Step = _unchanged) -> DataFrame:
     """``file_name, content`` of each file whose name matches, empty files included, or what ``prepare`` makes of them.
 
     Every file is opened once and the rows are materialized, so later steps never go back to a multitude of small
@@ -46,8 +50,8 @@ def read_text_files(
     names = list_folder(spark, folder, name_pattern)
     scan = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
     with temporary_defaults(spark, SMALL_FILE_SETTINGS):
-        files, _ = decode_files(named_files(scan, name_pattern), lambda texts: materialize_columns(prepare(texts)))
-    return files.unionByName(materialize(prepare(empty_files(files, names))))
+        files, count = decode_files(named_files(scan, name_pattern), lambda texts: materialize_columns(prepare(texts)))
+    return with_empty_files(files, count, names, prepare)
 
 
 def has_name(name_pattern: str, column: str = "file_name") -> Column:
@@ -64,7 +68,7 @@ def named_files(scan: DataFrame, name_pattern: str) -> DataFrame:
     return matching.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 
 
-def decode_files(files: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> tuple[DataFrame, int]:
+def decode_files(files: DataFrame, keep: Step = materialize) -> tuple[DataFrame, int]:
     """Have ``keep`` materialize binary files as text, and count them. Invalid UTF-8 raises :class:`InputError`."""
     texts, observation = observed(
         files.withColumn("content", F.col("content").cast("string")),
@@ -76,6 +80,9 @@ def decode_files(files: DataFrame, keep: Callable[[DataFrame], DataFrame] = mate
     return kept, measured["count"]
 
 
-def empty_files(scanned: DataFrame, names: DataFrame) -> DataFrame:
-    """The listed files that a scan did not return: Spark skips files of zero bytes."""
-    return names.join(scanned, "file_name", "left_anti").select("file_name", F.lit("").alias("content"))
+def with_empty_files(files: DataFrame, count: int, names: DataFrame, prepare: Step = _unchanged) -> DataFrame:
+    """Add the listed files that are not among the ``count`` scanned ones: Spark skips files of zero bytes."""
+    if names.offset(count).isEmpty():
+        return files
+    empty = names.join(files, "file_name", "left_anti").select("file_name", F.lit("").alias("content"))
+    return files.unionByName(materialize(prepare(empty).hint("rebalance")))

@@ -9,10 +9,10 @@ from cellarbook.errors import InputError
 from cellarbook.logs import entries
 from cellarbook.logs.files import FILE_ORDER, LOG_FILE_NAME, file_texts, numbered_files
 from cellarbook.logs.parsing import REJECTED_ENTRIES
-from cellarbook.session import materialize, materialize_measured
+from cellarbook.session import materialize_measured
 from cellarbook.sources.location import Location
 from cellarbook.sources.store import Transaction
-from cellarbook.sources.text_files import SMALL_FILE_SETTINGS, decode_files, empty_files, named_files
+from cellarbook.sources.text_files import SMALL_FILE_SETTINGS, decode_files, named_files, with_empty_files
 from cellarbook.streaming.feeds import file_stream
 from cellarbook.streaming.job import StreamJob
 
@@ -82,7 +82,7 @@ class LogRecords(StreamJob):
 
         listed = numbered_files(Location(self.spark, self.inbox).listing())
         names = listed.where((place > literal(done)) & (place <= literal(last)))
-        return files.unionByName(materialize(empty_files(files, names)))
+        return with_empty_files(files, count, names)
 
 
 def _open_end(fragments: DataFrame, last: dict[str, int | None]) -> DataFrame:

@@ -80,7 +80,8 @@ class OverdueOrders(StreamJob):
 
         is_due = deadline < instant(clock)
         transaction.replace(WAITING, unconfirmed.where(~is_due))
-        transaction.merge(ALERTS, unconfirmed.where(is_due), ["trace_id"], earliest, quarter_label(F.col("opened_at")))
+        quarter = quarter_label(F.col("opened_at"))
+        transaction.merge_in_place(ALERTS, unconfirmed.where(is_due), ["trace_id"], earliest, quarter)
 
     def result(self) -> DataFrame:
         return self.store.read(ALERTS)
@@ -107,7 +108,8 @@ class FeedLag(StreamJob):
             F.max(lag).alias("max_lag_seconds"),
         )
         combine = {"n_messages": F.sum, "n_undated": F.sum, "n_delayed": F.sum, "max_lag_seconds": F.max}
-        transaction.merge(FEED_LAG, hours, ["hour_start", "message_type"], combine, quarter_label(F.col("hour_start")))
+        quarter = quarter_label(F.col("hour_start"))
+        transaction.merge_in_place(FEED_LAG, hours, ["hour_start", "message_type"], combine, quarter)
 
     def result(self) -> DataFrame:
         return self.store.read(FEED_LAG)

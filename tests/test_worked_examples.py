@@ -46,6 +46,7 @@ PRODUCTS = [
     {"id": number, "code": code, "brand": {"id": 7}, "product_category": {"id": 1}}
     for number, code in enumerate("XY", 1)
 ]
+OPENED = {3: 1, 4: 2, 5: 1}
 # Each job with some of its columns, and the rows that it must give.
 EXPECTED = {
     "nearest_quote": (["quantity", "market_price"], [(1, None), (4, 12.0), (5, 16.0), (3, None), (-2, None)]),
@@ -66,6 +67,8 @@ EXPECTED = {
             ("Y", "91-365", 3, date(2024, 4, 20)),
         ],
     ),
+    # The order of 3 January is given up at the very instant at which the next two open.
+    "open_order_backlog": (["day", "n_opened", "peak_open"], [(date(2024, 1, day), n, n) for day, n in OPENED.items()]),
     "lost_order_reasons": (
         ["*"],
         [("2024Q1", "limit of # reached", 2, 0, 48.0, 24.0), ("2024Q1", None, 1, 1, 0.0, None)],
