@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cellarbook.jobs import all_jobs
+from cellarbook.session import shared_folder
 from cellarbook.specifications import specification, specified_names
 from tests.comparison import assert_matches_sql
 
@@ -107,9 +110,19 @@ def test_every_exact_job_has_a_specification():
     assert {SPECIFICATIONS.get(name, name) for name in EXACT} <= set(specified_names())
 
 
+@pytest.fixture(scope="module")
+def odd_row_checks(request, spark, odd_archive) -> dict[str, Future]:
+    """The outcome of each selected check on odd rows. Such small jobs leave most cores idle, so several run at once."""
+    selected = [item for item in request.session.items if item.function is test_on_odd_rows]
+    names = [item.callspec.params["name"] for item in selected]
+    shared_folder(spark)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, odd_archive) for name in names}
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows(spark, odd_archive, name):
-    check(spark, name, odd_archive)
+def test_on_odd_rows(odd_row_checks, name):
+    odd_row_checks[name].result()
 
 
 @pytest.mark.parametrize("name", SLICED)
