@@ -50,6 +50,15 @@ def test_the_manifest_names_current_folders_and_survives_a_stop(spark, tmp_path,
     assert len(Store(spark, str(tmp_path)).superseded()) == 1
 
 
+def test_the_manifest_is_replaced_on_other_file_systems_too(spark, tmp_path):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.desk.link./outputs", tmp_path.as_uri())
+    for rows in (1, 2):
+        with Store(spark, "viewfs://desk/outputs/store").transaction() as transaction:
+            transaction.replace("numbers", spark.range(rows))
+    assert read_published(spark, "viewfs://desk/outputs/store", "numbers").count() == 2
+
+
 def test_changes_count_repeats_and_ignore_rounding_in_totals(spark):
     def outputs(quotes: str, totals: list[float]) -> dict:
         ranking = [(1, None, sku, total) for sku, total in zip("ABC", totals)]
