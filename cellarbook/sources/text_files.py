@@ -82,7 +82,7 @@ def decode_files(files: DataFrame, keep: Step = materialize) -> tuple[DataFrame,
 
 def with_empty_files(files: DataFrame, count: int, names: DataFrame, prepare: Step = _unchanged) -> DataFrame:
     """Add the listed files that are not among the ``count`` scanned ones: Spark skips files of zero bytes."""
-    if names.offset(count).isEmpty():
+    if names.offset(count).first() is None:
         return files
     empty = names.join(files, "file_name", "left_anti").select("file_name", F.lit("").alias("content"))
     return files.unionByName(materialize(prepare(empty).hint("rebalance")))
