@@ -24,6 +24,8 @@ def spark():
         # Awkward on purpose: no result may depend on the default charset or on the session's time zone.
         "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.sql.session.timeZone": "America/New_York",
+        # Like executors without the package, Python workers cannot import it from the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     return build_session("local[*]", settings)
 
