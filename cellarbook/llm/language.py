@@ -11,18 +11,20 @@ product, and so is scoring, for which landmarks and coefficients are multiplied
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellarbook.llm.batches import annotate, map_characters, offsets_of
+from cellarbook.llm.batches import BlockFunction, annotate, map_characters, offsets_of
 from cellarbook.llm.selection import unwrapped, wrapped
 from cellarbook.session import materialize_measured
+from cellarbook.sources.location import Location
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 6_000
@@ -76,14 +78,29 @@ class LanguageModel:
     spectrum: Spectrum
     weights: np.ndarray
 
-    def predict(self, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
-        """The language with the highest regression value for each text, and that value cut to the range 0 to 1."""
-        if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        blocks = [_cosines(presence, self.weights) for presence in self.spectrum.presence(texts)]
-        values, sizes = map(np.concatenate, zip(*blocks))
-        best = [self.languages[index] if size else UNDETERMINED for index, size in zip(values.argmax(axis=1), sizes)]
-        return best, values.max(axis=1).clip(0, 1).astype(np.float64)
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read what :meth:`save` wrote."""
+        saved = json.loads(Location(spark, path).read_text())
+        return cls(tuple(saved["languages"]), Spectrum(**saved["spectrum"]), np.array(saved["weights"], np.float32))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as the new JSON file ``path``."""
+        Location(spark, path).write_text(json.dumps(asdict(self) | {"weights": self.weights.tolist()}))
+
+    def predictor(self) -> BlockFunction:
+        """A function from texts to the language of each one's highest regression value, and that value in 0 to 1."""
+        languages, spectrum, weights = self.languages, self.spectrum, self.weights
+
+        def predict(texts: list[bytes]) -> tuple[list[str], np.ndarray]:
+            if not languages:
+                return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            blocks = [_cosines(presence, weights) for presence in spectrum.presence(texts)]
+            values, sizes = map(np.concatenate, zip(*blocks))
+            best = [languages[index] if size else UNDETERMINED for index, size in zip(values.argmax(axis=1), sizes)]
+            return best, values.max(axis=1).clip(0, 1).astype(np.float64)
+
+        return predict
 
 
 def fit_language_model(
@@ -128,7 +145,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     any learned language scores low. Ties go to the first language by name. Repeated rows stay. Other columns pass
     through, nulls included; existing ones with these two names are replaced.
     """
-    return annotate(documents, {"lang_pred": pa.string(), "score": pa.float64()}, lambda: model.predict)
+    predict = model.predictor()
+    return annotate(documents, {"lang_pred": pa.string(), "score": pa.float64()}, lambda: predict)
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:

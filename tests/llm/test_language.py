@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellarbook.llm import queries
-from cellarbook.llm.language import Spectrum, drop_unidentified, fit_language_model, identify_language
+from cellarbook.llm.language import LanguageModel, Spectrum, drop_unidentified, fit_language_model, identify_language
 from tests.builders import table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, SYLLABLES, assert_passed_through, odd_documents, prose
@@ -34,19 +34,21 @@ def test_with_all_rows_as_landmarks_it_is_kernel_ridge_regression(spark):
     fitted = fit_language_model(table(spark, DOCUMENTS, rows), ridge=0.5, spectrum=Spectrum(longest=3, bits=22))
     texts, targets = [row[1] for row in rows], [[row[2] == lang for lang in SYLLABLES] for row in rows]
     values = kernel(unseen, texts) @ np.linalg.solve(kernel(texts, texts) + 0.5 * np.eye(len(rows)), targets)
-    languages, scores = fitted.predict([text.encode() for text in unseen])
+    languages, scores = fitted.predictor()([text.encode() for text in unseen])
     assert languages == [list(SYLLABLES)[index] for index in values.argmax(axis=1)]
     assert scores == pytest.approx(values.max(axis=1), abs=1e-4)
 
 
 def test_the_whole_text_counts_whatever_its_case_and_punctuation(model):
     text = prose(100, 30, "cc")
-    languages, scores = model.predict([text.encode(), ("1, " * 100_000 + text.upper().replace(" ", "!! ")).encode()])
+    shouted = "1, " * 100_000 + text.upper().replace(" ", "!! ")
+    languages, scores = model.predictor()([text.encode(), shouted.encode()])
     assert languages == ["cc", "cc"] and scores[0] == pytest.approx(scores[1])
 
 
-def test_odd_rows(spark, model):
-    result = identify_language(odd_documents(spark), model)
+def test_odd_rows_under_a_reloaded_model(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model.json")
+    result = identify_language(odd_documents(spark), LanguageModel.load(spark, f"{tmp_path}/model.json"))
     expected = [*["und"] * 4, *["aa"] * 3, "bb", "cc"]
     rows = result.collect()
     assert [row["lang_pred"] for row in rows[:9]] == expected and rows[-1]["lang_pred"] == "aa"
