@@ -43,6 +43,8 @@ _LOOKUPS = Layout(4, np.dtype([("key", "u8"), ("document", "i8")]))
 _SUMS = Layout(5, np.dtype([("document", "i8"), ("weight", "i8"), ("tokens", "i8"), ("texts", "i8")]))
 _SUMS_SCHEMA = ", ".join(f"{name} long" for name in _SUMS.dtype.names)
 _LOOKUPS_AT_ONCE = 2**19
+# The share of the documents that is searched for hot n-grams. It decides only where they are looked up.
+_HOT_KEY_SAMPLE = 0.01
 
 
 def classify_quality(documents: DataFrame, model: NgramModel, kept_share: float = KEPT_SHARE) -> DataFrame:
@@ -91,7 +93,7 @@ def log_perplexities(
     texts = documents.select(_document_key(), text_bytes().alias("text")).withColumn("id_hash", F.xxhash64("document"))
     totals, parts = [F.sum(name).alias(name) for name in _SUMS.dtype.names[1:]], []
     with workspace(spark) as folder:
-        frequent = spark.sparkContext.broadcast(_most_frequent(model, broadcast_ngrams))
+        frequent = spark.sparkContext.broadcast(_most_frequent(model, texts, broadcast_ngrams))
         for first, end in pairwise(sorted({shards * number // passes for number in range(passes + 1)})):
 
             def lookups(batches: Batches, wanted: range = range(first, end)) -> Batches:
@@ -103,6 +105,7 @@ def log_perplexities(
             sums = map_parcels(by_shard(end - first, weights, texts.mapInArrow(lookups, PARCELS)), _join, _SUMS_SCHEMA)
             parts.append(f"{folder}/{first}")
             sums.groupBy("document").agg(*totals).write.parquet(parts[-1])
+        frequent.unpersist()
 
         sums = spark.read.schema(_SUMS_SCHEMA).parquet(*parts).groupBy("document").agg(*totals)
         return materialize(
@@ -131,16 +134,28 @@ def _document_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("document")
 
 
-def _most_frequent(model: NgramModel, bound: int) -> np.ndarray:
-    """Each shard's share of the ``bound`` most frequent n-grams."""
-    share = bound // model.shards
+def _most_frequent(model: NgramModel, texts: DataFrame, bound: int) -> np.ndarray:
+    """Each shard's share of the ``bound`` most frequent n-grams.
+
+    Boilerplate and copies can fill a corpus without being trusted. So a sample of ``texts`` adds the n-grams that it
+    repeats, with no weight of their own.
+    """
+    share, order, shards = bound // model.shards, model.order, model.shards
+
+    def repeated(batches: Batches) -> Batches:
+        for block in ngram_blocks(batches, order):
+            for length in range(1, order + 1):
+                keys, counts = np.unique(keys_of(block.words[:, -length:]), return_counts=True)
+                records = WEIGHTS.table(keys, 0, counts / _HOT_KEY_SAMPLE)[counts > 2]
+                yield WEIGHTS.send(records, records["key"], shards)
 
     def leading(parcels: Parcels) -> Batches:
         records = WEIGHTS.gathered(parcels)
         merged = summed(records, records["key"], "weight", "frequency")
         yield WEIGHTS.keep(merged.take(np.argsort(-merged["frequency"])[:share]))
 
-    rows = map_parcels(by_shard(model.shards, model.weights), leading).select("kind", "records").collect()
+    sampled = texts.sample(_HOT_KEY_SAMPLE, seed=0).mapInArrow(repeated, PARCELS)
+    rows = map_parcels(by_shard(shards, model.weights, sampled), leading).select("kind", "records").collect()
     return WEIGHTS.gathered(iter(rows))
 
 
