@@ -18,7 +18,7 @@ are spread over all shards, and only their totals are gathered.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -66,6 +66,19 @@ class NgramModel:
     weights: DataFrame
     unknown_word: float
 
+    def with_shards(self, at_least: int) -> NgramModel:
+        """The same model in at least so many shards."""
+        if at_least <= self.shards:
+            return self
+
+        def divide(parcels: Parcels) -> Batches:
+            while len(records := WEIGHTS.gathered(parcels, _RECORDS_AT_ONCE)):
+                yield WEIGHTS.send(records, records["key"], at_least)
+
+        folder = scratch_folder(self.weights.sparkSession, "ngrams")
+        weights = saved(map_parcels(by_shard(self.shards, self.weights), divide), f"{folder}/divided")
+        return replace(self, shards=at_least, weights=weights)
+
 
 def train(
     trusted: DataFrame,

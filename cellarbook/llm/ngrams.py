@@ -59,3 +59,8 @@ def keys_of(words: np.ndarray) -> np.ndarray:
         keys *= _SPREAD
         keys += column
     return keys
+
+
+def scattered(numbers: np.ndarray) -> np.ndarray:
+    """Keys that spread evenly over the shards, also for consecutive ``numbers``."""
+    return numbers.astype(np.uint64) * _SPREAD

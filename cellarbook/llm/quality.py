@@ -7,17 +7,18 @@ shards hot. A bounded number of them is broadcast and looked up in place, which
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.llm.batches import text_bytes
 from cellarbook.llm.kneser_ney import WEIGHT_UNIT, WEIGHTS, NgramModel
-from cellarbook.llm.ngrams import Ngrams, keys_of, ngram_blocks, start_context
+from cellarbook.llm.ngrams import Ngrams, keys_of, ngram_blocks, scattered, start_context
 from cellarbook.llm.parcels import (
     PARCELS,
     Batches,
@@ -31,18 +32,20 @@ from cellarbook.llm.parcels import (
     workspace,
 )
 from cellarbook.operators.joins import broadcast_if_small, splittable_join
-from cellarbook.session import materialize
+from cellarbook.session import materialize, materialize_measured
 
 KEPT_SHARE = 0.9
 BROADCAST_NGRAMS = 2**20
 PASSES = 4
+# A model that is small beside the corpus is divided further, so that no task answers for more text than this.
+TEXT_BYTES_PER_SHARD = 2**28
 # Thresholds are exact to this step of the log-perplexity, or a tenth of a percent of the perplexity.
 THRESHOLD_STEP = 0.001
 
 _LOOKUPS = Layout(4, np.dtype([("key", "u8"), ("document", "i8")]))
 _SUMS = Layout(5, np.dtype([("document", "i8"), ("weight", "i8"), ("tokens", "i8"), ("texts", "i8")]))
 _SUMS_SCHEMA = ", ".join(f"{name} long" for name in _SUMS.dtype.names)
-_LOOKUPS_AT_ONCE = 2**19
+_RECORDS_AT_ONCE = 2**19
 # The share of the documents that is searched for hot n-grams. It decides only where they are looked up.
 _HOT_KEY_SAMPLE = 0.01
 
@@ -57,18 +60,19 @@ def classify_quality(documents: DataFrame, model: NgramModel, kept_share: float
     """
     if not 0 < kept_share <= 1:
         raise ValueError("The kept share must be above 0 and at most 1")
-    keyed = documents.select("doc_id", "lang", _document_key())
+    keyed = documents.select("doc_id", "lang", _document_key(), F.octet_length(text_bytes()).alias("size"))
+    keyed, measured = materialize_measured(keyed, size=F.sum("size"))
+    scores = log_perplexities(documents, model.with_shards((measured["size"] or 0) // TEXT_BYTES_PER_SHARD))
     log_perplexity = F.when(F.col("n_words") > 0, F.col("log_perplexity"))
     scored = materialize(
-        splittable_join(keyed, log_perplexities(documents, model), ["document"], "left").withColumns(
+        splittable_join(keyed, scores, ["document"], "left").withColumns(
             {"perplexity": F.exp(log_perplexity), "step": F.ceil(log_perplexity / THRESHOLD_STEP)}
         )
     )
 
-    language = Window.partitionBy("lang")
-    reached = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language) >= kept_share
-    histogram = scored.where(F.col("step").isNotNull()).groupBy("lang", "step").count()
-    limits = histogram.withColumn("reached", reached).where("reached").groupBy("lang").agg(F.min("step").alias("limit"))
+    # Each task counts the distinct steps, of which there are some thousands however large the language.
+    quantile = F.expr(f"percentile_disc({float(kept_share)}) WITHIN GROUP (ORDER BY step)")
+    limits = scored.groupBy("lang").agg(quantile.alias("limit"))
     return splittable_join(scored, broadcast_if_small(limits), ["lang"], "left").select(
         "doc_id",
         "lang",
@@ -90,7 +94,7 @@ def log_perplexities(
     its own n-grams lie on disk. One pass is fastest where shuffle space is no concern.
     """
     spark, order, shards = documents.sparkSession, model.order, model.shards
-    texts = documents.select(_document_key(), text_bytes().alias("text")).withColumn("id_hash", F.xxhash64("document"))
+    texts = documents.select(_document_key(), text_bytes().alias("text"))
     totals, parts = [F.sum(name).alias(name) for name in _SUMS.dtype.names[1:]], []
     with workspace(spark) as folder:
         frequent = spark.sparkContext.broadcast(_most_frequent(model, texts, broadcast_ngrams))
@@ -102,9 +106,10 @@ def log_perplexities(
                     yield from _lookups(block, shards, wanted, index)
 
             weights = model.weights.where(F.col("shard").between(first, end - 1))
-            sums = map_parcels(by_shard(end - first, weights, texts.mapInArrow(lookups, PARCELS)), _join, _SUMS_SCHEMA)
+            asked = by_shard(end - first, weights, texts.mapInArrow(lookups, PARCELS))
+            answers = map_parcels(asked, partial(_join, shards=end - first))
             parts.append(f"{folder}/{first}")
-            sums.groupBy("document").agg(*totals).write.parquet(parts[-1])
+            map_parcels(by_shard(end - first, answers), _sums_as_rows, _SUMS_SCHEMA).write.parquet(parts[-1])
         frequent.unpersist()
 
         sums = spark.read.schema(_SUMS_SCHEMA).parquet(*parts).groupBy("document").agg(*totals)
@@ -176,22 +181,39 @@ def _lookups(block: Ngrams, shards: int, wanted: range, frequent: _WeightIndex)
 
     is_first_pass = int(wanted.start == 0)
     own_sums = _SUMS.table(documents, sums, block.lengths * is_first_pass, is_first_pass)
-    yield _SUMS.send(own_sums, block.rows["id_hash"].to_numpy().view(np.uint64), len(wanted), wanted.start)
+    yield _SUMS.send(own_sums, scattered(documents), len(wanted), wanted.start)
 
 
-def _join(parcels: Parcels) -> Batches:
-    """Hold one shard's weights, and stream the lookups past them."""
+def _join(parcels: Parcels, shards: int) -> Batches:
+    """Hold one shard's weights and stream the lookups past them. Send the sums on to ``shards`` shards of documents."""
+
+    def onward(sums: np.ndarray) -> pa.RecordBatch:
+        return _SUMS.send(sums, scattered(sums["document"]), shards)
+
     index = _WeightIndex(np.empty(0, WEIGHTS.dtype))
     for kind, group in groupby(parcels, itemgetter(0)):
         if kind == WEIGHTS.kind:
             index = _WeightIndex(WEIGHTS.gathered(group))
         elif kind == _LOOKUPS.kind:
-            while len(lookups := _LOOKUPS.gathered(group, _LOOKUPS_AT_ONCE)):
+            while len(lookups := _LOOKUPS.gathered(group, _RECORDS_AT_ONCE)):
                 found, weights = index.look_up(lookups["key"])
                 documents = lookups["document"][found]
-                yield _as_rows(summed(_SUMS.table(documents, weights, 0, 0), documents, "weight"))
+                yield onward(summed(_SUMS.table(documents, weights, 0, 0), documents, "weight"))
         else:
-            yield from (_as_rows(_SUMS.unpack(packed)) for _, packed in group)
+            while len(sums := _SUMS.gathered(group, _RECORDS_AT_ONCE)):
+                yield onward(sums)
+
+
+def _sums_as_rows(parcels: Parcels) -> Batches:
+    """Add up a shard's sums by document as they arrive. If its documents are very many, one may get several rows."""
+    held = np.empty(0, _SUMS.dtype)
+    while len(arrived := _SUMS.gathered(parcels, _RECORDS_AT_ONCE)):
+        if len(held) > _RECORDS_AT_ONCE:
+            yield _as_rows(held)
+            held = held[:0]
+        held = np.concatenate([held, arrived])
+        held = summed(held, held["document"], *_SUMS.dtype.names[1:])
+    yield _as_rows(held)
 
 
 def _as_rows(records: np.ndarray) -> pa.RecordBatch:

@@ -72,7 +72,8 @@ def test_sharded_joins_give_the_textbook_perplexities(spark, order, spread, broa
     texts = [TRUSTED[0], prose(100, 200), prose(101, 30, "bb"), "ka " * 500, "ka", "", None]
     trained = kneser_ney.train(documents(spark, TRUSTED), order, words_per_shard=700, spread_contexts=spread)
     assert trained.shards == 5
-    found = sorted(log_perplexities(documents(spark, texts), trained, passes, broadcast).collect())
+    divided = trained.with_shards(2 * order + 1)
+    found = sorted(log_perplexities(documents(spark, texts), divided, passes, broadcast).collect())
     expected = list(map(TextbookModel(TRUSTED, order).log_perplexity, texts))
     assert [row["log_perplexity"] for row in found] == pytest.approx(expected, abs=1e-4)
     assert [row["n_words"] for row in found] == [80, 200, 30, 500, 1, 0, 0]
