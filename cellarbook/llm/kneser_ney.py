@@ -17,6 +17,7 @@ are spread over all shards, and only their totals are gathered.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -25,7 +26,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.llm.batches import text_bytes
@@ -43,6 +44,7 @@ from cellarbook.llm.parcels import (
     workspace,
 )
 from cellarbook.session import scratch_folder
+from cellarbook.sources.location import Location
 
 ORDER = 2
 WORDS_PER_SHARD = 1_000_000
@@ -66,6 +68,18 @@ class NgramModel:
     weights: DataFrame
     unknown_word: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NgramModel:
+        """Read what :meth:`save` wrote."""
+        numbers = json.loads(Location(spark, f"{path}/model.json").read_text())
+        return cls(**numbers, weights=spark.read.schema(PARCELS).parquet(f"{path}/weights"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into the new folder ``path``."""
+        saved(self.weights, f"{path}/weights")
+        numbers = {"order": self.order, "shards": self.shards, "unknown_word": self.unknown_word}
+        Location(spark, f"{path}/model.json").write_text(json.dumps(numbers))
+
     def with_shards(self, at_least: int) -> NgramModel:
         """The same model in at least so many shards."""
         if at_least <= self.shards:
@@ -89,7 +103,7 @@ def train(
     """Count every n-gram of every ``text``. The last two parameters affect only how the work is divided.
 
     Each text is one sequence, a null one like an empty one, and repeated texts count each time. Without any text
-    the model knows only the unknown word, and gives it probability 1. It lasts until the application ends.
+    the model knows only the unknown word, and gives it probability 1. Unless saved, it ends with the application.
     """
     if order < 1:
         raise ValueError("The order must be at least 1")

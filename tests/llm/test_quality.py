@@ -51,8 +51,10 @@ class TextbookModel:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return kneser_ney.train(documents(spark, TRUSTED))
+def model(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("model"))
+    kneser_ney.train(documents(spark, TRUSTED)).save(spark, folder)
+    return kneser_ney.NgramModel.load(spark, folder)
 
 
 def test_discounts():
@@ -88,6 +90,13 @@ def test_each_language_has_its_own_threshold(spark, model):
     assert all(row["keep"] == (row["perplexity"] <= row["threshold"]) for row in judged)
 
 
+def test_many_copies_of_an_untrusted_text_score_exactly(spark, model):
+    spam = "buy ka now buy ki now"
+    scores = log_perplexities(documents(spark, [spam] * 5000), model, broadcast_ngrams=20)
+    expected = TextbookModel(TRUSTED, model.order).log_perplexity(spam)
+    assert scores.groupBy("log_perplexity").count().collect() == [(pytest.approx(expected, abs=1e-4), 5000)]
+
+
 def test_odd_rows(spark, model):
     judged, textbook = classify_quality(odd_documents(spark), model, 1.0).collect(), TextbookModel(TRUSTED, model.order)
     assert sorted(row["doc_id"] for row in judged if not row["keep"] and row["perplexity"] is None) == [1, 2, 3]
