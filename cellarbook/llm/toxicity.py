@@ -30,7 +30,9 @@ MIN_LEAF_ROWS = 5
 
 # Calibration is flat over wide ranges. This much of the trees' own value keeps their ranking within those.
 _TIE_BREAK = 0.01
-_ROWS_PER_FITTING_TASK = 10_000
+# Fitting runs hundreds of small jobs, so its tasks follow the size of the sample and not that of the cluster.
+_TEXTS_PER_TASK = 2_000
+_FEATURE_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -61,12 +63,13 @@ def fit_toxicity_model(
     if toxic in (0, size) or len(measured["folds"]) < 2:
         return ToxicityModel(prior)
 
+    sample = sample.repartition(1 + size // _TEXTS_PER_TASK)
     *held_back, lexicon = learn_lexicons(sample, toxic / size, FOLDS)
     folds = [with_features(sample.where(F.col("fold") == fold), own) for fold, own in enumerate(held_back)]
     rows = materialize(
         reduce(DataFrame.union, folds)
         .select(array_to_vector("features").alias("features"), "label", "fold", "text_hash")
-        .repartition(1 + size // _ROWS_PER_FITTING_TASK, "text_hash")
+        .repartition(1 + size // _FEATURE_ROWS_PER_TASK)
         .sortWithinPartitions("text_hash")
     )
 

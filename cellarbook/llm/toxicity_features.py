@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.llm.batches import BlockFunction, Memo, annotate, map_characters, offsets_of
@@ -88,7 +88,7 @@ def learn_lexicons(
     """From rows of ``text``, ``label`` and ``fold``: one lexicon without each fold, and last the one from all rows.
 
     A term must occur in two toxic documents, and its documents' toxic share must be at least half-way from the
-    sample's to 1. Each lexicon keeps the :data:`MAX_LEXICON_TERMS` terms with the most evidence.
+    sample's to 1. The lexicons keep the terms with the most evidence, on average at most :data:`MAX_LEXICON_TERMS`.
     """
 
     def start() -> BlockFunction:
@@ -116,8 +116,9 @@ def learn_lexicons(
         .select("term", "lexicon", "counts.*")
         .where((F.col("toxic") >= 2) & (F.col("toxic") >= F.col("all") * (1 + toxic_share) / 2))
         .withColumn("evidence", evidence)
-        .withColumn("place", F.row_number().over(Window.partitionBy("lexicon").orderBy(F.desc("evidence"), "term")))
-        .where(F.col("place") <= MAX_LEXICON_TERMS)
+        .where(F.col("evidence") >= TIER_EVIDENCE[0])
+        .orderBy(F.desc("evidence"), "term", "lexicon")
+        .limit(MAX_LEXICON_TERMS * (folds + 1))
     )
     lexicons = [dict.fromkeys(seed_words, len(TIER_EVIDENCE)) for _ in range(folds + 1)]
     for number, term, strength in found.select("lexicon", "term", "evidence").collect():
