@@ -7,19 +7,22 @@ Their scores for the rows that they never saw give the calibration, which is app
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.llm.selection import text_hash, unwrapped, wrapped
 from cellarbook.llm.toxicity_features import Lexicon, learn_lexicons, with_features
 from cellarbook.session import materialize, materialize_measured, side_by_side
+from cellarbook.sources.location import Location
 
 MAX_TRAINING_ROWS = 20_000
 FOLDS = 4
@@ -44,6 +47,21 @@ class ToxicityModel:
     boosters: tuple[GBTClassificationModel, ...] = ()
     calibration: IsotonicRegressionModel | None = None
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read what :meth:`save` wrote."""
+        saved = json.loads(Location(spark, f"{path}/model.json").read_text())
+        if saved["lexicon"] is None:
+            return cls(**saved)
+        *boosters, calibration = PipelineModel.load(f"{path}/trees").stages
+        return cls(**saved, boosters=tuple(boosters), calibration=calibration)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into the new folder ``path``."""
+        if self.boosters:
+            PipelineModel([*self.boosters, self.calibration]).save(f"{path}/trees")
+        Location(spark, f"{path}/model.json").write_text(json.dumps({"prior": self.prior, "lexicon": self.lexicon}))
+
 
 def fit_toxicity_model(
     documents: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, trees: int = TREES

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cellarbook.llm import queries
-from cellarbook.llm.toxicity import fit_toxicity_model, score_toxicity
+from cellarbook.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from cellarbook.llm.toxicity_features import FEATURES, with_features
 from tests.builders import table
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, documents, odd_documents, prose
@@ -59,9 +59,11 @@ def test_an_insult_is_learned_and_found_in_new_forms_and_disguises(spark, model)
     assert list(model.calibration.predictions) == sorted(model.calibration.predictions)
 
 
-def test_odd_rows(spark, model):
-    result = score_toxicity(odd_documents(spark), model)
+def test_odd_rows_under_a_reloaded_model(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    result = score_toxicity(odd_documents(spark), ToxicityModel.load(spark, str(tmp_path)))
     scores = [row["score"] for row in result.collect()]
+    assert scores == [row["score"] for row in score_toxicity(odd_documents(spark), model).collect()]
     assert len(scores) == len(ODD_ROWS) and all(0 <= score < 0.5 for score in scores)
     assert scores[0] == scores[1] and scores[4] == scores[5] == scores[6]
     assert_passed_through(result, "score")
