@@ -48,7 +48,8 @@ def order_messages(messages: DataFrame) -> DataFrame:
 
 def with_order_fields(messages: DataFrame) -> DataFrame:
     """Add the ``action``, ``sku`` and ``bottles`` that the details spell out, as text, or nulls."""
-    wording = F.split(F.regexp_extract("details", ORDER_TEXT, 0), r"(?U)\s++")
+    # Splitting at anything but one plain character would compile its pattern again for every row.
+    wording = F.split(F.regexp_replace(F.regexp_extract("details", ORDER_TEXT, 0), r"(?U)\s++", " "), " ")
     names = ("action", "sku", "bottles")
     fields = {name: F.nullif(F.get("_wording", index), F.lit("")) for index, name in enumerate(names)}
     return with_column_once(messages, "_wording", wording).withColumns(fields).drop("_wording")
