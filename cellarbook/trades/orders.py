@@ -22,6 +22,8 @@ from cellarbook.session import materialize
 ORDER_TEXT = r"(?U)(buy|sell)\s++(\S++)\s++([0-9]++)"
 TRADE_COLUMNS = ("timestamp", "trace_id", "action", "sku", "quantity")
 COPIES = "copies"
+# Heavy traces are recognized from one in so many messages.
+SIZING_STRIDE = 16
 
 _SUMMED_TRADES = "summed_trades"
 
@@ -89,9 +91,14 @@ def traced_orders(messages: DataFrame) -> DataFrame:
 
 
 def trace_sizes(messages: DataFrame, is_order: Column) -> DataFrame:
-    """Count each trace's orders as ``n_left`` and its other messages as ``n_right``, to tile their join by."""
-    counts = F.count_if(is_order).alias("n_left"), F.count_if(~is_order).alias("n_right")
-    return messages.groupBy("trace_id").agg(*counts)
+    """Estimate the traces' orders as ``n_left`` and their other messages as ``n_right``, to tile their join by.
+
+    A sample spares a shuffle of all traces. It decides only how pairs are spread over tasks, never which there are.
+    A side that it misses has a few dozen rows at most, and adaptive execution splits the other one by its size.
+    """
+    sides = {"n_left": is_order, "n_right": ~is_order}
+    estimates = ((F.count_if(side) * SIZING_STRIDE).alias(name) for name, side in sides.items())
+    return messages.sample(1 / SIZING_STRIDE, seed=0).groupBy("trace_id").agg(*estimates)
 
 
 def with_amounts(orders: DataFrame, messages: DataFrame) -> DataFrame:
