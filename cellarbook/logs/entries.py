@@ -22,7 +22,7 @@ from cellarbook.operators.series import Series, running_max, running_sum
 MESSAGE_TYPES = ("ORDER", "RESULT", "TRANSACTION", "RESPONSE")
 LOG_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 ENTRY_START = rf"{LOG_TIME} \| (?:{'|'.join(MESSAGE_TYPES)}) \|"
-FIELD_SEPARATOR = r" \| "
+FIELD_SEPARATOR = " | "
 RECORD_COLUMNS = ("timestamp", "message_type", "trace_id", "details")
 PREVIEW_LENGTH = 50
 # A line feed and the longest start of an entry have this many characters.
@@ -106,9 +106,11 @@ def records(entries: DataFrame, *keep: str) -> DataFrame:
 
 
 def entry_fields(entries: DataFrame, *keep: str) -> DataFrame:
-    """The four fields of each complete entry, after the columns ``keep``. Details may hold further separators."""
-    fields = with_column_once(entries, "fields", _fields()).where(F.size("fields") == len(RECORD_COLUMNS))
-    return fields.select(*keep, *(F.get("fields", index).alias(name) for index, name in enumerate(RECORD_COLUMNS)))
+    """The four fields of each complete cleaned entry, after the columns ``keep``. Details may hold more separators."""
+    split = with_column_once(entries, "fields", _fields()).where(F.size("fields") == len(RECORD_COLUMNS))
+    fields = {name: F.get("fields", index) for index, name in enumerate(RECORD_COLUMNS)}
+    fields["details"] = F.replace(fields["details"], F.lit("\n"), F.lit(FIELD_SEPARATOR))
+    return split.select(*keep, *(field.alias(name) for name, field in fields.items()))
 
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
@@ -122,7 +124,8 @@ def is_complete() -> Column:
 
 
 def _fields() -> Column:
-    return F.split("entry", FIELD_SEPARATOR, len(RECORD_COLUMNS))
+    """A cleaned entry has no line feed, so one can stand for the separator, and no pattern is compiled per row."""
+    return F.split(F.replace(F.col("entry"), F.lit(FIELD_SEPARATOR), F.lit("\n")), "\n", len(RECORD_COLUMNS))
 
 
 def _chained(edges: DataFrame) -> DataFrame:
