@@ -6,7 +6,7 @@ charset, which garbles accents on machines without a UTF-8 locale.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructType
 
@@ -14,7 +14,6 @@ from cellarbook.catalog.products import PRODUCT_COLUMNS, flat_products
 from cellarbook.errors import InputError
 from cellarbook.operators.columns import with_column_once
 from cellarbook.operators.nested import with_leaf_types
-from cellarbook.session import materialize_measured
 from cellarbook.sources.archive import PRODUCT_SCHEMA
 from cellarbook.sources.text_files import read_text_files
 
@@ -30,10 +29,14 @@ def read_nested_catalog(spark: SparkSession, folder: str, *, all_attributes: boo
     ``all_attributes`` discovers the fields from the files instead of reading the declared ones. A
     missing or malformed catalog raises :class:`InputError`.
     """
-    files, measured = materialize_measured(
-        parse_files(read_text_files(spark, folder, CATALOG_FILE_NAME)).drop("content"),
-        malformed=F.min(F.when(F.col("products").isNull(), F.col("file_name"))),
-    )
+    found = Observation()
+
+    def parse(texts: DataFrame) -> DataFrame:
+        malformed = F.min(F.when(F.col("products").isNull(), F.col("file_name"))).alias("malformed")
+        return parse_files(texts).drop("content").observe(found, F.count("*").alias("count"), malformed)
+
+    files = read_text_files(spark, folder, CATALOG_FILE_NAME, parse)
+    measured = found.get
     if not measured["count"]:
         raise InputError(f"The folder {folder} holds no skus.json")
     if measured["malformed"] is not None:

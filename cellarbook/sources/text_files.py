@@ -49,9 +49,10 @@ def read_text_files(spark: SparkSession, folder: str, name_pattern: str, prepare
     """
     names = list_folder(spark, folder, name_pattern)
     scan = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
+    scanned = named_files(scan, name_pattern)
+    files = scanned.unionByName(_empty_files(scanned, names))
     with temporary_defaults(spark, SMALL_FILE_SETTINGS):
-        files, count = decode_files(named_files(scan, name_pattern), lambda texts: materialize_columns(prepare(texts)))
-    return with_empty_files(files, count, names, prepare)
+        return decode_files(files, lambda texts: materialize_columns(prepare(texts)))[0]
 
 
 def has_name(name_pattern: str, column: str = "file_name") -> Column:
@@ -80,9 +81,14 @@ def decode_files(files: DataFrame, keep: Step = materialize) -> tuple[DataFrame,
     return kept, measured["count"]
 
 
-def with_empty_files(files: DataFrame, count: int, names: DataFrame, prepare: Step = _unchanged) -> DataFrame:
-    """Add the listed files that are not among the ``count`` scanned ones: Spark skips files of zero bytes."""
+def with_empty_files(files: DataFrame, count: int, names: DataFrame) -> DataFrame:
+    """Add the listed files that are not among the ``count`` scanned ones."""
     if names.offset(count).first() is None:
         return files
-    empty = names.join(files, "file_name", "left_anti").select("file_name", F.lit("").alias("content"))
-    return files.unionByName(materialize(prepare(empty).hint("rebalance")))
+    return files.unionByName(materialize(_empty_files(files, names)))
+
+
+def _empty_files(scanned: DataFrame, names: DataFrame) -> DataFrame:
+    """The listed files that a scan lacks, because Spark skips files of zero bytes. No content is read for this."""
+    nothing = F.lit("").cast(scanned.schema["content"].dataType).alias("content")
+    return names.join(scanned, "file_name", "left_anti").select("file_name", nothing).hint("rebalance")
