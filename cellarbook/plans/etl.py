@@ -20,9 +20,10 @@ from cellarbook.operators.combining import stack
 from cellarbook.operators.joins import broadcast_if_small
 from cellarbook.prices.quotes import MARKET_DATA, save_market_data
 from cellarbook.sales import brands, regions
-from cellarbook.session import materialize_measured, observed, side_by_side
+from cellarbook.session import materialize_measured, observed, side_by_side, temporary_defaults
 from cellarbook.sources.price_files import read_price_files
 from cellarbook.sources.store import Store
+from cellarbook.sources.text_files import SMALL_FILE_SETTINGS
 from cellarbook.trades.enrichment import FACT_TABLE, counted_facts, save_fact_table
 from cellarbook.trades.orders import count_trades
 
@@ -78,12 +79,14 @@ def run_etl(spark: SparkSession, inputs: InputFolders, output: str, options: Etl
     All outputs replace those of the last run together, once the last is written. A run that fails or is
     stopped leaves the earlier outputs in force. A missing or unreadable input raises ``InputError``.
     """
-    catalog, price_files, cut_log = side_by_side(
-        spark,
-        lambda: broadcast_if_small(read_catalog(spark, inputs.catalog, all_attributes=options.all_attributes)),
-        lambda: read_price_files(spark, inputs.prices),
-        lambda: read_cut_log(spark, inputs.logs),
-    )
+    # Held around all readers, or the first to finish would take the settings away from the others.
+    with temporary_defaults(spark, SMALL_FILE_SETTINGS):
+        catalog, price_files, cut_log = side_by_side(
+            spark,
+            lambda: broadcast_if_small(read_catalog(spark, inputs.catalog, all_attributes=options.all_attributes)),
+            lambda: read_price_files(spark, inputs.prices),
+            lambda: read_cut_log(spark, inputs.logs),
+        )
     listed = positions.watch_list(spark) if options.watch_list is None else options.watch_list
 
     store = Store(spark, output)
