@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.operators.nested import column_named, flatten
+from cellarbook.operators.nested import flatten, quoted
 
 # The columns that every product table has, in order, with their types. ``year`` is the vintage.
 PRODUCT_COLUMNS = {
@@ -48,10 +48,10 @@ def flat_products(nested: DataFrame) -> DataFrame:
     """
     flat = flatten(nested).withColumnsRenamed(SHORT_NAMES)
     known = [
-        (F.col(name) if name in flat.columns else F.lit(None)).try_cast(column_type).alias(name)
+        f"try_cast({name if name in flat.columns else 'NULL'} AS {column_type}) AS {name}"
         for name, column_type in PRODUCT_COLUMNS.items()
     ]
-    return flat.select(*known, *(column_named(name) for name in flat.columns if name not in PRODUCT_COLUMNS))
+    return flat.selectExpr(*known, *(quoted(name) for name in flat.columns if name not in PRODUCT_COLUMNS))
 
 
 def newest_products(catalog: DataFrame, *columns: str) -> DataFrame:

@@ -11,9 +11,14 @@ from pyspark.sql.types import DataType, StructField, StructType
 PATH_SEPARATOR = "_"
 
 
+def quoted(name: str) -> str:
+    """A name as an SQL identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def flatten(rows: DataFrame) -> DataFrame:
@@ -21,9 +26,8 @@ def flatten(rows: DataFrame) -> DataFrame:
 
     Arrays are leaves. A null struct gives null in all its columns.
     """
-    return rows.select(
-        *(leaf for field in rows.schema for leaf in _leaves(column_named(field.name), field.dataType, field.name))
-    )
+    paths = _leaf_paths(rows.schema)
+    return rows.selectExpr(*(f"{'.'.join(map(quoted, path))} AS {quoted(PATH_SEPARATOR.join(path))}" for path in paths))
 
 
 def with_leaf_types(schema: DataType, replacements: Mapping[DataType, DataType]) -> DataType:
@@ -33,9 +37,9 @@ def with_leaf_types(schema: DataType, replacements: Mapping[DataType, DataType])
     return replacements.get(schema, schema)
 
 
-def _leaves(value: Column, value_type: DataType, path: str) -> Iterator[Column]:
+def _leaf_paths(value_type: DataType, path: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
     if isinstance(value_type, StructType):
         for field in value_type:
-            yield from _leaves(value[field.name], field.dataType, path + PATH_SEPARATOR + field.name)
+            yield from _leaf_paths(field.dataType, (*path, field.name))
     else:
-        yield value.alias(path)
+        yield path
