@@ -48,9 +48,11 @@ def window_events(events: DataFrame, year: int = DEFAULT_YEAR, last_week: int =
     time = F.col("timestamp")
     is_inside = (F.year(time) == year) & (F.weekofyear(time) <= last_week)
     is_before = (F.year(time) < year) | ((F.month(time) == 1) & (F.weekofyear(time) >= 52))
+    group = [F.col("sku"), is_before, F.when(is_inside, time)]
+    # This aggregate sorts. A leading hash settles most comparisons, which the first bytes of similar SKUs do not.
     return (
         events.where(time < instant(_window_end(year, last_week)))
-        .groupBy("sku", is_before, F.when(is_inside, time))
+        .groupBy(F.xxhash64(*group), *group)
         .agg(F.max(time).alias("timestamp"), F.max("quote").alias("quote"))
         .select(*events.columns)
     )

@@ -35,7 +35,8 @@ def window_revenues(
 def top_region_per_sku(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Find and export the region with the highest net traded quantity for each SKU and quarter."""
     desk = Desk(spark, folder)
-    winners = materialize(regions.top_regions(desk.described_totals(desk.counted_trades)))
+    # A SKU has only a few totals per quarter, so one shuffle by SKU serves both the sum and the ranking.
+    winners = materialize(regions.top_regions(desk.described_totals(desk.counted_trades).repartition("sku")))
     with Store(spark, output).transaction() as transaction:
         regions.save_top_regions(transaction, winners)
     return winners
