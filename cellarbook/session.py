@@ -24,6 +24,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints pass every row through the serializer, and Java's own is slow.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
     # One run compiles several hundred classes, and a stream needs the same ones for every batch.
     # Keep them, and share them between sessions.
     "spark.sql.codegen.cache.maxEntries": "2000",
