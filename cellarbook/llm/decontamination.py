@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.llm.selection import IDENTITY, text_hash, without_listed
 from cellarbook.operators.columns import with_column_once
+from cellarbook.operators.copies import repeat_rows
 from cellarbook.operators.joins import broadcast_if_small, splittable_join
 from cellarbook.session import materialize_measured
 
@@ -28,6 +29,8 @@ WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# A position that every document has and no window can hit. It carries clean documents through the join.
+_MARKER = -1
 
 
 def find_contamination(
@@ -38,7 +41,7 @@ def find_contamination(
     Words are parted by every ASCII character but letters and digits, and A-Z count as lower case. An item with
     fewer than ``window_words`` words is one window. ``shingle_words`` affects only the speed. Returns:
 
-    - ``doc_id``, ``text_hash``: one row for each distinct id and text, so repeated rows give one. Ids may be null.
+    - ``doc_id``, ``text_hash``: once for each input row, so repeated rows stay. Ids may be null.
     - ``n_words``: 0 for a null or empty text. Texts of any length are searched whole.
     - ``passages``: the runs of words inside occurrences of windows, as ``start`` from 0 and exclusive ``end``.
     - ``n_hit``: the number of those words.
@@ -46,10 +49,22 @@ def find_contamination(
 
     Items without words match nothing, like an empty benchmark. Other columns of both tables are ignored.
     """
+    return repeat_rows(_distinct_findings(documents, benchmark, window_words, shingle_words), "copies")
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Keep the rows in which no window occurs, with all their columns. Null texts and repeated clean rows stay."""
+    found = _distinct_findings(documents, benchmark, window_words, SHINGLE_WORDS)
+    return without_listed(documents, found.where(F.col("n_hit") > 0))
+
+
+def _distinct_findings(documents: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
+    """The result of :func:`find_contamination` for each distinct id and text, with its number of ``copies``."""
     shingles, measured = materialize_measured(
         _window_shingles(_windows(benchmark, window_words), shingle_words), widths=F.collect_set("width")
     )
-    places = _document_shingles(documents, sorted(measured["widths"]) or [shingle_words])
+    widths = sorted(measured["widths"]) or [shingle_words]
+    places = _document_shingles(documents, widths)
     prefixes = broadcast_if_small(_rarest_shingles(shingles, places))
 
     # Each place takes along only the words that a window around it can reach, should it have to be shuffled.
@@ -58,14 +73,15 @@ def find_contamination(
     start, length = F.col("position") - F.col("offset"), F.size("window")
     fits = (length <= F.col("n_words")) & (start >= 0) & (start + length <= F.col("n_words"))
     occurs = F.when(fits, F.slice("nearby", start - first + 1, length) == F.col("window"))
-    hit = F.col("window").isNotNull()
+    hit, is_marker = F.col("window").isNotNull(), F.col("position") == _MARKER
     found = (
         places.join(prefixes, (F.col("shingle") == F.col("prefix")) & occurs, "left")
-        .where(hit | (F.col("position") == 0))
+        .where(hit | is_marker)
         .groupBy(*IDENTITY, "n_words")
         .agg(
             F.collect_set(F.when(hit, F.struct(start.alias("start"), (start + length).alias("end")))).alias("hits"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+            (F.count_if(is_marker) / len(widths)).cast("long").alias("copies"),
         )
     )
     covered = F.flatten(F.transform("hits", lambda span: F.sequence(span["start"], span["end"] - 1)))
@@ -75,15 +91,10 @@ def find_contamination(
         _runs(F.col("covered")).alias("passages"),
         F.size("covered").cast("long").alias("n_hit"),
         "item_ids",
+        "copies",
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Keep the rows in which no window occurs, with all their columns. Null texts and repeated clean rows stay."""
-    found = find_contamination(documents, benchmark, window_words)
-    return without_listed(documents, found.where(F.col("n_hit") > 0))
-
-
 def _with_words(rows: DataFrame, *kept: Column | str) -> DataFrame:
     before, after = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
     spaced = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), before, after)
@@ -118,11 +129,11 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _document_shingles(documents: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """One row for each position and width. A document without words still has the position 0."""
+    """One row for each width and each position of a word or of the marker."""
     return (
         _with_words(documents, "doc_id", text_hash())
         .withColumn("n_words", F.size("words"))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(F.col("n_words") - 1, F.lit(0)))))
+        .withColumn("position", F.explode(F.sequence(F.lit(_MARKER), F.col("n_words") - 1)))
         .withColumn("shingle", F.explode(F.array(*(_shingle("words", "position", width) for width in widths))))
     )
 

@@ -61,7 +61,7 @@ def test_passages_need_ten_words_in_order(spark):
 def test_odd_rows(spark):
     items = [(1, LONG_TEXT[-200:]), (2, ODD_ROWS[7][1]), (3, "12 34")]
     benchmark = table(spark, ITEMS, items).selectExpr("*", "'own' AS words", "'own' AS doc_id")
-    expected = [(doc_id, *brute_force(text, items, 10)) for doc_id, text, _ in set(ODD_ROWS)]
+    expected = [(doc_id, *brute_force(text, items, 10)) for doc_id, text, _ in ODD_ROWS]
     found = find_contamination(odd_documents(spark), benchmark)
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
@@ -70,6 +70,12 @@ def test_odd_rows(spark):
     assert_passed_through(kept)
 
 
+def test_every_copy_of_a_row_is_returned(spark):
+    copies = spark.range(3000).selectExpr("1L AS doc_id", "'a b c d' AS text")
+    found = find_contamination(copies, table(spark, ITEMS, [(1, "a"), (2, "a b"), (3, "a b c")]))
+    assert_same_rows(found.groupBy("doc_id", "n_hit", "item_ids").count(), [(1, 3, [1, 2, 3], 3000)])
+
+
 def test_empty_tables(spark):
     assert not find_contamination(odd_documents(spark, []), table(spark, ITEMS, [(1, "a")])).collect()
     assert drop_contaminated(documents(spark, ["a", None]), table(spark, ITEMS, [])).count() == 2
