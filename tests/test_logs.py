@@ -62,6 +62,12 @@ def test_entries_do_not_depend_on_where_files_are_cut(spark, cuts):
     assert_same_rows(log_entries(log), [(f"log_{start}.txt", entry) for start, entry in zip(first_files, ENTRIES)])
 
 
+def test_separators_that_touch_or_overlap_are_read_from_the_left(spark):
+    lines = [f"{NOON} | RESULT | {rest}" for rest in ("| t | a", " | b", "t | | c | | d |  | e", "t | |")]
+    expected = [(at(NOON), *line.split(" | ", 3)[1:]) for line in lines]
+    assert_same_rows(records(log_entries(files(spark, {"log_1.txt": "\n".join(lines)}))), expected)
+
+
 def test_what_makes_a_record(spark):
     first = [
         "boot noise",
