@@ -58,6 +58,24 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -
             spark.conf.unset(name)
 
 
+def read_with_defaults(
+    spark: SparkSession, settings: Mapping[str, str | int], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """Have ``read`` open a file source that keeps, for good, those ``settings`` for which the user has chosen no value.
+
+    A source consults the session that opened it whenever it lists or scans files, which a stream does long after it
+    has started. So it is opened in a copy of ``spark``. The result, and any query on it, belongs to ``spark`` itself.
+    """
+    own, view = spark.newSession(), f"source_{uuid.uuid4().hex}"
+    for name, value in {**settings, **spark.conf.getAll}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    read(own).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session's owner has chosen for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

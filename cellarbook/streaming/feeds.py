@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarbook.session import read_with_defaults
 from cellarbook.sources.archive import MESSAGES_SCHEMA, PRICES_SCHEMA, with_timestamp
-from cellarbook.sources.text_files import BINARY_FILE_SCHEMA
+from cellarbook.sources.text_files import BINARY_FILE_SCHEMA, SMALL_FILE_SETTINGS, named_files
 
 
 def message_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,9 +19,16 @@ def price_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _parquet_stream(spark, folder, PRICES_SCHEMA)
 
 
-def file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in ``folder``, whole and binary."""
-    return spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
+def file_stream(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """``file_name`` and binary ``content`` of the matching files in ``folder``. Small files share their tasks."""
+
+    def read(session: SparkSession) -> DataFrame:
+        scan = session.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
+        return named_files(scan, name_pattern)
+
+    # By default Spark checks a batch's files with one task each, which takes far longer than reading them.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    return read_with_defaults(spark, SMALL_FILE_SETTINGS | listing, read)
 
 
 def _parquet_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -12,7 +12,7 @@ from cellarbook.logs.parsing import REJECTED_ENTRIES
 from cellarbook.session import materialize_measured
 from cellarbook.sources.location import Location
 from cellarbook.sources.store import Transaction
-from cellarbook.sources.text_files import SMALL_FILE_SETTINGS, decode_files, named_files, with_empty_files
+from cellarbook.sources.text_files import decode_files, with_empty_files
 from cellarbook.streaming.feeds import file_stream
 from cellarbook.streaming.job import StreamJob
 
@@ -28,14 +28,8 @@ class LogRecords(StreamJob):
     :func:`cellarbook.logs.ingest.load_log_files`.
     """
 
-    def query_defaults(self) -> dict[str, str | int]:
-        # By default Spark checks a batch's files with one task each, which takes far longer than reading them.
-        cores = self.spark.sparkContext.defaultParallelism
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        return {**super().query_defaults(), **SMALL_FILE_SETTINGS, **listing}
-
     def stream(self) -> DataFrame:
-        return named_files(file_stream(self.spark, self.inbox), LOG_FILE_NAME)
+        return file_stream(self.spark, self.inbox, LOG_FILE_NAME)
 
     def update(self, transaction: Transaction, batch: DataFrame) -> None:
         cut = entries.cut_files(file_texts(self._whole_batch(transaction, batch)))

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from cellarbook.logs.parsing import REJECTED_ENTRIES
-from cellarbook.sources.location import Location
+from cellarbook.sources.location import NAMES_PER_TASK, Location
 from cellarbook.streaming.job import StreamJob
 from cellarbook.streaming.logs import OPEN_ENTRY, LogRecords
 from cellarbook.streaming.messages import FeedLag, OverdueOrders
@@ -172,3 +172,32 @@ def test_text_before_the_first_entry_is_not_carried_along(spark, tmp_path):
     job.catch_up()
     job.finish()
     assert_same_rows(job.result().select("details"), [("first",)])
+
+
+def test_small_log_files_share_their_tasks_in_a_running_stream(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    count = 25 * max(spark.sparkContext.defaultParallelism, 8)
+    contents = {f"log_{number}.txt": f"2024-01-01 00:00:00 | RESULT | a | {number}\n" for number in range(count)}
+    job = LogRecords(spark, write_folder(tmp_path / "logs", contents), str(tmp_path / "store"))
+    settings = dict(spark.conf.getAll)
+    query = job.start()
+    try:
+        assert spark.conf.getAll == settings
+        assert query.id in [active.id for active in spark.streams.active]
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(number) for number in tracker.getJobIdsForGroup(query.runId)]
+    stages = [tracker.getStageInfo(number) for ran in jobs for number in ran.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= count / 10
+    job.finish()
+    assert_same_rows(job.result().select("details"), [(str(number),) for number in range(count)])
+
+
+def test_a_crowded_inbox_is_listed_for_many_tasks_without_checksum_files(spark, tmp_path):
+    names = [f"log_{number}.txt" for number in range(NAMES_PER_TASK + 1)]
+    listed = Location(spark, write_folder(tmp_path, dict.fromkeys([*names, ".log_1.txt.crc"], ""))).listing()
+    assert "LocalRelation" not in listed._jdf.queryExecution().analyzed().toString()
+    assert sorted(name for (name,) in listed.collect()) == sorted(names)
