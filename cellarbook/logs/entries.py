@@ -16,6 +16,7 @@ from cellarbook.functions.text import strip
 from cellarbook.functions.times import parse_time
 from cellarbook.logs.files import FILE_ORDER, chain, ends_line, file_texts
 from cellarbook.operators.columns import with_column_once
+from cellarbook.operators.combining import stack
 from cellarbook.operators.series import Series, running_max, running_sum
 
 # The log format: "<time> | <type> | <trace id> | <details>". Only these types start an entry.
@@ -105,6 +106,17 @@ def records(entries: DataFrame, *keep: str) -> DataFrame:
     return entry_fields(entries, *keep).withColumn("timestamp", parse_time(F.col("timestamp")))
 
 
+def records_of_types(raw: DataFrame, *message_types: str) -> DataFrame:
+    """The :func:`records` of some types among raw entries. A step that filters for one type parses no other."""
+
+    def of_type(name: str) -> DataFrame:
+        candidates = raw.where(F.col("entry").contains(f"{FIELD_SEPARATOR}{name} |"))
+        found = records(clean_entries(candidates)).where(F.col("message_type") == name)
+        return found.withColumn("message_type", F.lit(name))
+
+    return stack(*map(of_type, message_types))
+
+
 def entry_fields(entries: DataFrame, *keep: str) -> DataFrame:
     """The four fields of each complete cleaned entry, after the columns ``keep``. Details may hold more separators."""
     split = with_column_once(entries, "fields", _fields()).where(F.size("fields") == len(RECORD_COLUMNS))

@@ -22,9 +22,10 @@ REJECTED_ENTRIES = "rejected_log_entries"
 
 @dataclass(frozen=True)
 class ParsedLog:
-    """A log's typed records, and the measures that are taken while its tables are written."""
+    """A log's typed records and raw entries, and the measures that are taken while its tables are written."""
 
     records: DataFrame
+    raw_entries: DataFrame
     _transaction: Transaction
     _files: Observation
     _entries: Observation
@@ -50,18 +51,20 @@ def read_cut_log(spark: SparkSession, folder: str) -> DataFrame:
     return stored.withColumn("text", F.concat_ws("\n", "head", "inner", "tail"))
 
 
-def cut_log_entries(log: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+def cut_log_entries(log: DataFrame) -> DataFrame:
     """The cleaned entries of :func:`read_cut_log`, for reading more than once. Only the seams are materialized."""
-    seams = entries.seam_entries(entries.edge_fragments(entries.file_edges(log) if edges is None else edges))
-    return entries.clean_entries(entries.inner_entries(log).unionByName(materialize(seams)))
+    return entries.clean_entries(_raw_entries(log, entries.file_edges(log)))
+
+
+def _raw_entries(log: DataFrame, edges: DataFrame) -> DataFrame:
+    return entries.inner_entries(log).unionByName(materialize(entries.seam_entries(entries.edge_fragments(edges))))
 
 
 def parse_log(log: DataFrame, transaction: Transaction) -> ParsedLog:
     """Parse a :func:`read_cut_log`. The merged log and each skipped entry are written in ``transaction``."""
     edges, files = observed(entries.file_edges(log))
-    cleaned, _ = side_by_side(
-        log.sparkSession, lambda: cut_log_entries(log, edges), lambda: save_merged_log(transaction, log)
-    )
+    raw, _ = side_by_side(log.sparkSession, lambda: _raw_entries(log, edges), lambda: save_merged_log(transaction, log))
+    cleaned = entries.clean_entries(raw)
     counted, counts = observed(cleaned, skipped=F.count_if(~entries.is_complete()))
     transaction.replace(REJECTED_ENTRIES, entries.rejected_entries(counted))
-    return ParsedLog(entries.records(cleaned), transaction, files, counts)
+    return ParsedLog(entries.records(cleaned), raw, transaction, files, counts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from cellarbook.operators.copies import repeat_rows
 from cellarbook.operators.nested import column_named
 from cellarbook.plans.etl import OUTPUT_TOTALS
 from cellarbook.sales import brands
-from cellarbook.session import materialize, side_by_side
+from cellarbook.session import materialize, observed, side_by_side
 from cellarbook.sources.manifest import read_published
 from cellarbook.sources.store import Store
 
@@ -36,22 +37,25 @@ def compare_runs(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]
 
     Those rows go to the table ``<output>_changes`` of ``store``, with ``change`` as added or removed.
     """
+    gain = F.col("n_after") - F.col("n_before")
+    sums = {**{name: F.col(name) for name in _COUNTS}, "n_added": gain, "n_removed": -gain}
+    totals = {name: sum_or_zero(F.greatest(value, F.lit(0))) for name, value in sums.items()}
 
-    def tallied(output: str) -> DataFrame:
+    def differences(output: str) -> tuple[DataFrame, dict[str, int]]:
         is_total = output in (brands.RANKING, brands.WINNERS)
         earlier = _with_settled_totals(before[output], after[output]) if is_total else before[output]
-        return materialize(_tally(earlier, after[output]))
+        # Most rows are the same in both runs. They are counted as they pass, and only the others are kept.
+        tally, observation = observed(_tally(earlier, after[output]), **totals)
+        return materialize(tally.where(gain != 0)), observation.get
 
-    tallies = dict(zip(before, side_by_side(store.spark, *(partial(tallied, output) for output in before))))
-    gain = F.col("n_after") - F.col("n_before")
+    compared = dict(zip(before, side_by_side(store.spark, *(partial(differences, output) for output in before))))
     with store.transaction() as transaction:
-        for output, tally in tallies.items():
+        for output, (tally, _) in compared.items():
             changed = tally.withColumns({"change": F.when(gain > 0, "added").otherwise("removed"), "_n": F.abs(gain)})
             transaction.replace(f"{output}_changes", repeat_rows(changed.drop(*_COUNTS), "_n"))
 
-    sums = {**{name: F.col(name) for name in _COUNTS}, "n_added": gain, "n_removed": -gain}
-    totals = [sum_or_zero(F.greatest(value, F.lit(0))).alias(name) for name, value in sums.items()]
-    return stack(*(tally.agg(F.lit(output).alias("output"), *totals) for output, tally in tallies.items()))
+    counts = {name: [measured[name] for _, measured in compared.values()] for name in totals}
+    return store.spark.createDataFrame(pa.table({"output": list(compared), **counts}))
 
 
 def _tally(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from cellarbook.catalog.files import read_catalog
 from cellarbook.functions.numbers import sum_or_zero
 from cellarbook.functions.times import instant
 from cellarbook.inventory import positions
+from cellarbook.logs.entries import records_of_types
 from cellarbook.logs.lines import MERGED_LOG
 from cellarbook.logs.parsing import parse_log, read_cut_log
 from cellarbook.operators.combining import stack
@@ -95,7 +96,8 @@ def run_etl(spark: SparkSession, inputs: InputFolders, output: str, options: Etl
             transaction, *price_files.tables, strict=options.strict_times, more_spellings=options.more_time_spellings
         )
         log = parse_log(cut_log, transaction)
-        facts, fact_counts = _with_fact_counts(counted_facts(log.records, catalog, quotes), options)
+        messages = records_of_types(log.raw_entries, "ORDER", "TRANSACTION")
+        facts, fact_counts = _with_fact_counts(counted_facts(messages, catalog, quotes), options)
         facts = save_fact_table(transaction, facts)
 
         regions.save_top_regions(transaction, regions.top_regions(facts))

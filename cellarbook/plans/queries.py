@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.desk import Desk
@@ -20,7 +20,13 @@ from cellarbook.prices.queries import restored_price_folder
 from cellarbook.prices.quotes import typed_quotes
 from cellarbook.session import materialize_columns, scratch_folder, side_by_side
 from cellarbook.sources.price_files import read_price_files
-from cellarbook.sources.replay import delivered_name, restore_catalog, restore_price_files, restore_text_files
+from cellarbook.sources.replay import (
+    complete_price_files,
+    delivered_name,
+    restore_catalog,
+    restore_price_files,
+    restore_text_files,
+)
 from cellarbook.sources.store import Store, save_table
 from cellarbook.trades import lineage
 from cellarbook.trades.enrichment import FACT_TABLE, counted_facts, save_fact_table
@@ -54,10 +60,12 @@ def published_run_changes(
     spark: SparkSession, folder: str, *, output: str | None = None, first_run_before: datetime = FIRST_RUN_BEFORE
 ) -> DataFrame:
     """Publish a run over what had arrived before 2025 and then one over everything, and count what changed."""
-    desk = Desk(spark, folder)
-    root = _replayed_run(desk, output, first_run_before).root.uri
+    desk, is_early = Desk(spark, folder), F.col("received_at") < instant(first_run_before)
+    inputs = _restored_inputs(desk, is_early)
+    root = _run(desk, inputs, output).root.uri
     before = changes.published_outputs(spark, root)
-    _replayed_run(desk, root)
+    _deliver(desk, inputs, ~is_early.eqNullSafe(True))
+    _run(desk, inputs, root)
     return changes.compare_runs(before, changes.published_outputs(spark, root), Store(spark, f"{root}/changes"))
 
 
@@ -93,14 +101,31 @@ def trade_lineage(spark: SparkSession, folder: str, *, output: str | None = None
     return save_table(lineage.LINEAGE, origins, output)
 
 
-def _replayed_run(desk: Desk, output: str | None, before: datetime | None = None) -> Store:
-    """Run the job over the archived inputs, or over the logs and prices that had arrived ``before`` some time."""
-    has_arrived = F.lit(True) if before is None else F.col("received_at") < instant(before)
+def _replayed_run(desk: Desk, output: str | None) -> Store:
+    """Run the job over all archived inputs."""
+    return _run(desk, _restored_inputs(desk, F.lit(True)), output)
+
+
+def _run(desk: Desk, inputs: etl.InputFolders, output: str | None) -> Store:
+    options = etl.EtlOptions(watch_list=desk.watch_list)
+    return etl.run_etl(desk.spark, inputs, output or scratch_folder(desk.spark, "outputs"), options)
+
+
+def _restored_inputs(desk: Desk, has_arrived: Column) -> etl.InputFolders:
+    """New folders with the catalog, and with the archived logs and prices that have arrived."""
     folders = side_by_side(
         desk.spark,
         lambda: restore_text_files(desk.log_files.where(has_arrived)),
         lambda: restore_catalog(desk.products),
         lambda: restore_price_files(desk.market_prices.where(has_arrived), desk.late_prices.where(has_arrived)),
     )
-    options = etl.EtlOptions(watch_list=desk.watch_list)
-    return etl.run_etl(desk.spark, etl.InputFolders(*folders), output or scratch_folder(desk.spark, "outputs"), options)
+    return etl.InputFolders(*folders)
+
+
+def _deliver(desk: Desk, inputs: etl.InputFolders, is_new: Column) -> None:
+    """Add the logs and prices that :func:`_restored_inputs` left out."""
+    side_by_side(
+        desk.spark,
+        lambda: restore_text_files(desk.log_files.where(is_new), inputs.logs),
+        lambda: complete_price_files(desk.market_prices, desk.late_prices, is_new, inputs.prices),
+    )

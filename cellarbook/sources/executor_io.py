@@ -15,7 +15,7 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
@@ -24,12 +24,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+FILE_SCHEMA = "file_name string, content binary"
 FOOTER_SCHEMA = "file_name string, row_group int, n_rows bigint, schema string, error string"
 WRITTEN_SCHEMA = "files bigint"
 WRITTEN_PRICES_SCHEMA = "is_catch_up boolean"
 
 _FOOTERS = {"file_name": "string", "row_group": "int32", "n_rows": "int64", "schema": "string", "error": "string"}
 _ROWS_PER_BATCH = 50_000
+_BYTES_PER_BATCH = 4 * 2**20
+
+
+def file_reader(folder: str) -> BatchFunction:
+    """Add the binary ``content`` of each ``file_name``. A subfolder has none."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = _open_folder(folder)
+
+        def content(path: str) -> bytes:
+            if files.get_file_info(path).type == FileType.Directory:
+                return b""
+            with files.open_input_file(path) as file:
+                return file.read()
+
+        held, size = [], 0
+        for name in chain.from_iterable(batch["file_name"].to_pylist() for batch in batches):
+            held.append({"file_name": name, "content": content(f"{root}/{name}")})
+            size += len(held[-1]["content"])
+            if size >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(held)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held)
+
+    return read
 
 
 def footer_reader(folder: str) -> BatchFunction:

@@ -17,14 +17,15 @@ _CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# Only the writer is told the pattern. Spark's default parser reads these times too, and is faster.
+_CSV_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # A CSV file whose values may hold line breaks is read by one task, so its length is capped.
 _MAX_CSV_ROWS_PER_FILE = 1_000_000
 
 _WRITE_OPTIONS = {
     PARQUET: {},
-    CSV: {**_CSV_OPTIONS, "maxRecordsPerFile": str(_MAX_CSV_ROWS_PER_FILE)},
+    CSV: {**_CSV_OPTIONS, "timestampNTZFormat": _CSV_TIME, "maxRecordsPerFile": str(_MAX_CSV_ROWS_PER_FILE)},
     TEXT: {"lineSep": "\n"},
 }
 _READ_OPTIONS = {

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.operators.combining import stack
+from cellarbook.operators.joins import broadcast_if_small
 from cellarbook.session import scratch_folder, shuffle_partitions
 from cellarbook.sources import executor_io
 from cellarbook.sources.location import Location
@@ -67,6 +68,13 @@ def restore_price_files(daily: DataFrame, catch_up: DataFrame, folder: str | Non
     return target.uri
 
 
+def complete_price_files(daily: DataFrame, catch_up: DataFrame, is_new: Column, folder: str) -> None:
+    """Add the new rows to a folder into which all others were restored. A file that gains rows is written whole."""
+    names = stack(*(feed.where(is_new).select(F.col("file_name").alias("_new")) for feed in (daily, catch_up)))
+    touched, is_touched = broadcast_if_small(names.distinct()), F.col("file_name").eqNullSafe(F.col("_new"))
+    restore_price_files(*(feed.join(touched, is_touched, "left_semi") for feed in (daily, catch_up)), folder)
+
+
 def delivered_name(file_name: Column) -> Column:
     """The archived name of a file that :func:`restore_price_files` wrote."""
     pattern = r"\Amarket_prices_~(.*)\.parquet\z"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cellarbook.errors import InputError
 from cellarbook.session import materialize, materialize_columns, observed, temporary_defaults
-from cellarbook.sources.location import Location
+from cellarbook.sources import executor_io
+from cellarbook.sources.location import NAMES_PER_TASK, Location
 
 logger = logging.getLogger(__name__)
 
@@ -28,17 +29,22 @@ def _unchanged(files: DataFrame) -> DataFrame:
 
 def list_folder(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
     """``file_name`` of all in ``folder`` that matches the regular expression as a whole. Other names are logged."""
+    return _matching_names(spark, folder, name_pattern)[0]
+
+
+def _matching_names(spark: SparkSession, folder: str, name_pattern: str) -> tuple[DataFrame, int]:
+    """The names of :func:`list_folder`, and how many the folder has in all."""
     location = Location(spark, folder)
     if not location.is_folder():
         raise InputError(f"The folder {folder} does not exist")
-    if nested := location.first_match("*=*/*"):
+    names, count = location.counted_listing()
+    if not names.where(F.col("file_name").contains("=")).isEmpty() and (nested := location.first_match("*=*/*")):
         name = nested.partition("/")[0]
         raise InputError(f"Move {name} out of {folder}: Spark takes it for a partition and skips the files beside it")
-    names = location.listing()
     if ignored := sorted(name for (name,) in names.where(~has_name(name_pattern)).take(MAX_REPORTED_NAMES + 1)):
         more = " and more" if len(ignored) > MAX_REPORTED_NAMES else ""
         logger.info("Ignoring in %s: %s%s", folder, ", ".join(ignored[:MAX_REPORTED_NAMES]), more)
-    return names.where(has_name(name_pattern))
+    return names.where(has_name(name_pattern)), count
 
 
 def read_text_files(spark: SparkSession, folder: str, name_pattern: str, prepare: Step = _unchanged) -> DataFrame:
@@ -47,10 +53,13 @@ def read_text_files(spark: SparkSession, folder: str, name_pattern: str, prepare
     Every file is opened once and the rows are materialized, so later steps never go back to a multitude of small
     files. ``prepare`` must keep one row with the name of each file. Invalid UTF-8 raises :class:`InputError`.
     """
-    names = list_folder(spark, folder, name_pattern)
-    scan = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
-    scanned = named_files(scan, name_pattern)
-    files = scanned.unionByName(_empty_files(scanned, names))
+    (names, count), location = _matching_names(spark, folder, name_pattern), Location(spark, folder)
+    if count > NAMES_PER_TASK and location.is_local():
+        # Before a scan starts, Spark looks up every file in one thread. Tasks that have the names need none of that.
+        files = names.mapInArrow(executor_io.file_reader(location.uri), executor_io.FILE_SCHEMA)
+    else:
+        scanned = named_files(spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder), name_pattern)
+        files = scanned.unionByName(_empty_files(scanned, names))
     with temporary_defaults(spark, SMALL_FILE_SETTINGS):
         return decode_files(files, lambda texts: materialize_columns(prepare(texts)))[0]
 

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from cellarbook.errors import InputError
 from cellarbook.logs import ingest
-from cellarbook.logs.entries import cut_files, edge_fragments, file_edges, log_entries, records, rejected_entries
+from cellarbook.logs.entries import (
+    cut_files,
+    edge_fragments,
+    file_edges,
+    log_entries,
+    raw_entries,
+    records,
+    records_of_types,
+    rejected_entries,
+)
 from cellarbook.logs.files import file_texts, read_log_folder
 from cellarbook.logs.lines import (
     MERGED_LOG,
@@ -23,6 +32,7 @@ from cellarbook.logs.lines import (
     save_merged_log,
     with_line_ends,
 )
+from cellarbook.sources.location import NAMES_PER_TASK
 from cellarbook.sources.store import Store
 from tests.builders import at, files, write_folder, written_text
 from tests.comparison import assert_same_rows
@@ -120,6 +130,27 @@ def test_stray_files_are_never_opened_and_subfolders_hide_nothing(spark, tmp_pat
         read_log_folder(spark, folder)
 
 
+def test_records_of_some_types_are_told_by_their_type_field_alone(spark):
+    rest = ["ORDER |\na | 2", "ORDER |x | b | c", "RESULT | d | ORDER | e", "TRANSACTION | f | ORDER | 1", "ORDER | g"]
+    log = files(spark, {"log_1.txt": "\n".join(f"{NOON} | {text}" for text in rest)})
+    found = records_of_types(raw_entries(log), "ORDER", "TRANSACTION").drop("timestamp")
+    assert_same_rows(found, [("ORDER", "a", "2"), ("TRANSACTION", "f", "ORDER | 1")])
+
+
+def test_a_crowded_folder_is_read_by_its_names_without_a_second_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.read), "load", lambda *_: pytest.fail("The folder was listed for a scan"))
+    wanted = {f"log_{number}.txt": f"line {number}" for number in range(NAMES_PER_TASK)}
+    wanted |= {"log_1.txt": "\ufeffé\r\n", "log_2.txt": "", "log_3.txt": "long " * 2**20}
+    folder = write_folder(tmp_path / "gateway logs", {**wanted, "log_old.txt": b"\xff"})
+    write_folder(tmp_path / "gateway logs" / "log_00.txt", {"log_4.txt": "nested"})
+    assert sorted(map(tuple, read_log_folder(spark, folder).collect())) == sorted([*wanted.items(), ("log_00.txt", "")])
+
+    # The broken bytes are made up for the test.
+    write_folder(tmp_path / "gateway logs", {"log_7.txt": b"\xc3("})
+    with pytest.raises(InputError, match=r"log_7\.txt is not valid UTF-8"):
+        read_log_folder(spark, folder)
+
+
 def test_invalid_utf8_and_a_missing_folder_are_named(spark, tmp_path):
     with pytest.raises(InputError, match=r"log_2\.txt is not valid UTF-8"):
         read_log_folder(spark, write_folder(tmp_path, {"log_1.txt": "fine", "log_2.txt": b"\xc3("}))

@@ -18,7 +18,7 @@ from cellarbook.sources.formats import CSV
 from cellarbook.sources.location import Location
 from cellarbook.sources.manifest import read_published
 from cellarbook.sources.price_files import read_price_files
-from cellarbook.sources.replay import delivered_name, restore_price_files
+from cellarbook.sources.replay import complete_price_files, delivered_name, restore_price_files
 from cellarbook.sources.store import Store
 from cellarbook.specifications import specification
 from cellarbook.trades import warehouse
@@ -74,6 +74,44 @@ def test_changes_count_repeats_and_ignore_rounding_in_totals(spark):
     assert_same_rows(store.read("market_data_changes"), expected)
 
 
+def test_a_comparison_stores_only_the_rows_that_differ(spark, monkeypatch):
+    stored, materialize = [], changes.materialize
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(changes, "materialize", recorded)
+    before = {"moved": spark.range(1000), "same": spark.range(5), "empty": spark.range(0)}
+    found = changes.compare_runs(before, before | {"moved": spark.range(1, 1002)}, Store(spark))
+    assert_same_rows(found, [("moved", 1000, 1001, 2, 1), ("same", 5, 5, 0, 0), ("empty", 0, 0, 0, 0)])
+    assert sum(rows.count() for rows in stored) == 3
+
+
+def test_published_times_are_read_back_exactly(spark):
+    times = ["0001-01-01", "1582-10-10", "2024-03-10 02:30:00.000001", "9999-12-31 23:59:59.999999", None]
+    rows, store = table(spark, "id long, time timestamp_ntz", enumerate(times)), Store(spark)
+    with store.transaction() as transaction:
+        transaction.replace("times", rows, CSV)
+    assert_same_rows(read_published(spark, store.root.uri, "times"), list(enumerate(map(at, times))))
+
+
+def test_a_later_delivery_rewrites_only_the_price_files_that_gain_rows(spark, tmp_path):
+    days = {"old-1": "2024-01-01", "both-1": "2024-01-02", "both-2": "2025-01-02", "new-1": "2025-01-03"}
+    name = F.format_string("market_prices_%s.parquet", F.substring_index("quote_id", "-", 1))
+    daily = prices(spark, [(*quote, 1.0) for quote in days.items()]).withColumn("file_name", name)
+    late = with_timestamp(table(spark, LATE_PRICES_SCHEMA, [("late-1", "n/a", 2.0, "East", "odd?", "2025-05-01")]))
+    is_new = F.year("received_at") == 2025
+    restore_price_files(daily.where(~is_new), late.where(~is_new), str(tmp_path))
+    written = (tmp_path / "market_prices_old.parquet").stat().st_mtime_ns
+
+    complete_price_files(daily, late, is_new, str(tmp_path))
+    found = read_price_files(spark, str(tmp_path))
+    assert sorted(row["quote_id"] for rows in found.tables for row in rows.collect()) == sorted([*days, "late-1"])
+    assert found.n_files == 4
+    assert (tmp_path / "market_prices_old.parquet").stat().st_mtime_ns == written
+
+
 def test_a_rerun_reports_what_late_files_changed(spark, archives, tmp_path):
     sample = str(archives / "sf0.001")
     found = {row[0]: tuple(row[1:]) for row in queries.published_run_changes(spark, sample).collect()}
